@@ -4,3 +4,29 @@ A job takes a session and the folder of the raw tables (see ``tabloom.sources.ca
 result. Jobs that also store models, tables or reports take an ``out_dir``; without one they use a new folder
 under ``spark.checkpoint.dir``. A ``sql`` folder states results independently, in DuckDB SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+_JOBS: dict[str, Job] = {}
+
+
+def job(function: Job) -> Job:
+    """Offer a function on the command line, under its own name."""
+    _JOBS[function.__name__] = function
+    return function
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every batch and streaming job by name."""
+    for package in map(importlib.import_module, ("tabloom.jobs", "tabloom.streaming")):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
+    return dict(_JOBS)

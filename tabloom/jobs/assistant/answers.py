@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.dates import format_moment
 from tabloom.functions.text import normalize_query
+from tabloom.jobs import job
 from tabloom.jobs.search.inputs import load_passages, load_questions, load_stop_words
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import materialize, run_folder
@@ -34,6 +35,7 @@ class Wording:
         return F.concat(F.lit(self.instruction), context, F.lit(self.before_question), normalize_query(question))
 
 
+@job
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank passages for each question by shared words, exact phrases, word proximity and phone numbers."""
     stop_words = load_stop_words(spark, data_dir)
@@ -76,6 +78,7 @@ def retrieval_audit(prompts: DataFrame) -> DataFrame:
     )
 
 
+@job
 def bot_answer_prompts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, wording: Wording = Wording()
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.routing import Route, route_by_keywords
+from tabloom.jobs import job
 from tabloom.operators.joins import key_exists, lookup
 from tabloom.plans.skew import lookup_join
 from tabloom.sources.catalog import load_table
@@ -49,11 +50,13 @@ def read_attachments(messages: DataFrame, crew: DataFrame) -> DataFrame:
     return documents.select("message_id", "file_name", "status", "page_count", "full_text")
 
 
+@job
 def document_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble each uploaded document's text, and report those that are refused, unreadable or blank."""
     return read_attachments(load_table(spark, data_dir, "chat_messages"), load_table(spark, data_dir, "crew"))
 
 
+@job
 def message_routing(spark: SparkSession, data_dir: str, routes: Sequence[Route] = COMMANDS) -> DataFrame:
     """Look up each message's sender and label the message by the first rule that applies."""
     text = F.col("message_text")

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabloom.functions.dates import parse_day
+from tabloom.jobs import job
 from tabloom.jobs.crew.rules import HOLDER_COLUMNS, POSITION_QUOTAS, QUOTA, RUN_PARTNERS, load_slot_requests
 from tabloom.jobs.crew.users import REQUEST_ORDER
 from tabloom.operators.sets import union_all
@@ -105,6 +106,7 @@ def slots_after(slots: DataFrame, decided: DataFrame) -> DataFrame:
     return apply_updates(freed, standing, "id").select(*slots.columns)
 
 
+@job
 def day_off_booking_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide bookings and cancellations under capacity, quota and the two-day limit; writes the next ``day_off``."""
     slots = load_table(spark, data_dir, "day_off")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import any_of
 from tabloom.functions.dates import format_day, parse_day
 from tabloom.functions.numbers import value_for
+from tabloom.jobs import job
 from tabloom.jobs.crew.rules import HOLDER_COLUMNS, POOL, POSITION_QUOTAS, QUOTA, RUN_PARTNERS, load_slot_requests
 from tabloom.jobs.crew.users import REQUEST_ORDER
 from tabloom.operators.cleaning import project
@@ -38,6 +39,7 @@ HIDDEN_MARK = "1"
 TEMPLATE_FIELDS = "date string, oke string, position string"
 
 
+@job
 def day_off_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free and taken slots per unit, position and date, and how many real dates still have room."""
     has_room = F.col("calendar_date").isNotNull() & (F.col("free_slots") > 0)
@@ -53,6 +55,7 @@ def day_off_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def day_off_per_holder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's booked dates, one per line in calendar order, and the user to notify."""
     dates = F.transform(F.sort_array(F.collect_set(parse_day("slot_date"))), format_day)
@@ -66,6 +69,7 @@ def day_off_per_holder(spark: SparkSession, data_dir: str) -> DataFrame:
     return holders.join(users, "tab_number", "left")
 
 
+@job
 def day_off_booking_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the ``bookings`` for the planners, and ``all_slots`` with their remarks, as CSV."""
     out_dir = out_dir or run_folder(spark, "day-off-report")
@@ -74,12 +78,13 @@ def day_off_booking_report(spark: SparkSession, data_dir: str, out_dir: str | No
     bookings = slots.where((F.col("surname") != "") & is_shown).drop("remark")
     run_concurrently(
         spark,
-        lambda: write_csv(project(bookings, rename=REPORT_HEADINGS), f"{out_dir}/bookings"),
-        lambda: write_csv(project(slots, rename=REPORT_HEADINGS), f"{out_dir}/all_slots"),
+        lambda: write_csv(project(bookings, rename=REPORT_HEADINGS), f"{out_dir}/bookings", bom=True),
+        lambda: write_csv(project(slots, rename=REPORT_HEADINGS), f"{out_dir}/all_slots", bom=True),
     )
     return bookings
 
 
+@job
 def day_off_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each booking on its own against the stored slots: quota, date held, three in a row, room left."""
     slots = load_table(spark, data_dir, "day_off")
@@ -120,6 +125,7 @@ def assign_slots(requests: DataFrame, slots: DataFrame) -> DataFrame:
     return queue.join(free, [*POOL, "turn"]).select(*requests.columns, "id")
 
 
+@job
 def day_off_assign_slots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give requests the first free slot, as a planner does without personal limits; writes the next ``day_off``."""
     slots = load_table(spark, data_dir, "day_off")
@@ -154,6 +160,7 @@ def open_next_month(main: DataFrame, additional: DataFrame, crew: DataFrame, out
     return read_table(spark, path)
 
 
+@job
 def open_month_from_files(
     spark: SparkSession, main_path: str, additional_path: str, data_dir: str, out_dir: str
 ) -> DataFrame:

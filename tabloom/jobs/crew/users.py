@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.operators.joins import key_exists
 from tabloom.operators.ranking import latest_rows
 from tabloom.operators.sets import stack_splits, union_all
@@ -49,6 +50,7 @@ def apply_change_log(crew: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     return snapshot, _set_aside(requests, creations)
 
 
+@job
 def crew_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the log of inserts, field updates and deletes into the next ``crew``; also writes ``set_aside``."""
     crew, requests = load_table(spark, data_dir, "crew"), load_table(spark, data_dir, "crew_requests")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabloom.jobs import job
 from tabloom.jobs.risk.records import LABEL, STORED_AS_NUMBERS, labelled, load_patients
 from tabloom.ml.metrics import ranking_metrics
 from tabloom.ml.selection import VERDICT_SCHEMA, Correlations, drop_collinear_greedy, select_k_best
@@ -14,32 +15,38 @@ from tabloom.operators.summaries import for_every_feature, long_values
 from tabloom.plans.sizing import small_frame
 
 
+@job
 def patients_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the filled, missing and blank counts of every column."""
     return profile(load_patients(spark, data_dir))
 
 
+@job
 def patients_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles and outlier fences of the numeric features, for when exact ones cost too much."""
     return approximate_fences(load_patients(spark, data_dir), STORED_AS_NUMBERS)
 
 
+@job
 def patients_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the numeric features with each other and with the label."""
     return correlation_matrix(load_patients(spark, data_dir), [*STORED_AS_NUMBERS, LABEL]).drop("mean_a", "std_a")
 
 
+@job
 def patients_greedy_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the features that correlate with the label, dropping the weaker of two near duplicates."""
     correlations = Correlations.measure(labelled(load_patients(spark, data_dir)), STORED_AS_NUMBERS, LABEL)
     return small_frame(spark, drop_collinear_greedy(correlations), VERDICT_SCHEMA)
 
 
+@job
 def patients_anova_selection(spark: SparkSession, data_dir: str, k: int = 9) -> DataFrame:
     """Rank the features by how well they separate the classes, and pick the best ``k``."""
     return select_k_best(labelled(load_patients(spark, data_dir)), STORED_AS_NUMBERS, LABEL, k)
 
 
+@job
 def patients_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each measurement, taken alone as a risk score, by exact ROC-AUC and average precision."""
     scores = long_values(labelled(load_patients(spark, data_dir)), STORED_AS_NUMBERS, [LABEL])

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.jobs.risk.records import (
     FEATURES,
     GENDER_CODES,
@@ -68,6 +69,7 @@ def fit_risk_features(train: DataFrame) -> FittedFeatures:
     return FittedFeatures(step, records, small_frame(train.sparkSession, verdicts, VERDICT_SCHEMA))
 
 
+@job
 def risk_prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, extend, select and scale the patient features; one row per distinct record and kept feature.
 

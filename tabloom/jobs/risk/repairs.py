@@ -1,22 +1,29 @@
-"""Repairing patient records while keeping every row."""
+"""Repairing patient records."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import is_unreadable_decimal, parse_decimal
+from tabloom.jobs import job
 from tabloom.jobs.risk.records import (
+    FEATURES,
+    GENDER_CODES,
     INTERACTION_INPUTS,
     INTERACTIONS,
+    LABEL,
     NUMERIC_FEATURES,
     STORED_AS_TEXT,
     load_patients,
     read_features,
 )
-from tabloom.ml.preparation import FILL_STRATEGIES, Imputer, interaction_features
-from tabloom.ml.steps import save_pipeline
-from tabloom.operators.cleaning import blanks_to_null, float_to_int, project
+from tabloom.ml.encoding import fit_label_encoder
+from tabloom.ml.preparation import FILL_STRATEGIES, DecimalReader, Imputer, fit_imputer, interaction_features
+from tabloom.ml.steps import Fit, cleaning_pipeline, save_pipeline
+from tabloom.operators.cleaning import blanks_to_null, drop_duplicates, float_to_int, project, validate_records
 from tabloom.operators.outliers import mask_outliers_iqr
 from tabloom.operators.sets import stack_splits
 from tabloom.operators.summaries import column_summaries
@@ -38,6 +45,7 @@ MEASUREMENTS = (
 )
 
 
+@job
 def patients_fix_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair decimal commas, turn fractions into whole numbers, and name the values that could not be read."""
     unreadable = F.array_compact(F.array(*[F.when(is_unreadable_decimal(name), name) for name in STORED_AS_TEXT]))
@@ -52,6 +60,7 @@ def patients_fix_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return float_to_int(float_to_int(numbers, ["age_pct", "bmi_pct"], "multiply"), ["stress_level", "activity_days"])
 
 
+@job
 def patients_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the gaps of every record by column mean, median and mode; the three ``imputers`` are saved."""
     records = read_features(load_patients(spark, data_dir)).select("row_id", *NUMERIC_FEATURES)
@@ -62,13 +71,38 @@ def patients_impute(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return filled.select("row_id", "strategy", *NUMERIC_FEATURES)
 
 
+@job
 def patients_mask_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank out outlying measurements, counting them per record."""
     return mask_outliers_iqr(load_patients(spark, data_dir).select("row_id", *MEASUREMENTS), MEASUREMENTS)
 
 
+@job
 def risk_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender code and the eight combined features of every record; missing inputs give null."""
     records = blanks_to_null(read_features(load_patients(spark, data_dir)), INTERACTION_INPUTS)
     combined = interaction_features(records, INTERACTIONS, INTERACTION_INPUTS)
     return project(combined, keep=["row_id", "gender", *INTERACTIONS], rename={"gender": "gender_code"})
+
+
+@job
+def patients_standard_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the readable records into a complete numeric table without repeats, by the standard steps in order."""
+    spellings = {text: "Male" if code else "Female" for text, code in GENDER_CODES.items()}
+    steps = {
+        "drop the patient id": partial(project, drop=["id"]),
+        "drop unreadable records": _readable_records,
+        "read decimal text": DecimalReader(STORED_AS_TEXT),
+        "code the gender": Fit(fit_label_encoder, name="gender", synonyms=spellings),
+        "fill gaps": Fit(fit_imputer, strategy="median", columns=FEATURES),
+        "drop repeated records": partial(drop_duplicates, subset=[*FEATURES, LABEL], order_by="row_id"),
+    }
+    patients = load_patients(spark, data_dir)
+    return cleaning_pipeline(steps).fit(patients).transform(patients)
+
+
+def _readable_records(patients: DataFrame) -> DataFrame:
+    gender = F.col("gender")
+    checks = {**{name: ~is_unreadable_decimal(name) for name in STORED_AS_TEXT}, "gender": gender.isin(*GENDER_CODES)}
+    checked = validate_records(patients.withColumn("gender", F.when(F.trim(gender) != "", gender)), checks, FEATURES)
+    return checked.where(F.size("errors") == 0).drop("errors")

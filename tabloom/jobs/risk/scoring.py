@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from tabloom.functions.columns import constant
 from tabloom.functions.numbers import is_unreadable_decimal, parse_decimal, value_for
+from tabloom.jobs import job
 from tabloom.jobs.risk.records import HEADERS, NUMERIC_FEATURES, load_patients, read_features, with_features
 from tabloom.jobs.risk.training import train_quick_model
 from tabloom.ml.metrics import prediction_summary
@@ -43,6 +44,7 @@ def score_records(records: DataFrame, model: Transformer) -> DataFrame:
     )
 
 
+@job
 def risk_validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List everything wrong with the uploaded patient files: file type, required columns, ill-typed values."""
     parsed = materialize(parse_csv_uploads(load_uploads(spark, data_dir, "risk_csv"), PATIENT_CSV))
@@ -87,11 +89,13 @@ def score_csv_uploads(files: DataFrame, model_path: str, out_dir: str) -> DataFr
     return scores.drop("problems")
 
 
+@job
 def score_csv_folder(spark: SparkSession, input_dir: str, model_path: str, out_dir: str) -> DataFrame:
     """Score a folder of patient CSV files with a saved model."""
     return score_csv_uploads(read_files(spark, input_dir), model_path, out_dir)
 
 
+@job
 def risk_score_csv_uploads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
@@ -130,6 +134,7 @@ def score_json_requests(files: DataFrame, model_path: str, out_dir: str) -> Data
     return scores
 
 
+@job
 def risk_score_json_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.jobs.risk.features import fit_risk_features, usable_records
 from tabloom.jobs.risk.records import LABEL, STORED_AS_NUMBERS, labelled, load_patients
-from tabloom.ml.boosting import Schedule, boost_with_early_stopping
+from tabloom.ml.boosting import BoostedTrees, Schedule, boost_with_early_stopping
 from tabloom.ml.explain import IMPORTANCE_SCHEMA, feature_importance
-from tabloom.ml.learners import Predictor, boosted_classifier, training_set
+from tabloom.ml.learners import boosted_classifier, training_set
 from tabloom.ml.metrics import threshold_sweep
 from tabloom.ml.preparation import Assembler, fit_imputer
 from tabloom.ml.scoring import ThresholdClassifier
@@ -26,6 +27,7 @@ THRESHOLD = 0.48
 CUT_OFFS = (0.3, 0.35, 0.4, 0.45, 0.48, 0.5, 0.55, 0.6, 0.7)
 
 
+@job
 def risk_train_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = Schedule()
 ) -> DataFrame:
@@ -56,6 +58,7 @@ def risk_train_model(
     return scores
 
 
+@job
 def risk_loss_curve(spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()) -> DataFrame:
     """Training and validation log-loss after each tree, marking where boosting should stop."""
     records = labelled(load_patients(spark, data_dir)).select("row_id", *STORED_AS_NUMBERS, LABEL)
@@ -66,7 +69,7 @@ def risk_loss_curve(spark: SparkSession, data_dir: str, schedule: Schedule = Sch
     return curve
 
 
-def train_quick_model(patients: DataFrame, path: str, trees: int = 20, learning_rate: float = 0.25) -> str:
+def train_quick_model(patients: DataFrame, path: str, trees: int = 15, learning_rate: float = 0.3) -> str:
     """Fit a short, bold ensemble on all usable patients and save it at ``path``, for jobs given no model."""
     features = fit_risk_features(usable_records(patients)[0])
     with training_set(_prepared(features.step, features.records), classes=2) as data:
@@ -82,6 +85,6 @@ def _prepared(preparation: Transformer, records: DataFrame) -> DataFrame:
 
 def _boost(
     preparation: Transformer, train: DataFrame, validation: DataFrame, schedule: Schedule
-) -> tuple[Predictor, DataFrame]:
+) -> tuple[BoostedTrees, DataFrame]:
     with training_set(_prepared(preparation, train), classes=2) as data:
         return boost_with_early_stopping(data, _prepared(preparation, validation), schedule)

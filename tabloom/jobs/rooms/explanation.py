@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.jobs.rooms.features import (
     AMENITY_FEATURES,
     HOTEL_COUNT,
@@ -101,6 +102,7 @@ class Study:
         return shap_values(trial.predictor, trial.assembler.transform(self.validation), "row_id", trial.assembler.names)
 
 
+@job
 def rooms_importance_refit(
     spark: SparkSession, data_dir: str, top: int = 10, ensemble: Candidate = FOREST
 ) -> DataFrame:
@@ -117,12 +119,14 @@ def rooms_importance_refit(
     return report.withColumns({"kept": F.col("feature_rank") <= top, **_before_and_after(*precisions)})
 
 
+@job
 def rooms_shap_values(spark: SparkSession, data_dir: str, ensemble: Candidate = FOREST) -> DataFrame:
     """Explain each validation offer's score as a base value plus one contribution per feature."""
     study = Study.load(spark, data_dir, ensemble)
     return study.explain(study.fit())
 
 
+@job
 def rooms_shap_refit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, ensemble: Candidate = FOREST
 ) -> DataFrame:

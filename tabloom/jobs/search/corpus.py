@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import Rewrite
+from tabloom.jobs import job
 from tabloom.operators.ranking import latest_rows
 from tabloom.plans.lineage import run_folder
 from tabloom.plans.skew import join_groups
@@ -17,6 +18,7 @@ from tabloom.text import near_duplicates
 from tabloom.text.corpus import DEBRIS_RULES, clean_corpus, length_stats
 
 
+@job
 def corpus_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of passages, their lengths in words, and the three newest ids."""
     passages = _load_texts(spark, data_dir)
@@ -24,6 +26,7 @@ def corpus_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_groups(length_stats(passages, "passage"), newest, ())
 
 
+@job
 def corpus_clean(
     spark: SparkSession, data_dir: str, min_words: int = 10, rules: Sequence[Rewrite] = DEBRIS_RULES
 ) -> DataFrame:
@@ -31,11 +34,13 @@ def corpus_clean(
     return clean_corpus(_load_texts(spark, data_dir), "passage", min_words, rules)
 
 
+@job
 def near_duplicate_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Find the pairs of nearly identical passages."""
     return near_duplicates.near_duplicate_pairs(_load_texts(spark, data_dir), "passage", threshold=threshold)
 
 
+@job
 def near_duplicate_groups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.85
 ) -> DataFrame:

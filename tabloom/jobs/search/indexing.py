@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.jobs.search.inputs import DIMENSIONS, load_passages, load_questions, load_stop_words
 from tabloom.ml.steps import load_pipeline, save_pipeline
 from tabloom.operators.sets import stack_splits
@@ -15,10 +16,11 @@ from tabloom.plans.lineage import materialize, run_folder
 from tabloom.plans.sizing import spread
 from tabloom.search.index import SearchIndex, build_search_index
 from tabloom.search.models import Encoder, embed_text, hashing_encoder
-from tabloom.sources.snapshots import write_table
+from tabloom.sources.snapshots import table_exists, write_table
 from tabloom.text.corpus import clean_corpus
 
 
+@job
 def search_build_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the knowledge base and store a new ``index`` in place of any earlier one; returns its points."""
     path = f"{out_dir or run_folder(spark, 'search')}/index"
@@ -40,14 +42,15 @@ def search_build_index(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def open_index(spark: SparkSession, data_dir: str, index_path: str | None) -> SearchIndex:
-    """The index stored at ``index_path``; without a path, the passages are first indexed as they are."""
-    if index_path is None:
-        index_path = f"{run_folder(spark, 'search')}/index"
+    """The index stored at ``index_path``; if there is none yet, the passages are first indexed as they are."""
+    index_path = index_path or run_folder(spark, "search-index")
+    if not table_exists(spark, index_path):
         index = build_search_index(load_passages(spark, data_dir), DIMENSIONS, load_stop_words(spark, data_dir))
         save_pipeline(spark, index, index_path)
     return load_pipeline(spark, index_path)
 
 
+@job
 def embed_passages(
     spark: SparkSession,
     data_dir: str,

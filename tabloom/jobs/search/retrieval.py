@@ -3,31 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.functions.text import word_overlap
+from tabloom.jobs import job
 from tabloom.jobs.search.indexing import open_index
-from tabloom.jobs.search.inputs import load_questions, passage_vectors, question_vectors
+from tabloom.jobs.search.inputs import load_passages, load_questions, passage_vectors, question_vectors
 from tabloom.ml.steps import load_pipeline, save_pipeline
 from tabloom.operators.ranking import top_n
+from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import materialize, run_folder
 from tabloom.search import ann, dense, index
+from tabloom.search.matching_network import train_matching_network
+from tabloom.search.models import onnx_cross_encoder, pair_scorer
 from tabloom.search.results import PairScorer
+from tabloom.sources.snapshots import table_exists
 
 BENCHMARK_QUERIES = 50
 
 
+@job
 def dense_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The passages closest in meaning to each question, exactly."""
     return dense.dense_search(question_vectors(spark, data_dir), passage_vectors(spark, data_dir), k)
 
 
+@job
 def sparse_search(spark: SparkSession, data_dir: str, index_path: str | None = None, k: int = 10) -> DataFrame:
     """Each question's best passages by the TF-IDF weights of the terms they share."""
     return index.sparse_search(load_questions(spark, data_dir), open_index(spark, data_dir, index_path), k)
 
 
+@job
 def hybrid_search(
     spark: SparkSession,
     data_dir: str,
@@ -39,21 +48,42 @@ def hybrid_search(
     return index.hybrid_search(load_questions(spark, data_dir), open_index(spark, data_dir, index_path), scorer, sizes)
 
 
+@job
+def cross_encoder_rerank(
+    spark: SparkSession,
+    data_dir: str,
+    index_path: str | None = None,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Rerank each question's fused candidates with a neural model that reads question and passage together.
+
+    ``model_dir`` holds a pretrained ONNX cross-encoder. Without one, a small ``reranker`` is trained on the
+    knowledge base and saved.
+    """
+    if model_dir:
+        return hybrid_search(spark, data_dir, index_path, pair_scorer(partial(onnx_cross_encoder, model_dir)))
+    stored, network = run_concurrently(
+        spark,
+        lambda: open_index(spark, data_dir, index_path),
+        lambda: train_matching_network(load_passages(spark, data_dir)),
+    )
+    save_pipeline(spark, network, f"{out_dir or run_folder(spark, 'reranking')}/reranker")
+    return index.hybrid_search(load_questions(spark, data_dir), stored, network.score)
+
+
+@job
 def ann_search(
     spark: SparkSession, data_dir: str, index_path: str | None = None, k: int = 5, probes: int | None = None
 ) -> DataFrame:
-    """Near passages from an approximate index, which is built and stored first unless ``index_path`` names one."""
-    if index_path is None:
-        index_path = f"{run_folder(spark, 'ann')}/index"
-        build_ann_index(spark, data_dir, index_path)
+    """Near passages from the approximate index at ``index_path``, which is built on first use and then reused."""
+    index_path = index_path or run_folder(spark, "ann-index")
+    if not table_exists(spark, index_path):
+        save_pipeline(spark, ann.build_cell_index(materialize(passage_vectors(spark, data_dir))), index_path)
     return ann.ann_search(question_vectors(spark, data_dir), load_pipeline(spark, index_path), k, probes)
 
 
-def build_ann_index(spark: SparkSession, data_dir: str, index_path: str, cells: int | None = None) -> None:
-    """Build the approximate index of the knowledge base once, to serve any number of question batches."""
-    save_pipeline(spark, ann.build_cell_index(materialize(passage_vectors(spark, data_dir)), cells), index_path)
-
-
+@job
 def holdout_ground_truth(spark: SparkSession, data_dir: str, queries: int = BENCHMARK_QUERIES, k: int = 5) -> DataFrame:
     """Draw passages as benchmark queries and find their true nearest neighbours among the rest."""
     drawn, rest = dense.holdout_queries(passage_vectors(spark, data_dir), queries)
@@ -62,6 +92,7 @@ def holdout_ground_truth(spark: SparkSession, data_dir: str, queries: int = BENC
     return truth.selectExpr("query_no", "result_rank", "question_id as query_id", "passage_id", "score")
 
 
+@job
 def ann_benchmark_sweep(
     spark: SparkSession, data_dir: str, settings: Sequence[ann.SweepSetting] | None = None
 ) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.jobs.staff.records import FEATURES, load_staff
-from tabloom.operators.profiling import duplicate_count
+from tabloom.operators.cleaning import select_by_type
+from tabloom.operators.profiling import distinct_values, duplicate_count
 from tabloom.operators.sets import compare_splits, leakage_report, schema_diff
 
 
+@job
 def hr_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the repeated rows of each file: whole, ignoring the employee id, and by id alone."""
     staff = load_staff(spark, data_dir)
@@ -16,6 +20,7 @@ def hr_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_count(staff, subsets, by=["dataset"])
 
 
+@job
 def hr_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each file with the test features: which employees they share and which columns differ."""
     staff = load_staff(spark, data_dir)
@@ -23,9 +28,19 @@ def hr_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_ids.join(schema_diff(staff, "dataset", "test_features"), "dataset")
 
 
+@job
 def hr_compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every value of the discrete features per split, exposing misspellings and shifts."""
     discrete = [name for name in FEATURES if name != "salary"]
     splits = ["train_satisfaction", "train_quit", "test_features"]
     counts = compare_splits(load_staff(spark, data_dir), "dataset", splits, discrete)
     return counts.toDF("feature", "feature_value", "dataset", "headcount", "value_share")
+
+
+@job
+def hr_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the text values that differ from another only in case or padding, and so split one category."""
+    values = distinct_values(select_by_type(load_staff(spark, data_dir), "text"))
+    spellings = values.select("feature", F.lower(F.trim("value")).alias("folded"), F.col("value").alias("spelling"))
+    alike = F.count("*").over(Window.partitionBy("feature", "folded"))
+    return spellings.withColumn("spellings", alike).where(F.col("spellings") > 1)

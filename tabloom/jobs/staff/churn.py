@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.jobs.staff.experiments import (
     BASELINE,
     EXAMPLE_KEY,
@@ -47,6 +48,7 @@ COMPARISON_GRID = (
 CHURN_FOREST = Candidate("forest", forest_classifier, {"trees": 100, "max_depth": 6})
 
 
+@job
 def hr_churn_model(
     spark: SparkSession,
     data_dir: str,
@@ -91,6 +93,7 @@ def hr_churn_model(
     return scored.select("id", PREDICTED_RATE, "probability", F.lit(threshold).alias("threshold"), "prediction")
 
 
+@job
 def hr_churn_grid_search(
     spark: SparkSession, data_dir: str, candidates: Sequence[Candidate] = COMPARISON_GRID, metric: Metric = ROC_AUC
 ) -> DataFrame:
@@ -99,7 +102,8 @@ def hr_churn_grid_search(
     experiment = Experiment(_churn_examples(staff), fit_staff_features, classes=2)
 
     def measure_refits() -> DataFrame:
-        scores = score_train_and_test(dict(enumerate(experiment.fit(candidates))), experiment.rows, _churn_test(staff))
+        models = dict(enumerate(experiment.fit(candidates)))
+        scores = materialize(score_train_and_test(models, experiment.rows, _churn_test(staff)))
         measured = metric.measure(scores, ["model", "split_name"])
         return measured.groupBy("model").pivot("split_name", ["train", "test"]).max(metric.name)
 
@@ -116,6 +120,7 @@ def hr_churn_grid_search(
     )
 
 
+@job
 def hr_out_of_fold_scores(spark: SparkSession, data_dir: str, candidate: Candidate = CHURN_FOREST) -> DataFrame:
     """Score every training employee with a churn model that never saw them."""
     staff = load_staff(spark, data_dir)
@@ -124,6 +129,7 @@ def hr_out_of_fold_scores(spark: SparkSession, data_dir: str, candidate: Candida
     return scores.select("id", QUIT, "fold", F.col("score").alias("probability"))
 
 
+@job
 def hr_knn_churn(spark: SparkSession, data_dir: str, neighbours: int = 14) -> DataFrame:
     """The chance that each test employee quits, judging by the most similar training employees."""
     staff = load_staff(spark, data_dir)

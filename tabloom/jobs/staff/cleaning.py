@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import all_of, any_of
+from tabloom.jobs import job
 from tabloom.jobs.staff.records import (
     FEATURES,
     FILE_COLUMNS,
@@ -20,11 +21,19 @@ from tabloom.jobs.staff.records import (
     load_staff,
     read_staff_files,
 )
-from tabloom.ml.steps import TableFunction, cleaning_pipeline
-from tabloom.operators.cleaning import correct_values, is_present, require_columns
+from tabloom.ml.preparation import fit_decimal_reader
+from tabloom.ml.steps import Fit, TableFunction, cleaning_pipeline
+from tabloom.operators.cleaning import (
+    correct_values,
+    drop_duplicates,
+    drop_missing,
+    is_present,
+    project,
+    require_columns,
+)
 from tabloom.operators.hooks import GroupAggregate, SortedValues, aggregate_with, apply_function
 from tabloom.operators.joins import join_on_key
-from tabloom.operators.outliers import iqr_fences, outlier_tests
+from tabloom.operators.outliers import iqr_fences, outlier_tests, remove_outliers_iqr
 from tabloom.operators.sets import stack_splits, union_all
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import materialize, run_folder
@@ -37,6 +46,7 @@ TEST_SETS = ("test_satisfaction", "test_quit")
 CLEAN_COLUMNS = ("dataset", "id", *FEATURES, RATE, QUIT)
 
 
+@job
 def clean_staff_files(
     spark: SparkSession, folder: str, fallback_folder: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -69,6 +79,21 @@ def clean_staff_sets(staff: DataFrame, out_dir: str) -> DataFrame:
     return union_all(stored[name] for name in sets)
 
 
+@job
+def hr_standard_cleaning(spark: SparkSession, data_dir: str, dataset: str = "train_satisfaction") -> DataFrame:
+    """Reduce one training file to distinct, complete examples without outliers, by the standard steps in order."""
+    steps = {
+        "drop the id": partial(project, keep=FILE_COLUMNS[dataset]),
+        "correct misspellings": partial(correct_values, columns=["job_level"], corrections=LEVEL_MISSPELLINGS),
+        "read decimal commas": Fit(fit_decimal_reader),
+        "drop incomplete rows": drop_missing,
+        "drop repeated rows": drop_duplicates,
+        "drop outliers": remove_outliers_iqr,
+    }
+    rows = datasets(load_staff(spark, data_dir), dataset)
+    return cleaning_pipeline(steps).fit(rows).transform(rows)
+
+
 def paid_churn_rows(staff: DataFrame) -> DataFrame:
     """The churn training rows with a known salary."""
     return datasets(staff, "train_quit").where(F.col("salary").isNotNull())
@@ -87,6 +112,7 @@ def trimmed_mean(values: SortedValues) -> Column:
     return F.sum(values.value.cast("double") * kept) / F.sum(kept)
 
 
+@job
 def hr_custom_functions(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.jobs.staff.records import NUMERIC_FEATURES, datasets, load_staff, tidy
 from tabloom.ml.encoding import FeatureEncoder, fit_feature_encoder
 from tabloom.ml.preparation import Scaler
@@ -31,7 +32,7 @@ SCALED_COLUMNS = {"z_score": "standard", "minmax": "minmax", "robust": "robust",
 def fit_staff_features(train: DataFrame) -> Callable[..., FeatureEncoder]:
     """Fit the encoding of the eight features; candidates choose its ``scaling``."""
     encoder = fit_feature_encoder(train, NUMERIC_FEATURES, NOMINAL_FEATURES, ORDINAL_FEATURES)
-    return lambda scaling="standard": replace(encoder, scaling=scaling)
+    return lambda **options: replace(encoder, **options) if options else encoder
 
 
 def fit_churn_features(train: DataFrame) -> Callable[..., FeatureEncoder]:
@@ -45,6 +46,7 @@ def fit_churn_features(train: DataFrame) -> Callable[..., FeatureEncoder]:
     return variant
 
 
+@job
 def hr_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the numeric features of training and test employees in four ways, side by side."""
     staff = datasets(load_staff(spark, data_dir), "train_satisfaction", "test_features")
@@ -61,6 +63,7 @@ def hr_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.select("dataset", "id", F.inline(F.array(*per_feature)))
 
 
+@job
 def hr_encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the ``encoder``, then give each training and test employee a feature vector."""
     path = f"{out_dir or run_folder(spark, 'staff-encoding')}/encoder"

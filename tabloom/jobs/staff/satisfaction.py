@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import value_for
+from tabloom.jobs import job
 from tabloom.jobs.staff.experiments import (
     BASELINE,
     EXAMPLE_KEY,
@@ -50,6 +51,7 @@ def satisfaction_examples(staff: DataFrame) -> DataFrame:
     return distinct_examples(with_rate_label(datasets(staff, "train_satisfaction")))
 
 
+@job
 def hr_satisfaction_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, candidates: Sequence[Candidate] = SATISFACTION_GRID
 ) -> DataFrame:
@@ -78,6 +80,7 @@ def hr_satisfaction_model(
     return scored.select("id", PREDICTED_RATE, F.lit(winner.family).alias("model_family"))
 
 
+@job
 def hr_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of always predicting the mean training satisfaction, which every model must beat."""
     rated = with_rate_label(load_staff(spark, data_dir))
@@ -96,6 +99,7 @@ def hr_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return constant.transform(rated).agg(F.array(*errors).alias("errors")).select(F.inline("errors"))
 
 
+@job
 def hr_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients of satisfaction, with and without an intercept and a ban on negative slopes."""
     features = [*NUMERIC_FEATURES, *YES_NO_FEATURES]

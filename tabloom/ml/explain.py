@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import constant
+from tabloom.ml.boosting import BoostedTrees
 from tabloom.ml.learners import Predictor
+from tabloom.plans.arrays import as_lists, as_matrix
 from tabloom.plans.lineage import run_folder
 from tabloom.plans.sizing import spread
 
@@ -38,11 +40,11 @@ class _Leaf(NamedTuple):
     shares: np.ndarray
 
 
-def feature_importance(predictor: Predictor, names: Sequence[str]) -> list[Importance]:
+def feature_importance(ensemble: Predictor | BoostedTrees, names: Sequence[str]) -> list[Importance]:
     """The features by falling importance, ties in name order."""
-    shares = dict(zip(names, predictor.model.featureImportances.toArray().tolist()))
-    ordered = sorted(names, key=lambda name: (-shares.get(name, 0.0), name))
-    return [Importance(name, shares.get(name, 0.0), rank) for rank, name in enumerate(ordered, 1)]
+    shares = dict(zip(names, ensemble.importances, strict=True))
+    ordered = sorted(names, key=lambda name: (-shares[name], name))
+    return [Importance(name, shares[name], rank) for rank, name in enumerate(ordered, 1)]
 
 
 def shap_values(predictor: Predictor, prepared: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
@@ -58,12 +60,12 @@ def shap_values(predictor: Predictor, prepared: DataFrame, key: str, names: Sequ
 
     @F.arrow_udf("array<double>")
     def explain(inputs: pa.Array) -> pa.Array:
-        values = np.ascontiguousarray(inputs.flatten().to_numpy().reshape(len(inputs), -1).T)
+        values = np.ascontiguousarray(as_matrix(inputs).T)
         credit = np.zeros(values.shape)
         for value, features, lows, highs, shares in shared.value:
             follows = (values[features] > lows[:, None]) & (values[features] <= highs[:, None])
             credit[features] += value * _leaf_credit(follows, shares)
-        return pa.ListArray.from_arrays(np.arange(len(inputs) + 1) * len(values), credit.T.ravel())
+        return as_lists(credit.T)
 
     score = F.col("score")
     output = F.log(score / (1 - score)) if isinstance(predictor.model, GBTClassificationModel) else score

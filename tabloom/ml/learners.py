@@ -7,9 +7,10 @@ probability of class 1 for two classes, otherwise the predicted class or value.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml import Estimator, Model
@@ -21,11 +22,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import value_for
 from tabloom.ml.steps import Step
+from tabloom.plans.sizing import collect_bounded
 
 SEED = 42
 SPLIT_CANDIDATES = 64
@@ -34,21 +36,51 @@ MAX_DEPTH = 30
 # Learners run many short passes, in which a small partition costs more to schedule than to compute.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
+MAX_GROUPS = 10_000
 
 
-@dataclass
+@dataclass(frozen=True)
 class TrainingSet:
-    """Cached ``features`` and ``label``. ``classes`` is their number, or None for a numeric label."""
+    """Cached rows with a ``label``, and their ``counts`` per fold and class.
+
+    ``classes`` is the number of classes, or None for a numeric label.
+    """
 
-    rows: DataFrame
-    size: int
+    cached: DataFrame
+    counts: Sequence[Row]
     classes: int | None
 
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return sum(group.rows for group in self.counts)
+
     @cached_property
+    def rows(self) -> DataFrame:
+        """``features`` and ``label`` as MLlib expects them."""
+        # Declaring the classes saves MLlib a pass, and keeps their number right in a fold that lacks one.
+        declared = {"ml_attr": {"type": "nominal", "num_vals": self.classes}} if self.classes else {}
+        return self.cached.select("features", F.col("label").cast("double").alias("label", metadata=declared))
+
+    @property
+    def class_sizes(self) -> Counter:
+        """The number of rows of each class."""
+        return sum((Counter({group.label: group.rows}) for group in self.counts), Counter())
+
+    @property
     def balanced_weight(self) -> Column:
         """The weight that gives every class of these rows the same total."""
-        counts = dict(self.rows.groupBy("label").count().collect())
-        return value_for("label", {label: self.size / (len(counts) * count) for label, count in counts.items()}, 1.0)
+        sizes = self.class_sizes
+        return value_for("label", {label: self.size / (len(sizes) * rows) for label, rows in sizes.items()}, 1.0)
+
+    def without_fold(self, fold: int) -> TrainingSet:
+        """The rows of the other folds."""
+        others = [group for group in self.counts if group.fold != fold]
+        return replace(self, cached=self.cached.where(F.col("fold") != fold), counts=others)
+
+    def prepared(self, step: Transformer) -> TrainingSet:
+        """The same rows with the ``features`` that ``step`` gives them."""
+        return replace(self, cached=step.transform(self.cached))
 
     def fit(self, estimator: Estimator, balanced: bool = False) -> Predictor:
         """Fit any MLlib estimator, optionally with balanced classes."""
@@ -60,31 +92,27 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(prepared: DataFrame, classes: int | None = None) -> Iterator[TrainingSet]:
-    """Cache the rows for repeated fitting.
+def training_set(labelled: DataFrame, classes: int | None = None) -> Iterator[TrainingSet]:
+    """Cache the rows for repeated fitting; they should differ in some column, such as an id.
 
     Rows are placed and sorted by their content, so the seeded sampling inside a learner draws the same rows
-    in every run and after the loss of an executor. A ``row_id`` column, if present, spreads identical rows.
+    in every run and after the loss of an executor.
     """
-    size = prepared.count()
+    fold = F.col("fold") if "fold" in labelled.columns else F.lit(None)
+    groups = labelled.groupBy(fold.alias("fold"), (F.col("label") if classes else F.lit(None)).alias("label"))
+    counts = collect_bounded(groups.agg(F.count("*").alias("rows")), MAX_GROUPS, "combinations of fold and class")
+    size = sum(group.rows for group in counts)
     if not size:
         raise ValueError("There are no training rows")
-    cores = prepared.sparkSession.sparkContext.defaultParallelism
+
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
-    identity = F.xxhash64("row_id") if "row_id" in prepared.columns else F.xxhash64("features", "label")
-    # Declaring the classes saves MLlib a pass, and keeps their number right in a fold that lacks one.
-    declared = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
-    rows = (
-        prepared.select("features", F.col("label").cast("double").alias("label", metadata=declared), identity.alias("at"))
-        .repartition(tasks, "at")
-        .sortWithinPartitions("at")
-        .drop("at")
-        .persist()
-    )
+    place = F.xxhash64("row_id" if "row_id" in labelled.columns else "*")
+    cached = labelled.withColumn("_place", place).repartition(tasks, "_place").sortWithinPartitions("_place").persist()
     try:
-        yield TrainingSet(rows, size, classes)
+        yield TrainingSet(cached.drop("_place"), counts, classes)
     finally:
-        rows.unpersist()
+        cached.unpersist()
 
 
 @dataclass
@@ -100,6 +128,11 @@ class Predictor(Step):
         if self.classes:
             self.model.setRawPredictionCol("").setProbabilityCol("score" if self.classes == 2 else "")
 
+    @property
+    def importances(self) -> list[float]:
+        """For tree models, each feature's share of the total gain."""
+        return self.model.featureImportances.toArray().tolist()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.model.transform(dataset)
         return scored.withColumn("score", vector_to_array("score")[1]) if self.classes == 2 else scored
@@ -117,8 +150,9 @@ class ConstantPredictor(Step):
 
 def baseline(data: TrainingSet) -> ConstantPredictor:
     """What any model has to beat: the mean label, or the most frequent class."""
-    guess = F.mode("label", deterministic=True) if data.classes else F.avg("label")
-    return ConstantPredictor(data.rows.agg(guess).first()[0])
+    if data.classes:
+        return ConstantPredictor(float(max(sorted(data.class_sizes), key=data.class_sizes.get)))
+    return ConstantPredictor(data.rows.agg(F.avg("label")).first()[0])
 
 
 def linear_regressor(data: TrainingSet, fit_intercept: bool = True) -> Predictor:
@@ -189,7 +223,7 @@ def boosted_classifier(
     min_leaf: int = 1,
     balanced: bool = False,
 ) -> Predictor:
-    """Gradient-boosted trees for two classes. See ``tabloom.ml.boosting`` for early stopping."""
+    """A short run of gradient boosting for two classes; see ``tabloom.ml.boosting`` for long ones."""
     boosting = GBTClassifier(maxIter=iterations, stepSize=learning_rate, **_tree_settings(max_depth, min_leaf))
     return data.fit(boosting, balanced)
 

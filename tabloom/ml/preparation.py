@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import column
-from tabloom.functions.numbers import finite
+from tabloom.functions.numbers import finite, is_unreadable_decimal, parse_decimal
 from tabloom.ml.steps import Step
 from tabloom.operators.cleaning import columns_of_kind
 from tabloom.operators.profiling import long_categories
@@ -31,6 +32,23 @@ SCALINGS = {
 }
 
 
+@dataclass
+class DecimalReader(Step):
+    """Reads the named text columns as numbers, written with a decimal point or comma."""
+
+    columns: Sequence[str]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumns({name: parse_decimal(name) for name in self.columns})
+
+
+def fit_decimal_reader(train: DataFrame) -> DecimalReader:
+    """Find the text columns that hold nothing but numbers, some with a comma. Prose is left alone."""
+    names = columns_of_kind(train, "text")
+    checks = [F.bool_or(column(name).contains(",")) & ~F.bool_or(is_unreadable_decimal(name)) for name in names]
+    return DecimalReader(list(compress(names, train.agg(*checks).first())) if names else [])
+
+
 @dataclass
 class Imputer(Step):
     """Fills null texts, and null or non-finite numbers, with fixed values."""
@@ -47,13 +65,13 @@ class Imputer(Step):
         fallback = 0.0 if default is None and strategy == "mode" else default
         return cls({name: summaries[name][strategy] if name in summaries else fallback for name in columns})
 
+    def filled(self, name: str) -> Column:
+        """The filled value of one column."""
+        fill = self.fills[name]
+        return F.coalesce(column(name) if isinstance(fill, str) else finite(name), F.lit(fill))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {
-                name: F.coalesce(column(name) if isinstance(fill, str) else finite(name), F.lit(fill))
-                for name, fill in self.fills.items()
-            }
-        )
+        return dataset.withColumns({name: self.filled(name) for name in self.fills})
 
 
 def fit_imputer(
@@ -88,9 +106,9 @@ class Scaler(Step):
             {name: divisor or 1.0 for name, (_, divisor) in fitted.items()},
         )
 
-    def scaled(self, name: str) -> Column:
-        """The scaled value of one column."""
-        return (column(name).cast("double") - self.centers[name]) / self.divisors[name]
+    def scaled(self, name: str, value: Column | None = None) -> Column:
+        """The scaled value of one column, or of ``value`` in its place."""
+        return ((column(name) if value is None else value) - self.centers[name]) / self.divisors[name]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumns({name: self.scaled(name) for name in self.centers})

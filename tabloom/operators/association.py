@@ -22,14 +22,16 @@ QUADRATURE_NODES = 64
 BISECTION_STEPS = 30
 
 
-def phik_matrix(df: DataFrame, columns: Sequence[str], interval_columns: Sequence[str], bins: int = 10) -> DataFrame:
+def phik_matrix(
+    df: DataFrame, columns: Sequence[str], interval_columns: Sequence[str], bins: int = 10, against: str | None = None
+) -> DataFrame:
     """One row per pair, ``col_a`` before ``col_b``: ``n``, Pearson's ``chi2`` and ``phik`` in [0, 1].
 
     Interval columns are cut into equal bins and the others are categories. The statistics are null for a
-    pair in which either column has a single category.
+    pair in which either column has a single category. With ``against``, only that column's pairs are measured.
     """
     names = sorted(columns)
-    pairs = list(combinations(range(len(names)), 2))
+    pairs = [(a, b) for a, b in combinations(range(len(names)), 2) if against in (None, names[a], names[b])]
     cells = materialize(_contingency_cells(_with_bins(df, interval_columns, bins), names, pairs))
     observed = cells.where(F.col("a").isNotNull() & F.col("b").isNotNull())
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
 from tabloom.functions.columns import all_of, column
-from tabloom.functions.numbers import is_unreadable_decimal, parse_decimal, parse_whole_number, truncate_to_long
+from tabloom.functions.numbers import parse_whole_number, truncate_to_long
 
 BLANKS = ("", " ")
 
@@ -50,14 +50,18 @@ def select_by_type(df: DataFrame, kind: str) -> DataFrame:
     return project(df, keep=columns_of_kind(df, kind))
 
 
-def validate_records(df: DataFrame, types: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
-    """Add ``errors``, the names of the columns whose value cannot be read as its declared type."""
+def validate_records(df: DataFrame, checks: Mapping[str, str | Column], required: Sequence[str] = ()) -> DataFrame:
+    """Add ``errors``, the names of the columns whose non-null value fails its check; absent columns are skipped.
+
+    A check is the type that the value must be readable as, or a condition that it must meet.
+    """
     require_columns(df, required)
-    failures = [
-        F.when(column(name).isNotNull() & column(name).try_cast(data_type).isNull(), name)
-        for name, data_type in types.items()
-        if name in df.columns
-    ]
+
+    def failure(name: str, check: str | Column) -> Column:
+        passes = column(name).try_cast(check).isNotNull() if isinstance(check, str) else check
+        return F.when(column(name).isNotNull() & ~passes, name)
+
+    failures = [failure(name, check) for name, check in checks.items() if name in df.columns]
     return df.withColumn("errors", F.array_compact(F.array(*failures).cast("array<string>")))
 
 
@@ -93,20 +97,6 @@ def correct_values(df: DataFrame, columns: Sequence[str], corrections: Mapping[A
     return df.replace(dict(corrections), subset=present) if present else df
 
 
-def decimal_comma_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
-    """The text columns that hold nothing but numbers, at least one of them written with a comma."""
-    names = [name for name in columns_of_kind(df, "text") if columns is None or name in columns]
-    if not names:
-        return []
-    checks = [F.bool_or(column(name).contains(",")) & ~F.bool_or(is_unreadable_decimal(name)) for name in names]
-    return [name for name, qualifies in zip(names, df.agg(*checks).first()) if qualifies]
-
-
-def fix_decimal_comma(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Turn text columns of decimal-comma numbers into doubles. Prose with commas is left alone."""
-    return df.withColumns({name: parse_decimal(name) for name in decimal_comma_columns(df, columns)})
-
-
 def coerce_with_default(df: DataFrame, name: str, data_type: str, default: Any) -> DataFrame:
     """Convert a column, giving null and unreadable values the default. ``'17.0'`` reads as bigint 17."""
     is_identifier = data_type == "bigint" and isinstance(df.schema[name].dataType, StringType)
@@ -121,14 +111,12 @@ def float_to_int(df: DataFrame, columns: Sequence[str], strategy: str = "simple"
 
 
 def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None, order_by: str | None = None) -> DataFrame:
-    """Keep one of each set of equal rows; with a ``subset``, the first by ``order_by``. Nulls are equal."""
+    """Keep one of each set of equal rows; with a ``subset``, the first by the unique ``order_by``."""
     if subset is None:
         return df.distinct()
     if order_by is None:
         raise ValueError("order_by is needed to choose among rows that are equal only in a subset")
-    names = df.columns
-    others = [order_by, *[name for name in names if name not in subset and name != order_by]]
-    first = F.min(column(order_by)) if len(others) == 1 else F.min_by(F.struct(*map(column, others)), column(order_by))
-    kept = df.groupBy(*map(column, subset)).agg(first.alias("_first"))
-    chosen = {name: F.col("_first") if len(others) == 1 else F.col("_first")[name] for name in others}
-    return kept.select(*[chosen[name].alias(name) if name in chosen else column(name) for name in names])
+    others = [name for name in df.columns if name not in (*subset, order_by)]
+    firsts = [F.min_by(column(name), column(order_by)).alias(name) for name in others]
+    kept = df.groupBy(*map(column, subset)).agg(F.min(column(order_by)).alias(order_by), *firsts)
+    return kept.select(*map(column, df.columns))

@@ -11,7 +11,7 @@ from tabloom.functions.numbers import rounded_quotient
 
 
 def pivot_table(
-    df: DataFrame, index: Sequence[str], column: str, levels: Mapping[str, str], cells: Mapping[str, Column]
+    df: DataFrame, index: Sequence[str], column: str, levels: Mapping[str | int, str], cells: Mapping[str, Column]
 ) -> DataFrame:
     """One row per index and a ``<level name>_<cell name>`` column per level and aggregate.
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.vectors import dot_product
 from tabloom.operators.sets import union_all
+from tabloom.plans.arrays import as_matrix
 from tabloom.plans.lineage import materialize
 from tabloom.plans.sizing import small_frame, spread
 from tabloom.plans.skew import lookup_join
-from tabloom.search.dense import as_matrix, dense_search
+from tabloom.search.dense import dense_search
 from tabloom.search.results import best_per_question, recall_at_k
 
 MAX_CELLS = 8_192

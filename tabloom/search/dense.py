@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import evaluated_once
 from tabloom.functions.vectors import l2_normalize
 from tabloom.operators.ranking import sample_n
+from tabloom.plans.arrays import as_matrix
 from tabloom.plans.lineage import materialize
+from tabloom.plans.sizing import small_frame
 from tabloom.search.results import best_per_question
 
 MAX_BROADCAST_QUESTIONS = 2_000
@@ -28,12 +30,6 @@ def unit_vectors(df: DataFrame, key: str, dimensions: int) -> DataFrame:
     return df.select(key, dense.alias("dense")).where(F.col("dense").isNotNull())
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Arrow vectors of one length as the rows of a matrix."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
 def dense_search(
     questions: DataFrame, passages: DataFrame, k: int = 5, max_broadcast: int = MAX_BROADCAST_QUESTIONS
 ) -> DataFrame:
@@ -46,7 +42,7 @@ def dense_search(
     spark = passages.sparkSession
     few = questions.limit(max_broadcast + 1).toArrow()
     if not few.num_rows:
-        matches = spark.createDataFrame([], MATCH_SCHEMA)
+        matches = small_frame(spark, [], MATCH_SCHEMA)
     elif few.num_rows <= max_broadcast:
         shared = spark.sparkContext.broadcast(few)
         matches = passages.mapInArrow(lambda batches: _best_matches(shared.value, batches, k), MATCH_SCHEMA)

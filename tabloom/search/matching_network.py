@@ -1,0 +1,104 @@
+"""A small neural reranker that is learned from the corpus itself, for when no pretrained one is at hand.
+
+The network reads how a question and a passage meet: in words, word pairs and word fragments. It is trained by
+the inverse cloze task (Lee et al., 2019): a few words cut from a passage pose as a question, and the network
+learns to tell that passage from another one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tabloom.functions.columns import constant
+from tabloom.functions.numbers import ratio
+from tabloom.functions.text import tokenize, words
+from tabloom.ml.learners import SEED, training_set
+from tabloom.plans.lineage import materialize
+from tabloom.plans.sizing import spread
+
+INPUTS = 6
+QUESTION_WORDS = (2, 7)
+PASSAGES_PER_EXCHANGE = 1_000
+
+
+@dataclass(frozen=True)
+class MatchingNetwork:
+    """One hidden layer of sigmoid units. Each unit is a list of its input weights followed by its bias."""
+
+    hidden: Sequence[Sequence[float]]
+    output: Sequence[float]
+
+    def score(self, question: Column, passage: Column) -> Column:
+        """The probability that the passage is the question's own; usable as a reranking scorer."""
+        return _layer(_layer(_interactions(question, passage), self.hidden), [self.output])[0]
+
+
+def train_matching_network(passages: DataFrame, units: int = 8, iterations: int = 25) -> MatchingNetwork:
+    """Train on one true and one false pair for every passage long enough to spare a question."""
+    pairs = _cloze_pairs(passages)
+    inputs = array_to_vector(_interactions(F.col("question"), F.col("passage")))
+    network = MultilayerPerceptronClassifier(layers=[INPUTS, units, 2], maxIter=iterations, seed=SEED)
+    with training_set(materialize(spread(pairs).select("passage_id", "label", inputs.alias("features"))), 2) as data:
+        weights = data.fit(network).model.weights.toArray()
+    # MLlib lists a layer's weights input by input, then its biases; two softmax outputs reduce to their difference.
+    hidden, output = np.split(weights, [(INPUTS + 1) * units])
+    return MatchingNetwork(hidden.reshape(-1, units).T.tolist(), np.diff(output.reshape(-1, 2)).ravel().tolist())
+
+
+def _cloze_pairs(passages: DataFrame) -> DataFrame:
+    def draw(purpose: str, choices: Column | int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(purpose), "passage_id"), choices).cast("int")
+
+    shortest, longest = QUESTION_WORDS
+    length = shortest + draw("length", longest - shortest + 1)
+    start = 1 + draw("start", F.size("words") - length + 1)
+    rest = F.concat(F.slice("words", 1, start - 1), F.slice("words", start + length, F.size("words")))
+    # Half of the passages keep the words, so that the network learns exact matches as well as related wording.
+    own = F.array_join(F.when(draw("keep", 2) == 0, F.col("words")).otherwise(rest), " ")
+    clozes = (
+        passages.select("passage_id", words("passage").alias("words"))
+        .where(F.size("words") >= 2 * longest)
+        .select("passage_id", F.array_join(F.slice("words", start, length), " ").alias("question"), own.alias("own"))
+    )
+    exchange = Window.partitionBy(draw("exchange", passages.count() // PASSAGES_PER_EXCHANGE + 1))
+    paired = clozes.withColumn("other", F.lead("own").over(exchange.orderBy(F.xxhash64("passage_id")))).dropna()
+    return paired.selectExpr("passage_id", "question", "stack(2, 1, own, 0, other) as (label, passage)")
+
+
+def _interactions(question: Column, passage: Column) -> Column:
+    def measure(tokens: Column) -> Column:
+        asked, said = tokens[0], tokens[1]
+        distinct, running_text = F.array_distinct(asked), F.array_join(said, " ")
+        word_pairs = F.array_compact(F.transform(asked, lambda word, i: F.concat(word, F.lit(" "), F.get(asked, i + 1))))
+        fragments = F.regexp_extract_all(F.array_join(distinct, " "), F.lit("(?=([^ ]{4}))."))
+        return F.array(
+            ratio(F.size(F.array_intersect(distinct, said)), F.size(distinct)),
+            _let(running_text, lambda text: ratio(F.size(F.filter(word_pairs, text.contains)), F.size(word_pairs))),
+            _let(running_text, lambda text: ratio(F.size(F.filter(fragments, text.contains)), F.size(fragments))),
+            ratio(F.size(F.filter(said, lambda word: F.array_contains(asked, word))), F.size(said)),
+            F.log1p(F.size(asked)) / 3,
+            F.log1p(F.size(said)) / 8,
+        )
+
+    return _let(F.array(tokenize(question), tokenize(passage)), measure)
+
+
+def _layer(inputs: Column, units: Sequence[Sequence[float]]) -> Column:
+    def activation(weights: Column, values: Column) -> Column:
+        total = F.aggregate(F.zip_with(weights, values, lambda w, x: w * x), F.lit(0.0), lambda acc, term: acc + term)
+        return 1 / (1 + F.exp(-total))
+
+    table = constant(units, "array<array<double>>")
+    return _let(F.array_append(inputs, 1.0), lambda values: F.transform(table, lambda unit: activation(unit, values)))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]

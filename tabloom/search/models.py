@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -63,3 +63,33 @@ def pair_scorer(load_model: Callable[[], PairModel], batch_size: int = 32) -> Pa
             yield pd.Series([value for batch in batched(pairs, batch_size) for value in predict(list(batch))], dtype=float)
 
     return score
+
+
+def onnx_cross_encoder(model_dir: str, max_tokens: int = 512) -> PairModel:
+    """Load a pretrained cross-encoder from ``model.onnx`` and ``tokenizer.json`` in a folder on every executor.
+
+    A pair longer than ``max_tokens`` is read in overlapping windows and gets the score of its best window.
+    Needs the optional packages onnxruntime and tokenizers.
+    """
+    import onnxruntime
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
+    tokenizer.enable_truncation(max_tokens, stride=max_tokens // 8)
+    tokenizer.enable_padding(**(tokenizer.padding or {}))
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    session = onnxruntime.InferenceSession(f"{model_dir}/model.onnx", options)
+    fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+
+    def run(windows: Sequence) -> np.ndarray:
+        names = [expected.name for expected in session.get_inputs()]
+        inputs = {name: np.array([getattr(window, fields[name]) for window in windows], np.int64) for name in names}
+        return session.run(None, inputs)[0].reshape(len(windows), -1)[:, -1]
+
+    def predict(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
+        per_pair = [[encoding, *encoding.overflowing] for encoding in tokenizer.encode_batch(pairs)]
+        scores = np.concatenate([run(windows) for windows in batched(chain(*per_pair), len(pairs))])
+        return np.maximum.reduceat(scores, np.cumsum([0, *map(len, per_pair[:-1])]))
+
+    return predict

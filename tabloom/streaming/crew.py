@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.jobs.crew.users import REQUEST_ORDER
 from tabloom.operators.upkeep import add_column, latest_field_changes
 from tabloom.plans.lineage import run_folder
@@ -44,6 +45,7 @@ def merge_update_stream(requests: DataFrame, crew: DataFrame, out_dir: str) -> D
     return current()
 
 
+@job
 def stream_crew_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import digest
+from tabloom.jobs import job
 from tabloom.jobs.assistant.messages import read_attachments
 from tabloom.operators.upkeep import delete_by_key
 from tabloom.plans.lineage import materialize, run_folder
@@ -37,6 +38,7 @@ def ingest_stream(messages: DataFrame, crew: DataFrame, known_passages: DataFram
     return read_table_or_empty(spark, path, PASSAGE_SCHEMA).select("passage", F.length("passage").alias("chars"))
 
 
+@job
 def stream_kb_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:

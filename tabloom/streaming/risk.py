@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabloom.jobs import job
 from tabloom.jobs.risk.records import load_patients, read_features
 from tabloom.jobs.risk.scoring import score_records
 from tabloom.jobs.risk.training import train_quick_model
@@ -23,6 +24,7 @@ def score_stream(records: DataFrame, model_path: str, out_dir: str) -> DataFrame
     return spark.read.schema(results.schema).parquet(folder)
 
 
+@job
 def stream_risk_scoring(
     spark: SparkSession,
     data_dir: str,
