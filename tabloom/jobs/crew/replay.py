@@ -101,9 +101,13 @@ def slots_after(slots: DataFrame, decided: DataFrame) -> DataFrame:
     outcome, moment, last_cancel = F.col("outcome"), F.struct(*REQUEST_ORDER), F.col("last_cancel")
     cancelled = decided.where(outcome == "cancelled").groupBy(*holding).agg(F.max(moment).alias("last_cancel"))
     booked = lookup_join(decided.where(outcome == "booked"), cancelled, holding)
-    standing = booked.where(last_cancel.isNull() | (moment > last_cancel)).select(F.col("slot_id").alias("id"), *entry)
+    last_bookings = (
+        reset_columns(booked, entry, where=last_cancel > moment)
+        .groupBy(F.col("slot_id").alias("id"))
+        .agg(F.max_by(F.struct(*entry), moment).alias("last"))
+    )
     freed = reset_columns(lookup_join(slots, cancelled, holding), entry, where=last_cancel.isNotNull())
-    return apply_updates(freed, standing, "id").select(*slots.columns)
+    return apply_updates(freed, last_bookings.select("id", "last.*"), "id").select(*slots.columns)
 
 
 @job
