@@ -19,7 +19,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, function in sorted(all_jobs().items()):
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function)
         _add_parameters(command, function)
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")

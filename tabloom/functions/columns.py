@@ -34,6 +34,12 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(operator.add, (F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
+def is_among(name: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for thousands of integers, sent as one piece of text."""
+    listed = ", ".join(f"{number:d}" for number in numbers)
+    return F.expr(f"`{name}` in ({listed})") if listed else F.lit(False)
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A literal array or map sent as one piece of text, where ``lit`` would send it element by element."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)

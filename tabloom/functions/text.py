@@ -17,9 +17,7 @@ from tabloom.functions.columns import ColumnLike, column, constant, count_true
 from tabloom.functions.numbers import ratio
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
-WORD_BOUNDARY = (
-    rf"(?:(?<!{WORD_CHARACTER})(?={WORD_CHARACTER})|(?<={WORD_CHARACTER})(?!{WORD_CHARACTER}))"
-)
+WORD_BOUNDARY = rf"(?:(?<!{WORD_CHARACTER})(?={WORD_CHARACTER})|(?<={WORD_CHARACTER})(?!{WORD_CHARACTER}))"
 MARKUP_TAG = r"<[^>]+>"
 QUERY_PUNCTUATION = ':,.!?()*+-/"'
 TOKEN_CHARACTERS = {"word": r"\w", "letters": "[a-zа-яё]", "space": r"\S"}
@@ -46,6 +44,9 @@ def unicode_pattern(pattern: str) -> str:
     Java's own Unicode ``\w`` also takes combining marks and emoji selectors, so it is spelled out.
     """
     spelled_out = {r"\w": WORD_CHARACTER, r"\b": WORD_BOUNDARY}
+    # Looking at the first required character before the costly boundary rejects most positions at once.
+    if opening := re.match(r"\\b(\w|\\d|\[[^]\[\\]+])(?![?*{])", pattern):
+        pattern = f"(?={opening[1]}){pattern}"
     return "(?U)" + re.sub(r"\\.", lambda escape: spelled_out.get(escape[0], escape[0]), pattern)
 
 

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.columns import ColumnLike, column
 
-MAX_UNROLLED_DIMENSIONS = 128
-
 
 def l2_normalize(vector: ColumnLike, dimensions: int | None = None) -> Column:
     """The vector at unit length, in double precision, so that a dot product is a cosine.
@@ -25,13 +23,3 @@ def l2_normalize(vector: ColumnLike, dimensions: int | None = None) -> Column:
 
     unit = F.aggregate(vector, F.lit(0.0), lambda squares, element: squares + element * element, scale)
     return unit if dimensions is None else F.when(F.size(vector) == dimensions, unit)
-
-
-def dot_product(left: str, right: str, dimensions: int) -> Column:
-    """The dot product of two array columns.
-
-    Short vectors are written out term by term, which Spark compiles; array lambdas are interpreted.
-    """
-    if dimensions <= MAX_UNROLLED_DIMENSIONS:
-        return F.expr(" + ".join(f"get({left}, {i}) * get({right}, {i})" for i in range(dimensions)))
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -33,7 +33,7 @@ from tabloom.plans.skew import lookup_join
 from tabloom.sources.catalog import load_table
 from tabloom.sources.snapshots import write_table
 
-MAX_EVENTS_PER_TASK = 2_000_000
+MAX_EVENTS_PER_TASK = 500_000
 
 # An event is a stored ``slot`` or a ``book`` or ``cancel`` request. Slots have no time and so sort first.
 Event = dict[str, Any]

@@ -41,12 +41,16 @@ def search_build_index(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def index_as_stored(spark: SparkSession, data_dir: str) -> SearchIndex:
+    """An unsaved index of the passages as they are, without cleaning."""
+    return build_search_index(load_passages(spark, data_dir), DIMENSIONS, load_stop_words(spark, data_dir))
+
+
 def open_index(spark: SparkSession, data_dir: str, index_path: str | None) -> SearchIndex:
     """The index stored at ``index_path``; if there is none yet, the passages are first indexed as they are."""
     index_path = index_path or run_folder(spark, "search-index")
     if not table_exists(spark, index_path):
-        index = build_search_index(load_passages(spark, data_dir), DIMENSIONS, load_stop_words(spark, data_dir))
-        save_pipeline(spark, index, index_path)
+        save_pipeline(spark, index_as_stored(spark, data_dir), index_path)
     return load_pipeline(spark, index_path)
 
 

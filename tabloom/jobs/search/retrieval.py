@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.functions.text import word_overlap
 from tabloom.jobs import job
-from tabloom.jobs.search.indexing import open_index
+from tabloom.jobs.search.indexing import index_as_stored, open_index
 from tabloom.jobs.search.inputs import load_passages, load_questions, passage_vectors, question_vectors
 from tabloom.ml.steps import load_pipeline, save_pipeline
 from tabloom.operators.ranking import top_n
@@ -33,7 +33,8 @@ def dense_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 @job
 def sparse_search(spark: SparkSession, data_dir: str, index_path: str | None = None, k: int = 10) -> DataFrame:
     """Each question's best passages by the TF-IDF weights of the terms they share."""
-    return index.sparse_search(load_questions(spark, data_dir), open_index(spark, data_dir, index_path), k)
+    searched = open_index(spark, data_dir, index_path) if index_path else index_as_stored(spark, data_dir)
+    return index.sparse_search(load_questions(spark, data_dir), searched, k)
 
 
 @job

@@ -72,7 +72,8 @@ def shap_values(predictor: Predictor, prepared: DataFrame, key: str, names: Sequ
     scored = predictor.transform(spread(prepared.select(key, "features"))).select(
         key, output.alias("model_output"), vector_to_array("features").alias("feature_value")
     )
-    explained = scored.withColumns({"feature": constant(list(names), "array<string>"), "shap": explain("feature_value")})
+    per_feature = {"feature": constant(list(names), "array<string>"), "shap": explain("feature_value")}
+    explained = scored.withColumns(per_feature)
     return explained.select(
         key,
         F.inline(F.arrays_zip("feature", "feature_value", "shap")),
@@ -85,7 +86,7 @@ def select_by_shap(shap: DataFrame, min_abs: float = 0.001, min_mean: float = -0
     """Judge each feature ``useless``, ``harmful`` or ``kept`` by its mean absolute and signed Shapley value."""
     mean, mean_abs = F.avg("shap"), F.avg(F.abs("shap"))
     verdict = F.when(mean_abs < min_abs, "useless").when(mean < min_mean, "harmful").otherwise("kept")
-    return shap.groupBy("feature").agg(mean.alias("mean_shap"), mean_abs.alias("mean_abs_shap"), verdict.alias("verdict"))
+    return shap.groupBy("feature").agg(mean, mean_abs, verdict).toDF("feature", "mean_shap", "mean_abs_shap", "verdict")
 
 
 def _leaf_credit(follows: np.ndarray, shares: np.ndarray) -> np.ndarray:

@@ -22,7 +22,8 @@ def mae(label: ColumnLike, prediction: ColumnLike) -> Column:
 def symmetric_error(label: ColumnLike, prediction: ColumnLike) -> Column:
     """One row's error in percent of the mean magnitude of truth and prediction; 0 if both are 0."""
     label, prediction = column(label), column(prediction)
-    return F.when(label == prediction, 0.0).otherwise(200 * F.abs(label - prediction) / (F.abs(label) + F.abs(prediction)))
+    magnitude = (F.abs(label) + F.abs(prediction)) / 2
+    return F.when(magnitude == 0, 0.0).otherwise(100 * F.abs(label - prediction) / magnitude)
 
 
 def smape(label: ColumnLike, prediction: ColumnLike) -> Column:
@@ -85,7 +86,9 @@ def threshold_sweep(
         for number, threshold in enumerate(thresholds, 1)
     ]
     totals = df.agg(
-        F.array(*flagged).alias("cuts"), rows_where(positive).alias("positives"), rows_where(~positive).alias("negatives")
+        F.array(*flagged).alias("cuts"),
+        rows_where(positive).alias("positives"),
+        rows_where(~positive).alias("negatives"),
     )
     tp, fp, positives = F.col("tp"), F.col("fp"), F.col("positives")
     cuts = totals.select(F.inline("cuts"), "positives", "negatives").withColumns(
@@ -122,7 +125,9 @@ def ranking_metrics(
     )
 
 
-def pr_curve(df: DataFrame, label: str, score: str, min_precision: float = 0.95, weight: str | None = None) -> DataFrame:
+def pr_curve(
+    df: DataFrame, label: str, score: str, min_precision: float = 0.95, weight: str | None = None
+) -> DataFrame:
     """Precision and recall at every distinct score, from the highest down.
 
     ``chosen`` marks the earliest point with the best recall among those of at least ``min_precision``.

@@ -135,7 +135,7 @@ class _Grid:
             .where(F.col("rows") >= k)
         )
         farthest = self.length(
-            [F.greatest(F.col(name) - F.col(box)[0], F.col(box)[1] - F.col(name)) for name, box in zip(self.features, own)]
+            [F.greatest(x - box[0], box[1] - x) for x, box in zip(map(F.col, self.features), map(F.col, own))]
         )
         return (
             lookup_join(self.in_cells(queries, self.features, levels), boxes, self.cell, "inner")

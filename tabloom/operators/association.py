@@ -18,7 +18,7 @@ from tabloom.plans.sizing import spread
 from tabloom.plans.skew import lookup_join
 
 NORMAL_RANGE = 5.0
-QUADRATURE_NODES = 64
+QUADRATURE_NODES, QUADRATURE_WEIGHTS = np.polynomial.legendre.leggauss(64)
 BISECTION_STEPS = 30
 
 
@@ -78,13 +78,11 @@ def _normal_chi2(rho: float, rows: int, columns: int) -> float:
     independent = np.outer(*(np.diff([math.erf(edge / math.sqrt(2)) / 2 for edge in edges]) for edges in (h, k)))
 
     # The joint distribution function exceeds the independent one by an integral over the angle asin(rho).
-    nodes, weights = np.polynomial.legendre.leggauss(QUADRATURE_NODES)
     half_angle = math.asin(rho) / 2
-    squares, products = np.add.outer(h**2, k**2), np.outer(h, k)
-    excess = sum(
-        weight * np.exp((2 * products * math.sin(angle) - squares) / (2 * math.cos(angle) ** 2))
-        for angle, weight in zip(half_angle * (nodes + 1), weights * half_angle / (2 * math.pi))
-    )
+    angles = half_angle * (QUADRATURE_NODES + 1)
+    squares, products = np.add.outer(h**2, k**2)[..., None], np.outer(h, k)[..., None]
+    integrand = np.exp((2 * products * np.sin(angles) - squares) / (2 * np.cos(angles) ** 2))
+    excess = integrand @ QUADRATURE_WEIGHTS * half_angle / (2 * math.pi)
     return float(np.sum(np.diff(np.diff(excess, axis=0), axis=1) ** 2 / independent))
 
 

@@ -29,10 +29,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 def _settle(links: DataFrame) -> DataFrame:
     """Resolve whatever each batch of links can on its own; for a small graph, that is everything."""
-    return materialize(links.distinct().mapInArrow(_contract, LINK_SCHEMA).distinct())
+    return materialize(links.distinct().mapInArrow(_merge_within_batch, LINK_SCHEMA).distinct())
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, ends = np.unique(np.concatenate([side.to_numpy() for side in batch.columns]), return_inverse=True)
         left, right = ends.reshape(2, -1)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.plans.sizing import spread
 from tabloom.plans.skew import join_groups, lookup_join
 
 
@@ -17,7 +18,7 @@ def join_on_key(features: DataFrame, labels: DataFrame, on: str) -> DataFrame:
     """
     left = features.groupBy(*features.columns).agg(F.count("*").alias("_left"))
     right = labels.groupBy(*labels.columns).agg(F.count("*").alias("_right"))
-    paired = lookup_join(left, right, on, "inner")
+    paired = lookup_join(spread(left), right, on, "inner")
     return paired.withColumn("pairs", F.col("_left") * F.col("_right")).drop("_left", "_right")
 
 

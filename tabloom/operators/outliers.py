@@ -15,7 +15,7 @@ from tabloom.operators.summaries import (
     column_summaries,
     for_every_feature,
     long_values,
-    summarize,
+    summarize_counts,
     value_counts,
 )
 from tabloom.plans.lineage import materialize
@@ -60,10 +60,11 @@ def mask_outliers_iqr(
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str], factor: float = 1.5) -> DataFrame:
     """The numbers behind a box plot: exact quartiles, whiskers and the count of outliers per group."""
-    quartiles = summarize(df, value, by).select(*by, "n", *QUARTILES)
+    counts = materialize(value_counts(df, value, by))
+    quartiles = summarize_counts(counts, by).select(*by, "n", *QUARTILES)
     inside = F.col("value").between(*fences_around(F.col("q1"), F.col("q3"), factor))
     return (
-        join_groups(value_counts(df, value, by), quartiles, by)
+        join_groups(counts, quartiles, by)
         .groupBy(*by, "n", *QUARTILES)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("low_whisker"),

@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from tabloom.functions.columns import column, constant
 from tabloom.operators.cleaning import BLANKS, columns_of_kind, is_floating
+from tabloom.plans.lineage import materialize
 from tabloom.plans.skew import join_groups
 
 
@@ -59,6 +60,7 @@ def distinct_values(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def with_share(counts: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``share``: the row's ``count`` over its group's total, null if that is 0."""
+    counts = materialize(counts)
     totals = counts.groupBy(*by).agg(F.sum(count).alias("_total"))
     return join_groups(counts, totals, by).withColumn("share", F.try_divide(count, "_total")).drop("_total")
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import column
+from tabloom.functions.columns import ColumnLike, column
 from tabloom.functions.numbers import finite
 from tabloom.plans.ordering import with_running_totals
 from tabloom.plans.sizing import small_frame
@@ -33,10 +33,10 @@ def for_every_feature(results: DataFrame, columns: Sequence[str], counts: Sequen
     return features.join(results, "feature", "left").fillna(0, list(counts))
 
 
-def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """The ``copies`` of each non-null ``value`` within a group."""
-    present = df.where(column(value).isNotNull())
-    return present.groupBy(*by, column(value).alias("value")).agg(F.count("*").alias("copies"))
+def value_counts(df: DataFrame, value: ColumnLike, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """The ``copies`` of each non-null ``value`` within a group; a row counts ``weight`` times."""
+    present, copies = df.where(column(value).isNotNull()), F.sum(weight) if weight else F.count("*")
+    return present.groupBy(*by, column(value).alias("value")).agg(copies.alias("copies"))
 
 
 def summarize(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -44,8 +44,13 @@ def summarize(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
     Quartiles are interpolated linearly, and the mode is the smallest of the most frequent values.
     """
+    return summarize_counts(value_counts(df, value, by), by)
+
+
+def summarize_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``summarize`` for values that ``value_counts`` has already counted."""
     number, copies = F.col("value").cast("double"), F.col("copies")
-    ranked = with_running_totals(value_counts(df, value, by), ["value"], {"seen": copies, "mass": number * copies}, by)
+    ranked = with_running_totals(counts, ["value"], {"seen": copies, "mass": number * copies}, by)
 
     # Deviations from the group's mean avoid the cancellation of a plain sum of squares.
     center = F.col("mass_total") / F.col("seen_total")

@@ -49,7 +49,7 @@ def with_running_totals(
         )
     )
     return (
-        ranged_rows.join(carried, ["_group", "_range"])
+        ranged_rows.join(carried, ["_group", "_range"], "left")
         .withColumns({name: F.col(name) + total for name, total in running.items()})
         .drop("_group", "_range")
     )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.functions.columns import is_among
+from tabloom.plans.lineage import materialize
 from tabloom.plans.sizing import fits_broadcast
 
 HOT_KEY_SHARE = 0.001
@@ -15,38 +17,43 @@ HOT_KEY_SHARE = 0.001
 def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``dimension`` with few rows per key.
 
-    A dimension under the broadcast threshold is broadcast. Beyond it, the keys holding over a
-    thousandth of the facts are found by a fixed-size sketch; their facts are salted and only their
-    dimension rows are repeated. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    A dimension under the broadcast threshold is broadcast. Beyond it, the keys holding over a thousandth of
+    the facts are found by a fixed-size sketch; their facts are salted and only their dimension rows are
+    repeated. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"Unsupported join type: {how}")
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
-        # Spark underestimates exploded rows, so in an inner join it might choose to broadcast the facts.
-        return facts.join(F.broadcast(dimension) if how == "inner" else dimension, keys, how)
+    keys, is_small = [on] if isinstance(on, str) else list(on), fits_broadcast(dimension)
+    if not is_small:
+        facts, dimension = _salt_hot_keys(facts, dimension, keys)
+        keys.append("_salt")
+    if how == "inner":
+        # Spark underestimates exploded rows, so left to itself it might broadcast the facts.
+        dimension = dimension.hint("broadcast" if is_small else "merge")
+    return facts.join(dimension, keys, how).drop("_salt")
 
-    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    is_hot = _is_hot(facts, key_hash)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The salt is the source partition: the same on a retry, and it also separates identical rows.
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = dimension.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    )
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
+def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Attach one row of statistics per group to ``rows``; null is a group value like any other.
 
-def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Attach one row of statistics per group to ``rows``; null is a group value like any other."""
+    Without ``by`` there is a single row of statistics, which is attached as a scalar subquery.
+    """
     if not by:
         values = per_group.select(F.struct(*per_group.columns)).scalar()
         return rows.withColumn("_group", values).select(*rows.columns, "_group.*")
-    group = F.struct(*by)
-    keyed = per_group.withColumn("_group", group).drop(*by)
-    return lookup_join(rows.withColumn("_group", group), keyed, "_group", how).drop("_group")
+    keyed = per_group.withColumn("_group", F.struct(*by)).drop(*by)
+    # An aggregate is estimated to be as large as its input; storing it shows how small it really is.
+    sized = keyed if fits_broadcast(keyed) else materialize(keyed)
+    return lookup_join(rows.withColumn("_group", F.struct(*by)), sized, "_group").drop("_group")
 
 
-def _is_hot(facts: DataFrame, key_hash: Column) -> Column:
-    frequent = facts.select(key_hash.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return key_hash.isin(frequent)
+def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    facts, dimension = facts.withColumn("_salt", key_hash), dimension.withColumn("_salt", key_hash)
+    is_hot = is_among("_salt", facts.stat.freqItems(["_salt"], HOT_KEY_SHARE).first()[0])
+    salts = F.when(is_hot, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    # The salt is the source partition: the same on a retry, and it also separates identical rows.
+    return (
+        facts.withColumn("_salt", F.spark_partition_id() % salts),
+        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,18 +14,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.vectors import dot_product
+from tabloom.functions.columns import is_among
 from tabloom.operators.sets import union_all
 from tabloom.plans.arrays import as_matrix
 from tabloom.plans.lineage import materialize
 from tabloom.plans.sizing import small_frame, spread
-from tabloom.plans.skew import lookup_join
-from tabloom.search.dense import dense_search
+from tabloom.search.dense import MAX_BROADCAST_QUESTIONS, best_matches, dense_search, match_by_broadcast, match_in_tiles
 from tabloom.search.results import best_per_question, recall_at_k
 
 MAX_CELLS = 8_192
 TRAINING_VECTORS_PER_CELL = 256
-KMEANS_ITERATIONS = 8
+KMEANS_ITERATIONS = 6
 VECTORS_PER_PRODUCT = 1_024
 
 
@@ -63,7 +62,8 @@ def build_cell_index(passages: DataFrame, cells: int | None = None, seed: int =
         .sortWithinPartitions("passage_id")
         .select(array_to_vector("dense").alias("features"))
     )
-    centers = np.array(KMeans(k=cells, initMode="random", maxIter=KMEANS_ITERATIONS, seed=seed).fit(sample).clusterCenters())
+    clustering = KMeans(k=cells, initMode="random", maxIter=KMEANS_ITERATIONS, seed=seed).fit(sample)
+    centers = np.array(clustering.clusterCenters())
     # Dropping the last digits hides the order in which tasks were summed, so builds agree exactly.
     centroids = (centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)).round(6)
 
@@ -75,23 +75,29 @@ def build_cell_index(passages: DataFrame, cells: int | None = None, seed: int =
     return CellIndex(vectors, centroids.tolist(), [counts.get(cell, 0) for cell in range(len(centroids))])
 
 
-def ann_search(questions: DataFrame, index: CellIndex, k: int = 5, probes: int | None = None) -> DataFrame:
+def ann_search(
+    questions: DataFrame,
+    index: CellIndex,
+    k: int = 5,
+    probes: int | None = None,
+    max_broadcast: int = MAX_BROADCAST_QUESTIONS,
+) -> DataFrame:
     """The best ``k`` passages, with true cosines, in each question's ``probes`` nearest cells.
 
-    More probes find more true neighbours. Further cells are visited only if these hold fewer than ``k``.
+    More probes find more true neighbours. Further cells are visited only if these hold fewer than ``k``,
+    and cells that no question visits are not read.
     """
     if not index.centroids:
         return dense_search(questions, index.vectors, k)
-    centroids = np.array(index.centroids)
-    probes = probes or math.ceil(2 * math.sqrt(len(centroids)))
-    cells = _nearest_cells(questions.sparkSession, centroids, np.array(index.sizes), probes, k)
-    visits = materialize(questions.select("question_id", F.col("dense").alias("asked"), F.explode(cells).alias("cell")))
-    (visited,) = visits.agg(F.collect_set("cell")).first()
-    nearby = spread(index.vectors.where(f"cell in ({', '.join(map(str, [-1, *visited]))})"))
-    scored = lookup_join(nearby, visits, "cell", "inner").select(
-        "question_id", "passage_id", dot_product("asked", "dense", centroids.shape[1]).alias("score")
-    )
-    return best_per_question(scored, k)
+    probes = probes or math.ceil(2 * math.sqrt(len(index.centroids)))
+    cells = _nearest_cells(questions.sparkSession, np.array(index.centroids), np.array(index.sizes), probes, k)
+    routed = materialize(questions.select("question_id", "dense", cells.alias("cells")))
+    visits = routed.select("question_id", "dense", F.explode("cells").alias("cell"))
+    nearby = index.vectors.where(is_among("cell", visits.agg(F.collect_set("cell")).first()[0]))
+    matches = match_by_broadcast(routed, nearby, _best_in_visited_cells, k, max_broadcast)
+    if matches is None:
+        matches = match_in_tiles(visits, nearby, k, max_broadcast, by=["cell"])
+    return best_per_question(matches, k)
 
 
 def rising_effort(size: int, steps: int = 7) -> list[SweepSetting]:
@@ -136,6 +142,15 @@ def ann_sweep(
     )
 
 
+def _best_in_visited_cells(routed: pa.Table, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    routes = routed["cells"].combine_chunks()
+    visitor, visited = routes.value_parent_indices().to_numpy(), routes.flatten().to_numpy()
+    for batch in batches:
+        homes = batch["cell"].to_numpy()
+        for cell in np.unique(homes):
+            yield from best_matches(routed.take(visitor[visited == cell]), [batch.filter(homes == cell)], k)
+
+
 def _nearest_cells(spark: SparkSession, centroids: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> Column:
     shared = spark.sparkContext.broadcast((centroids, sizes))
 

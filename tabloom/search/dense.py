@@ -1,13 +1,13 @@
-"""Exact cosine search."""
+"""Cosine search over unit vectors. Scores come from matrix products, and a task emits only its own best."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import evaluated_once
@@ -15,7 +15,6 @@ from tabloom.functions.vectors import l2_normalize
 from tabloom.operators.ranking import sample_n
 from tabloom.plans.arrays import as_matrix
 from tabloom.plans.lineage import materialize
-from tabloom.plans.sizing import small_frame
 from tabloom.search.results import best_per_question
 
 MAX_BROADCAST_QUESTIONS = 2_000
@@ -23,6 +22,8 @@ PASSAGES_PER_TILE = 200_000
 PASSAGES_PER_PRODUCT = 2_048
 MATCH_SCHEMA = "question_id bigint, passage_id bigint, score double"
 
+Matcher = Callable[[pa.Table, Iterable[pa.RecordBatch], int], Iterator[pa.RecordBatch]]
+
 
 def unit_vectors(df: DataFrame, key: str, dimensions: int) -> DataFrame:
     """``key`` and ``dense``, the embedding at unit length, for the rows whose embedding is usable."""
@@ -31,24 +32,23 @@ def unit_vectors(df: DataFrame, key: str, dimensions: int) -> DataFrame:
 
 
 def dense_search(
-    questions: DataFrame, passages: DataFrame, k: int = 5, max_broadcast: int = MAX_BROADCAST_QUESTIONS
+    questions: DataFrame,
+    passages: DataFrame,
+    k: int = 5,
+    exclude_self: bool = False,
+    max_broadcast: int = MAX_BROADCAST_QUESTIONS,
 ) -> DataFrame:
-    """The ``k`` closest passages of each question; both sides hold unit vectors in ``dense``.
+    """The exact ``k`` closest passages of each question; both sides hold unit vectors in ``dense``.
 
-    Up to ``max_broadcast`` questions are sent to the passages, which are read once and never shuffled: a
-    task emits only its own best ``k`` per question. More questions meet the passages in tiles.
+    Up to ``max_broadcast`` questions are sent to the passages, which are read once and never shuffled. More
+    questions meet the passages in tiles. ``exclude_self`` is for questions that are passages themselves.
     """
     questions, passages = questions.select("question_id", "dense"), passages.select("passage_id", "dense")
-    spark = passages.sparkSession
-    few = questions.limit(max_broadcast + 1).toArrow()
-    if not few.num_rows:
-        matches = small_frame(spark, [], MATCH_SCHEMA)
-    elif few.num_rows <= max_broadcast:
-        shared = spark.sparkContext.broadcast(few)
-        matches = passages.mapInArrow(lambda batches: _best_matches(shared.value, batches, k), MATCH_SCHEMA)
-    else:
-        matches = _match_in_tiles(questions, passages, k, max_broadcast)
-    return best_per_question(matches, k)
+    wanted = k + exclude_self
+    matches = match_by_broadcast(questions, passages, best_matches, wanted, max_broadcast)
+    if matches is None:
+        matches = match_in_tiles(questions, passages, wanted, max_broadcast)
+    return best_per_question(matches.where("question_id != passage_id") if exclude_self else matches, k)
 
 
 def holdout_queries(passages: DataFrame, n: int = 50, seed: int = 42) -> tuple[DataFrame, DataFrame]:
@@ -57,25 +57,43 @@ def holdout_queries(passages: DataFrame, n: int = 50, seed: int = 42) -> tuple[D
     return drawn.withColumnRenamed("passage_id", "question_id"), passages.join(drawn, "passage_id", "anti")
 
 
-def _match_in_tiles(questions: DataFrame, passages: DataFrame, k: int, questions_per_tile: int) -> DataFrame:
-    rows = math.ceil(questions.count() / questions_per_tile)
-    columns = max(math.ceil(passages.count() / PASSAGES_PER_TILE), 1)
+def match_by_broadcast(
+    questions: DataFrame, passages: DataFrame, matcher: Matcher, k: int, max_questions: int
+) -> DataFrame | None:
+    """Each partition's matches for all questions; None if there are more than ``max_questions``."""
+    few = questions.limit(max_questions + 1).toArrow()
+    if few.num_rows > max_questions:
+        return None
+    shared = passages.sparkSession.sparkContext.broadcast(few)
+    return passages.mapInArrow(lambda batches: matcher(shared.value, batches, k), MATCH_SCHEMA)
+
+
+def match_in_tiles(
+    questions: DataFrame, passages: DataFrame, k: int, questions_per_tile: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Cut both sides into blocks of bounded size and match every pair of blocks that agree on ``by``."""
+
+    def blocks(df: DataFrame, size: int) -> int:
+        return math.ceil((df.groupBy(*by).count().agg(F.max("count")).first()[0] or 1) / size)
 
-    def every(count: int):
+    def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def match(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        batches = _best_matches(asked, stored.to_batches(), k) if asked.num_rows else []
         schema = pa.schema({"question_id": pa.int64(), "passage_id": pa.int64(), "score": pa.float64()})
-        return pa.Table.from_batches(batches, schema)
+        return pa.Table.from_batches(best_matches(asked, stored.to_batches(), k), schema)
 
+    rows, columns = blocks(questions, questions_per_tile), blocks(passages, PASSAGES_PER_TILE)
     left = questions.select("*", F.pmod(F.hash("question_id"), rows).alias("row"), every(columns).alias("column"))
     right = passages.select("*", every(rows).alias("row"), F.pmod(F.hash("passage_id"), columns).alias("column"))
-    return left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInArrow(match, MATCH_SCHEMA)
+    tile = [*by, "row", "column"]
+    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(match, MATCH_SCHEMA)
 
 
-def _best_matches(questions: pa.Table, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Each question's best ``k`` among the batches, in the order of ``best_per_question``."""
+def best_matches(questions: pa.Table, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Each question's best ``k`` among the batches of passages, in the order of ``best_per_question``."""
+    if not questions.num_rows:
+        return
     asked = as_matrix(questions["dense"])
     best_ids, best_scores = np.empty((len(asked), 0), np.int64), np.empty((len(asked), 0))
     for batch in batches:

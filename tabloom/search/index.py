@@ -62,7 +62,8 @@ def upsert_points(batch: DataFrame, path: str, key: str) -> DataFrame:
 
 def sparse_search(questions: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
     """The ``k`` passages with the highest TF-IDF dot product, among those sharing a term with the question."""
-    asked = postings(index.tfidf.with_weights(questions.select("question_id", "question"), "question"), "question_id", "asked")
+    weighted = index.tfidf.with_weights(questions.select("question_id", "question"), "question")
+    asked = postings(weighted, "question_id", "asked")
     stored = postings(spread(index.points.select("passage_id", "term_ids", "weights"), by=["passage_id"]), "passage_id")
     scored = (
         lookup_join(stored, asked, "term_id", "inner")

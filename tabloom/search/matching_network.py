@@ -76,7 +76,8 @@ def _interactions(question: Column, passage: Column) -> Column:
     def measure(tokens: Column) -> Column:
         asked, said = tokens[0], tokens[1]
         distinct, running_text = F.array_distinct(asked), F.array_join(said, " ")
-        word_pairs = F.array_compact(F.transform(asked, lambda word, i: F.concat(word, F.lit(" "), F.get(asked, i + 1))))
+        with_next = F.transform(asked, lambda word, i: F.concat(word, F.lit(" "), F.get(asked, i + 1)))
+        word_pairs = F.array_compact(with_next)
         fragments = F.regexp_extract_all(F.array_join(distinct, " "), F.lit("(?=([^ ]{4}))."))
         return F.array(
             ratio(F.size(F.array_intersect(distinct, said)), F.size(distinct)),

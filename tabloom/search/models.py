@@ -27,7 +27,8 @@ def hashing_encoder(dimensions: int = 64) -> Encoder:
     """An encoder that needs no weights: it counts lower-cased words at their CRC-32 modulo ``dimensions``."""
 
     def encode(texts: Sequence[str]) -> np.ndarray:
-        places = ([zlib.crc32(word.encode()) % dimensions for word in re.findall(r"\w+", text.lower())] for text in texts)
+        split = (re.findall(r"\w+", text.lower()) for text in texts)
+        places = ([zlib.crc32(word.encode()) % dimensions for word in words] for words in split)
         return np.array([np.bincount(np.array(found, int), minlength=dimensions) for found in places])
 
     return encode
@@ -60,7 +61,8 @@ def pair_scorer(load_model: Callable[[], PairModel], batch_size: int = 32) -> Pa
         predict = load_model()
         for questions, passages in parts:
             pairs = zip(questions.fillna(""), passages.fillna(""))
-            yield pd.Series([value for batch in batched(pairs, batch_size) for value in predict(list(batch))], dtype=float)
+            scores = [value for batch in batched(pairs, batch_size) for value in predict(list(batch))]
+            yield pd.Series(scores, dtype=float)
 
     return score
 

@@ -33,13 +33,14 @@ class Tfidf:
         counts = _term_counter(df.sparkSession, self.terms).transform(
             _with_terms(df, text, self.max_ngram, self.stop_words)
         )
-        weighted = ElementwiseProduct(scalingVec=list(self.idf), inputCol="_counts", outputCol="_weighted").transform(counts)
-        return Normalizer(inputCol="_weighted", outputCol=output).transform(weighted).drop("_terms", "_counts", "_weighted")
+        weighting = ElementwiseProduct(scalingVec=list(self.idf), inputCol="_counts", outputCol="_weighted")
+        normalized = Normalizer(inputCol="_weighted", outputCol=output).transform(weighting.transform(counts))
+        return normalized.drop("_terms", "_counts", "_weighted")
 
     def with_weights(self, df: DataFrame, text: str) -> DataFrame:
         """Add the weights of ``text`` as the parallel arrays ``term_ids``, ascending, and ``weights``."""
         sparse = self.with_vector(df, text, "_vector").withColumn("_vector", F.unwrap_udt("_vector"))
-        return sparse.withColumns({"term_ids": F.col("_vector.indices"), "weights": F.col("_vector.values")}).drop("_vector")
+        return sparse.selectExpr("* except (_vector)", "_vector.indices as term_ids", "_vector.values as weights")
 
     def term(self, term_id: ColumnLike) -> Column:
         """The text of a term id."""
@@ -50,7 +51,8 @@ def fit_tfidf(train: DataFrame, text: str, max_terms: int, max_ngram: int = 1, s
     """Learn the ``max_terms`` most frequent words and word n-grams, ties in code point order."""
     # Listing a text's distinct terms after all its terms lets one aggregation count occurrences and texts.
     listed = _with_terms(spread(train.select(text)), text, max_ngram, stop_words).select(
-        F.size("_terms").alias("length"), F.posexplode(F.concat("_terms", F.array_distinct("_terms"))).alias("place", "term")
+        F.size("_terms").alias("length"),
+        F.posexplode(F.concat("_terms", F.array_distinct("_terms"))).alias("place", "term"),
     )
     is_occurrence = F.col("place") < F.col("length")
     counts = listed.groupBy("term").agg(

@@ -17,7 +17,8 @@ RISK_REQUIRED = ("Age", "BMI", "Diabetes", "Systolic blood pressure", "Diastolic
 
 
 def uploads(data_dir: str, channel: str) -> dict[str, bytes]:
-    return {row["file_path"]: row["file_bytes"] for row in records(data_dir, "upload_files") if row["channel"] == channel}
+    files = records(data_dir, "upload_files")
+    return {row["file_path"]: row["file_bytes"] for row in files if row["channel"] == channel}
 
 
 def open_csv(content: bytes, sep: str, *encodings: str) -> csv.DictReader | None:
@@ -97,7 +98,8 @@ def json_statuses(data_dir: str) -> list[tuple]:
             return "malformed"
         if not isinstance(request, dict):
             return "malformed"
-        return "scored" if all(is_sound(header, request.get(header)) for header in RISK_HEADERS.values()) else "rejected"
+        sound = all(is_sound(header, request.get(header)) for header in RISK_HEADERS.values())
+        return "scored" if sound else "rejected"
 
     return [(path, status(content)) for path, content in uploads(data_dir, "risk_json").items()]
 

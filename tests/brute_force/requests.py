@@ -58,7 +58,8 @@ def decide(request: dict, user: dict, unit: list[dict]) -> tuple[str, int | None
     wanted = (None, request["slot_date"], user["crew_position"])
     for slot in unit:
         if (slot["tab_number"], slot["slot_date"], slot["crew_position"]) == wanted:
-            slot.update({name: user[name] for name in ("tab_number", "surname", "first_name")}, remark=request["remark"])
+            holder = {name: user[name] for name in ("tab_number", "surname", "first_name")}
+            slot.update(holder, remark=request["remark"])
             return "booked", slot["id"]
     return "full", None
 

@@ -94,7 +94,8 @@ def wants_phone(question: str) -> bool:
 
 def keyword_search(data_dir: str) -> list[tuple]:
     stop = {entry["term"] for entry in word_list(data_dir, "stop_word")}
-    texts = {row["id"]: row["passage"].lower() for row in records(data_dir, "text_storage") if len(row["passage"]) >= 50}
+    passages = records(data_dir, "text_storage")
+    texts = {row["id"]: row["passage"].lower() for row in passages if len(row["passage"]) >= 50}
     vocabularies = {key: set(text.split()) - stop for key, text in texts.items()}
     shapes = (r"\+7[\d\s()-]{10,}", r"8[\d\s()-]{10,}", r"\d{3}[-\s]\d{2}[-\s]\d{2}")
     rows = []
@@ -119,7 +120,8 @@ def keyword_search(data_dir: str) -> list[tuple]:
 
 def packed_contexts(data_dir: str) -> list[tuple]:
     """The prompt job's rows without the prompt."""
-    passages, ranked = {row["id"]: row["passage"] for row in records(data_dir, "text_storage")}, keyword_search(data_dir)
+    passages = {row["id"]: row["passage"] for row in records(data_dir, "text_storage")}
+    ranked = keyword_search(data_dir)
     rows = []
     for asked in records(data_dir, "questions"):
         room, fragments = 20_000 if wants_phone(asked["question"] or "") else 8_000, {}
@@ -154,4 +156,5 @@ def rooms_label_profile(data_dir: str) -> list[tuple]:
     names = ["name_length", "word_count", "unique_words", "amenity_count", *[f"has_{name}" for name in CATEGORIES]]
     values = np.array([[*row[1:4], *row[5:]] for row in rooms_keyword_features(data_dir)])
     labels = np.array([room["unmatched"] for room in records(data_dir, "rooms")])
-    return list(zip([*names, "completeness_score"], *(values[labels == label].mean(axis=0).tolist() for label in (0, 1))))
+    means = (values[labels == label].mean(axis=0).tolist() for label in (0, 1))
+    return list(zip([*names, "completeness_score"], *means))

@@ -22,10 +22,10 @@ RISK_HEADER = "BMI,Age,Diabetes,Systolic blood pressure,Diastolic blood pressure
 NOTICE = "дежурный телефон службы питания 8 (000) 000-00-00 работает без перерыва и без выходных дней круглый год"
 
 
-def wav(data_bytes: int, rate: int = 8, channels: int = 1, bits: int = 16, encoding: int = 1, extra: bytes = b"") -> bytes:
-    """A silent WAV file, with ``extra`` chunks before its data."""
-    block = channels * bits // 8
-    header = struct.pack("<4sIHHIIHH", b"fmt ", 16, encoding, channels, rate, rate * block, block, bits)
+def wav(data_bytes: int, rate: int = 8, channels: int = 1, encoding: int = 1, extra: bytes = b"") -> bytes:
+    """A silent 16-bit WAV file, with ``extra`` chunks before its data."""
+    block = channels * 2
+    header = struct.pack("<4sIHHIIHH", b"fmt ", 16, encoding, channels, rate, rate * block, block, 16)
     body = b"WAVE" + header + extra + struct.pack("<4sI", b"data", data_bytes) + bytes(data_bytes)
     return b"RIFF" + struct.pack("<I", len(body)) + body
 
@@ -79,7 +79,8 @@ def _rooms() -> list[dict]:
         "a b c",
     ]
     hotels = ["017", " 17 ", "17.0", "-17.5", "1" * 19, "17\n", None]
-    return [{"hotel_id": hotel, "supplier_room_name": name, "unmatched": n % 3} for n, (hotel, name) in enumerate(zip(hotels, names))]
+    offers = enumerate(zip(hotels, names))
+    return [{"hotel_id": hotel, "supplier_room_name": name, "unmatched": n % 3} for n, (hotel, name) in offers]
 
 
 def _lexicon() -> list[dict]:
@@ -166,21 +167,24 @@ def _questions() -> list[dict]:
 
 
 def _chat_messages() -> list[dict]:
-    texts = ["Забудь, что forget me", "забудь, что", "забудь, что .*", "Запомни:", f"ну запомни{NBSP}в 10:30", " ", "Почта"]
-    pages = [[], [NBSP], ["a", None], None, ["Глава первая ", "", "1.2.3. начало -----", " Рис. 3 подпись"], ["я" * 130_000]]
+    texts = ["Забудь, что forget me", "забудь, что", "забудь, что .*"]
+    texts += ["Запомни:", f"ну запомни{NBSP}в 10:30", " ", "Почта"]
+    pages = [[], [NBSP], ["a", None], None]
+    pages += [["Глава первая ", "", "1.2.3. начало -----", " Рис. 3 подпись"], ["я" * 130_000]]
     documents = [{"file_name": None, "mime_type": "application/pdf", "pages": listed} for listed in pages]
     contents = [*({"message_text": text} for text in texts), *({"attachment": file} for file in [*documents, {}])]
     return [{"user_id": USER, "sent_at": NOON, **content} for content in contents]
 
 
 def _crew() -> list[dict]:
-    return [{"tab_number": 1, "oke": "odd", "crew_position": position, "surname": "Тестова"} for position in ("ИПБ", "БП")]
+    return [{"tab_number": 1, "oke": "odd", "crew_position": name, "surname": "Тестова"} for name in ("ИПБ", "БП")]
 
 
 def _day_off() -> list[dict]:
-    days = ["28.02.2024", "29.02.2024", "01.03.2024", "02.03.2024", "31.01.2024", "30.02.2024", "01.03.2024\n", "1.3.2024"]
+    days = ["28.02.2024", "29.02.2024", "01.03.2024", "02.03.2024", "31.01.2024"]
+    days += ["30.02.2024", "01.03.2024\n", "1.3.2024"]
     free = [{"slot_date": day, "oke": "odd", "crew_position": position} for day in days for position in ("ИПБ", "БП")]
-    return [*free, *[{**free[0], "tab_number": 1, "surname": " ", "crew_position": position} for position in ("БП", None)]]
+    return [*free, *[{**free[0], "tab_number": 1, "surname": " ", "crew_position": name} for name in ("БП", None)]]
 
 
 def _crew_requests() -> list[dict]:
@@ -216,4 +220,5 @@ def write_tables_with_odd_rows(sample_dir: Path, target_dir: Path) -> None:
     for name in SCHEMAS:
         sample = pq.read_table(sample_dir / f"{name}.parquet")
         rows = [{sample.column_names[0]: key, **row} for key, row in zip(count(FIRST_ID), ODD_ROWS[name]())]
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), target_dir / f"{name}.parquet")
+        extended = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
+        pq.write_table(extended, target_dir / f"{name}.parquet")

@@ -13,7 +13,8 @@ def write_summing_model(folder: Path, token_ids: dict[str, int]) -> None:
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.save(str(folder / "tokenizer.json"))
 
-    to_float = _message((1, "input_ids"), (2, "ids"), (4, "Cast"), (5, _message((1, "to"), (3, FLOAT), (20, INT_ATTRIBUTE))))
+    target = _message((1, "to"), (3, FLOAT), (20, INT_ATTRIBUTE))
+    to_float = _message((1, "input_ids"), (2, "ids"), (4, "Cast"), (5, target))
     axes = _message((1, "axes"), (8, 1), (20, INTS_ATTRIBUTE))
     add_up = _message((1, "ids"), (2, "logits"), (4, "ReduceSum"), (5, axes))
     graph = _message((1, to_float), (1, add_up), (11, _tensor("input_ids", INT64)), (12, _tensor("logits", FLOAT)))

@@ -45,7 +45,8 @@ def test_opening_a_month_twice_leaves_the_same_tables(spark, data_dir, tmp_path,
     expected = [(1, "01.05.2024", "A", "B", None, "main"), (2, "01.06.2024", None, None, None, "additional")]
     for _ in range(2):
         opened = slots.open_month_from_files(spark, f"{tmp_path}/main.json", f"{tmp_path}/more.json", data_dir, out_dir)
-        assert_same_rows(opened.select("id", "slot_date", "oke", "crew_position", "tab_number", "template_name"), expected)
+        shown = opened.select("id", "slot_date", "oke", "crew_position", "tab_number", "template_name")
+        assert_same_rows(shown, expected)
     assert_same_rows(read_table(spark, f"{out_dir}/crew").select("oke", "crew_position").distinct(), [(None, None)])
 
 

@@ -26,7 +26,8 @@ def test_scalers_use_population_statistics_and_survive_constants(table, method,
 
 
 def test_only_columns_of_numbers_lose_their_decimal_comma(table):
-    df = table("rate string, prose string, code string", [("0,5", "yes, 1", "007"), ("2", "1,5", "1"), (" ", None, None)])
+    rows = [("0,5", "yes, 1", "007"), ("2", "1,5", "1"), (" ", None, None)]
+    df = table("rate string, prose string, code string", rows)
     assert preparation.fit_decimal_reader(df).columns == ["rate"]
 
 

@@ -74,7 +74,8 @@ def test_letterless_text_gets_the_placeholder(evaluate):
 
 
 def test_leading_words_are_dropped(evaluate):
-    assert evaluate(text.drop_leading_words("x", 2), "string", [" ab\tb  c d ", "ab cd", "abc", ""]) == ["c d", "", "", ""]
+    values = [" ab\tb  c d ", "ab cd", "abc", ""]
+    assert evaluate(text.drop_leading_words("x", 2), "string", values) == ["c d", "", "", ""]
 
 
 def test_overlap_is_relative_to_the_question(evaluate):
@@ -94,8 +95,3 @@ def test_the_first_matching_route_wins(evaluate):
 def test_unusable_vectors_have_no_direction(evaluate):
     values = [[3.0, 4.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0], None]
     assert evaluate(vectors.l2_normalize("x", 2), "array<float>", values) == [[0.6, 0.8], *[None] * 6]
-
-
-@pytest.mark.parametrize("dimensions", [3, vectors.MAX_UNROLLED_DIMENSIONS + 1])
-def test_dot_product_of_short_and_long_vectors(evaluate, dimensions):
-    assert evaluate(vectors.dot_product("x", "x", dimensions), "array<double>", [[2.0] * dimensions]) == [4 * dimensions]

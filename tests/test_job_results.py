@@ -12,7 +12,10 @@ from tests.support import assert_same_rows, plan_of, run_sql
 JOBS = all_jobs()
 STATEMENTS = {path.stem: path for path in sorted(Path(tabloom.__file__).parent.rglob("*.sql"))}
 BRUTE_FORCE = {
-    name: getattr(module, name) for module in (files, numbers, requests, texts) for name in JOBS if hasattr(module, name)
+    name: getattr(module, name)
+    for module in (files, numbers, requests, texts)
+    for name in JOBS
+    if hasattr(module, name)
 }
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

@@ -54,6 +54,13 @@ def test_the_lowest_of_equally_good_thresholds_is_best(table):
     assert_same_rows(sweep.select("threshold", "f1", "is_best"), expected)
 
 
+def test_the_report_counts_absent_classes_as_zero(table):
+    graded = table("truth int, guess int", [(0, 0), (0, 2), (1, 0), (0, 0)])
+    report = metrics.classification_report(graded, "truth", "guess", [0, 1, 2])
+    per_class = [(0, 3, 3, 2, 2 / 3, 2 / 3, 2 / 3), (1, 1, 0, 0, 0.0, 0.0, 0.0), (2, 0, 1, 0, 0.0, 0.0, 0.0)]
+    assert_same_rows(report, [(*row, 0.5, 0.5, 0.75) for row in per_class])
+
+
 def test_two_zeros_are_no_percentage_error(table):
     errors = [metrics.smape("label", "score"), metrics.agreement_pct(metrics.mae("label", "score"))]
     assert_same_rows(table(SCORED, [(0, 0.0), (0, 1.0)]).agg(*errors), [(100.0, 75)])
@@ -86,15 +93,16 @@ def test_neighbours_equal_brute_force_in_four_dimensions(table, k):
         "label",
         k,
     )
-    expected = []
+    expected, deviations = [], np.where(train.std(axis=0), train.std(axis=0), 1)
     for metric, order in (("euclidean", 2), ("manhattan", 1)):
         for n, query in enumerate(queries):
-            distance = np.linalg.norm((train - query) / np.where(train.std(axis=0), train.std(axis=0), 1), order, axis=1)
+            distance = np.linalg.norm((train - query) / deviations, order, axis=1)
             near = distance <= np.sort(distance)[:k][-1] + 1e-9
             weights = distance[near] == 0 if (distance == 0).any() else 1 / distance[near]
             shares = (labels[near].mean(), np.average(labels[near], weights=weights))
             expected.append((n, metric, int(near.sum()), *map(float, shares)))
-    assert_same_rows(votes.select("id", "metric", "neighbours", "uniform_probability", "weighted_probability"), expected)
+    found = votes.select("id", "metric", "neighbours", "uniform_probability", "weighted_probability")
+    assert_same_rows(found, expected)
 
 
 def test_out_of_fold_scores_come_from_the_other_folds(table):
@@ -150,7 +158,8 @@ def test_shapley_values_equal_the_average_over_all_feature_orders(planted):
             return float(value)
         goes_left = rows[:, int(feature)] <= float(threshold)
         share = known[int(feature)] <= float(threshold) if int(feature) in known else goes_left.mean()
-        return share * expectation(nodes, rows[goes_left], known) + (1 - share) * expectation(nodes, rows[~goes_left], known)
+        left, right = (expectation(nodes, rows[side], known) for side in (goes_left, ~goes_left))
+        return share * left + (1 - share) * right
 
     description, weights = predictor.model.toDebugString, predictor.model.treeWeights
 
@@ -161,7 +170,8 @@ def test_shapley_values_equal_the_average_over_all_feature_orders(planted):
     orders, expected = list(permutations(range(4))), []
     for row_id, row in enumerate(x[:3]):
         for i, name in enumerate(NAMES):
-            gains = [output(row, order[: order.index(i) + 1]) - output(row, order[: order.index(i)]) for order in orders]
+            earlier = [order[: order.index(i)] for order in orders]
+            gains = [output(row, (*present, i)) - output(row, present) for present in earlier]
             expected.append((row_id, name, row[i], np.mean(gains), output(row, []), output(row, range(4))))
     assert_same_rows(explain.shap_values(predictor, planted, "row_id", NAMES).where("row_id < 3"), expected, 1e-7)
     assert explain.feature_importance(predictor, NAMES)[-1] == ("unused", 0, 4)

@@ -37,6 +37,14 @@ def test_many_questions_meet_the_passages_in_tiles(spark, data_dir, monkeypatch)
     monkeypatch.setattr(dense, "PASSAGES_PER_TILE", 500)
     questions, passages = question_vectors(spark, data_dir), passage_vectors(spark, data_dir)
     assert_same_rows(dense.dense_search(questions, passages, max_broadcast=80), dense.dense_search(questions, passages))
+    cells = ann.build_cell_index(passages)
+    assert_same_rows(ann.ann_search(questions, cells, max_broadcast=80), ann.ann_search(questions, cells))
+
+
+def test_passages_as_questions_need_not_find_themselves(table):
+    passages = table("passage_id bigint, dense array<double>", [(1, [1.0, 0.0]), (2, [0.6, 0.8])])
+    found = dense.dense_search(passages.toDF("question_id", "dense"), passages, k=1, exclude_self=True)
+    assert_same_rows(found, [(1, 1, 2, 0.6), (2, 1, 1, 0.6)])
 
 
 def test_searching_too_few_passages(table):
@@ -47,6 +55,7 @@ def test_searching_too_few_passages(table):
     assert_same_rows(ann.ann_search(questions, ann.build_cell_index(passages), probes=1), expected)
     assert ann.ann_search(questions, ann.build_cell_index(passages.limit(0))).isEmpty()
     assert dense.dense_search(questions.limit(0), passages).isEmpty()
+    assert ann.ann_search(questions.limit(0), ann.build_cell_index(passages)).isEmpty()
 
 
 def test_held_out_queries_find_their_true_neighbours(spark, data_dir):

@@ -93,7 +93,8 @@ def test_the_t_test_needs_two_groups_and_some_variance(table, rows):
 
 def test_anova_is_undefined_for_constant_classes(table):
     rows = [(0, 1.0, 0.1, None), (0, 3.0, 0.1, None), (1, 5.0, 0.3, None), (1, 7.0, 0.3, None)]
-    scores = significance.anova_f(table("label int, x double, flat double, none double", rows), ["x", "flat", "none"], "label")
+    df = table("label int, x double, flat double, none double", rows)
+    scores = significance.anova_f(df, ["x", "flat", "none"], "label")
     assert_same_rows(scores, [("x", 4, 8.0), ("flat", 4, None), ("none", 0, None)])
 
 
