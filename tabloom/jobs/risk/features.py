@@ -21,7 +21,7 @@ from tabloom.jobs.risk.records import (
 from tabloom.ml.preparation import Assembler, Imputer, Scaler, fit_imputer, interaction_features
 from tabloom.ml.selection import VERDICT_SCHEMA, Correlations, drop_collinear, kept_features
 from tabloom.ml.steps import Step, save_pipeline
-from tabloom.operators.cleaning import drop_duplicates
+from tabloom.operators.cleaning import columns_of_kind, drop_duplicates
 from tabloom.plans.lineage import materialize, run_folder
 from tabloom.plans.sizing import small_frame
 from tabloom.sources.snapshots import write_tables
@@ -29,7 +29,10 @@ from tabloom.sources.snapshots import write_tables
 
 @dataclass
 class RiskFeatures(Step):
-    """Fills gaps with training medians, adds the combined features, and scales the chosen ones into ``features``."""
+    """Fills gaps with training medians, adds the combined features, and scales the chosen ones into ``features``.
+
+    It takes records as they are stored, or as ``read_features`` returns them.
+    """
 
     imputer: Imputer
     scaler: Scaler
@@ -40,7 +43,8 @@ class RiskFeatures(Step):
         return list(self.scaler.centers)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return Assembler(self.names).transform(self.scaler.transform(_extended(self.imputer.transform(dataset))))
+        numeric = read_features(dataset) if "gender" in columns_of_kind(dataset, "text") else dataset
+        return Assembler(self.names).transform(self.scaler.transform(_extended(self.imputer.transform(numeric))))
 
 
 @dataclass(frozen=True)

@@ -18,10 +18,17 @@ from tabloom.operators.sets import union_all
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import materialize, run_folder
 from tabloom.sources.catalog import load_uploads
-from tabloom.sources.delimited import write_csv
 from tabloom.sources.json_records import parse_json_object, write_json, write_predictions_json
 from tabloom.sources.snapshots import write_table, write_tables
-from tabloom.sources.uploads import CsvLayout, parse_csv_uploads, read_files, refused_uploads, upload_records
+from tabloom.sources.uploads import (
+    CsvLayout,
+    as_csv_files,
+    parse_csv_uploads,
+    publish_files,
+    read_files,
+    refused_uploads,
+    upload_records,
+)
 
 PATIENT_CSV = CsvLayout(
     sep=",",
@@ -61,7 +68,7 @@ def risk_validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_csv_uploads(files: DataFrame, model_path: str, out_dir: str) -> DataFrame:
     """Score every record of the acceptable patient CSV files; without an id column, records are numbered.
 
-    Writes the ``scores``, ``predictions_csv``, ``predictions_json``, the ``risk_counts`` per file, and the
+    Writes the ``scores``; per file, ``predictions_csv``, ``predictions_json`` and ``risk_counts``; and the
     ``refused_files`` and ``rejected_records`` with their reasons.
     """
     spark = files.sparkSession
@@ -83,7 +90,7 @@ def score_csv_uploads(files: DataFrame, model_path: str, out_dir: str) -> DataFr
     run_concurrently(
         spark,
         lambda: write_tables(out_dir, reports),
-        lambda: write_csv(predicted.select("id", "prediction"), f"{out_dir}/predictions_csv"),
+        lambda: publish_files(as_csv_files(predicted, ["id", "prediction"]), f"{out_dir}/predictions_csv"),
         lambda: write_predictions_json(predicted, f"{out_dir}/predictions_json", "file_path", "id", "record_no"),
     )
     return scores.drop("problems")

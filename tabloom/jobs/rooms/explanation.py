@@ -18,7 +18,7 @@ from tabloom.jobs.rooms.features import (
     with_amenities,
     with_lengths,
 )
-from tabloom.jobs.rooms.records import LABEL, VALIDATION, load_phrases, load_rooms, split_labelled
+from tabloom.jobs.rooms.records import LABEL, VALIDATION, load_phrases, load_rooms, split_labelled, tidy
 from tabloom.ml.explain import IMPORTANCE_SCHEMA, feature_importance, select_by_shap, shap_values
 from tabloom.ml.learners import Predictor, forest_classifier, training_set
 from tabloom.ml.metrics import ranking_metrics
@@ -46,7 +46,7 @@ class PlainFeatures(Step):
     hotels: GroupEncoder
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        described = with_amenities(with_lengths(spread(dataset)), self.phrases)
+        described = with_amenities(with_lengths(spread(tidy(dataset))), self.phrases)
         return self.hotels.transform(described).fillna(0, [HOTEL_COUNT])
 
 

@@ -18,7 +18,7 @@ from tabloom.jobs.staff.experiments import (
     score_train_and_test,
     unseen_employees,
 )
-from tabloom.jobs.staff.features import PREDICTED_RATE, fit_churn_features, fit_staff_features
+from tabloom.jobs.staff.features import PREDICTED_RATE, StaffTidier, fit_churn_features, fit_staff_features
 from tabloom.jobs.staff.records import NUMERIC_FEATURES, QUIT, datasets, load_staff, tidy, with_quit_label
 from tabloom.jobs.staff.satisfaction import SATISFACTION_FOREST, satisfaction_examples
 from tabloom.ml.learners import forest_classifier, tree_classifier
@@ -42,7 +42,15 @@ CHURN_GRID = (
 )
 COMPARISON_GRID = (
     *grid("tree", tree_classifier, max_depth=[4, 7], criterion=CRITERIA, balanced=[True]),
-    *grid("forest", forest_classifier, trees=[50], max_depth=[6, 8], criterion=CRITERIA),
+    *grid(
+        "forest",
+        forest_classifier,
+        trees=[50],
+        max_depth=[6, 8],
+        criterion=CRITERIA,
+        min_leaf=[4],
+        max_features=["0.5"],
+    ),
     BASELINE,
 )
 CHURN_FOREST = Candidate("forest", forest_classifier, {"trees": 100, "max_depth": 6})
@@ -80,7 +88,7 @@ def hr_churn_model(
         lambda: experiment.fit([winner, BASELINE]),
         lambda: write_table(sweep, f"{out_dir}/thresholds").where("is_best").first().threshold,
     )
-    model = PipelineModel([with_rate, ThresholdClassifier(fitted, threshold)])
+    model = PipelineModel([StaffTidier(), with_rate, ThresholdClassifier(fitted, threshold)])
 
     contenders = {winner.family: fitted, BASELINE.family: constant}
     scores = score_train_and_test(contenders, experiment.rows, with_rate.transform(_churn_test(staff)))

@@ -33,12 +33,12 @@ def distinct_examples(labelled: DataFrame) -> DataFrame:
 
 def unseen_employees(staff: DataFrame) -> DataFrame:
     """Id and features of every row of the test file."""
-    return tidy(datasets(staff, "test_features")).select("id", *FEATURES)
+    return datasets(staff, "test_features").select("id", *FEATURES)
 
 
 def labelled_unseen_employees(staff: DataFrame, labels: DataFrame) -> DataFrame:
-    """The test features paired with their ``label`` by id."""
-    return join_on_key(unseen_employees(staff), labels.select("id", "label"), "id")
+    """The tidied test features paired with their ``label`` by id."""
+    return join_on_key(tidy(unseen_employees(staff)), labels.select("id", "label"), "id")
 
 
 def score_train_and_test(models: Mapping[Any, PipelineModel], train: DataFrame, test: DataFrame) -> DataFrame:

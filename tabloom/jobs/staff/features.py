@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from tabloom.jobs.staff.records import NUMERIC_FEATURES, datasets, load_staff, t
 from tabloom.ml.encoding import FeatureEncoder, fit_feature_encoder
 from tabloom.ml.preparation import Scaler
 from tabloom.ml.selection import VectorStatistics
-from tabloom.ml.steps import load_pipeline, save_pipeline
+from tabloom.ml.steps import Step, load_pipeline, save_pipeline
 from tabloom.operators.summaries import column_summaries
 from tabloom.plans.lineage import run_folder
+from tabloom.plans.sizing import small_frame
+from tabloom.sources.snapshots import write_table
 
 PREDICTED_RATE = "predicted_rate"
 NOMINAL_FEATURES = ("dept",)
@@ -29,6 +32,14 @@ ORDINAL_FEATURES = {
 SCALED_COLUMNS = {"z_score": "standard", "minmax": "minmax", "robust": "robust", "maxabs": "maxabs"}
 
 
+@dataclass
+class StaffTidier(Step):
+    """Opens a saved pipeline, so that it can be given raw staff records."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return tidy(dataset)
+
+
 def fit_staff_features(train: DataFrame) -> Callable[..., FeatureEncoder]:
     """Fit the encoding of the eight features; candidates choose its ``scaling``."""
     encoder = fit_feature_encoder(train, NUMERIC_FEATURES, NOMINAL_FEATURES, ORDINAL_FEATURES)
@@ -65,9 +76,12 @@ def hr_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def hr_encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save the ``encoder``, then give each training and test employee a feature vector."""
-    path = f"{out_dir or run_folder(spark, 'staff-encoding')}/encoder"
-    staff = tidy(load_staff(spark, data_dir))
-    save_pipeline(spark, fit_staff_features(datasets(staff, "train_satisfaction"))(), path)
-    encoded = load_pipeline(spark, path).transform(datasets(staff, "train_satisfaction", "test_features"))
+    """Give each training and test employee a feature vector; saves the ``encoder`` and names its ``positions``."""
+    out_dir = out_dir or run_folder(spark, "staff-encoding")
+    staff = load_staff(spark, data_dir)
+    encoder = fit_staff_features(tidy(datasets(staff, "train_satisfaction")))()
+    save_pipeline(spark, PipelineModel([StaffTidier(), encoder]), f"{out_dir}/encoder")
+    write_table(small_frame(spark, enumerate(encoder.names), "position int, name string"), f"{out_dir}/positions")
+    saved = load_pipeline(spark, f"{out_dir}/encoder")
+    encoded = saved.transform(datasets(staff, "train_satisfaction", "test_features"))
     return encoded.select("dataset", "id", vector_to_array("features").alias("features"))

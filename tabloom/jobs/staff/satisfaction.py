@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from tabloom.jobs.staff.experiments import (
     score_train_and_test,
     unseen_employees,
 )
-from tabloom.jobs.staff.features import PREDICTED_RATE, fit_staff_features
+from tabloom.jobs.staff.features import PREDICTED_RATE, StaffTidier, fit_staff_features
 from tabloom.jobs.staff.records import NUMERIC_FEATURES, datasets, load_staff, with_rate_label
 from tabloom.ml.learners import ConstantPredictor, forest_regressor, linear_regressor, tree_regressor
 from tabloom.ml.least_squares import LeastSquares
@@ -67,7 +68,7 @@ def hr_satisfaction_model(
     search = experiment.grid_search(candidates, SMAPE)
     winner = candidates[search.best()]
     fitted, constant = experiment.fit([winner, BASELINE])
-    model = StackedPrediction(fitted, PREDICTED_RATE)
+    model = PipelineModel([StaffTidier(), StackedPrediction(fitted, PREDICTED_RATE)])
 
     test = labelled_unseen_employees(staff, with_rate_label(datasets(staff, "test_satisfaction")))
     scores = score_train_and_test({winner.family: fitted, BASELINE.family: constant}, experiment.rows, test)

@@ -25,8 +25,9 @@ def with_running_totals(
     The running total includes the row itself. ``order_by`` must be unique within a group, and amounts must
     not be null.
     """
-    ranged = materialize(df.repartitionByRange(*by, *order_by).withColumn("_range", F.spark_partition_id()))
-    ranged_rows = ranged.withColumn("_group", F.struct(F.lit(0), *by))
+    ranges = df.repartitionByRange(*by, *order_by)
+    ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_group": F.lit(0)}))
+    ranged_rows = ranged.withColumn("_group", F.struct(*by)) if by else ranged
     piece = Window.partitionBy("_group", "_range")
     so_far = piece.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}

@@ -36,7 +36,7 @@ def test_the_model_generalises_and_a_reloaded_copy_scores_alike(spark, data_dir,
     assert roc_auc(test[LABEL], test.probability) >= 0.66
     assert (scores.prediction == (scores.probability >= 0.48)).all()
 
-    reloaded = load_pipeline(spark, f"{out_dir}/model").transform(read_features(load_patients(spark, data_dir)))
+    reloaded = load_pipeline(spark, f"{out_dir}/model").transform(load_patients(spark, data_dir))
     same_rows = reloaded.join(result, "row_id", "semi").select("row_id", "probability")
     assert_same_rows(same_rows, result.select("row_id", "probability"))
     quality = read_table(spark, f"{out_dir}/test_quality").first()
@@ -58,7 +58,8 @@ def test_csv_uploads_are_scored_record_by_record(spark, data_dir, out_dir, model
     scores = result.toPandas()
     assert (scores.probability.notna() == (scores.status == "scored")).all()
 
-    written = read_csv(spark, latest_folder(spark, f"{out_dir}/predictions_csv"), schema="id bigint, prediction int")
+    folder = latest_folder(spark, f"{out_dir}/predictions_csv")
+    written = read_csv(spark, f"{folder}/*/*.csv", schema="id bigint, prediction int")
     assert_same_rows(written, result.where("status = 'scored'").select("id", "prediction"))
     assert read_table(spark, f"{out_dir}/risk_counts").toPandas().high_risk.sum() == scores.prediction.sum()
     refused = dict(read_table(spark, f"{out_dir}/refused_files").select("file_path", "error").collect())

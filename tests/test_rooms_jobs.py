@@ -39,7 +39,8 @@ def test_the_best_family_wins_and_a_reloaded_copy_scores_alike(spark, data_dir,
 
     families = read_table(spark, f"{out_dir}/families").toPandas().set_index("model").average_precision
     assert (families.idxmax(), families.max()) == (scores.model_family[0], pytest.approx(precision))
-    reloaded = load_pipeline(spark, f"{out_dir}/model").transform(unlabelled(rooms)).select("row_id", "probability")
+    raw = unlabelled(load_table(spark, data_dir, "rooms"))
+    reloaded = load_pipeline(spark, f"{out_dir}/model").transform(raw).select("row_id", "probability")
     assert_same_rows(reloaded, result.where("split_name = 'score'").select("row_id", "probability"))
 
 
