@@ -44,9 +44,9 @@ def load_commands(spark: SparkSession, data_dir: str, command: Route) -> DataFra
 def read_attachments(messages: DataFrame, crew: DataFrame) -> DataFrame:
     """One row per distinct message with a document: its ``status``, and its text if that is ``ok``."""
     attached = messages.where(F.col("attachment").isNotNull()).select("message_id", "user_id", "attachment.*")
-    checked = key_exists(attached.dropDuplicates(["message_id"]), crew, "user_id", "registered")
+    checked = key_exists(attached, crew, "user_id", "registered")
     refusal = F.when(~F.col("registered"), "no_access").when(~F.col("mime_type").eqNullSafe(PDF), "not_pdf")
-    documents = assemble_pages(checked, F.col("pages"), refusal)
+    documents = assemble_pages(checked, F.col("pages"), refusal).dropDuplicates(["message_id"])
     return documents.select("message_id", "file_name", "status", "page_count", "full_text")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,31 +74,22 @@ def labelled(patients: DataFrame) -> DataFrame:
 
 def read_features(records: DataFrame, as_text: Sequence[str] = STORED_AS_TEXT) -> DataFrame:
     """Turn gender and the ``as_text`` features into numbers, listing what could not be read in ``problems``."""
-    texts = F.array(*as_text)
-    numbers, unreadable = F.transform(texts, parse_decimal), F.transform(texts, is_unreadable_decimal)
-    return with_features(records, as_text, texts, numbers, unreadable)
+    texts, numbers = F.array(*as_text), {name: parse_decimal(name) for name in as_text}
+    return with_features(records, numbers, texts, F.transform(texts, is_unreadable_decimal))
 
 
-def with_features(
-    records: DataFrame, names: Sequence[str], raw: Column, numbers: Column, unreadable: Column
-) -> DataFrame:
-    """Set the named features and the gender code, given parallel arrays of raw text, numbers and failures.
+def with_features(records: DataFrame, numbers: Mapping[str, Column], raw: Column, unreadable: Column) -> DataFrame:
+    """Set the gender code and the features in ``numbers``, given arrays of their raw text and of their failures.
 
     A problem has the ``column_name`` as uploads spell it, the ``problem`` and the ``raw_value``. Blank fields
     are missing values and no problem.
     """
-    headers, gender = constant([HEADERS[name] for name in names], "array<string>"), F.col("gender")
+    headers, gender = constant([HEADERS[name] for name in numbers], "array<string>"), F.col("gender")
     bad_numbers = F.transform(unreadable, lambda bad, i: F.when(bad, _problem(headers[i], "not_a_number", raw[i])))
     is_unknown = (F.trim(gender) != "") & ~gender.isin(*GENDER_CODES)
     bad_gender = F.when(is_unknown, _problem(F.lit(HEADERS["gender"]), "unknown_gender", gender))
-    checked = records.withColumns(
-        {
-            "problems": F.array_compact(F.concat(bad_numbers, F.array(bad_gender))),
-            "gender": value_for(gender, GENDER_CODES, None),
-            "_numbers": numbers,
-        }
-    )
-    return checked.withColumns({name: F.expr(f"_numbers[{i}]") for i, name in enumerate(names)}).drop("_numbers")
+    checked = records.withColumn("problems", F.array_compact(F.concat(bad_numbers, F.array(bad_gender))))
+    return checked.withColumns({**numbers, "gender": value_for(gender, GENDER_CODES, None)})
 
 
 def _problem(header: Column, problem: str, raw_value: Column) -> Column:

@@ -54,15 +54,16 @@ def score_records(records: DataFrame, model: Transformer) -> DataFrame:
 @job
 def risk_validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List everything wrong with the uploaded patient files: file type, required columns, ill-typed values."""
-    parsed = materialize(parse_csv_uploads(load_uploads(spark, data_dir, "risk_csv"), PATIENT_CSV))
+    parsed = parse_csv_uploads(load_uploads(spark, data_dir, "risk_csv"), PATIENT_CSV)
+    checked = read_features(parsed, NUMERIC_FEATURES).drop(*PATIENT_CSV.headers)
+    troubled = materialize(checked.where(F.col("error").isNotNull() | (F.size("problems") > 0)))
     required = constant([HEADERS[name] for name in PATIENT_CSV.required], "array<string>")
-    of_files = refused_uploads(parsed).select(
+    of_files = refused_uploads(troubled).select(
         "file_path",
         F.explode_outer(F.array_intersect("missing_headers", required)).alias("column_name"),
         F.when(F.col("error") == "missing_columns", "missing_column").otherwise("not_csv").alias("problem"),
     )
-    records = read_features(upload_records(parsed), NUMERIC_FEATURES)
-    return union_all([records.select("file_path", "record_no", F.inline("problems")), of_files])
+    return union_all([troubled.select("file_path", "record_no", F.inline("problems")), of_files])
 
 
 def score_csv_uploads(files: DataFrame, model_path: str, out_dir: str) -> DataFrame:
@@ -123,10 +124,9 @@ def score_json_requests(files: DataFrame, model_path: str, out_dir: str) -> Data
         F.array(*[fields[name] for name in NUMERIC_FEATURES]).alias("values"),
     )
     records = with_features(
-        requests,
-        NUMERIC_FEATURES,
+        requests.withColumn("numbers", F.transform("values", _json_number)),
+        numbers={name: F.get("numbers", place) for place, name in enumerate(NUMERIC_FEATURES)},
         raw=F.col("values").cast("array<string>"),
-        numbers=F.transform("values", _json_number),
         unreadable=F.transform("values", lambda item: ~_is_number(item) & is_unreadable_decimal(item.cast("string"))),
     )
     well_formed = F.col("well_formed")

@@ -23,11 +23,12 @@ from tabloom.jobs.staff.records import NUMERIC_FEATURES, QUIT, datasets, load_st
 from tabloom.jobs.staff.satisfaction import SATISFACTION_FOREST, satisfaction_examples
 from tabloom.ml.learners import forest_classifier, tree_classifier
 from tabloom.ml.metrics import ROC_AUC, Metric, compare_models, threshold_sweep
-from tabloom.ml.neighbours import knn_classify
+from tabloom.ml.neighbours import METRICS, knn_classify
 from tabloom.ml.scoring import StackedPrediction, ThresholdClassifier
-from tabloom.ml.splitting import assign_folds
+from tabloom.ml.splitting import TRAIN, assign_folds, split_rows, stratified_split
 from tabloom.ml.steps import save_pipeline
 from tabloom.ml.tuning import Candidate, Experiment, grid
+from tabloom.operators.ranking import top_n
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import materialize, run_folder
 from tabloom.plans.sizing import small_frame
@@ -142,10 +143,25 @@ def hr_knn_churn(spark: SparkSession, data_dir: str, neighbours: int = 14) -> Da
     """The chance that each test employee quits, judging by the most similar training employees."""
     staff = load_staff(spark, data_dir)
     unseen = datasets(staff, "test_features").select("id", *NUMERIC_FEATURES)
-    votes = knn_classify(with_quit_label(datasets(staff, "train_quit")), unseen, NUMERIC_FEATURES, "label", neighbours)
+    train = with_quit_label(datasets(staff, "train_quit"))
+    votes = knn_classify(train, unseen, NUMERIC_FEATURES, "label", [neighbours])
     return votes.select("id", "metric", "neighbours", "uniform_probability", "weighted_probability")
 
 
+@job
+def hr_knn_tuning(spark: SparkSession, data_dir: str, ks: Sequence[int] = (12, 14, 16)) -> DataFrame:
+    """Compare numbers of neighbours, distances and ways of voting by ROC-AUC on a held-out fifth of the staff."""
+    examples = distinct_examples(with_quit_label(datasets(load_staff(spark, data_dir), "train_quit")))
+    split = stratified_split(examples, EXAMPLE_KEY, "label", {"validation": 0.2})
+    held_out = split_rows(split, "validation").select(*NUMERIC_FEATURES, "label")
+    votes = knn_classify(split_rows(split, TRAIN), held_out, NUMERIC_FEATURES, "label", ks)
+    ways = [F.col(f"{way}_probability").alias(way) for way in ("uniform", "weighted")]
+    setting = ["k", "metric", "voting"]
+    measured = ROC_AUC.measure(votes.unpivot(["k", "metric", "label"], ways, "voting", "score"), setting)
+    settings = len(ks) * len(METRICS) * len(ways)
+    return top_n(measured.select(*setting, "roc_auc"), [F.desc("roc_auc"), *setting], settings, rank="setting_rank")
+
+
 def _churn_examples(staff: DataFrame) -> DataFrame:
     examples = distinct_examples(with_quit_label(datasets(staff, "train_quit")))
     return assign_folds(examples, EXAMPLE_KEY, stratify="label")

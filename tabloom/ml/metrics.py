@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import ColumnLike, column
+from tabloom.functions.columns import ColumnLike, column, evaluated_once
 from tabloom.functions.numbers import ratio
+from tabloom.operators.ranking import top_n
 from tabloom.plans.ordering import with_running_totals
 from tabloom.plans.skew import join_groups
 
@@ -65,11 +66,19 @@ def classification_report(df: DataFrame, label: str, prediction: str, classes: S
 
 
 def threshold_sweep(
-    df: DataFrame, label: str, score: str, thresholds: Sequence[float], weight: str | None = None, metric: str = "f1"
+    df: DataFrame,
+    label: str,
+    score: str,
+    thresholds: Sequence[float],
+    weight: str | None = None,
+    metric: str = "f1",
+    min_precision: float = 0.0,
+    min_recall: float = 0.0,
 ) -> DataFrame:
     """Confusion counts, precision, recall and F1 of flagging scores at or above each threshold.
 
-    ``is_best`` marks the highest ``metric``, the lowest threshold on ties. One scan serves all thresholds.
+    ``is_best`` marks the highest ``metric`` among the thresholds that reach both floors, the lowest threshold
+    on ties. One scan serves all thresholds.
     """
     copies, positive = F.lit(1) if weight is None else F.col(weight), F.col(label) == 1
 
@@ -100,8 +109,9 @@ def threshold_sweep(
             "f1": ratio(2 * tp, tp + fp + positives),
         }
     )
-    best_first = Window.orderBy(F.desc(metric), "threshold")
-    return cuts.withColumn("is_best", F.row_number().over(best_first) == 1).drop("positives", "negatives")
+    qualifies = (F.col("cut_precision") >= min_precision) & (F.col("cut_recall") >= min_recall)
+    ranked = top_n(cuts, [qualifies.desc(), F.desc(metric), "threshold"], len(thresholds), rank="place")
+    return ranked.withColumn("is_best", qualifies & (F.col("place") == 1)).drop("positives", "negatives", "place")
 
 
 def ranking_metrics(
@@ -150,8 +160,9 @@ def _score_levels(df: DataFrame, label: str, score: str, by: Sequence[str], weig
     """One row per distinct score, with the rows and positives at it and at or above it."""
     copies = F.lit(1) if weight is None else F.col(weight)
     levels = (
-        df.where(F.col(score).isNotNull())
-        .groupBy(*by, F.col(score).alias("score"))
+        df.withColumn("score", evaluated_once(F.col(score)))
+        .where(F.col("score").isNotNull())
+        .groupBy(*by, "score")
         .agg(F.sum(copies).alias("rows"), F.sum(F.when(F.col(label) == 1, copies).otherwise(0)).alias("hits"))
     )
     amounts = {"point_no": F.lit(1), "flagged": "rows", "true_positives": "hits"}

@@ -31,19 +31,20 @@ def knn_classify(
     queries: DataFrame,
     features: Sequence[str],
     label: str,
-    k: int,
+    ks: Sequence[int],
     metrics: Sequence[str] = METRICS,
 ) -> DataFrame:
-    """Vote on the 0/1 ``label`` of every query row, once per ``metric``, in standard deviations of training.
+    """Vote on the 0/1 ``label`` of every query row, once per ``k`` and ``metric``.
 
-    All rows tied with the k-th nearest vote; ``neighbours`` counts them. ``uniform_probability`` weighs them
-    equally and ``weighted_probability`` by inverse distance, where exact matches outvote all others. Rows
-    with a null feature are left out.
+    Distances are in standard deviations of the training rows. All rows tied with the k-th nearest vote, and
+    ``neighbours`` counts them. ``uniform_probability`` weighs them equally and ``weighted_probability`` by
+    inverse distance, where exact matches outvote all others. Rows with a null feature are left out.
     """
     if not set(metrics) <= set(METRICS):
         raise ValueError(f"metrics must be among {METRICS}")
     train = train.dropna(subset=[*features, label])
-    queries = queries.dropna(subset=list(features)).withColumn("metric", F.explode(F.lit(list(metrics))))
+    queries = queries.dropna(subset=list(features)).withColumn("k", F.explode(F.lit(list(ks))))
+    queries = queries.withColumn("metric", F.explode(F.lit(list(metrics))))
     size, grid = _Grid.around(train, features)
     if grid is None:
         nothing = F.lit(None).cast("double")
@@ -53,14 +54,14 @@ def knn_classify(
 
     own = [F.col(name).cast("double").alias(f"t{i}") for i, name in enumerate(features)]
     points = materialize(train.groupBy(*own).agg(F.count("*").alias("rows"), F.sum(label).alias("positives")))
-    identity, k = [*features, "metric"], min(k, size)
-    bounded = grid.with_upper_bound(queries.select(*identity).distinct(), points, k)
+    identity, most = [*features, "k", "metric"], min(max(ks), size)
+    bounded = grid.with_upper_bound(queries.select(*identity).distinct(), points, most)
 
-    nearest = top_k_per_group(grid.pairs_within_radius(bounded, points), identity, ["distance"], k, "place")
+    nearest = top_k_per_group(grid.pairs_within_radius(bounded, points), identity, ["distance"], most, "place")
     reached = F.sum("rows").over(Window.partitionBy(*identity).orderBy("place"))
     exact = (
         nearest.withColumn("reached", reached)
-        .where(F.col("reached") >= k)
+        .where(F.col("reached") >= F.least("k", F.lit(size)))
         .groupBy(*identity)
         .agg((F.min("distance") + TIE_TOLERANCE).alias("radius"))
     )

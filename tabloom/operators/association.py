@@ -14,7 +14,7 @@ from tabloom.functions.columns import column, constant
 from tabloom.functions.numbers import finite, ratio
 from tabloom.operators.distributions import EDGE_TOLERANCE
 from tabloom.plans.lineage import materialize
-from tabloom.plans.sizing import spread
+from tabloom.plans.sizing import small_frame, spread
 from tabloom.plans.skew import lookup_join
 
 NORMAL_RANGE = 5.0
@@ -42,16 +42,17 @@ def phik_matrix(
 
     count = F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), F.col("count"))
     tables = with_margins.groupBy("pair").agg(
-        F.coalesce(F.sum(count), F.lit(0)).alias("n"),
+        F.sum(count).alias("n"),
         F.sum((count / F.col("total_a")) * (count / F.col("total_b"))).alias("fit"),
         *[F.count_distinct(F.when(count.isNotNull(), F.col(side))).alias(f"levels_{side}") for side in "ab"],
     )
     chi2 = F.when(F.least("levels_a", "levels_b") > 1, F.greatest(F.col("n") * (F.col("fit") - 1), F.lit(0.0)))
-    pair_names = constant([[names[a], names[b]] for a, b in pairs], "array<array<string>>")[F.col("pair")]
-    return tables.select(
-        pair_names[0].alias("col_a"),
-        pair_names[1].alias("col_b"),
-        "n",
+    named = [(number, names[a], names[b]) for number, (a, b) in enumerate(pairs)]
+    every_pair = small_frame(df.sparkSession, named, "pair int, col_a string, col_b string")
+    return every_pair.join(tables, "pair", "left").select(
+        "col_a",
+        "col_b",
+        F.zeroifnull("n").alias("n"),
         chi2.alias("chi2"),
         F.udf(phik_from_chi2, "double", useArrow=True)(chi2, "n", "levels_a", "levels_b").alias("phik"),
     )

@@ -1,7 +1,7 @@
 """Running totals and row numbers over groups too large for one task.
 
 A plain window sends a whole group to one task. Here the rows are cut into sorted ranges, every range is
-totalled, and a window inside each range starts from the total of the ranges before it.
+totalled, and counting inside a range starts from the total of the ranges before it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.plans.lineage import materialize
+from tabloom.plans.skew import join_groups
+
+HELPER_COLUMNS = ("_group", "_range", "_place")
 
 
 def with_running_totals(
@@ -25,39 +28,49 @@ def with_running_totals(
     The running total includes the row itself. ``order_by`` must be unique within a group, and amounts must
     not be null.
     """
-    ranges = df.repartitionByRange(*by, *order_by)
-    ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_group": F.lit(0)}))
-    ranged_rows = ranged.withColumn("_group", F.struct(*by)) if by else ranged
+    ranged = _cut_into_ranges(df, order_by, by)
     piece = Window.partitionBy("_group", "_range")
-    so_far = piece.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = piece.orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
 
     if len(ranged.inputFiles()) <= 1:
         # Adaptive execution found the table small enough for one range, so there is nothing to carry over.
         totals = {f"{name}_total": F.sum(amount).over(piece) for name, amount in amounts.items()}
-        return ranged_rows.withColumns({**running, **totals}).drop("_group", "_range")
+        return ranged.withColumns({**running, **totals}).drop(*HELPER_COLUMNS)
 
-    group = Window.partitionBy("_group")
-    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged_rows.groupBy("_group", "_range")
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(
-            "_group",
-            "_range",
-            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts],
-            *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
-        )
-    )
+    pieces = ranged.groupBy("_group", "_range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     return (
-        ranged_rows.join(carried, ["_group", "_range"], "left")
+        ranged.join(_carried_over(pieces, list(amounts)), ["_group", "_range"], "left")
         .withColumns({name: F.col(name) + total for name, total in running.items()})
-        .drop("_group", "_range")
+        .drop(*HELPER_COLUMNS)
     )
 
 
-def with_row_number(
-    df: DataFrame, order_by: Sequence[str | Column], name: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each group from 1 as ``name``, with the group's size as ``<name>_total``."""
-    return with_running_totals(df, order_by, {name: F.lit(1)}, by)
+def with_row_number(df: DataFrame, order_by: Sequence[str | Column], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1 as ``name``, with the group's size as ``<name>_total``.
+
+    A row's place in its range is known from the sort, so unlike running totals this needs no second shuffle.
+    """
+    ranged = _cut_into_ranges(df, order_by, by)
+    pieces = ranged.groupBy("_group", "_range").agg(F.count("*").alias(name), F.min("_place").alias("_first"))
+    return (
+        join_groups(ranged, _carried_over(pieces, [name]), ["_group", "_range"])
+        .withColumn(name, F.col(name) + F.col("_place") - F.col("_first") + 1)
+        .drop("_first", *HELPER_COLUMNS)
+    )
+
+
+def _cut_into_ranges(df: DataFrame, order_by: Sequence[str | Column], by: Sequence[str]) -> DataFrame:
+    """The range bounds come from a sample, so the result is stored: everything after must see the same ranges."""
+    positions = {"_group": F.lit(0), "_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    in_order = df.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
+    ranged = materialize(in_order.withColumns(positions))
+    return ranged.withColumn("_group", F.struct(*by)) if by else ranged
+
+
+def _carried_over(pieces: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace each range's own totals by those of the group's earlier ranges, and add the group's."""
+    group = Window.partitionBy("_group")
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = {f"{name}_total": F.sum(name).over(group) for name in names}
+    return pieces.withColumns(totals).withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in names})

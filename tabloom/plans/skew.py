@@ -40,11 +40,11 @@ def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> Dat
     """
     if not by:
         values = per_group.select(F.struct(*per_group.columns)).scalar()
-        return rows.withColumn("_group", values).select(*rows.columns, "_group.*")
-    keyed = per_group.withColumn("_group", F.struct(*by)).drop(*by)
+        return rows.withColumn("_overall", values).select(*rows.columns, "_overall.*")
+    keyed = per_group.withColumn("_key", F.struct(*by)).drop(*by)
     # An aggregate is estimated to be as large as its input; storing it shows how small it really is.
     sized = keyed if fits_broadcast(keyed) else materialize(keyed)
-    return lookup_join(rows.withColumn("_group", F.struct(*by)), sized, "_group").drop("_group")
+    return lookup_join(rows.withColumn("_key", F.struct(*by)), sized, "_key").drop("_key")
 
 
 def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import word_overlap
 from tabloom.functions.vectors import l2_normalize
 from tabloom.operators.upkeep import apply_updates
 from tabloom.plans.sizing import spread
-from tabloom.plans.skew import lookup_join
+from tabloom.search.candidates import pairs_sharing_terms
 from tabloom.search.dense import dense_search, unit_vectors
 from tabloom.search.results import PairScorer, best_per_question, rerank, rrf_fuse
 from tabloom.sources.snapshots import read_table, write_table
-from tabloom.text.tfidf import Tfidf, fit_tfidf, postings
+from tabloom.text.tfidf import Tfidf, fit_tfidf
 
 
 @dataclass(frozen=True)
@@ -63,14 +63,16 @@ def upsert_points(batch: DataFrame, path: str, key: str) -> DataFrame:
 def sparse_search(questions: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
     """The ``k`` passages with the highest TF-IDF dot product, among those sharing a term with the question."""
     weighted = index.tfidf.with_weights(questions.select("question_id", "question"), "question")
-    asked = postings(weighted, "question_id", "asked")
-    stored = postings(spread(index.points.select("passage_id", "term_ids", "weights"), by=["passage_id"]), "passage_id")
-    scored = (
-        lookup_join(stored, asked, "term_id", "inner")
-        .groupBy("passage_id", "question_id")
-        .agg(F.sum(F.col("weight") * F.col("asked")).alias("score"))
-    )
-    return best_per_question(scored, k)
+    asked = weighted.selectExpr("question_id", "term_ids as asked", "map_from_arrays(term_ids, weights) as emphasis")
+    stored = spread(index.points.select("passage_id", "term_ids", "weights"))
+
+    def add_term(total: Column, term_id: Column) -> Column:
+        weight = F.element_at("weights", F.array_position("term_ids", term_id).cast("int"))
+        return total + weight * F.col("emphasis")[term_id]
+
+    pairs = pairs_sharing_terms(asked, "asked", stored, "term_ids")
+    score = F.aggregate("shared", F.lit(0.0), add_term)
+    return best_per_question(pairs.select("question_id", "passage_id", score.alias("score")), k)
 
 
 def fused_candidates(questions: DataFrame, index: SearchIndex, sizes: ListSizes = ListSizes()) -> DataFrame:

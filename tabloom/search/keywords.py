@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import ColumnLike, any_of, column, constant, count_true
+from tabloom.functions.columns import ColumnLike, any_of, column, constant, count_true, evaluated_once
 from tabloom.functions.text import normalize_query, pattern_hits, tokenize
-from tabloom.plans.lineage import materialize
 from tabloom.plans.sizing import spread
-from tabloom.plans.skew import lookup_join
+from tabloom.search.candidates import pairs_sharing_terms
 from tabloom.search.results import best_per_question
 
 # What marks a question as asking for a phone number, and the shapes of such numbers.
@@ -36,32 +35,20 @@ def asks_for_phone(question: ColumnLike) -> Column:
 
 
 def keyword_search(questions: DataFrame, passages: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:
-    """Each question's best passages among those sharing a word with it, with the number of ``shared_words``.
-
-    Passages are clustered by id once. Matching, counting and scoring then happen in place, and only each
-    task's best results are shuffled again.
-    """
-    asked = materialize(_analysed(questions, stop_words))
+    """Each question's best passages among those sharing a word with it, with the number of ``shared_words``."""
     text = F.col("text")
-    texts = spread(passages.select("passage_id", "passage"), by=["passage_id"]).select(
-        "passage_id", F.lower("passage").alias("text")
+    measures = {"offered": _distinct_words(text), "chars": F.length(text), "phones": pattern_hits(text, PHONE_PATTERNS)}
+    texts = (
+        spread(passages.select("passage_id", "passage"))
+        .select("passage_id", evaluated_once(F.lower("passage")).alias("text"))
+        .where(F.length(text) >= MIN_PASSAGE_CHARS)
+        .withColumns(measures)
     )
-    passage_words = F.when(F.length(text) >= MIN_PASSAGE_CHARS, _distinct_words(text))
-    shared = (
-        lookup_join(
-            texts.select("passage_id", F.explode(passage_words).alias("word")),
-            asked.select("question_id", F.explode("words").alias("word")),
-            "word",
-            "inner",
-        )
-        .groupBy("passage_id", "question_id")
-        .agg(F.count("*").cast("int").alias("shared_words"))
+    scored = (
+        pairs_sharing_terms(_analysed(questions, stop_words), "words", texts, "offered")
+        .withColumn("shared_words", F.size("shared"))
+        .select("question_id", "passage_id", "shared_words", _score().alias("score"), "wants_phone")
     )
-    measured = texts.withColumns({"chars": F.length(text), "phones": pattern_hits(text, PHONE_PATTERNS)})
-    # Both sides are clustered by passage already, so merging them needs no exchange.
-    pairs = lookup_join(shared.join(measured.hint("merge"), "passage_id"), asked.drop("words"), "question_id")
-
-    scored = pairs.select("question_id", "passage_id", "shared_words", _score().alias("score"), "wants_phone")
     ranked = best_per_question(scored, PHONE_RESULTS, ["score", "shared_words"])
     return ranked.where(F.col("wants_phone") | (F.col("result_rank") <= RESULTS)).drop("wants_phone")
 

@@ -65,9 +65,9 @@ def fit_tfidf(train: DataFrame, text: str, max_terms: int, max_ngram: int = 1, s
     return Tfidf(terms, [math.log((1 + size) / (1 + count)) + 1 for count in texts], max_ngram, tuple(stop_words))
 
 
-def postings(weighted: DataFrame, key: str, weight: str = "weight") -> DataFrame:
-    """One row per ``key`` and ``term_id`` from the arrays of ``Tfidf.with_weights``."""
-    return weighted.select(key, F.inline(F.arrays_zip("term_ids", "weights")).alias("term_id", weight))
+def postings(weighted: DataFrame, key: str) -> DataFrame:
+    """One ``weight`` per ``key`` and ``term_id`` from the arrays of ``Tfidf.with_weights``."""
+    return weighted.select(key, F.inline(F.arrays_zip("term_ids", "weights")).alias("term_id", "weight"))
 
 
 def _with_terms(df: DataFrame, text: str, max_ngram: int, stop_words: Sequence[str]) -> DataFrame:

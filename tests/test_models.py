@@ -1,6 +1,6 @@
 import math
 import re
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -54,6 +54,12 @@ def test_the_lowest_of_equally_good_thresholds_is_best(table):
     assert_same_rows(sweep.select("threshold", "f1", "is_best"), expected)
 
 
+def test_the_best_threshold_must_reach_the_floor(table):
+    scored = table(SCORED, [(1, 0.1), (1, 0.2), (0, 0.3), (1, 0.9)])
+    sweep = metrics.threshold_sweep(scored, "label", "score", [0.1, 0.5], metric="cut_recall", min_precision=0.95)
+    assert_same_rows(sweep.select("threshold", "is_best"), [(0.1, False), (0.5, True)])
+
+
 def test_the_report_counts_absent_classes_as_zero(table):
     graded = table("truth int, guess int", [(0, 0), (0, 2), (1, 0), (0, 0)])
     report = metrics.classification_report(graded, "truth", "guess", [0, 1, 2])
@@ -79,8 +85,8 @@ def test_least_squares_with_a_repeated_and_a_constant_column(table):
     assert moments.solve(positive=True).slopes["b"] == 0
 
 
-@pytest.mark.parametrize("k", [3, 500])
-def test_neighbours_equal_brute_force_in_four_dimensions(table, k):
+@pytest.mark.parametrize("ks", [[1, 5], [500]])
+def test_neighbours_equal_brute_force_in_four_dimensions(table, ks):
     random = np.random.default_rng(0)
     train = np.vstack([random.normal(size=(150, 4)).round(1) * [1, 50, 0, 1], np.zeros((80, 4))])
     labels = random.integers(0, 2, len(train))
@@ -91,17 +97,17 @@ def test_neighbours_equal_brute_force_in_four_dimensions(table, k):
         table(schema, [*((n, *row) for n, row in enumerate(queries)), (99, None, 0.0, 0.0, 0.0)]),
         ["a", "b", "c", "d"],
         "label",
-        k,
+        ks,
     )
     expected, deviations = [], np.where(train.std(axis=0), train.std(axis=0), 1)
-    for metric, order in (("euclidean", 2), ("manhattan", 1)):
+    for k, (metric, order) in product(ks, [("euclidean", 2), ("manhattan", 1)]):
         for n, query in enumerate(queries):
             distance = np.linalg.norm((train - query) / deviations, order, axis=1)
             near = distance <= np.sort(distance)[:k][-1] + 1e-9
             weights = distance[near] == 0 if (distance == 0).any() else 1 / distance[near]
             shares = (labels[near].mean(), np.average(labels[near], weights=weights))
-            expected.append((n, metric, int(near.sum()), *map(float, shares)))
-    found = votes.select("id", "metric", "neighbours", "uniform_probability", "weighted_probability")
+            expected.append((n, k, metric, int(near.sum()), *map(float, shares)))
+    found = votes.select("id", "k", "metric", "neighbours", "uniform_probability", "weighted_probability")
     assert_same_rows(found, expected)
 
 

@@ -89,3 +89,11 @@ def test_every_training_employee_is_scored_out_of_fold(spark, data_dir):
     assert sorted(scores.id) == sorted(train.id)
     assert all(np.ptp(own.fold.value_counts()) <= 1 for _, own in scores.groupby("quit"))
     assert roc_auc(scores.quit == "yes", scores.probability) >= 0.88
+
+
+@pytest.mark.slow
+def test_every_neighbour_setting_is_rated_on_held_out_employees(spark, data_dir):
+    report = churn.hr_knn_tuning(spark, data_dir, ks=[1, 14]).toPandas().sort_values("setting_rank")
+    assert len(report.drop_duplicates(["k", "metric", "voting"])) == len(report) == 8
+    assert report.roc_auc.is_monotonic_decreasing and report.roc_auc.max() > 0.75
+    assert list(report.k) == [14] * 4 + [1] * 4
