@@ -30,7 +30,7 @@ from tabloom.ml.steps import Step
 from tabloom.plans.sizing import collect_bounded
 
 SEED = 42
-SPLIT_CANDIDATES = 64
+SPLIT_CANDIDATES = 32
 # MLlib trees cannot grow deeper, so this stands for "no limit".
 MAX_DEPTH = 30
 # Learners run many short passes, in which a small partition costs more to schedule than to compute.

@@ -23,7 +23,7 @@ from tabloom.plans.skew import lookup_join
 METRICS = ("euclidean", "manhattan")
 TIE_TOLERANCE = 1e-9
 GRID_DIMENSIONS = 3
-MAX_LEVEL = 30
+MAX_LEVEL = 45
 
 
 def knn_classify(
@@ -78,6 +78,17 @@ def knn_classify(
     return lookup_join(queries, materialize(votes), identity, "inner")
 
 
+def _extent(name: str) -> Column:
+    value = F.col(name).cast("double")
+    quartiles = F.percentile_approx(value, [0.25, 0.75], 100)
+    return F.struct(
+        F.min(value).alias("low"),
+        (F.max(value) - F.min(value)).alias("span"),
+        (quartiles[1] - quartiles[0]).alias("iqr"),
+        F.stddev_pop(value).alias("deviation"),
+    )
+
+
 def _vote(weight: Column) -> Column:
     return F.try_divide(F.sum(F.col("positives") * weight), F.sum(F.col("rows") * weight))
 
@@ -94,17 +105,20 @@ class _Grid:
 
     @classmethod
     def around(cls, train: DataFrame, features: Sequence[str]) -> tuple[int, _Grid | None]:
-        extents = [F.array(F.min(name), F.max(name), F.stddev_pop(name)) for name in features]
-        size, *extents = train.agg(F.count("*"), *extents).first()
+        """The number of training rows, and the grid around them if there are any."""
+        size, *extents = train.agg(F.count("*"), *map(_extent, features)).first()
         if not size:
             return 0, None
-        deviations = [deviation if low < high else 1.0 for low, high, deviation in extents]
-        side = max((high - low) / deviation for (low, high, _), deviation in zip(extents, deviations)) or 1.0
-        finest = min(math.ceil(math.log2(size)) + 2, MAX_LEVEL)
-        return size, cls(features, [low for low, _, _ in extents], deviations, side, finest)
+        deviations = [extent.deviation if extent.span else 1.0 for extent in extents]
+        side = max(extent.span / deviation for extent, deviation in zip(extents, deviations)) or 1.0
+        # The finest cells must split the bulk of the rows, however far outliers stretch the cube.
+        bulk = min(extent.iqr / deviation or side for extent, deviation in zip(extents, deviations))
+        finest = min(math.floor(math.log2(size * side / bulk)), MAX_LEVEL)
+        return size, cls(features, [extent.low for extent in extents], deviations, side, finest)
 
     @property
     def cell(self) -> list[str]:
+        """The columns that identify a cell."""
         return ["level", *[f"cell{i}" for i in self.axes]]
 
     @property
@@ -112,16 +126,19 @@ class _Grid:
         return range(min(len(self.features), GRID_DIMENSIONS))
 
     def cell_number(self, axis: int, value: Column, shift: Column | float = 0.0) -> Column:
+        """The cell at the row's ``level``, ``shift`` deviations from ``value``; edge cells reach outward."""
         cells = F.pow(2.0, "level")
         position = ((value - self.lows[axis]) / self.deviations[axis] + shift) / self.side * cells
         return F.floor(F.least(F.greatest(position, F.lit(0.0)), cells - 1))
 
     def length(self, differences: Sequence[Column]) -> Column:
+        """The distance, by the row's ``metric``, that the coordinate differences amount to."""
         steps = [difference / deviation for difference, deviation in zip(differences, self.deviations)]
         straight = F.sqrt(sum(step * step for step in steps))
         return F.when(F.col("metric") == "euclidean", straight).otherwise(sum(map(F.abs, steps)))
 
     def in_cells(self, df: DataFrame, coordinates: Sequence[str], levels: Sequence[int]) -> DataFrame:
+        """Each row once per level, with its cell there."""
         leveled = df.withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>")))
         return leveled.withColumns({f"cell{i}": self.cell_number(i, F.col(coordinates[i])) for i in self.axes})
 

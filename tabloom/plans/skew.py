@@ -48,8 +48,11 @@ def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> Dat
 
 
 def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    facts, dimension = facts.withColumn("_salt", key_hash), dimension.withColumn("_salt", key_hash)
+    # Equal keys hash alike only if they have the same type.
+    wanted, actual = dict(facts.dtypes), dict(dimension.dtypes)
+    converted = [F.col(key) if actual[key] == wanted[key] else F.col(key).try_cast(wanted[key]) for key in keys]
+    facts = facts.withColumn("_salt", F.xxhash64(*keys))
+    dimension = dimension.withColumn("_salt", F.xxhash64(*converted))
     is_hot = is_among("_salt", facts.stat.freqItems(["_salt"], HOT_KEY_SHARE).first()[0])
     salts = F.when(is_hot, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
     # The salt is the source partition: the same on a retry, and it also separates identical rows.

@@ -1,5 +1,5 @@
 """Jobs that follow a table as its files arrive.
 
-Each one works through what has arrived and stops. Run again with the same ``out_dir``, it resumes from its
-checkpoint, so a scheduler can call it as often as results are needed.
+Each one works through what has arrived and stops, or, given ``seconds``, keeps following for that long. Run
+again with the same ``out_dir``, it resumes from its checkpoint.
 """

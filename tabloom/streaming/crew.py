@@ -11,13 +11,13 @@ from tabloom.operators.upkeep import add_column, latest_field_changes
 from tabloom.plans.lineage import run_folder
 from tabloom.sources.catalog import load_table, stream_table
 from tabloom.sources.snapshots import read_table, table_exists, write_table
-from tabloom.streaming.runner import catch_up
+from tabloom.streaming.runner import run_stream
 
 STREAMED_FIELDS = ("city", "oke", "crew_position", "last_date")
 MOMENT_TYPE = "struct<requested_at: timestamp_ntz, request_id: bigint>"
 
 
-def merge_update_stream(requests: DataFrame, crew: DataFrame, out_dir: str) -> DataFrame:
+def merge_update_stream(requests: DataFrame, crew: DataFrame, out_dir: str, seconds: float | None = None) -> DataFrame:
     """Merge each batch of ``set`` requests into the stored ``crew``, and return it.
 
     Beside each field the table keeps ``<field>_set_by``, the moment of the update that set it. Only a later
@@ -41,17 +41,21 @@ def merge_update_stream(requests: DataFrame, crew: DataFrame, out_dir: str) -> D
         changes = latest_field_changes(batch, "user_id", STREAMED_FIELDS, REQUEST_ORDER)
         write_table(users.join(changes, "user_id", "left").withColumns(merged).select(*users.columns), path)
 
-    catch_up(spark, requests.where(F.col("kind") == "set").writeStream.foreachBatch(merge_batch), out_dir)
+    run_stream(spark, requests.where(F.col("kind") == "set").writeStream.foreachBatch(merge_batch), out_dir, seconds)
     return current()
 
 
 @job
 def stream_crew_updates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = 1000,
+    seconds: float | None = None,
 ) -> DataFrame:
     """Follow the crew's requests; returns each user's streamed fields and when they were last updated."""
     out_dir = out_dir or run_folder(spark, "crew-stream")
     requests = stream_table(spark, data_dir, "crew_requests", files_per_batch)
-    users = merge_update_stream(requests, load_table(spark, data_dir, "crew"), out_dir)
+    users = merge_update_stream(requests, load_table(spark, data_dir, "crew"), out_dir, seconds)
     updated_at = F.greatest(*[f"{name}_set_by.requested_at" for name in STREAMED_FIELDS])
     return users.select("user_id", *STREAMED_FIELDS, updated_at.alias("updated_at"))

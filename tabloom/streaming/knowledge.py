@@ -13,13 +13,15 @@ from tabloom.plans.lineage import materialize, run_folder
 from tabloom.plans.sizing import spread
 from tabloom.sources.catalog import load_table, stream_table
 from tabloom.sources.snapshots import read_table_or_empty, write_table
-from tabloom.streaming.runner import catch_up
+from tabloom.streaming.runner import run_stream
 from tabloom.text.corpus import chunk_sections
 
 PASSAGE_SCHEMA = "digest binary, passage string"
 
 
-def ingest_stream(messages: DataFrame, crew: DataFrame, known_passages: DataFrame, out_dir: str) -> DataFrame:
+def ingest_stream(
+    messages: DataFrame, crew: DataFrame, known_passages: DataFrame, out_dir: str, seconds: float | None = None
+) -> DataFrame:
     """Append every section not seen before to ``new_passages``, and return that table.
 
     The table's own digests are the memory of what is stored. Unlike streaming state, that has no horizon and
@@ -34,15 +36,19 @@ def ingest_stream(messages: DataFrame, crew: DataFrame, known_passages: DataFram
         stored = known.union(read_table_or_empty(spark, path, PASSAGE_SCHEMA).select("digest"))
         write_table(delete_by_key(sections.withColumn("digest", digest("passage")), stored, "digest"), path, "append")
 
-    catch_up(spark, messages.writeStream.foreachBatch(ingest_batch), out_dir)
+    run_stream(spark, messages.writeStream.foreachBatch(ingest_batch), out_dir, seconds)
     return read_table_or_empty(spark, path, PASSAGE_SCHEMA).select("passage", F.length("passage").alias("chars"))
 
 
 @job
 def stream_kb_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = 1000,
+    seconds: float | None = None,
 ) -> DataFrame:
     """Follow the chat messages and store each new section of the crew's documents once."""
     messages = stream_table(spark, data_dir, "chat_messages", files_per_batch)
     crew, known_passages = load_table(spark, data_dir, "crew"), load_table(spark, data_dir, "text_storage")
-    return ingest_stream(messages, crew, known_passages, out_dir or run_folder(spark, "ingest-stream"))
+    return ingest_stream(messages, crew, known_passages, out_dir or run_folder(spark, "ingest-stream"), seconds)

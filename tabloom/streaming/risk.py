@@ -12,15 +12,15 @@ from tabloom.ml.steps import load_pipeline
 from tabloom.plans.lineage import run_folder
 from tabloom.sources.catalog import stream_table
 from tabloom.sources.snapshots import table_exists
-from tabloom.streaming.runner import catch_up
+from tabloom.streaming.runner import run_stream
 
 
-def score_stream(records: DataFrame, model_path: str, out_dir: str) -> DataFrame:
+def score_stream(records: DataFrame, model_path: str, out_dir: str, seconds: float | None = None) -> DataFrame:
     """Append a score for each streamed record to the folder ``scores``, exactly once, and return all of them."""
     spark, folder = records.sparkSession, f"{out_dir}/scores"
     scored = score_records(read_features(records), load_pipeline(spark, model_path))
     results = scored.select("row_id", "id", "status", "probability", "prediction")
-    catch_up(spark, results.writeStream.format("parquet").option("path", folder), out_dir)
+    run_stream(spark, results.writeStream.format("parquet").option("path", folder), out_dir, seconds)
     return spark.read.schema(results.schema).parquet(folder)
 
 
@@ -31,10 +31,12 @@ def stream_risk_scoring(
     out_dir: str | None = None,
     model_path: str | None = None,
     files_per_batch: int = 1000,
+    seconds: float | None = None,
 ) -> DataFrame:
     """Score the patient table as a stream. Without ``model_path``, the first run trains and saves a model."""
     out_dir = out_dir or run_folder(spark, "risk-stream")
     own_model = f"{out_dir}/model"
     if model_path is None and not table_exists(spark, own_model):
         train_quick_model(load_patients(spark, data_dir), own_model)
-    return score_stream(stream_table(spark, data_dir, "patients", files_per_batch), model_path or own_model, out_dir)
+    records = stream_table(spark, data_dir, "patients", files_per_batch)
+    return score_stream(records, model_path or own_model, out_dir, seconds)

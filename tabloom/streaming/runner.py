@@ -1,22 +1,45 @@
-"""Running a stream until it has caught up."""
+"""Running a stream and keeping a record of its progress."""
 
 from __future__ import annotations
 
+import math
+import time
+
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabloom.plans.sizing import small_frame
 from tabloom.sources.snapshots import write_table
 
 PROGRESS_SCHEMA = "batch_id bigint, started_at string, input_rows bigint, milliseconds bigint"
+REPORT_SECONDS = 60
+
 
+def run_stream(spark: SparkSession, writer: DataStreamWriter, out_dir: str, seconds: float | None = None) -> None:
+    """Process what has arrived and stop, or keep following arrivals for ``seconds``, which may be infinite.
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> None:
-    """Process everything available, checkpointing under ``out_dir``, and append the batches to ``progress``."""
-    query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start()
+    The stream checkpoints under ``out_dir``, and its batches are appended to the table ``progress`` there.
+    """
+    trigger = {"availableNow": True} if seconds is None else {"processingTime": "1 second"}
+    deadline = time.monotonic() + (math.inf if seconds is None else seconds)
+    query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
+    reported = -1
     try:
-        query.awaitTermination()
+        while (left := deadline - time.monotonic()) > 0 and not query.awaitTermination(min(left + 1, REPORT_SECONDS)):
+            reported = _report_progress(spark, query, reported, out_dir)
     finally:
         query.stop()
-    batches = [(done.batchId, done.timestamp, done.numInputRows, done.batchDuration) for done in query.recentProgress]
+    _report_progress(spark, query, reported, out_dir)
+
+
+def _report_progress(spark: SparkSession, query: StreamingQuery, reported: int, out_dir: str) -> int:
+    """Append the batches after number ``reported`` that read something, and return the new last number."""
+    batches = [
+        (batch.batchId, batch.timestamp, batch.numInputRows, batch.batchDuration)
+        for batch in query.recentProgress
+        if batch.batchId > reported and batch.numInputRows
+    ]
+    if not batches:
+        return reported
     write_table(small_frame(spark, batches, PROGRESS_SCHEMA), f"{out_dir}/progress", "append")
+    return batches[-1][0]

@@ -111,6 +111,11 @@ def test_neighbours_equal_brute_force_in_four_dimensions(table, ks):
     assert_same_rows(found, expected)
 
 
+def test_without_training_rows_nobody_votes(table):
+    votes = knn_classify(table("x int, label int", []), table("x int", [(1,)]), ["x"], "label", [3], ["manhattan"])
+    assert_same_rows(votes, [(1, 3, "manhattan", 0, None, None)])
+
+
 def test_out_of_fold_scores_come_from_the_other_folds(table):
     rows = Assembler(["fold"]).transform(table("fold int, label double", [(0, 0.0), (1, 3.0), (2, 9.0)]))
     scores = tuning.Experiment(rows).out_of_fold_predict([tuning.Candidate("mean", learners.baseline)])
