@@ -96,7 +96,8 @@ def day_off_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("tab_number", F.date_sub("held_day", F.col("offset")).alias("day"))
         .agg(F.collect_set("offset").alias("held_offsets"))
     )
-    requests = load_slot_requests(spark, data_dir, "book").withColumn("day", parse_day("slot_date"))
+    requests = load_slot_requests(spark, data_dir, "book")
+    requests = materialize(requests.select("request_id", "tab_number", *POOL, parse_day("slot_date").alias("day")))
     requests = lookup_join(requests, held.groupBy("tab_number").agg(F.count("*").alias("held")), "tab_number")
     requests = lookup_join(requests, nearby, ["tab_number", "day"])
     requests = lookup_join(requests, slots.where(_is_free()).groupBy(*POOL).agg(F.count("*").alias("free")), POOL)
@@ -129,7 +130,7 @@ def assign_slots(requests: DataFrame, slots: DataFrame) -> DataFrame:
 def day_off_assign_slots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give requests the first free slot, as a planner does without personal limits; writes the next ``day_off``."""
     slots = load_table(spark, data_dir, "day_off")
-    requests = load_slot_requests(spark, data_dir, "book").select(*REQUEST_ORDER, *POOL, *HOLDER_COLUMNS)
+    requests = materialize(load_slot_requests(spark, data_dir, "book").select(*REQUEST_ORDER, *POOL, *HOLDER_COLUMNS))
     granted = materialize(assign_slots(requests, slots).select("request_id", "id", *HOLDER_COLUMNS))
     snapshot = apply_updates(slots, granted.drop("request_id"), "id").drop("origin")
     write_table(snapshot, f"{out_dir or run_folder(spark, 'day-off')}/day_off")

@@ -100,11 +100,11 @@ def _creations(crew: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _set_aside(requests: DataFrame, creations: DataFrame) -> DataFrame:
     kind, field = F.col("kind"), F.col("field_name")
-    ill_formed = requests.where(((kind == "set") | ((kind == "add") & field.isNotNull())) & ~_is_settable())
+    ill_formed = requests.where(((kind == "set") | ((kind == "add") & field.isNotNull())) & ~_is_settable()).distinct()
     is_known = F.coalesce(field.isin(*FIELD_TYPES), F.lit(False))
     reasons = {
-        "already_present": delete_by_key(requests.where(kind == "add"), creations, "request_id"),
+        "already_present": delete_by_key(requests.where(kind == "add").distinct(), creations, "request_id"),
         "bad_field": ill_formed.where(~is_known),
         "bad_value": ill_formed.where(is_known),
     }
-    return stack_splits(reasons, "reason").distinct()
+    return stack_splits(reasons, "reason")

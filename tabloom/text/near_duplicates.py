@@ -59,9 +59,8 @@ def near_duplicate_groups(
     links = connected_components(_verified(spokes, texts, threshold), "id_a", "id_b")
 
     placed = materialize(_with_group(members, links))
-    largest = placed.groupBy("bucket", "group_id").count().groupBy("bucket").agg(
-        F.max_by("group_id", F.struct("count", "group_id")).alias("group_id")
-    )
+    shares = placed.groupBy("bucket", "group_id").count()
+    largest = shares.groupBy("bucket").agg(F.max_by("group_id", F.struct("count", "group_id")).alias("group_id"))
     outsiders = lookup_join(placed, materialize(largest), ["bucket", "group_id"], "anti")
     unsettled = _bucket_mates(outsiders, placed).where(F.col("group_id") != F.col("mate_group_id"))
     bridges = _verified(unsettled.select(F.least("id", "mate_id"), F.greatest("id", "mate_id")), texts, threshold)
@@ -69,9 +68,9 @@ def near_duplicate_groups(
 
     grouped = materialize(_with_group(texts.select("id", "copies", digest("text").alias("digest")), links))
     sizes = grouped.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
+    per_text = materialize(lookup_join(grouped, sizes, "group_id").select("digest", "group_id", "group_size"))
     rows = spread(df.select(key, text)).select(key, digest(_normal_form(text)).alias("digest"))
-    rows = lookup_join(rows, grouped.select("digest", "group_id"), "digest")
-    return lookup_join(rows, sizes, "group_id").select(key, "group_id", "group_size")
+    return lookup_join(rows, per_text, "digest").drop("digest")
 
 
 def _normal_form(text: str) -> Column:
@@ -93,7 +92,7 @@ def _shared_buckets(texts: DataFrame, banding: Banding) -> DataFrame:
     long_enough = spread(texts.where(F.length("text") >= SHINGLE_LENGTH))
     members = materialize(long_enough.select("id", F.explode_outer(_buckets(banding)).alias("bucket")))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("lowest"))
-    return lookup_join(members, materialize(buckets.where(F.col("size") > 1)), "bucket", "inner")
+    return materialize(lookup_join(members, materialize(buckets.where(F.col("size") > 1)), "bucket", "inner"))
 
 
 def _bucket_mates(seekers: DataFrame, members: DataFrame) -> DataFrame:

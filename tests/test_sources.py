@@ -74,8 +74,14 @@ def test_predictions_are_keyed_by_text_id(table, out_dir):
     assert json.loads(part.read_text()) == {"file": "f", "predictions": {"7": 1}, "total": 3}
 
 
-def test_sql_tables_are_replaced_extended_and_emptied(spark, table):
-    target = jdbc.SqlTable(jdbc.private_database_url(spark), "notes", "id", {"id": "BIGINT NOT NULL", "text": "CLOB"})
+@pytest.fixture
+def database(spark):
+    with jdbc.private_database(spark) as address:
+        yield address
+
+
+def test_sql_tables_are_replaced_extended_and_emptied(spark, table, database):
+    target = jdbc.SqlTable(database, "notes", "id", {"id": "BIGINT NOT NULL", "text": "CLOB"})
     jdbc.write_sql_table(table(SCHEMA, [(9, "old")]), target, "append")
     jdbc.write_sql_table(table(SCHEMA, AWKWARD[:2]), target, "replace")
     jdbc.write_sql_table(table(SCHEMA, AWKWARD[1:]), target, "append")
