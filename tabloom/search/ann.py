@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import is_among
+from tabloom.operators.ranking import top_k_per_group
 from tabloom.operators.sets import union_all
 from tabloom.plans.arrays import as_matrix
 from tabloom.plans.lineage import materialize
 from tabloom.plans.sizing import small_frame, spread
 from tabloom.search.dense import MAX_BROADCAST_QUESTIONS, best_matches, dense_search, match_by_broadcast, match_in_tiles
-from tabloom.search.results import best_per_question, recall_at_k
+from tabloom.search.results import recall_at_k
 
 MAX_CELLS = 8_192
 TRAINING_VECTORS_PER_CELL = 256
@@ -97,7 +98,8 @@ def ann_search(
     matches = match_by_broadcast(routed, nearby, _best_in_visited_cells, k, max_broadcast)
     if matches is None:
         matches = match_in_tiles(visits, nearby, k, max_broadcast, by=["cell"])
-    return best_per_question(matches, k)
+    ranked = top_k_per_group(matches, ["question_id"], [F.desc("score"), "passage_id"], k)
+    return ranked.select("question_id", "result_rank", "passage_id", "score")
 
 
 def rising_effort(size: int, steps: int = 7) -> list[SweepSetting]:
@@ -122,7 +124,7 @@ def ann_sweep(
         if setting.cells not in indexes:
             started = time.monotonic()
             built = build_cell_index(passages, setting.cells)
-            stored = CellIndex(materialize(built.vectors), built.centroids, built.sizes)
+            stored = replace(built, vectors=materialize(built.vectors))
             indexes[setting.cells] = stored, time.monotonic() - started
         index, build_seconds = indexes[setting.cells]
         started = time.monotonic()

@@ -99,12 +99,13 @@ def best_matches(questions: pa.Table, batches: Iterable[pa.RecordBatch], k: int)
     for batch in batches:
         for start in range(0, batch.num_rows, PASSAGES_PER_PRODUCT):
             block = batch.slice(start, PASSAGES_PER_PRODUCT).sort_by("passage_id")
-            scores = asked @ as_matrix(block["dense"]).T
+            stored = as_matrix(block["dense"])
             # One exact number orders by tied score and then by id, so a partial sort is enough.
-            order = np.arange(block.num_rows) - _tie_keys(scores) * PASSAGES_PER_PRODUCT
+            order = np.arange(block.num_rows) - _tie_keys(asked @ stored.T) * PASSAGES_PER_PRODUCT
             leaders = np.argpartition(order, min(k, block.num_rows) - 1)[:, :k]
             ids = np.hstack([best_ids, block["passage_id"].to_numpy()[leaders]])
-            scores = np.hstack([best_scores, np.take_along_axis(scores, leaders, axis=1)])
+            # The last digit of a matrix product depends on a row's position; summed alone, copies score alike.
+            scores = np.hstack([best_scores, (asked[:, None] * stored[leaders]).sum(axis=2)])
             kept = np.lexsort((ids, -_tie_keys(scores)))[:, :k]
             best_ids, best_scores = np.take_along_axis(ids, kept, axis=1), np.take_along_axis(scores, kept, axis=1)
     question_ids = np.repeat(questions["question_id"].to_numpy().astype(np.int64), best_ids.shape[1])

@@ -3,6 +3,7 @@
 Every write goes to a new numbered folder, ``<path>/v000001`` and so on, and counts only once an empty
 marker file is in it. A stopped job therefore leaves the previous snapshot whole, and a job may read a
 table while it writes the next state of it. Nothing is ever deleted. Each path takes one writer at a time.
+To compact many small extensions, write the table back onto its own path.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current snapshot. Rows written before a column was added read it as null."""
-    return spark.read.option("mergeSchema", True).parquet(*_published_folders(spark, path))
+    folders = _published_folders(spark, path)
+    return spark.read.option("mergeSchema", len(folders) > 1).parquet(*folders)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -3,6 +3,7 @@ import pytest
 
 from tabloom.functions.routing import Route
 from tabloom.jobs.assistant import knowledge, messages
+from tabloom.sources.jdbc import private_database
 from tabloom.sources.snapshots import read_table
 from tabloom.streaming.knowledge import stream_kb_ingest
 from tests.brute_force import texts
@@ -15,6 +16,15 @@ def test_the_caller_can_replace_the_routing_rules(spark, data_dir):
     assert "mail" in routes and routes <= {"mail", "question", "empty", "document", "no_access"}
 
 
+def test_passages_survive_a_relational_table_unchanged(spark, data_dir, out_dir):
+    with private_database(spark) as url:
+        scanned = knowledge.export_passages_to_sql(spark, data_dir, url, out_dir=out_dir)
+    passages = records(data_dir, "text_storage")
+    assert_same_rows(scanned, [(row["id"], row["passage"], len(row["passage"])) for row in passages])
+    described = read_table(spark, f"{out_dir}/table_profile").select("column_name", "data_type", "total_rows")
+    assert_same_rows(described, [("id", "bigint", len(passages)), ("passage", "string", len(passages))])
+
+
 @pytest.mark.slow
 def test_knowledge_jobs_build_on_each_other_and_reruns_change_nothing(spark, data_dir, out_dir):
     added = knowledge.kb_ingest_documents(spark, data_dir, out_dir).toPandas()
