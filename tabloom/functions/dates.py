@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import ColumnLike, column
 
 DAY_FORMAT = "dd.MM.yyyy"
-MOMENT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DAY_TEXT = r"^([0-9]{2})\.([0-9]{2})\.((?!0000)[0-9]{4})\z"
 
 
@@ -29,5 +28,5 @@ def day_of_month(text: ColumnLike) -> Column:
 
 
 def format_moment(moment: ColumnLike) -> Column:
-    """A timestamp to the second, as logs show it."""
-    return F.date_format(moment, MOMENT_FORMAT)
+    """A timestamp to the second, as logs show it; a wall-clock time is not shifted by summer time."""
+    return F.substring_index(column(moment).cast("string"), ".", 1)

@@ -17,7 +17,11 @@ from tabloom.functions.columns import ColumnLike, column, constant, count_true
 from tabloom.functions.numbers import ratio
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
-WORD_BOUNDARY = rf"(?:(?<!{WORD_CHARACTER})(?={WORD_CHARACTER})|(?<={WORD_CHARACTER})(?!{WORD_CHARACTER}))"
+# Java looks behind by whole code points only if the pattern names a character beyond 16 bits.
+PRECEDING_WORD_CHARACTER = f"[{WORD_CHARACTER}\N{MATHEMATICAL BOLD CAPITAL A}]"
+WORD_START = f"(?<!{PRECEDING_WORD_CHARACTER})(?={WORD_CHARACTER})"
+WORD_END = f"(?<={PRECEDING_WORD_CHARACTER})(?!{WORD_CHARACTER})"
+WORD_BOUNDARY = f"(?:{WORD_START}|{WORD_END})"
 MARKUP_TAG = r"<[^>]+>"
 QUERY_PUNCTUATION = ':,.!?()*+-/"'
 TOKEN_CHARACTERS = {"word": r"\w", "letters": "[a-zа-яё]", "space": r"\S"}

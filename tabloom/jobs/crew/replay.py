@@ -39,8 +39,8 @@ MAX_EVENTS_PER_TASK = 500_000
 Event = dict[str, Any]
 DECISION_SCHEMA = "id bigint, outcome string, slot_id bigint"
 MOVE_SCHEMA = """
-    oke string, crew_position string, day int, time bigint, id bigint, kind string, outcome string,
-    returns_kind string, returns_id bigint"""
+    oke string, crew_position string, day int, requested_at timestamp_ntz, id bigint, kind string,
+    outcome string, returns_kind string, returns_id bigint"""
 
 
 class Holdings:
@@ -75,9 +75,7 @@ class Holdings:
 def replay_requests(requests: DataFrame, slots: DataFrame, max_events_per_task: int = MAX_EVENTS_PER_TASK) -> DataFrame:
     """Add each request's ``outcome``, and the ``slot_id`` of those that are ``booked``."""
     shared = ["oke", "crew_position", "tab_number", F.unix_date(parse_day("slot_date")).alias("day")]
-    # Counted on the wall clock, so that a change to summer time cannot reorder requests.
-    time = F.expr("timestampdiff(microsecond, timestamp_ntz'1970-01-01', requested_at)").alias("time")
-    asked = requests.select(*shared, time, F.col("request_id").alias("id"), "kind").dropna()
+    asked = requests.select(*shared, "requested_at", F.col("request_id").alias("id"), "kind").dropna()
     stored = slots.select(*shared, "id", F.lit("slot").alias("kind")).dropna(subset=["oke", "day"])
     events = materialize(union_all([asked, stored]))
 
@@ -131,7 +129,7 @@ def _replay(
         for chunk in batched(results, 10_000):
             yield pa.RecordBatch.from_pylist(list(chunk), arrow_schema)
 
-    return events.repartition(*by).sortWithinPartitions(*by, "time", "id").mapInArrow(run, schema)
+    return events.repartition(*by).sortWithinPartitions(*by, "requested_at", "id").mapInArrow(run, schema)
 
 
 def _decide_unit(events: Iterable[Event]) -> Iterator[dict]:

@@ -14,6 +14,8 @@ from tests.odd_rows import write_tables_with_odd_rows
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with summer time shows up any job that does not treat timestamps as wall-clock times.
+        "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.driver.memory": "6g",
         # The tests are many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

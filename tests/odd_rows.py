@@ -16,6 +16,8 @@ from tabloom.sources.catalog import SCHEMAS
 FIRST_ID = 2**40
 USER = FIRST_ID
 NOON = datetime(2024, 2, 10, 12)
+# In the tests' time zone the clocks skip the hour that follows.
+CLOCK_CHANGE = datetime(2024, 3, 31, 2)
 NBSP = "\N{NO-BREAK SPACE}"
 EXAM_HEADER = "№ вопроса;Id экзамена;Id вопроса;Транскрибация ответа;Текст вопроса"
 RISK_HEADER = "BMI,Age,Diabetes,Systolic blood pressure,Diastolic blood pressure,Gender"
@@ -73,7 +75,7 @@ def _rooms() -> list[dict]:
         "Parking, KING-size; b&b",
         "top floor suite с завтраком: завтрак и ужин",
         f"wide{NBSP}bed\twide bed wide  bed",
-        "✈️king d.lux dxlux king_",
+        "✈️king d.lux dxlux king_ 𝐀queen",
         "+loft+ a+loft+b",
         "",
         "a b c",
@@ -196,7 +198,8 @@ def _crew_requests() -> list[dict]:
         *({"user_id": USER + n // 7, "kind": kind, "slot_date": day} for n, (kind, day) in enumerate(slots)),
         *({"user_id": USER, "kind": kind, "field_name": field, "new_value": value} for kind, field, value in changes),
     ]
-    return [{"requested_at": NOON + timedelta(seconds=n // 2), **content} for n, content in enumerate(contents)]
+    times = (CLOCK_CHANGE + timedelta(minutes=50 + n // 2 * 20) for n in count())
+    return [{"requested_at": time, **content} for time, content in zip(times, contents)]
 
 
 ODD_ROWS = {

@@ -1,5 +1,5 @@
 import math
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 
 import pytest
@@ -52,6 +52,11 @@ def test_only_real_dates_in_the_exact_format_are_read(evaluate):
     assert evaluate(dates.day_of_month("x"), "string", values[:2]) == [29, None]
 
 
+def test_logged_times_ignore_summer_time(evaluate):
+    skipped = datetime(2024, 3, 31, 2, 30, 0, 500)
+    assert evaluate(dates.format_moment("x"), "timestamp_ntz", [skipped]) == ["2024-03-31 02:30:00"]
+
+
 @pytest.mark.parametrize(
     ("options", "expected"),
     [
