@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from tabloom.jobs import all_jobs
@@ -32,6 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen job, and store its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     function, master, save = options.pop("function"), options.pop("master"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tabloom").setLevel(logging.INFO)
     result = function(build_session(master), **options)
     if save:
         write_table(result, save)

@@ -79,7 +79,7 @@ def replay_requests(requests: DataFrame, slots: DataFrame, max_events_per_task:
     stored = slots.select(*shared, "id", F.lit("slot").alias("kind")).dropna(subset=["oke", "day"])
     events = materialize(union_all([asked, stored]))
 
-    large_units = events.groupBy("oke").count().where(F.col("count") > max_events_per_task).select("oke")
+    large_units = _units_worth_splitting(events, max_events_per_task)
     if large_units.isEmpty():
         decisions = _replay(events, ["oke"], _decide_unit, DECISION_SCHEMA)
     else:
@@ -117,6 +117,13 @@ def day_off_booking_replay(spark: SparkSession, data_dir: str, out_dir: str | No
     return decided.select("request_id", "outcome", "slot_id")
 
 
+def _units_worth_splitting(events: DataFrame, max_events: int) -> DataFrame:
+    """One person's requests are decided in order either way, so a unit's busiest holder does not count."""
+    busiest = F.zeroifnull(F.max(F.when(F.col("tab_number").isNotNull(), F.col("count"))))
+    units = events.groupBy("oke", "tab_number").count().groupBy("oke").agg((F.sum("count") - busiest).alias("events"))
+    return units.where(F.col("events") > max_events).select("oke")
+
+
 def _replay(
     events: DataFrame, by: Sequence[str], decide: Callable[[Iterable[Event]], Iterator[dict]], schema: str
 ) -> DataFrame:

@@ -13,7 +13,6 @@ from tabloom.jobs.staff.experiments import (
     BASELINE,
     EXAMPLE_KEY,
     distinct_examples,
-    labelled_unseen_employees,
     report_shared_ids,
     score_train_and_test,
     unseen_employees,
@@ -92,7 +91,8 @@ def hr_churn_model(
     model = PipelineModel([StaffTidier(), with_rate, ThresholdClassifier(fitted, threshold)])
 
     contenders = {winner.family: fitted, BASELINE.family: constant}
-    scores = score_train_and_test(contenders, experiment.rows, with_rate.transform(_churn_test(staff)))
+    unseen = with_rate.transform(tidy(unseen_employees(staff)))
+    scores = score_train_and_test(contenders, experiment.rows, unseen, _test_labels(staff))
     run_concurrently(
         spark,
         lambda: write_tables(out_dir, {"candidates": search.report(), "roc_auc": compare_models(scores, ROC_AUC)}),
@@ -112,7 +112,7 @@ def hr_churn_grid_search(
 
     def measure_refits() -> DataFrame:
         models = dict(enumerate(experiment.fit(candidates)))
-        scores = materialize(score_train_and_test(models, experiment.rows, _churn_test(staff)))
+        scores = score_train_and_test(models, experiment.rows, unseen_employees(staff), _test_labels(staff))
         measured = metric.measure(scores, ["model", "split_name"])
         return measured.groupBy("model").pivot("split_name", ["train", "test"]).max(metric.name)
 
@@ -167,5 +167,5 @@ def _churn_examples(staff: DataFrame) -> DataFrame:
     return assign_folds(examples, EXAMPLE_KEY, stratify="label")
 
 
-def _churn_test(staff: DataFrame) -> DataFrame:
-    return labelled_unseen_employees(staff, with_quit_label(datasets(staff, "test_quit")))
+def _test_labels(staff: DataFrame) -> DataFrame:
+    return with_quit_label(datasets(staff, "test_quit"))

@@ -36,12 +36,12 @@ def unseen_employees(staff: DataFrame) -> DataFrame:
     return datasets(staff, "test_features").select("id", *FEATURES)
 
 
-def labelled_unseen_employees(staff: DataFrame, labels: DataFrame) -> DataFrame:
-    """The tidied test features paired with their ``label`` by id."""
-    return join_on_key(tidy(unseen_employees(staff)), labels.select("id", "label"), "id")
-
-
-def score_train_and_test(models: Mapping[Any, PipelineModel], train: DataFrame, test: DataFrame) -> DataFrame:
-    """Every model's scores on both sets, told apart by ``split_name``."""
-    both = stack_splits({"train": train.withColumn("pairs", F.lit(1)), "test": test}, "split_name")
-    return score_models(models, both, ["split_name", "label", "pairs"])
+def score_train_and_test(
+    models: Mapping[Any, PipelineModel], train: DataFrame, unseen: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """Every model's scores on the training rows and, paired with their labels by id, on the unseen ones."""
+    scores = {
+        "train": score_models(models, train, ["label"]).withColumn("pairs", F.lit(1)),
+        "test": join_on_key(score_models(models, tidy(unseen), ["id"]), labels.select("id", "label"), "id"),
+    }
+    return stack_splits(scores, "split_name")

@@ -15,7 +15,6 @@ from tabloom.jobs.staff.experiments import (
     BASELINE,
     EXAMPLE_KEY,
     distinct_examples,
-    labelled_unseen_employees,
     report_shared_ids,
     score_train_and_test,
     unseen_employees,
@@ -70,15 +69,14 @@ def hr_satisfaction_model(
     fitted, constant = experiment.fit([winner, BASELINE])
     model = PipelineModel([StaffTidier(), StackedPrediction(fitted, PREDICTED_RATE)])
 
-    test = labelled_unseen_employees(staff, with_rate_label(datasets(staff, "test_satisfaction")))
-    scores = score_train_and_test({winner.family: fitted, BASELINE.family: constant}, experiment.rows, test)
+    unseen, labels = unseen_employees(staff), with_rate_label(datasets(staff, "test_satisfaction"))
+    scores = score_train_and_test({winner.family: fitted, BASELINE.family: constant}, experiment.rows, unseen, labels)
     run_concurrently(
         spark,
         lambda: write_tables(out_dir, {"candidates": search.report(), "errors": compare_models(scores, SMAPE)}),
         lambda: save_pipeline(spark, model, f"{out_dir}/model"),
     )
-    scored = model.transform(unseen_employees(staff))
-    return scored.select("id", PREDICTED_RATE, F.lit(winner.family).alias("model_family"))
+    return model.transform(unseen).select("id", PREDICTED_RATE, F.lit(winner.family).alias("model_family"))
 
 
 @job

@@ -15,9 +15,14 @@ from tabloom.plans.ordering import with_running_totals
 from tabloom.plans.skew import join_groups
 
 
+def absolute_error(label: ColumnLike, prediction: ColumnLike) -> Column:
+    """One row's distance between truth and prediction."""
+    return F.abs(column(label) - column(prediction))
+
+
 def mae(label: ColumnLike, prediction: ColumnLike) -> Column:
     """The mean absolute error, as an aggregate."""
-    return F.avg(F.abs(column(label) - column(prediction)))
+    return F.avg(absolute_error(label, prediction))
 
 
 def symmetric_error(label: ColumnLike, prediction: ColumnLike) -> Column:
@@ -187,12 +192,21 @@ def custom_metric(name: str, aggregate: Callable[[Column, Column], Column], larg
     return Metric(name, larger_is_better, measure)
 
 
+def _mean_error(name: str, error: Callable[[ColumnLike, ColumnLike], Column]) -> Metric:
+    def measure(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+        pairs = F.col("pairs") if "pairs" in scored.columns else F.lit(1)
+        return scored.groupBy(*by).agg((F.sum(error("label", "score") * pairs) / F.sum(pairs)).alias(name))
+
+    return Metric(name, False, measure)
+
+
 def _measure_ranking(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return ranking_metrics(scored, "label", "score", by, "pairs" if "pairs" in scored.columns else None)
 
 
-SMAPE = custom_metric("smape", smape, larger_is_better=False)
-MAE = custom_metric("mae", mae, larger_is_better=False)
+# These count a row ``pairs`` times where it comes from ``join_on_key``; a custom metric counts it once.
+SMAPE = _mean_error("smape", symmetric_error)
+MAE = _mean_error("mae", absolute_error)
 ROC_AUC = Metric("roc_auc", True, _measure_ranking)
 AVERAGE_PRECISION = Metric("average_precision", True, _measure_ranking)
 

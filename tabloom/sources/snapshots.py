@@ -8,6 +8,7 @@ To compact many small extensions, write the table back onto its own path.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from tabloom.plans.concurrency import map_concurrently
 from tabloom.plans.sizing import small_frame
 from tabloom.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 REPLACES = "_REPLACES"
 EXTENDS = "_EXTENDS"
 VERSION_PATTERN = "v" + "[0-9]" * 6
@@ -32,6 +35,7 @@ def new_version(spark: SparkSession, path: str, extends: bool = False) -> Iterat
     folder = f"{path}/v{number:06d}"
     yield folder
     filesystem.write_text(spark, f"{folder}/{EXTENDS if extends else REPLACES}", "")
+    logger.info("Published %s", folder)
 
 
 def current_folders(spark: SparkSession, path: str) -> list[str]:

@@ -53,7 +53,8 @@ def test_csv_survives_quotes_and_line_breaks(spark, table, out_dir):
 def test_csv_falls_back_matches_by_name_and_infers(spark, tmp_path):
     path = tmp_path / "second.csv"
     path.write_text("extra,text,id\n0.5,a,1\n")
-    assert_same_rows(read_csv(spark, f"{tmp_path}/first.csv", schema=SCHEMA, fallback=str(path)), [(1, "a")])
+    for unreadable in (f"{tmp_path}/first.csv", "unknown-scheme://first.csv"):
+        assert_same_rows(read_csv(spark, unreadable, schema=SCHEMA, fallback=str(path)), [(1, "a")])
     assert dict(read_csv(spark, str(path)).dtypes) == {"extra": "double", "text": "string", "id": "int"}
     with pytest.raises(ValueError, match="salary"):
         read_csv(spark, str(path), schema="id int, salary int")

@@ -50,7 +50,10 @@ def test_the_satisfaction_model_beats_the_baseline_on_unseen_employees(spark, da
     scores = satisfaction.hr_satisfaction_model(spark, data_dir, out_dir, satisfaction.SATISFACTION_GRID[2:4])
     paired = scores.toPandas().merge(labels(data_dir, "test_satisfaction", "job_satisfaction_rate"))
     truth, guess = paired.job_satisfaction_rate, paired.predicted_rate
-    assert (200 * abs(truth - guess) / (abs(truth) + abs(guess))).mean() <= 15
+    error = (200 * abs(truth - guess) / (abs(truth) + abs(guess))).mean()
+    assert error <= 15
+    reported = read_table(spark, f"{out_dir}/errors").where("is_best and split_name = 'test'").first()
+    assert reported.smape == pytest.approx(error)
 
     reloaded = load_pipeline(spark, f"{out_dir}/model").transform(unseen_employees(load_staff(spark, data_dir)))
     assert_same_rows(reloaded.select("id", "predicted_rate"), scores.drop("model_family"))
@@ -64,7 +67,9 @@ def test_the_satisfaction_model_beats_the_baseline_on_unseen_employees(spark, da
 def test_the_churn_model_ranks_unseen_employees(spark, data_dir, out_dir):
     scores = churn.hr_churn_model(spark, data_dir, out_dir, churn.CHURN_GRID[::3])
     paired = scores.toPandas().merge(labels(data_dir, "test_quit", "quit").query("quit in ('yes', 'no')"))
-    assert roc_auc(paired.quit == "yes", paired.probability) >= 0.91
+    reported = read_table(spark, f"{out_dir}/roc_auc").where("is_best and split_name = 'test'").first()
+    assert reported.roc_auc == pytest.approx(roc_auc(paired.quit == "yes", paired.probability))
+    assert reported.roc_auc >= 0.91
     assert (paired.prediction == (paired.probability >= paired.threshold)).all()
 
     sweep = read_table(spark, f"{out_dir}/thresholds").toPandas().sort_values("threshold")
