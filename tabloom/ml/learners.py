@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import value_for
+from tabloom.ml.least_squares import fit_non_negative
 from tabloom.ml.steps import Step
 from tabloom.plans.sizing import collect_bounded
 
@@ -55,6 +56,11 @@ class TrainingSet:
         """The number of rows."""
         return sum(group.rows for group in self.counts)
 
+    @property
+    def folds(self) -> list[int]:
+        """The folds that have rows."""
+        return sorted({group.fold for group in self.counts})
+
     @cached_property
     def rows(self) -> DataFrame:
         """``features`` and ``label`` as MLlib expects them."""
@@ -155,8 +161,10 @@ def baseline(data: TrainingSet) -> ConstantPredictor:
     return ConstantPredictor(data.rows.agg(F.avg("label")).first()[0])
 
 
-def linear_regressor(data: TrainingSet, fit_intercept: bool = True) -> Predictor:
-    """Least squares."""
+def linear_regressor(data: TrainingSet, fit_intercept: bool = True, positive: bool = False) -> Step:
+    """Least squares; ``positive`` bans negative slopes, which MLlib cannot do."""
+    if positive:
+        return fit_non_negative(data.rows, fit_intercept)
     return data.fit(LinearRegression(fitIntercept=fit_intercept))
 
 

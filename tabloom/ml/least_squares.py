@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,29 @@ class LeastSquares:
         return LinearModel(dict(zip(self.features, slopes.tolist())), float(intercept))
 
 
+@dataclass
+class LinearVectorModel(Step):
+    """A linear model over the positions of the vector ``features``."""
+
+    model: LinearModel
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        names = list(self.model.slopes)
+        return self.model.transform(_unpacked(dataset, names)).drop(*names)
+
+
+def fit_non_negative(train: DataFrame, fit_intercept: bool = True) -> LinearVectorModel:
+    """Fit ``label`` on the vector ``features`` with slopes of 0 or more."""
+    names = [f"_position_{i}" for i in range(len(train.first().features))]
+    moments = LeastSquares.measure(_unpacked(train, names), names, "label")
+    return LinearVectorModel(moments.solve(fit_intercept, positive=True))
+
+
+def _unpacked(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    positions = {name: F.get("_positions", i) for i, name in enumerate(names)}
+    return df.withColumn("_positions", vector_to_array("features")).withColumns(positions).drop("_positions")
+
+
 def _solve_free(gram: np.ndarray, target: np.ndarray, free: np.ndarray) -> np.ndarray:
     solution = np.zeros(len(target))
     solution[free] = np.linalg.lstsq(gram[np.ix_(free, free)], target[free])[0]

@@ -32,9 +32,12 @@ def ingest_stream(
 
     def ingest_batch(batch: DataFrame, _batch_id: int) -> None:
         documents = materialize(read_attachments(batch, crew).select("full_text"))
-        sections = chunk_sections(spread(documents), "full_text").select("passage").distinct()
+        texts = chunk_sections(spread(documents), "full_text").select("passage").distinct()
+        sections = materialize(texts.withColumn("digest", digest("passage")))
         stored = known.union(read_table_or_empty(spark, path, PASSAGE_SCHEMA).select("digest"))
-        write_table(delete_by_key(sections.withColumn("digest", digest("passage")), stored, "digest"), path, "append")
+        # Looking the batch up in the store, and not the reverse, spares the store a shuffle when the batch is small.
+        repeated = stored.join(sections, "digest", "semi")
+        write_table(delete_by_key(sections, repeated, "digest"), path, "append")
 
     run_stream(spark, messages.writeStream.foreachBatch(ingest_batch), out_dir, seconds)
     return read_table_or_empty(spark, path, PASSAGE_SCHEMA).select("passage", F.length("passage").alias("chars"))

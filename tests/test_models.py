@@ -134,6 +134,14 @@ def test_the_search_follows_the_direction_of_the_callers_metric(planted):
     assert search.best("logistic") == 3
 
 
+def test_a_grid_wider_than_one_scan_keeps_its_candidates_apart(table, monkeypatch):
+    monkeypatch.setattr(tuning, "MODELS_PER_SCAN", 1)
+    falling = table("fold int, x int, label double", [(x % 2, x, 10.0 - x) for x in range(4)])
+    candidates = tuning.grid("linear", learners.linear_regressor, positive=[True, False])
+    search = tuning.Experiment(Assembler(["x"]).transform(falling)).grid_search(candidates, metrics.MAE)
+    assert search.values == pytest.approx([1, 0], abs=1e-9)
+
+
 def test_random_search_draws_repeatably():
     space = tuning.grid("tree", learners.tree_classifier, {"k": [1, 2]}, max_depth=range(50))
     assert len(tuning.random_candidates(space)) == 30 and len(tuning.random_candidates(space[:4])) == 4

@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.jobs.assistant.answers import Wording, bot_answer_prompts
+from tabloom.jobs.assistant.answers import Wording, bot_answer_prompts, keyword_search
 from tabloom.jobs.search import indexing, retrieval
 from tabloom.jobs.search.inputs import load_questions, passage_vectors, question_vectors
 from tabloom.ml.steps import load_pipeline
 from tabloom.search import ann, dense, index, models, results
 from tabloom.search.context import pack_context, truncate_to_tokens
 from tabloom.sources.snapshots import read_table, write_table
-from tests.brute_force.texts import packed_contexts, unit
+from tests.brute_force import texts
 from tests.onnx_model import write_summing_model
 from tests.support import assert_same_rows, records
 
@@ -22,7 +22,7 @@ PASSAGES = "passage_id bigint, passage string, embedding array<float>"
 
 
 def usable(data_dir: str, name: str, key: str) -> dict[int, np.ndarray]:
-    vectors = {row[key]: unit(row["embedding"]) for row in records(data_dir, name)}
+    vectors = {row[key]: texts.unit(row["embedding"]) for row in records(data_dir, name)}
     return {key: vector for key, vector in vectors.items() if vector is not None}
 
 
@@ -47,6 +47,10 @@ def test_passages_as_questions_need_not_find_themselves(table):
     assert_same_rows(found, [(1, 1, 2, 0.6), (2, 1, 1, 0.6)])
 
 
+def test_term_search_is_the_same_when_questions_cannot_be_broadcast(spark, data_dir, as_if_large):
+    assert_same_rows(keyword_search(spark, data_dir), texts.keyword_search(data_dir))
+
+
 def test_searching_too_few_passages(table):
     questions = table("question_id bigint, dense array<double>", [(1, [1.0, 0.0])])
     passages = table("passage_id bigint, dense array<double>", [(5, [-1.0, 0.0]), (4, [0.0, 1.0])])
@@ -167,7 +171,7 @@ def test_long_contexts_lose_their_last_lines(table):
 
 def test_prompts_hold_the_packed_context_and_are_logged(spark, data_dir, out_dir):
     prompts = bot_answer_prompts(spark, data_dir, out_dir, Wording("Read: ", " Answer: ", "Nothing."))
-    assert_same_rows(prompts.drop("prompt"), packed_contexts(data_dir))
+    assert_same_rows(prompts.drop("prompt"), texts.packed_contexts(data_dir))
     for row in read_table(spark, f"{out_dir}/prompts").collect():
         if row.status == "ready":
             assert row.prompt.startswith(f"Read: {row.context} Answer: ") and not row.prompt.endswith("?")
