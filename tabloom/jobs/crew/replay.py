@@ -136,7 +136,9 @@ def _replay(
         for chunk in batched(results, 10_000):
             yield pa.RecordBatch.from_pylist(list(chunk), arrow_schema)
 
-    return events.repartition(*by).sortWithinPartitions(*by, "requested_at", "id").mapInArrow(run, schema)
+    in_order = events.repartition(*by).sortWithinPartitions(*by, "requested_at", "id")
+    # Timestamps are slow to bring into Python, so they come along only if the results need them.
+    return (in_order if "requested_at" in arrow_schema.names else in_order.drop("requested_at")).mapInArrow(run, schema)
 
 
 def _decide_unit(events: Iterable[Event]) -> Iterator[dict]:
