@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.plans.lineage import materialize
+from tabloom.plans.sizing import input_files
 from tabloom.plans.skew import join_groups
 
 HELPER_COLUMNS = ("_group", "_range", "_place")
@@ -33,7 +34,7 @@ def with_running_totals(
     so_far = piece.orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
 
-    if len(ranged.inputFiles()) <= 1:
+    if len(input_files(ranged)) <= 1:
         # Adaptive execution found the table small enough for one range, so there is nothing to carry over.
         totals = {f"{name}_total": F.sum(amount).over(piece) for name, amount in amounts.items()}
         return ranged.withColumns({**running, **totals}).drop(*HELPER_COLUMNS)

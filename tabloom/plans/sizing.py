@@ -22,6 +22,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """Like ``df.inputFiles()``, which takes minutes for a large folder because it fetches the names one by one."""
+    return df.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", df._jdf.inputFiles()).splitlines()
+
+
 def spread(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give every core a share of ``df`` ahead of costly per-row work.
 

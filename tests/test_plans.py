@@ -71,6 +71,15 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     assert "Broadcast" not in plan_of(joined)
 
 
+def test_rows_return_to_their_tasks_after_shuffle_output_is_lost(spark, as_if_large):
+    facts = spark.range(0, 800, 1, 8).repartition(5).selectExpr("id", "least(id, 5) as key")
+    partitions = lookup_join(facts, spark.range(100).toDF("key"), "key").rdd.glom().map(sorted)
+    before = partitions.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert partitions.collect() == before
+
+
 def test_null_is_a_group_of_its_own(table):
     rows = table("key string, value int", [("a", 1), (None, 2), (None, 3)])
     totals = rows.groupBy("key").agg(F.sum("value").alias("total"))
