@@ -35,7 +35,7 @@ from tabloom.operators.hooks import GroupAggregate, SortedValues, aggregate_with
 from tabloom.operators.joins import join_on_key
 from tabloom.operators.outliers import iqr_fences, outlier_tests, remove_outliers_iqr
 from tabloom.operators.sets import stack_splits, union_all
-from tabloom.plans.concurrency import run_concurrently
+from tabloom.plans.concurrency import map_concurrently, run_concurrently
 from tabloom.plans.lineage import materialize, run_folder
 from tabloom.plans.sizing import small_frame
 from tabloom.sources.snapshots import write_tables
@@ -43,6 +43,7 @@ from tabloom.sources.snapshots import write_tables
 # Outliers are sought only in the training sets, in these columns; test sets must stay as they come.
 TRAINING_SETS = {"train_satisfaction": (*NUMERIC_FEATURES, RATE), "train_quit": NUMERIC_FEATURES}
 TEST_SETS = ("test_satisfaction", "test_quit")
+CLEAN_SETS = (*TRAINING_SETS, *TEST_SETS)
 CLEAN_COLUMNS = ("dataset", "id", *FEATURES, RATE, QUIT)
 
 
@@ -62,14 +63,16 @@ def clean_staff_sets(staff: DataFrame, out_dir: str) -> DataFrame:
     """
     require_columns(staff, CLEAN_COLUMNS)
     spark = staff.sparkSession
-    counted = materialize(_counted_sets(correct_values(staff, ["job_level"], LEVEL_MISSPELLINGS)))
+    stacked = _counted_sets(correct_values(staff, ["job_level"], LEVEL_MISSPELLINGS))
+    # Stored set by set: within a union Spark shares out tasks by input size, too few for a join that multiplies rows.
+    counted = union_all(map_concurrently(spark, materialize, [datasets(stacked, name) for name in CLEAN_SETS]))
     complete = counted.where("complete")
     fits = [partial(iqr_fences, datasets(complete, name), columns) for name, columns in TRAINING_SETS.items()]
     fences = dict(zip(TRAINING_SETS, run_concurrently(spark, *fits)))
 
     outlying = any_of((F.col("dataset") == name) & any_of(outlier_tests(own).values()) for name, own in fences.items())
     clean = complete.where(~outlying).select(*CLEAN_COLUMNS)
-    sets = {name: datasets(clean, name) for name in (*TRAINING_SETS, *TEST_SETS)}
+    sets = {name: datasets(clean, name) for name in CLEAN_SETS}
     bounds = [(name, feature, *pair) for name, own in fences.items() for feature, pair in own.items()]
     reports = {
         "removed_rows": _removal_report(counted, outlying),
