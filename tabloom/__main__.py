@@ -5,20 +5,20 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from tabloom.jobs import all_jobs
+from tabloom.jobs import Job, all_jobs
 from tabloom.session import build_session
 from tabloom.sources.snapshots import write_table
 
 OPTION_TYPES = {"str": str, "int": int, "float": float}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its text, number and yes/no parameters."""
     parser = argparse.ArgumentParser(prog="tabloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, function in sorted(all_jobs().items()):
+    for name, function in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -29,9 +29,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the chosen job, and store its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     function, master, save = options.pop("function"), options.pop("master"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabloom").setLevel(logging.INFO)

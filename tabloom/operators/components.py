@@ -17,32 +17,41 @@ from tabloom.plans.lineage import materialize
 from tabloom.plans.skew import lookup_join
 
 LINK_SCHEMA = "node bigint, component bigint"
-
-
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """``node`` and the lowest id of its ``component``, for every node that is not that lowest id itself."""
-    links = _settle(edges.select(F.col(left).alias("node"), F.col(right).alias("component")))
-    while not _forms_stars(links):
-        links = _settle(_small_star(materialize(_large_star(links))))
-    return links
-
-
-def _settle(links: DataFrame) -> DataFrame:
-    """Resolve whatever each batch of links can on its own; for a small graph, that is everything."""
-    return materialize(links.distinct().mapInArrow(_merge_within_batch, LINK_SCHEMA).distinct())
-
-
-def _merge_within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, ends = np.unique(np.concatenate([side.to_numpy() for side in batch.columns]), return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        linked = ids != ids[root]
-        yield pa.RecordBatch.from_pydict({"node": ids[linked], "component": ids[root][linked]})
+LINKS_PER_TASK = 250_000
+
+
+def connected_components(edges: DataFrame, left: str, right: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and the lowest id of its ``component``, for every node that is not that lowest id itself.
+
+    Before each step, tasks resolve whatever their own links allow, about ``links_per_task`` each.
+    """
+    links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("component"))
+    while True:
+        links = materialize(links.distinct())
+        tasks = links.count() // links_per_task + 1
+        shares = links.coalesce(1) if tasks == 1 else links.repartitionByRange(tasks, "node", "component")
+        links = materialize(shares.mapInArrow(_merge_within_task, LINK_SCHEMA))
+        if tasks == 1 or _forms_stars(links):
+            return links
+        links = _small_star(materialize(_large_star(links)))
+
+
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given each position's lowest connected position, the same after linking ``left`` with ``right``."""
+    root = root.copy()
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = [np.stack([side.to_numpy() for side in batch.columns]) for batch in batches]
+    if pieces:
+        ids, ends = np.unique(np.hstack(pieces), return_inverse=True)
+        lowest = ids[merge_roots(np.arange(len(ids)), *ends.reshape(2, -1))]
+        yield pa.RecordBatch.from_pydict({"node": ids[ids != lowest], "component": lowest[ids != lowest]})
 
 
 def _forms_stars(links: DataFrame) -> bool:

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BYTES_PER_SCAN_TASK = 128 << 20
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size for ``df``; no job is run."""
@@ -36,7 +34,7 @@ def spread(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(df) < cores * BYTES_PER_SCAN_TASK:
+    if estimated_bytes(df) < cores * df.sparkSession._jconf.filesMaxPartitionBytes():
         return df.repartition(cores, *by)
     return df.repartition(*by) if by else df
 

@@ -10,7 +10,8 @@ from tests.brute_force import files, numbers, requests, texts
 from tests.support import assert_same_rows, plan_of, run_sql
 
 JOBS = all_jobs()
-STATEMENTS = {path.stem: path for path in sorted(Path(tabloom.__file__).parent.rglob("*.sql"))}
+PACKAGE = Path(tabloom.__file__).parent
+STATEMENTS = {path.stem: path for folder in ("jobs", "streaming") for path in sorted((PACKAGE / folder).rglob("*.sql"))}
 BRUTE_FORCE = {
     name: getattr(module, name)
     for module in (files, numbers, requests, texts)
