@@ -96,7 +96,8 @@ def fit_quality_model(
         yield np.column_stack([features(as_matrix(batch["statistics"])), batch["label"].to_numpy() - good_share])
 
     gram = gram_matrix(labelled, design, feature_count + 1)
-    inverse = np.linalg.inv(gram[:-1, :-1] + penalty * np.eye(feature_count))
+    # Not ``inv``: the threaded LU of some OpenBLAS builds hangs in a process that has forked, as PySpark's has.
+    inverse = np.linalg.pinv(gram[:-1, :-1] + penalty * np.eye(feature_count), hermitian=True)
     weights = inverse @ gram[:-1, -1]
     if not weights.any():
         return QualityModel(features, weights, good_share, np.zeros(1), np.array([good_share]))
