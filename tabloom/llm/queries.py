@@ -24,6 +24,8 @@ from tabloom.llm.language import fit_language_model
 from tabloom.llm.line_dedup import remove_shared_lines
 from tabloom.llm.near_dedup import Resemblance, near_duplicate_components
 from tabloom.llm.quality import KEEP_THRESHOLD, QualityModel, fit_quality_model
+from tabloom.llm.secret_features import frequent_words
+from tabloom.llm.secret_scan import fit_secret_classifier, scan_for_secrets
 from tabloom.llm.sharding import assign_shards
 from tabloom.llm.tables import load_corpus_table, load_documents
 from tabloom.llm.text_statistics import document_statistics
@@ -94,6 +96,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str, threshold: flo
     return embedding_components(load_corpus_table(spark, data_dir, "embeddings"), threshold, within="label")
 
 
+def leaked_secrets(spark: SparkSession, data_dir: str, reviewed_path: str) -> DataFrame:
+    """Scan every document for credentials, having learned from the reviewed findings in a Parquet table."""
+    return scan_corpus(load_documents(spark, data_dir), spark.read.parquet(reviewed_path))
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that a document shares with one of lower id, with a digest of the text that is left."""
     cleaned = remove_shared_lines(load_documents(spark, data_dir).select("doc_id", "text"))
@@ -109,6 +116,11 @@ def train_quality_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return measured, fit_quality_model(measured.where(~F.col("held_out")).join(labels, "doc_id"), "statistics", "quality")
 
 
+def scan_corpus(docs: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Every candidate secret with its verdict; the dictionary behind the features is the corpus's own."""
+    return scan_for_secrets(docs, fit_secret_classifier(reviewed, frequent_words(docs)))
+
+
 def plan_mix(sources: DataFrame) -> DataFrame:
     """The rates at which sources weighted 5, 2, 1, 5, ... make 150% of the corpus, none more than doubled."""
     return mixing.repetition_rates(mixing.with_cyclic_weights(sources, SOURCE_WEIGHTS), MIX_SHARE, MAX_REPEATS)

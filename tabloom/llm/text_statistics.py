@@ -36,8 +36,8 @@ PHRASE_WORDS = 3
 
 # Sizes are on a logarithmic scale, and shares on a square-root scale, which evens out their noise.
 SIZES = ("characters", "words_per_line", "word_length")
-SHARES = (*CLASS_NAMES[:-1], "short_words", "symbol_words", "repeated_words", "top_word", "repeated_phrases")
-STATISTICS = (*SIZES, *SHARES)
+WORD_SHARES = ("short_words", "symbol_words", "doubled_words", "repeated_words", "top_word", "repeated_phrases")
+STATISTICS = (*SIZES, *CLASS_NAMES[:-1], *WORD_SHARES)
 
 
 def document_statistics(text: ColumnLike) -> Column:
@@ -63,11 +63,14 @@ def measure_texts(texts: pa.Array) -> np.ndarray:
         return np.bincount(words.rows, values, count) / np.maximum(word_counts, 1)
 
     lines = by_class[:, CLASS_NAMES.index("line_feed")] + 1
+    is_doubled = np.ones(len(words.rows), bool)
+    is_doubled[starts_of_runs(words.rows, words.hashes)] = False
     sizes = [characters, word_counts / lines, mean_over_words(words.lengths)]
     shares = [
         *(by_class.T / np.maximum(characters, 1)),
         mean_over_words(words.lengths <= SHORT_WORD_BYTES),
         mean_over_words(classes[words.starts + words.lengths - 1] == CLASS_NAMES.index("symbol")),
+        mean_over_words(is_doubled),
         *_repetition(words.rows, words.hashes, count),
         _repetition(*word_shingles(words, PHRASE_WORDS), count)[0],
     ]
