@@ -27,6 +27,7 @@ from tabloom.functions.vectors import l2_normalize
 from tabloom.llm.batches import expand
 from tabloom.llm.gram import gram_matrix
 from tabloom.operators.components import connected_components, merge_roots
+from tabloom.operators.sets import union_all
 from tabloom.plans.arrays import as_lists
 from tabloom.plans.lineage import materialize
 from tabloom.plans.ordering import with_row_number
@@ -36,6 +37,7 @@ BLOCK_SCHEMA = """
     first_group bigint, last_group bigint, low array<double>, high array<double>,
     ids array<bigint>, copies array<bigint>, groups array<bigint>, units array<double>"""
 BLOCK_CONTENT = ("ids", "copies", "groups", "units")
+SIDES = ("left", "right")
 VALUES_PER_BLOCK = 1 << 19
 # Between tasks an interval splits into this many; inside a task it is halved down to this many rows.
 FAN_OUT = 16
@@ -62,27 +64,30 @@ def embedding_components(
     for it. Other columns are ignored, and no rows give no rows.
     """
     label = F.lit(0) if within is None else column(within)
-    rows = df.select(column(id_column).cast("long").alias("vec_id"), F.struct(label.alias("label"), column(vector).alias("vector")).alias("row"))
-    named = rows.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.max("row").alias("row")).select("vec_id", "row.*")
-    group = F.when(F.col("label").isNotNull(), F.xxhash64(F.size("vector"), "label"))
-    digest = F.struct(F.xxhash64(group, "vector").alias("high"), F.xxhash64(F.lit(1), "vector", group).alias("low"))
-    vectors = materialize(named.select("vec_id", group.alias("group"), l2_normalize("vector").alias("unit"), digest.alias("digest")))
-    is_usable = F.col("group").isNotNull() & F.col("unit").isNotNull()
+    row = F.struct(label.alias("label"), column(vector).alias("vector"))
+    rows = df.select(column(id_column).cast("long").alias("vec_id"), row.alias("row"))
+    vectors = materialize(_unit_vectors(rows.where(F.col("vec_id").isNotNull())))
 
     # Exact copies take part as one point that counts for all of them.
-    alike = vectors.where(is_usable).groupBy("digest", "group", "unit")
+    alike = vectors.where(F.col("digest").isNotNull()).groupBy("digest", "group", "unit")
     points = materialize(alike.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
     found = _join_points(points, threshold, grid_dimensions, values_per_block)
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
     roots = connected_components(found.where(F.col("point") != F.col("root")), "point", "root").toDF("point", "root")
-    verdicts = points.join(degrees, "point", "left").join(roots, "point", "left")
-    verdicts = verdicts.select("digest", (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"), F.coalesce("root", "point").alias("root"))
-
-    judged = lookup_join(vectors.select("vec_id", "digest", is_usable.alias("is_usable")), materialize(verdicts.where("links > 0")), "digest")
-    judged = judged.unionByName(rows.where(F.col("vec_id").isNull()).select("vec_id"), allowMissingColumns=True)
-    links, root = (F.when(F.col("is_usable"), F.col(name)) for name in ("links", "root"))
-    result = judged.select("vec_id", F.zeroifnull(links).alias("n_links"), F.coalesce(root, "vec_id").alias("component_id"))
-    return result.withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id")))
+    verdicts = (
+        points.join(degrees, "point", "left")
+        .join(roots, "point", "left")
+        .selectExpr("digest", "copies - 1 + zeroifnull(links) as links", "coalesce(root, point) as root")
+    )
+
+    everyone = union_all([vectors.select("vec_id", "digest"), rows.where(F.col("vec_id").isNull()).select("vec_id")])
+    component = F.coalesce("root", "vec_id")
+    return lookup_join(everyone, materialize(verdicts.where(F.col("links") > 0)), "digest").select(
+        "vec_id",
+        F.zeroifnull("links").alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
+    )
 
 
 def principal_axes(points: DataFrame, width: int, count: int) -> np.ndarray:
@@ -100,9 +105,14 @@ def close_blocks(blocks: DataFrame, epsilon: float, dimensions: int) -> DataFram
     """The pairs of blocks, ``left`` and ``right``, that may hold a link, found by descending a tree of intervals."""
     bounds = ["first_group", "last_group", "low", "high"]
     boxes = materialize(with_row_number(blocks.select("block", *bounds), ["block"], "place"))
-    merged = [F.min("first_group"), F.max("last_group")]
-    merged += [F.array(*[extreme(F.col(name)[axis]) for axis in range(dimensions)]) for extreme, name in ((F.min, "low"), (F.max, "high"))]
-    box = F.struct(F.min("block").alias("block"), "interval", *[value.alias(name) for value, name in zip(merged, bounds)])
+    box = F.struct(
+        "interval",
+        F.min("block").alias("block"),
+        F.min("first_group").alias("first_group"),
+        F.max("last_group").alias("last_group"),
+        F.array(*[F.min(F.col("low")[axis]) for axis in range(dimensions)]).alias("low"),
+        F.array(*[F.max(F.col("high")[axis]) for axis in range(dimensions)]).alias("high"),
+    )
 
     def intervals(span: int, side: str) -> DataFrame:
         level = boxes.groupBy(F.floor((F.col("place") - 1) / span).alias("interval")).agg(box.alias(side))
@@ -113,8 +123,18 @@ def close_blocks(blocks: DataFrame, epsilon: float, dimensions: int) -> DataFram
     for span in (FAN_OUT**level for level in reversed(range(height))):
         children = pairs.join(intervals(span, "left"), "left_parent").join(intervals(span, "right"), "right_parent")
         near = children.where((F.col("left.interval") <= F.col("right.interval")) & _may_touch(epsilon, dimensions))
-        pairs = materialize(near.selectExpr("left.interval as left_parent", "right.interval as right_parent", "left.block as first", "right.block as second"))
-    return pairs.selectExpr("first as left", "second as right")
+        parents = near.withColumns({f"{side}_parent": F.col(f"{side}.interval") for side in SIDES})
+        pairs = materialize(parents.withColumns({side: F.col(f"{side}.block") for side in SIDES}))
+    return pairs.select(*SIDES)
+
+
+def _unit_vectors(rows: DataFrame) -> DataFrame:
+    """Per id: the ``unit`` vector, its ``group``, and a ``digest`` of both that is null if it can have no links."""
+    named = rows.groupBy("vec_id").agg(F.max("row").alias("row")).select("vec_id", "row.*")
+    units = named.withColumns({"group": F.xxhash64(F.size("vector"), "label"), "unit": l2_normalize("vector")})
+    digest = F.struct(F.xxhash64("group", "unit").alias("high"), F.xxhash64("unit", "group").alias("low"))
+    is_usable = F.col("label").isNotNull() & F.col("unit").isNotNull()
+    return units.select("vec_id", "group", "unit", F.when(is_usable, digest).alias("digest"))
 
 
 def _join_points(points: DataFrame, threshold: float, grid_dimensions: int, values_per_block: int) -> DataFrame:
@@ -136,7 +156,7 @@ def _join_points(points: DataFrame, threshold: float, grid_dimensions: int, valu
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
     pairs = close_blocks(blocks, epsilon, axes.shape[1])
-    for side in ("left", "right"):
+    for side in SIDES:
         content = blocks.select(F.col("block").alias(side), F.struct(*BLOCK_CONTENT).alias(f"{side}_block"))
         pairs = pairs.join(content.hint("merge"), side)
     join = partial(_join_blocks, axes=axes, threshold=threshold, epsilon=epsilon)
@@ -202,7 +222,8 @@ def _join_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for pair in (pair for batch in batches for pair in batch.to_struct_array()):
         sides = [pair["left_block"], pair["right_block"]][: 1 if pair["left"] == pair["right"] else 2]
-        ids, copies, groups, units = (np.concatenate([side[name].values.to_numpy() for side in sides]) for name in BLOCK_CONTENT)
+        content = ([side[name].values.to_numpy() for side in sides] for name in BLOCK_CONTENT)
+        ids, copies, groups, units = map(np.concatenate, content)
         units, border = units.reshape(len(ids), -1), len(sides[0]["ids"])
         spans = [(0, border), (border, len(ids))][: len(sides)]
         trees = [interval_tree(groups, units @ axes, *span) for span in spans]

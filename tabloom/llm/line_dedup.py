@@ -29,6 +29,7 @@ from tabloom.sources import filesystem
 from tabloom.sources.snapshots import latest_folder, new_version
 
 MIN_KEY_LENGTH = 10
+TABLES = ("references", "counts", "filters")
 IS_SHARED = "documents > 1"
 
 
@@ -58,14 +59,16 @@ class LineIndex:
         gained = materialize(_count(added))
         before = self._counts_of(gained)
         totals = [F.sum("documents").alias("documents"), F.min("owner").alias("owner")]
-        return self._revised(self.references.unionByName(added), before, before.unionByName(gained).groupBy("key").agg(*totals))
+        after = before.unionByName(gained).groupBy("key").agg(*totals)
+        return self._revised(self.references.unionByName(added), before, after)
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """The index without the documents of these ``doc_id`` values; unknown ones are ignored."""
         ids = as_lookup(materialize(ids.select("doc_id").distinct()))
         touched = materialize(self.references.join(ids, "doc_id", "semi").select("key").distinct())
         remaining = materialize(self.references.join(ids, "doc_id", "anti"))
-        return self._revised(remaining, self._counts_of(touched), _count(lookup_join(remaining, touched, "key", "semi")))
+        after = _count(lookup_join(remaining, touched, "key", "semi"))
+        return self._revised(remaining, self._counts_of(touched), after)
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: the ``document``, a struct of all its columns whose text has lost the shared
@@ -76,7 +79,7 @@ class LineIndex:
         """Publish the three tables as one version, so that a stopped job leaves the previous index whole."""
         spark = self.counts.sparkSession
         with new_version(spark, path) as folder:
-            for name, table in (("references", self.references), ("counts", self.counts), ("filters", self.filters.table)):
+            for name, table in zip(TABLES, (self.references, self.counts, self.filters.table)):
                 table.write.parquet(f"{folder}/{name}")
             settings = {"shards": self.filters.shards, "min_length": self.min_length}
             filesystem.write_text(spark, f"{folder}/settings.json", json.dumps(settings))
@@ -86,14 +89,14 @@ class LineIndex:
         """The index that was last saved under ``path``."""
         folder = latest_folder(spark, path)
         settings = json.loads(filesystem.read_text(spark, f"{folder}/settings.json"))
-        references, counts, filters = (spark.read.parquet(f"{folder}/{name}") for name in ("references", "counts", "filters"))
+        references, counts, filters = (spark.read.parquet(f"{folder}/{name}") for name in TABLES)
         return cls(references, counts, CuckooFilters(filters, settings["shards"]), settings["min_length"])
 
     def _counts_of(self, keys: DataFrame) -> DataFrame:
         return materialize(self.counts.join(as_lookup(keys.select("key")), "key", "semi"))
 
     def _revised(self, references: DataFrame, before: DataFrame, after: DataFrame) -> LineIndex:
-        """Replace the counts ``before`` by ``after``, and tell the filters of keys that became or ceased to be shared."""
+        """Replace the counts ``before`` by ``after``; keys that become or cease to be shared change the filters."""
         after = materialize(after)
         counts = materialize(self.counts.join(as_lookup(before.select("key")), "key", "anti").unionByName(after))
         if not self.filters.has_room_for(counts.where(IS_SHARED).count()):

@@ -64,17 +64,18 @@ def near_duplicate_components(
     row without an id, which is kept, with a null component. Rows that share an id are one document with the links
     of all their texts. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(column(id_column).cast("long").alias("doc_id"), whole_text(text).alias("text"))
+    texts = docs.select(*_id_and_text(id_column, text))
     sketches = materialize(texts.select("doc_id", _sketch(rule).alias("sketch")).select("doc_id", "sketch.*"))
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     alike = sketches.where(takes_part).groupBy("digest", "n_shingles", "registers")
     sets = materialize(alike.agg(F.min("doc_id").alias("doc_id")))
 
     components = _link_sets(sets, texts, rule)
-    by_digest = materialize(_with_component(sets.select("digest", "doc_id"), components, "doc_id", "root").drop("doc_id"))
-    rooted = lookup_join(sketches.drop("registers"), by_digest, "digest")
+    roots = _with_component(sets.select("digest", "doc_id"), components, "doc_id", "root")
+    rooted = lookup_join(sketches.drop("registers"), materialize(roots.drop("doc_id")), "digest")
     component = F.when(takes_part, F.col("root")).otherwise(F.col("doc_id"))
-    return rooted.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    kept = component.eqNullSafe(F.col("doc_id"))
+    return rooted.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(
@@ -86,7 +87,7 @@ def drop_near_duplicates(
     """
     verdicts = near_duplicate_components(docs, rule, id_column, text).where(F.col("doc_id").isNotNull())
     listed = materialize(verdicts.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1)))
-    rows = docs.select(F.struct("*").alias("row"), column(id_column).cast("long").alias("doc_id"), whole_text(text).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), *_id_and_text(id_column, text))
     kept = rows.join(as_lookup(listed.select("doc_id")), "doc_id", "anti").select("row")
     repeated = listed.where("kept").select("doc_id")
     if not repeated.isEmpty():
@@ -95,6 +96,10 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def _id_and_text(id_column: ColumnLike, text: ColumnLike) -> list[Column]:
+    return [column(id_column).cast("long").alias("doc_id"), whole_text(text).alias("text")]
+
+
 def _link_sets(sets: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """The connected components of the distinct sets, each named by its lowest document id."""
     members = _shared_buckets(sets, rule)
@@ -118,7 +123,7 @@ def _link_sets(sets: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFram
     families = connected_components(links_among(stars, by_bucket=False), "node", "component")
 
     placed = _with_component(_with_component(members, families, "hub", "hub_node"), families, "doc_id", "node")
-    rest = placed.select("group", "doc_id", "n_shingles", "node", (F.col("node") != F.col("hub_node")).alias("is_probe"))
+    rest = placed.selectExpr("group", "doc_id", "n_shingles", "node", "node != hub_node as is_probe")
     return connected_components(links_among(rest, by_bucket=True).union(families), "node", "component")
 
 

@@ -20,7 +20,7 @@ from tabloom.llm.batches import cut_bytes, flat_bytes, offsets_of
 
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = [*map(ord, "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"), *range(0x2000, 0x200B)]
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 

@@ -34,6 +34,7 @@ from tabloom.plans.lineage import materialize
 from tabloom.plans.skew import join_groups
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
@@ -48,9 +49,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inner_product_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """Find, exactly, the other embeddings with the highest integer inner product for every 50th id."""
-    vectors = load_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("weights"))
+    vectors = load_corpus_table(spark, data_dir, "embeddings").withColumn("weights", quantize("embedding", 256))
+    asking = vectors.where(F.col("vec_id") % query_every == 0)
     index = build_block_index(vectors, "vec_id", "weights")
-    hits = search_top_k(index, vectors.where(F.col("vec_id") % query_every == 0), "vec_id", "weights", k, skip_own_id=True)
+    hits = search_top_k(index, asking, "vec_id", "weights", k, skip_own_id=True)
     return hits.select("query_id", "rank", F.col("doc_id").alias("vec_id"), "score")
 
 
@@ -64,7 +66,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes that keep sources, languages and lengths together."""
-    placed = assign_shards(load_corpus_table(spark, data_dir, "documents"), ["source", "lang", "n_chars"], shards=shards)
+    placed = assign_shards(load_corpus_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, shards=shards)
     # Shards are balanced by bytes, so no row has a shard that it would be sure to get if there were one more.
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
@@ -75,7 +77,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return tokenize(load_documents(spark, data_dir), default_tokenizer(tokenizer_dir)).drop("token_ids")
 
 
-def near_duplicate_documents(spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_documents(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.8
+) -> DataFrame:
     """Group the documents that share most of their word shingles, and mark the lowest id of each group as kept."""
     return near_duplicate_components(load_documents(spark, data_dir), Resemblance(shingle_words, threshold))
 
@@ -86,7 +90,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = [word_count("text").alias("size"), mixing.document_key().alias("key")]
     sized = materialize(docs.select("doc_id", "source", *measures, F.monotonically_increasing_id().alias("row")))
     rates = plan_mix(mixing.source_sizes(sized, "size"))
-    taken = mixing.repeat_documents(sized, rates, "key").groupBy("row").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
+    mixed = mixing.repeat_documents(sized, rates, "key")
+    taken = mixed.groupBy("row").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
     report = join_groups(sized, rates, ["source"]).join(taken, "row", "left").fillna(0, ["taken", "copies"])
     return report.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
@@ -113,7 +118,8 @@ def train_quality_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     statistics = document_statistics("text").alias("statistics")
     measured = materialize(load_documents(spark, data_dir).select("doc_id", _is_held_out(folds=5, fold=0), statistics))
     labels = load_corpus_table(spark, data_dir, "labels").select("doc_id", "quality")
-    return measured, fit_quality_model(measured.where(~F.col("held_out")).join(labels, "doc_id"), "statistics", "quality")
+    examples = measured.where(~F.col("held_out")).join(labels, "doc_id")
+    return measured, fit_quality_model(examples, "statistics", "quality")
 
 
 def scan_corpus(docs: DataFrame, reviewed: DataFrame) -> DataFrame:

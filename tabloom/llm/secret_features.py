@@ -16,8 +16,8 @@ from tabloom.functions.columns import ColumnLike, column
 MIN_WORD_LENGTH, MAX_WORD_LENGTH = 3, 10
 
 # Words that announce a credential, an identifier that only looks like one, and a made-up value.
-CREDENTIAL_WORDS = "access api auth authorization bearer credential credentials key pass passwd password private pwd secret token"
-IDENTIFIER_WORDS = "build card checksum commit digest etag hash id md order request revision serial sha trace uuid version"
+CREDENTIAL_WORDS = "access api auth authorization bearer credential key pass passwd password private pwd secret token"
+IDENTIFIER_WORDS = "build card checksum commit digest etag hash id md order request revision sha trace uuid version"
 PLACEHOLDER_WORDS = "changeme dummy example fake here placeholder redacted sample todo xxxx your"
 # Words in the paths of files that hold real settings, and of files that show or test them.
 SETTINGS_PATH_WORDS = "conf config credentials deploy env ini prod production properties secrets settings yaml yml"
@@ -72,7 +72,8 @@ def dictionary_coverage(name: str, dictionary: Sequence[str]) -> Column:
     # Written as SQL because thousands of literals are slow to send one by one. Every character contributes the
     # letters that start at it, and ``reach`` is how far the words found so far extend from there.
     longest = f"""array_max(transform(
-        sequence({MIN_WORD_LENGTH}, {MAX_WORD_LENGTH}), n -> if(left(stem, n) in ({", ".join(map(repr, words))}), n, 0)))"""
+        sequence({MIN_WORD_LENGTH}, {MAX_WORD_LENGTH}),
+        n -> if(left(stem, n) in ({", ".join(map(repr, words))}), n, 0)))"""
     return F.expr(f"""aggregate(
         transform(regexp_extract_all(lower({name}), '(?s)(?=([a-z]{{0,{MAX_WORD_LENGTH}}})).'), stem -> {longest}),
         named_struct('covered', 0, 'reach', 0),
@@ -83,7 +84,8 @@ def dictionary_coverage(name: str, dictionary: Sequence[str]) -> Column:
 
 def _words(name: str) -> Column:
     """Lower-cased words, with names in snake case or camel case taken apart."""
-    return F.transform(F.regexp_extract_all(name, F.lit(r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})"), 0), lambda word: F.lower(word))
+    words = F.regexp_extract_all(name, F.lit(r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})"), 0)
+    return F.transform(words, lambda word: F.lower(word))
 
 
 def _nearness(words: Column, wanted: str) -> Column:

@@ -57,7 +57,7 @@ def find_candidates(
     A null or empty text has none, a null path counts as empty, and rows equal in id (null included), text and
     path are reported once. The context of a candidate stops at its neighbours.
     """
-    texts = docs.select(column(id_column).alias("doc_id"), whole_text(path).alias("path"), whole_text(text).alias("text"))
+    texts = docs.select(column(id_column), whole_text(path), whole_text(text)).toDF("doc_id", "path", "text")
     values = evaluated_once(F.regexp_extract_all("text", F.lit(CANDIDATE_PATTERN), 0))
     matched = texts.withColumn("values", values).where(F.size("values") > 0)
     matched = matched.withColumn("text_hash", F.xxhash64("text"))
@@ -123,7 +123,8 @@ def scan_for_secrets(
     """
     scored = classifier.score(materialize(find_candidates(docs, id_column, text, path)))
     value = [F.length("value").cast("long").alias("length"), F.sha2("value", 256).alias("value_sha256")]
-    return scored.select("doc_id", "start", *value, "probability", (F.col("probability") >= threshold).alias("is_secret"))
+    is_secret = F.col("probability") >= threshold
+    return scored.select("doc_id", "start", *value, "probability", is_secret.alias("is_secret"))
 
 
 def _with_features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:

@@ -99,7 +99,9 @@ def _coordinate(value: Column, low: float | None, high: float | None) -> Column:
 
 def _with_keys(rows: DataFrame, whole_group_bytes: float) -> DataFrame:
     """Put the copies of a text at one point. Those of a light group also share their tie-breaker."""
-    groups = rows.groupBy("group").agg(F.min("point").alias("shared"), F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    groups = rows.groupBy("group").agg(
+        F.min("point").alias("shared"), F.sum("size").alias("bytes"), F.count("*").alias("rows")
+    )
     rows = lookup_join(rows, materialize(groups.where(F.col("rows") > 1)), "group")
     tie = F.xxhash64("group", F.when(F.col("bytes") > whole_group_bytes, F.col("doc_id")))
     tie = F.shiftrightunsigned(tie, 64 - TIE_BITS)

@@ -50,7 +50,11 @@ def quantize(vector: ColumnLike, scale: int) -> Column:
 
 
 def build_block_index(
-    docs: DataFrame, id_column: ColumnLike, weights: ColumnLike, block_size: int = 32, weights_per_task: int = WEIGHTS_PER_TASK
+    docs: DataFrame,
+    id_column: ColumnLike,
+    weights: ColumnLike,
+    block_size: int = 32,
+    weights_per_task: int = WEIGHTS_PER_TASK,
 ) -> BlockIndex:
     """Index every usable row of ``docs`` in blocks of ``block_size`` documents."""
     vectors = materialize(_usable(docs, id_column, weights))

@@ -16,7 +16,8 @@ def corpus_dir(tmp_path_factory) -> str:
     """The sample corpus with odd documents, and with unusable and nearly equal embeddings."""
     source, folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", tmp_path_factory.mktemp("corpus")
     vectors = pq.read_table(source / "embeddings.parquet").slice(0, 20).to_pylist()
-    vectors = [{**row, "embedding": [x + shift for x in row["embedding"]]} for row in vectors for shift in (0, 0.03, 0.07)]
+    shifts = (0, 0.03, 0.07)
+    vectors = [{**row, "embedding": [x + shift for x in row["embedding"]]} for row in vectors for shift in shifts]
     vectors += [{"embedding": [x] * 64, "label": 1} for x in (0.0, 0.0, None, math.nan, math.inf)]
     vectors += [{"embedding": None, "label": 1}, *[{**vectors[0], "label": None}] * 2]
     added = {
@@ -26,7 +27,8 @@ def corpus_dir(tmp_path_factory) -> str:
     }
     for name, rows in added.items():
         stored = pq.read_table(source / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([stored, pa.Table.from_pylist(rows, stored.schema)]), folder / f"{name}.parquet")
+        extended = pa.concat_tables([stored, pa.Table.from_pylist(rows, stored.schema)])
+        pq.write_table(extended, folder / f"{name}.parquet")
     return str(folder)
 
 

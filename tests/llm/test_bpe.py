@@ -33,7 +33,8 @@ def tokenizer():
 @pytest.fixture(scope="module")
 def expected():
     lines = Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes().splitlines()
-    return library_encoding({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}).encode_ordinary
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return library_encoding(ranks).encode_ordinary
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)

@@ -26,7 +26,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir,
     kept_share = labels.doc_id.isin(good.doc_id).groupby(labels.quality).mean()
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1
 
-    holders = Counter(line for text in trimmed.text.dropna() for line in set(text.split("\n")) if len(line.strip()) > 12)
+    lines = (line for text in trimmed.text.dropna() for line in set(text.split("\n")))
+    holders = Counter(line for line in lines if len(line.strip()) > 12)
     assert set(trimmed.doc_id) < set(good.doc_id) and max(holders.values()) == 1
 
     wordings = [tuple(words_of(text)) for text in distinct.text if words_of(text)]

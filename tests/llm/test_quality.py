@@ -3,7 +3,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tabloom.llm.gram import gram_matrix
 from tabloom.llm.quality import draw_fourier_features, fit_quality_model, keep_good_documents

@@ -52,8 +52,8 @@ def test_false_positives_of_unseen_files_are_removed(table, classifier):
 def test_candidates_of_every_shape_are_found_at_their_places(table):
     block = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     values = ["MADEUP0123456789ABCD", "hunter22", "s3cr3t!x", "open-sesame", "pa55", block, "MADEUP0123456789ABCD"]
-    text = "{} é😀 pwd={} key: '{}' Password: {} db://me:{}@host a == bbbbbb Note: remember\n{}" + " plain" * 20_000 + " {}"
-    text = text.format(*values)
+    text = "{} é😀 pwd={} key: '{}' Password: {} db://me:{}@host a == bbbbbb Note: remember\n{}"
+    text = (text + " plain" * 20_000 + " {}").format(*values)
     found = find_candidates(table(FILE_SCHEMA, [(1, text, None, None)])).orderBy("start").collect()
     assert [row.value for row in found] == [text[row.start : row.start + len(row.value)] for row in found] == values
     assert (found[1].before, found[1].after, found[-1].start) == (" é😀 pwd=", " key: '", len(text) - 20)
@@ -72,14 +72,16 @@ def test_the_dictionary_holds_the_commonest_words(table):
 
 def test_awkward_rows(table, no_documents, classifier):
     _, text, _, _ = made_up_file(5000)
-    rows = [(n, odd, None, None) for n, odd in enumerate(ODD_TEXTS)] + [(50, text, None, None), (None, text, "a", None)] * 2
-    report = scan_for_secrets(with_clashing_columns(table(FILE_SCHEMA, [*rows, (60, "a1" * 20_000, "a", None)])), classifier)
-    found = report.collect()
-    assert sorted((row.doc_id or 0, row.length > 100 or row.is_secret) for row in found) == [(0, True), (50, True), (60, True)]
+    rows = [(n, odd, None, None) for n, odd in enumerate(ODD_TEXTS)] + [(60, "a1" * 20_000, "a", None)]
+    rows += [(50, text, None, None), (None, text, "a", None)] * 2
+    report = scan_for_secrets(with_clashing_columns(table(FILE_SCHEMA, rows)), classifier)
+    assert_same_rows(report.selectExpr("doc_id", "is_secret or length = 40000"), [(None, True), (50, True), (60, True)])
     assert scan_for_secrets(no_documents, classifier).collect() == []
 
 
-@pytest.mark.parametrize("reviews", [[], [("abc", None, None, None, False), (None, "", "", "", True), ("x", "", "", "", None)]])
+@pytest.mark.parametrize(
+    "reviews", [[], [("abc", None, None, None, False), (None, "", "", "", True), ("x", "", "", "", None)]]
+)
 def test_without_both_verdicts_nothing_is_dismissed(table, reviews):
     untrained = fit_secret_classifier(table(FINDING_SCHEMA, reviews), [])
     assert scan_for_secrets(table(FILE_SCHEMA, [made_up_file(2)]), untrained).first().is_secret

@@ -18,7 +18,7 @@ def search(table, docs, queries, k, **sizes):
 
 def brute_force(docs, queries, k):
     for query_id, asked in queries:
-        scores = [(-sum(a * b for a, b in zip(asked, weights)), doc_id) for doc_id, weights in docs if doc_id != query_id]
+        scores = [(-sum(a * b for a, b in zip(asked, weights)), key) for key, weights in docs if key != query_id]
         yield from ((query_id, doc_id, -score, rank) for rank, (score, doc_id) in enumerate(sorted(scores)[:k], 1))
 
 
