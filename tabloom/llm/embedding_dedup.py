@@ -121,7 +121,9 @@ def close_blocks(blocks: DataFrame, epsilon: float, dimensions: int) -> DataFram
     pairs = blocks.sparkSession.range(1, numPartitions=1).selectExpr("id as left_parent", "id as right_parent")
     height = max(math.ceil(math.log2(max(boxes.count(), 1)) / math.log2(FAN_OUT)), 1)
     for span in (FAN_OUT**level for level in reversed(range(height))):
-        children = pairs.join(intervals(span, "left"), "left_parent").join(intervals(span, "right"), "right_parent")
+        children = pairs.select("left_parent", "right_parent")
+        for side in SIDES:
+            children = children.join(intervals(span, side), f"{side}_parent")
         near = children.where((F.col("left.interval") <= F.col("right.interval")) & _may_touch(epsilon, dimensions))
         parents = near.withColumns({f"{side}_parent": F.col(f"{side}.interval") for side in SIDES})
         pairs = materialize(parents.withColumns({side: F.col(f"{side}.block") for side in SIDES}))
