@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import is_among
+from tabloom.functions.columns import constant, is_among
 from tabloom.plans.lineage import materialize
 from tabloom.plans.sizing import fits_broadcast
 
-HOT_KEY_SHARE = 0.001
+MAX_HOT_KEYS = 1000
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``dimension`` with few rows per key.
 
-    A dimension under the broadcast threshold is broadcast. Beyond it, the keys holding over a thousandth of
-    the facts are found by a fixed-size sketch; their facts are salted and only their dimension rows are
-    repeated. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    A dimension under the broadcast threshold is broadcast. Beyond it, a fixed-size sketch finds the keys with
+    more facts than a task should get; each is salted in proportion to its share, and only their dimension rows
+    are repeated. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -53,10 +53,18 @@ def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, keys: Sequence[str])
     converted = [F.col(key) if actual[key] == wanted[key] else F.col(key).try_cast(wanted[key]) for key in keys]
     facts = facts.withColumn("_salt", F.xxhash64(*keys))
     dimension = dimension.withColumn("_salt", F.xxhash64(*converted))
-    is_hot = is_among("_salt", facts.stat.freqItems(["_salt"], HOT_KEY_SHARE).first()[0])
-    salts = F.when(is_hot, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    salts = _salt_counts(facts, "_salt")
     # The salt is the source partition: the same on a retry, and it also separates identical rows.
     return (
         facts.withColumn("_salt", F.spark_partition_id() % salts),
         dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
+
+
+def _salt_counts(facts: DataFrame, key: str) -> Column:
+    """Enough salts for each key to leave half a task's facts under each, so fewer than two per task in all."""
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS))
+    total, frequent = facts.agg(F.count("*"), frequent).first()
+    salts = {item: 2 * tasks * rows // total for item, rows in frequent if rows > 1 and rows * tasks >= total}
+    return F.when(is_among(key, salts), constant(salts, "map<string, int>")[F.col(key).cast("string")]).otherwise(1)
