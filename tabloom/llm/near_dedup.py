@@ -35,7 +35,7 @@ from tabloom.plans.lineage import materialize
 from tabloom.plans.skew import lookup_join
 
 # In a tile, a document weighs its shingles and this much more, which bounds both the bytes and the pairs.
-DOCUMENT_WEIGHT = 128
+DOCUMENT_WEIGHT = 512
 
 
 @dataclass(frozen=True)
