@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabloom.plans.sizing import fits_broadcast
-
 
 def as_lookup(narrow: DataFrame) -> DataFrame:
     """Have a join hash this stored table, so that the texts on the other side are never sorted.
 
-    It is broadcast only if its size allows; otherwise both sides are shuffled by key.
+    Such a table grows with the corpus, so it is not broadcast, and the plan is the same at every size.
     """
-    return narrow.hint("broadcast" if fits_broadcast(narrow) else "shuffle_hash")
+    return narrow.hint("shuffle_hash")

@@ -54,7 +54,7 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with these documents too. Inserting one again changes nothing; to replace it, delete it first."""
         offered = _references(_keyed_lines(docs, self.min_length))
-        known = self.references.join(as_lookup(offered), ["key", "doc_id"], "semi")
+        known = self.references.join(offered, ["key", "doc_id"], "semi")
         added = materialize(offered.join(known, ["key", "doc_id"], "anti"))
         gained = materialize(_count(added))
         before = self._counts_of(gained)
@@ -64,7 +64,7 @@ class LineIndex:
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """The index without the documents of these ``doc_id`` values; unknown ones are ignored."""
-        ids = as_lookup(materialize(ids.select("doc_id").distinct()))
+        ids = materialize(ids.select("doc_id").distinct())
         touched = materialize(self.references.join(ids, "doc_id", "semi").select("key").distinct())
         remaining = materialize(self.references.join(ids, "doc_id", "anti"))
         after = _count(lookup_join(remaining, touched, "key", "semi"))
@@ -93,12 +93,12 @@ class LineIndex:
         return cls(references, counts, CuckooFilters(filters, settings["shards"]), settings["min_length"])
 
     def _counts_of(self, keys: DataFrame) -> DataFrame:
-        return materialize(self.counts.join(as_lookup(keys.select("key")), "key", "semi"))
+        return materialize(self.counts.join(keys, "key", "semi"))
 
     def _revised(self, references: DataFrame, before: DataFrame, after: DataFrame) -> LineIndex:
         """Replace the counts ``before`` by ``after``; keys that become or cease to be shared change the filters."""
         after = materialize(after)
-        counts = materialize(self.counts.join(as_lookup(before.select("key")), "key", "anti").unionByName(after))
+        counts = materialize(self.counts.join(before, "key", "anti").unionByName(after))
         if not self.filters.has_room_for(counts.where(IS_SHARED).count()):
             return LineIndex(references, counts, _filters_of(counts), self.min_length)
         was_shared, is_shared = (side.where(IS_SHARED).select("key") for side in (before, after))
