@@ -6,6 +6,7 @@ import math
 import time
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,24 @@ from tabloom.plans.sizing import small_frame, spread
 from tabloom.search.dense import MAX_BROADCAST_QUESTIONS, best_matches, dense_search, match_by_broadcast, match_in_tiles
 from tabloom.search.results import recall_at_k
 
-MAX_CELLS = 8_192
-TRAINING_VECTORS_PER_CELL = 256
-KMEANS_ITERATIONS = 6
+# K-means runs until no centroid moves further than this; it always converges, so it needs no other limit.
+CENTROID_TOLERANCE = 0.05
+UNLIMITED_ITERATIONS = 2**31 - 1
 VECTORS_PER_PRODUCT = 1_024
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Unit vectors stored in the order of their ``cell``, with the centroid and size of every cell."""
+    """Unit vectors stored in the order of their ``cell``, with the centroid of every cell."""
 
     vectors: DataFrame
     centroids: Sequence[Sequence[float]]
-    sizes: Sequence[int]
+
+    @cached_property
+    def sizes(self) -> list[int]:
+        """The number of vectors in each cell."""
+        counts = dict(self.vectors.groupBy("cell").count().collect())
+        return [counts.get(cell, 0) for cell in range(len(self.centroids))]
 
 
 @dataclass(frozen=True)
@@ -48,32 +54,28 @@ class SweepSetting:
 
 def default_cells(size: int) -> int:
     """About the square root of the corpus size, which balances the two stages of a search."""
-    return min(max(round(math.sqrt(size)), 1), MAX_CELLS)
+    return max(round(math.sqrt(size)), 1)
 
 
-def build_cell_index(passages: DataFrame, cells: int | None = None, seed: int = 42) -> CellIndex:
-    """Index every passage. The centroids are learned from a seeded sample of a few hundred vectors per cell."""
+def build_cell_index(
+    passages: DataFrame, cells: int | None = None, tolerance: float = CENTROID_TOLERANCE, seed: int = 42
+) -> CellIndex:
+    """Index every passage, around centroids that k-means has fitted to all of them."""
     size = passages.count()
     if not size:
-        return CellIndex(passages.withColumn("cell", F.lit(0)), [], [])
+        return CellIndex(passages.withColumn("cell", F.lit(0)), [])
+    in_order = spread(passages, by=["passage_id"]).sortWithinPartitions("passage_id")
     cells = max(cells or default_cells(size), 2)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "passage_id"), size)
-    sample = (
-        spread(passages.where(draw < cells * TRAINING_VECTORS_PER_CELL), by=["passage_id"])
-        .sortWithinPartitions("passage_id")
-        .select(array_to_vector("dense").alias("features"))
-    )
-    clustering = KMeans(k=cells, initMode="random", maxIter=KMEANS_ITERATIONS, seed=seed).fit(sample)
+    means = KMeans(k=cells, initMode="random", maxIter=UNLIMITED_ITERATIONS, tol=tolerance, seed=seed)
+    clustering = means.fit(in_order.select(array_to_vector("dense").alias("features")))
     centers = np.array(clustering.clusterCenters())
     # Dropping the last digits hides the order in which tasks were summed, so builds agree exactly.
     centroids = (centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)).round(6)
 
     home = _nearest_cells(passages.sparkSession, centroids, np.ones(len(centroids)), probes=1, k=1)[0]
-    assigned = materialize(passages.withColumn("cell", home))
     # The id in the range key lets a crowded cell span many files.
-    vectors = assigned.repartitionByRange("cell", "passage_id").sortWithinPartitions("cell")
-    counts = dict(assigned.groupBy("cell").count().collect())
-    return CellIndex(vectors, centroids.tolist(), [counts.get(cell, 0) for cell in range(len(centroids))])
+    vectors = passages.withColumn("cell", home).repartitionByRange("cell", "passage_id").sortWithinPartitions("cell")
+    return CellIndex(vectors, centroids.tolist())
 
 
 def ann_search(
@@ -97,7 +99,7 @@ def ann_search(
     nearby = index.vectors.where(is_among("cell", visits.agg(F.collect_set("cell")).first()[0]))
     matches = match_by_broadcast(routed, nearby, _best_in_visited_cells, k, max_broadcast)
     if matches is None:
-        matches = match_in_tiles(visits, nearby, k, max_broadcast, by=["cell"])
+        matches = match_in_tiles(visits, nearby, k, by=["cell"])
     ranked = top_k_per_group(matches, ["question_id"], [F.desc("score"), "passage_id"], k)
     return ranked.select("question_id", "result_rank", "passage_id", "score")
 

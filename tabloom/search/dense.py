@@ -18,8 +18,9 @@ from tabloom.plans.lineage import materialize
 from tabloom.search.results import best_per_question
 
 MAX_BROADCAST_QUESTIONS = 2_000
-PASSAGES_PER_TILE = 200_000
-PASSAGES_PER_PRODUCT = 2_048
+# Each side is shuffled once per block of the other, so tiles are as large as a task can hold.
+QUESTIONS_PER_TILE = PASSAGES_PER_TILE = 200_000
+QUESTIONS_PER_PRODUCT = PASSAGES_PER_PRODUCT = 2_048
 MATCH_SCHEMA = "question_id bigint, passage_id bigint, score double"
 
 Matcher = Callable[[pa.Table, Iterable[pa.RecordBatch], int], Iterator[pa.RecordBatch]]
@@ -47,7 +48,7 @@ def dense_search(
     wanted = k + exclude_self
     matches = match_by_broadcast(questions, passages, best_matches, wanted, max_broadcast)
     if matches is None:
-        matches = match_in_tiles(questions, passages, wanted, max_broadcast)
+        matches = match_in_tiles(questions, passages, wanted)
     return best_per_question(matches.where("question_id != passage_id") if exclude_self else matches, k)
 
 
@@ -68,9 +69,7 @@ def match_by_broadcast(
     return passages.mapInArrow(lambda batches: matcher(shared.value, batches, k), MATCH_SCHEMA)
 
 
-def match_in_tiles(
-    questions: DataFrame, passages: DataFrame, k: int, questions_per_tile: int, by: Sequence[str] = ()
-) -> DataFrame:
+def match_in_tiles(questions: DataFrame, passages: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """Cut both sides into blocks of bounded size and match every pair of blocks that agree on ``by``."""
 
     def blocks(df: DataFrame, size: int) -> int:
@@ -81,9 +80,11 @@ def match_in_tiles(
 
     def match(asked: pa.Table, stored: pa.Table) -> pa.Table:
         schema = pa.schema({"question_id": pa.int64(), "passage_id": pa.int64(), "score": pa.float64()})
-        return pa.Table.from_batches(best_matches(asked, stored.to_batches(), k), schema)
+        parts = (asked.slice(start, QUESTIONS_PER_PRODUCT) for start in range(0, asked.num_rows, QUESTIONS_PER_PRODUCT))
+        matches = [found for part in parts for found in best_matches(part, stored.to_batches(), k)]
+        return pa.Table.from_batches(matches, schema)
 
-    rows, columns = blocks(questions, questions_per_tile), blocks(passages, PASSAGES_PER_TILE)
+    rows, columns = blocks(questions, QUESTIONS_PER_TILE), blocks(passages, PASSAGES_PER_TILE)
     left = questions.select("*", F.pmod(F.hash("question_id"), rows).alias("row"), every(columns).alias("column"))
     right = passages.select("*", every(rows).alias("row"), F.pmod(F.hash("passage_id"), columns).alias("column"))
     tile = [*by, "row", "column"]

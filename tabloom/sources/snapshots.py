@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 REPLACES = "_REPLACES"
 EXTENDS = "_EXTENDS"
-VERSION_PATTERN = "v" + "[0-9]" * 6
+VERSION_PATTERN = "v" + "[0-9]" * 6 + "*"
 WRITE_MODES = ("replace", "append", "empty")
 
 
@@ -31,8 +31,7 @@ WRITE_MODES = ("replace", "append", "empty")
 def new_version(spark: SparkSession, path: str, extends: bool = False) -> Iterator[str]:
     """Give an unused folder under ``path`` and publish it if the block finishes."""
     versions = filesystem.find(spark, f"{path}/{VERSION_PATTERN}")
-    number = int(versions[-1][-6:]) + 1 if versions else 1
-    folder = f"{path}/v{number:06d}"
+    folder = f"{path}/v{max(map(_version_number, versions), default=0) + 1:06d}"
     yield folder
     filesystem.write_text(spark, f"{folder}/{EXTENDS if extends else REPLACES}", "")
     logger.info("Published %s", folder)
@@ -41,9 +40,11 @@ def new_version(spark: SparkSession, path: str, extends: bool = False) -> Iterat
 def current_folders(spark: SparkSession, path: str) -> list[str]:
     """The latest published replacement and the extensions after it; none if nothing is published."""
     folders: list[str] = []
-    for marker in filesystem.find(spark, f"{path}/{VERSION_PATTERN}/{{{REPLACES},{EXTENDS}}}"):
-        folder, kind = posixpath.split(marker)
-        folders = [folder] if kind == REPLACES else [*folders, folder]
+    markers = map(posixpath.split, filesystem.find(spark, f"{path}/{VERSION_PATTERN}/{{{REPLACES},{EXTENDS}}}"))
+    for folder, kind in sorted(markers, key=lambda marker: _version_number(marker[0])):
+        if kind == REPLACES:
+            folders.clear()
+        folders.append(folder)
     return folders
 
 
@@ -91,6 +92,10 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
     return dict(zip(tables, stored))
 
 
+def _version_number(folder: str) -> int:
+    return int(posixpath.basename(folder).removeprefix("v"))
+
+
 def _published_folders(spark: SparkSession, path: str) -> list[str]:
     folders = current_folders(spark, path)
     if not folders:

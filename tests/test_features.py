@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -116,6 +118,21 @@ def test_components_beyond_the_rank_are_zero(table):
     assert np.allclose(np.abs([row.components for row in projected]), [[5, 0, 0], [0, 2, 0], [0, 0, 0]])
 
 
+def test_singular_values_meet_their_bounds_or_the_fit_fails(table):
+    matrix = np.random.default_rng(0).normal(size=(300, 200))
+    rows = table("term_ids array<int>, weights array<double>", [(list(range(200)), row.tolist()) for row in matrix])
+    with pytest.raises(RuntimeError, match="tolerance"):
+        svd.fit_truncated_svd(rows, width=200, k=3, max_passes=2)
+    energies = ((matrix @ np.transpose(svd.fit_truncated_svd(rows, width=200, k=3).directions)) ** 2).sum(axis=0)
+    assert np.allclose(energies, np.linalg.svd(matrix, compute_uv=False)[:3] ** 2, rtol=0.01)
+
+
+def test_any_number_of_unknown_ordinal_values_is_encoded(spark):
+    rows = spark.range(10_053).selectExpr("case when id < 2 then 'high' when id > 2 then string(id) end as level")
+    encoded = encoding.fit_feature_encoder(rows, [], ordinal={"level": ["low", "high"]}).transform(rows)
+    assert Counter(row.features[0] for row in encoded.collect()) == {1: 3, -1: 10_050}
+
+
 @pytest.mark.slow
 def test_room_components_carry_the_top_singular_values(spark, data_dir):
     labelled = frame(data_dir, "rooms").query("unmatched in (0, 1)").row_id
