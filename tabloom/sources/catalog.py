@@ -41,7 +41,10 @@ SCHEMAS = {
     "crew_requests": """
         request_id bigint, user_id bigint, requested_at timestamp_ntz, kind string, slot_date string,
         remark string, field_name string, new_value string""",
+    "rerank_model": "model_id bigint, model_bytes binary, tokenizer_bytes binary",
 }
+# By default a file stream ignores files that are dated a week or more before the newest one.
+NO_AGE_LIMIT = "36500d"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,7 +54,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a raw table as a stream of its files, including those that arrive later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_AGE_LIMIT)
     # A file stream accepts a single file only through a glob pattern.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 

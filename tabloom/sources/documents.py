@@ -31,16 +31,24 @@ def assemble_pages(df: DataFrame, pages: Column, refusal: Column | None = None)
     )
 
 
-def extract_documents(spark: SparkSession, folder: str, decoder: PageDecoder) -> DataFrame:
-    """Extract the text of every file below ``folder`` with the caller's page decoder."""
+def extract_documents(
+    spark: SparkSession, folder: str, decoder: PageDecoder, extension: str | None = None
+) -> DataFrame:
+    """Extract the text of every file below ``folder`` with the caller's page decoder.
+
+    Given an ``extension`` such as ``pdf``, other files are not decoded and get the status ``not_pdf``.
+    """
 
     @F.udf("array<string>", useArrow=True)
-    def decode(content: bytes) -> list[str | None] | None:
+    def decode(content: bytes | None) -> list[str] | None:
         try:
-            return list(decoder(bytes(content)))
+            # Encoding each page proves here, and not later for the whole batch, that it is text.
+            return None if content is None else [page.encode().decode() for page in decoder(bytes(content))]
         except Exception:
             # A caller's decoder may raise anything, and one broken file must not fail the job.
             return None
 
-    decoded = read_files(spark, folder).select("file_path", decode("file_bytes").alias("pages"))
-    return assemble_pages(decoded, F.col("pages")).drop("pages")
+    is_wanted = F.col("file_path").endswith(f".{extension}" if extension else "")
+    pages = decode(F.when(is_wanted, F.col("file_bytes")))
+    decoded = read_files(spark, folder).select("file_path", pages.alias("pages"))
+    return assemble_pages(decoded, F.col("pages"), F.when(~is_wanted, f"not_{extension}")).drop("pages")

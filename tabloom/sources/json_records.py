@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from tabloom.functions.columns import ColumnLike, column
 from tabloom.sources.snapshots import new_version
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SEAL = "_seal"
 
 
 def read_json_records(
@@ -20,11 +21,31 @@ def read_json_records(
 
 
 def parse_json_object(content: ColumnLike, schema: StructType) -> Column:
-    """Bytes holding exactly one UTF-8 JSON object, as a struct; null for anything else."""
+    """Bytes holding exactly one UTF-8 JSON object, as a struct; null for anything else.
+
+    A variant field whose value no variant can hold, such as an object with a repeated key, gets that value's text.
+    """
     text = F.try_validate_utf8(column(content).cast("string"))
-    # from_json ignores whatever follows the first value. Inside an array, trailing text is a syntax error.
-    padded = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), STRICT_JSON)
-    return F.transform(F.array(padded), lambda values: F.when(F.size(values) == 2, values[0]))[0]
+    # from_json ignores whatever follows the first value, so the text goes into an array that must end in a seal.
+    # The seal is the digest of the text, which the text itself cannot contain.
+    seal, as_text = F.sha2(text, 256), StructType([StructField(name, StringType()) for name in (*schema.names, SEAL)])
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
+    readings = F.struct(
+        F.from_json(sealed, ArrayType(as_text), STRICT_JSON).alias("texts"),
+        F.from_json(text, schema, STRICT_JSON).alias("typed"),
+    )
+
+    def checked(reading: Column) -> Column:
+        texts, fields = reading["texts"], []
+        for field in schema:
+            value = reading["typed"][field.name]
+            if field.dataType == VariantType():
+                value = F.coalesce(value, texts[0][field.name].cast("variant"))
+            fields.append(value.alias(field.name))
+        is_one_object = (F.size(texts) == 2) & F.get(texts, 0).isNotNull() & (F.get(texts, 1)[SEAL] == seal)
+        return F.when(is_one_object, F.struct(*fields))
+
+    return F.transform(F.array(readings), checked)[0]
 
 
 def rows_from_keyed_map(df: DataFrame, document: str, key: str, fields: str) -> DataFrame:
@@ -48,10 +69,11 @@ def write_predictions_json(df: DataFrame, path: str, per: str, key: str, order_b
     """Publish one object per upload: ``predictions`` keyed by text id, and their ``total``.
 
     ``per`` names the upload, so an object is never larger than the file it answers. Where an id repeats,
-    the last row by ``order_by`` wins; rows without an id are only counted.
+    the last row by ``order_by`` wins; rows without an id are only counted. A row without a prediction only
+    makes sure that its upload gets an object.
     """
     per_id = df.groupBy(per, F.col(key).cast("string").alias(key)).agg(
-        F.max_by("prediction", order_by).alias("prediction"), F.count("*").alias("rows")
+        F.max_by("prediction", order_by).alias("prediction"), F.count("prediction").alias("rows")
     )
     entry = F.when(F.col(key).isNotNull(), F.struct(key, "prediction"))
     replies = per_id.groupBy(per).agg(

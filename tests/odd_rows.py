@@ -222,6 +222,6 @@ def write_tables_with_odd_rows(sample_dir: Path, target_dir: Path) -> None:
     """Copy the sample tables and append the odd rows, numbering those that lack their first column."""
     for name in SCHEMAS:
         sample = pq.read_table(sample_dir / f"{name}.parquet")
-        rows = [{sample.column_names[0]: key, **row} for key, row in zip(count(FIRST_ID), ODD_ROWS[name]())]
+        rows = [{sample.column_names[0]: key, **row} for key, row in zip(count(FIRST_ID), ODD_ROWS.get(name, list)())]
         extended = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
         pq.write_table(extended, target_dir / f"{name}.parquet")

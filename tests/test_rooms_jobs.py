@@ -20,10 +20,10 @@ SMALL_SPACES = [
 ]
 
 
-def test_room_files_keep_names_with_line_breaks(spark, data_dir, out_dir):
-    raw = load_table(spark, data_dir, "rooms").where("supplier_room_name is distinct from ''")
+def test_room_files_keep_empty_names_and_line_breaks(spark, data_dir, out_dir):
+    raw = load_table(spark, data_dir, "rooms")
     paths = write_csv(labelled(raw), f"{out_dir}/a"), write_csv(unlabelled(raw).drop("unmatched"), f"{out_dir}/b")
-    expected = load_rooms(spark, data_dir).where("name != ''").drop("unmatched")
+    expected = load_rooms(spark, data_dir).drop("unmatched")
     assert_same_rows(read_room_files(spark, *paths).drop("unmatched"), expected)
 
 

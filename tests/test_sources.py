@@ -13,10 +13,10 @@ from tabloom.sources.documents import extract_documents
 from tabloom.sources.json_records import read_json_records, rows_from_keyed_map, write_json, write_predictions_json
 from tabloom.sources.recordings import attach_media_duration, measure_recordings
 from tabloom.sources.uploads import CsvLayout, fill_csv_column, parse_csv_uploads, read_files, write_files
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 SCHEMA = "id bigint, text string"
-AWKWARD = [(1, ' a;"b",\nс\\ '), (2**62, "😀" * 20_000), (-3, None)]
+AWKWARD = [(1, ' a;"b",\nс\\ '), (2**62, "😀" * 20_000), (-3, None), (4, "")]
 
 
 def test_an_absent_table_fails_at_once(spark, tmp_path):
@@ -44,6 +44,14 @@ def test_a_stopped_write_leaves_the_old_snapshot(spark, out_dir):
     assert_same_rows(snapshots.read_table(spark, out_dir), [(0,)])
 
 
+def test_versions_go_on_beyond_six_digits(spark, out_dir):
+    Path(out_dir, "v999998").mkdir(parents=True)
+    for rows in (1, 2, 3):
+        snapshots.write_table(spark.range(rows), out_dir)
+        assert snapshots.read_table(spark, out_dir).count() == rows
+    assert snapshots.latest_folder(spark, out_dir).endswith("/v1000001")
+
+
 def test_csv_survives_quotes_and_line_breaks(spark, table, out_dir):
     folder = write_csv(table(SCHEMA, AWKWARD).coalesce(1), out_dir, sep=";", bom=True)
     assert next(Path(folder).glob("*.csv")).read_bytes().startswith("id;text".encode("utf-8-sig"))
@@ -98,6 +106,7 @@ def test_a_folder_of_uploads_includes_empty_and_oddly_named_files(spark, tmp_pat
         (tmp_path / name).write_bytes(content)
     files = read_files(spark, str(tmp_path))
     assert dict(files.collect()) == contents
+    assert "LocalTableScan" not in plan_of(files)
     parsed = parse_csv_uploads(files, CsvLayout(";", {"name": "имя"}, ["name"], ("utf-8-sig", "cp1251")))
     expected = [(None, "missing_columns", None), (None, None, None), (0, None, "Ёж")]
     assert_same_rows(parsed.select("record_no", "error", "name"), expected)
