@@ -16,7 +16,7 @@ from tabloom.plans.lineage import materialize, run_folder
 from tabloom.search import keywords
 from tabloom.search.context import pack_context, truncate_to_tokens
 from tabloom.search.results import with_passages
-from tabloom.sources.snapshots import write_table
+from tabloom.sources.snapshots import read_table, write_table
 
 # Phone lists are long and any line may be the one asked for, so such questions get more room.
 CONTEXT_CHARS, PHONE_CONTEXT_CHARS = 8_000, 20_000
@@ -66,18 +66,26 @@ def build_prompts(questions: DataFrame, ranked_passages: DataFrame, wording: Wor
 
 
 def retrieval_audit(prompts: DataFrame) -> DataFrame:
-    """One log entry per question: who asked what and when, and which fragments were put before the model."""
-    return prompts.select(
-        format_moment("asked_at").alias("time"),
+    """One log entry per question with a context: who asked what and when, and which fragments the model got."""
+    return prompts.where(F.col("status") == "ready").select(
+        "question_id",
+        format_moment("asked_at").alias("asked_time"),
         "user_id",
-        "question",
+        normalize_query("question").alias("question"),
         F.size("fragments").alias("fragment_count"),
         "context_chars",
-        F.length("reply").alias("reply_chars"),
+        "passage_ids",
+        F.transform("fragments", lambda fragment: F.length(fragment)).alias("fragment_chars"),
         "fragments",
     )
 
 
+def log_replies(replies: DataFrame, out_dir: str) -> DataFrame:
+    """Append a model's ``reply`` to each ``question_id``, with its length, to the ``reply_log``."""
+    entries = replies.select("question_id", "reply", F.length("reply").alias("reply_chars"))
+    return write_table(entries, f"{out_dir}/reply_log", "append")
+
+
 @job
 def bot_answer_prompts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, wording: Wording = Wording()
@@ -93,3 +101,15 @@ def bot_answer_prompts(
         lambda: write_table(retrieval_audit(prompts), f"{out_dir}/audit_log", "append"),
     )
     return answers.drop("reply")
+
+
+@job
+def retrieval_audit_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, replies: DataFrame | None = None
+) -> DataFrame:
+    """Log which fragments went into each prompt, and any ``replies`` to them; returns the whole ``audit_log``."""
+    out_dir = out_dir or run_folder(spark, "prompts")
+    bot_answer_prompts(spark, data_dir, out_dir)
+    if replies is not None:
+        log_replies(replies, out_dir)
+    return read_table(spark, f"{out_dir}/audit_log")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.routing import Route, route_by_keywords
+from tabloom.functions.text import drop_leading_words
 from tabloom.jobs import job
 from tabloom.operators.joins import key_exists, lookup
 from tabloom.plans.skew import lookup_join
@@ -15,8 +16,10 @@ from tabloom.sources.catalog import load_table
 from tabloom.sources.documents import assemble_pages
 
 PDF = "application/pdf"
+DOCUMENT = "document"
 REMEMBER = Route("remember", ("запомни",))
 FORGET = Route("forget", ("забудь, что",))
+DEDUPE = Route("dedupe", ("удалить дубликаты",))
 
 # The assistant's commands, in the order in which they are tried.
 COMMANDS = (
@@ -25,7 +28,7 @@ COMMANDS = (
     REMEMBER,
     FORGET,
     Route("exit", ("выйти",)),
-    Route("dedupe", ("удалить дубликаты",)),
+    DEDUPE,
     Route("user_count", ("сколько бортпроводников",)),
     Route("thanks", ("спасибо",)),
     Route("correction", ("исправить",), ignore_case=False),
@@ -34,6 +37,26 @@ COMMANDS = (
 )
 
 
+def route_of(routes: Sequence[Route] = COMMANDS) -> Column:
+    """What a registered user's message asks for."""
+    text = F.col("message_text")
+    return (
+        F.when(F.col("attachment").isNotNull(), DOCUMENT)
+        .when(text.isNull() | (text == ""), "empty")
+        .otherwise(route_by_keywords(text, routes))
+    )
+
+
+def dictated_note() -> Column:
+    """What a remember command asks to store."""
+    return drop_leading_words(F.replace("message_text", F.lit(":")), 1)
+
+
+def forgotten_phrase() -> Column:
+    """What a forget command asks to delete."""
+    return drop_leading_words("message_text", 2)
+
+
 def load_commands(spark: SparkSession, data_dir: str, command: Route) -> DataFrame:
     """``message_id`` and ``message_text`` of the distinct messages in which a registered user gives the command."""
     messages = load_table(spark, data_dir, "chat_messages").select("message_id", "user_id", "message_text")
@@ -59,12 +82,7 @@ def document_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def message_routing(spark: SparkSession, data_dir: str, routes: Sequence[Route] = COMMANDS) -> DataFrame:
     """Look up each message's sender and label the message by the first rule that applies."""
-    text = F.col("message_text")
-    route = (
-        F.when(F.col("attachment").isNotNull(), "document")
-        .when(text.isNull() | (text == ""), "empty")
-        .otherwise(route_by_keywords(text, routes))
-    )
+    route = route_of(routes)
     # Labelling comes before the removal of repeats, so that no text is shuffled.
     labelled = load_table(spark, data_dir, "chat_messages").select("message_id", "user_id", route.alias("route"))
     crew = load_table(spark, data_dir, "crew").withColumn("registered", F.lit(True))

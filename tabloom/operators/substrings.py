@@ -1,4 +1,4 @@
-"""Deleting the rows whose text contains any phrase of a table of phrases, without testing every pair."""
+"""Finding and deleting the rows whose text contains any of a table of phrases, without testing every pair."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import lower_ascii
@@ -33,29 +33,46 @@ def delete_containing(
     shuffle. More than that are matched by joins.
     """
     fold = lower_ascii if ignore_ascii_case else F.col
-    distinct = materialize(phrases.select(fold("phrase").alias("phrase")).where(F.length("phrase") > 0).distinct())
-    characters, widths = distinct.agg(F.sum(F.length("phrase")), F.collect_set(_anchor_width())).first()
+    distinct, characters, widths = _distinct_phrases(phrases.select(fold("phrase").alias("phrase")))
     if not characters:
         return table
     if characters <= max_broadcast_characters:
-        wanted = [row.phrase for row in distinct.collect()]
-        return table.where(~_contains_any(table.sparkSession, fold(text), wanted))
+        return table.where(F.size(_phrases_within(fold(text), distinct)) == 0)
     texts = table.select(key, fold(text).alias("text"))
     return delete_by_key(table, _keys_containing(texts, key, distinct, widths), key)
 
 
-def _contains_any(spark: SparkSession, text: Column, phrases: Sequence[str]) -> Column:
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for phrase in phrases:
-        automaton.add_word(phrase)
+def contained_phrases(
+    table: DataFrame, text: str, key: str, phrases: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS
+) -> DataFrame:
+    """The ``key`` of a row and a ``phrase`` that it contains, with A-Z lowered; matched as by ``delete_containing``."""
+    distinct, characters, widths = _distinct_phrases(phrases.select(lower_ascii("phrase").alias("phrase")))
+    texts = table.select(key, lower_ascii(text).alias("text"))
+    if not characters:
+        return texts.toDF(key, "phrase").limit(0)
+    if characters <= max_broadcast_characters:
+        return texts.select(key, F.explode(_phrases_within(F.col("text"), distinct)).alias("phrase"))
+    return _keys_containing(texts, key, distinct, widths).select(key, "phrase").distinct()
+
+
+def _distinct_phrases(phrases: DataFrame) -> tuple[DataFrame, int | None, list[int]]:
+    """The non-empty phrases, their total length and the widths of their anchors."""
+    distinct = materialize(phrases.where(F.length("phrase") > 0).distinct())
+    return distinct, *distinct.agg(F.sum(F.length("phrase")), F.collect_set(_anchor_width())).first()
+
+
+def _phrases_within(text: Column, phrases: DataFrame) -> Column:
+    automaton = ahocorasick.Automaton()
+    for (phrase,) in phrases.collect():
+        automaton.add_word(phrase, phrase)
     automaton.make_automaton()
-    shared = spark.sparkContext.broadcast(automaton)
+    shared = phrases.sparkSession.sparkContext.broadcast(automaton)
 
-    @F.pandas_udf("boolean")
-    def contains(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: value is not None and any(shared.value.iter(value)))
+    @F.pandas_udf("array<string>")
+    def within(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda value: list({phrase for _, phrase in shared.value.iter(value or "")}))
 
-    return contains(text)
+    return within(text)
 
 
 def _anchor_width() -> Column:

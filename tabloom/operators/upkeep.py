@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tabloom.plans.ordering import with_row_number
 
 
-def append_with_ids(table: DataFrame, new: DataFrame, order_by: Sequence[str], key: str = "id") -> DataFrame:
-    """The rows to append: ``new``, numbered without gaps after the table's highest key (0 if none).
+def append_with_ids(
+    table: DataFrame, new: DataFrame, order_by: Sequence[str], key: str = "id", after: int | None = None
+) -> DataFrame:
+    """The rows to append: ``new``, numbered without gaps ``after`` a key, by default the table's highest or 0.
 
     Columns of the table that ``new`` lacks are added as null.
     """
-    highest = table.agg(F.max(key)).first()[0] or 0
+    highest = (table.agg(F.max(key)).first()[0] or 0) if after is None else after
     numbered = with_row_number(new, order_by, key).drop(f"{key}_total").withColumn(key, F.col(key) + highest)
     return table.limit(0).unionByName(numbered, allowMissingColumns=True)
 

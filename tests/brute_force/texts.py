@@ -67,10 +67,39 @@ def search_build_index(data_dir: str) -> list[tuple]:
 def embed_passages(data_dir: str) -> list[tuple]:
     texts = [("passage", row["id"], row["passage"]) for row in records(data_dir, "text_storage")]
     texts += [("query", row["question_id"], row["question"] or "") for row in records(data_dir, "questions")]
+    return [(kind, key, hashed_vector(kind, text, 64).astype(np.float32).tolist()) for kind, key, text in texts]
+
+
+def hashed_vector(kind: str, text: str, width: int) -> np.ndarray:
+    places = [zlib.crc32(word.encode()) % width for word in [kind, *re.findall(r"\w+", text.lower())]]
+    counts = np.bincount(places, minlength=width)
+    return counts / np.linalg.norm(counts)
+
+
+def hybrid_from_raw_text(data_dir: str) -> list[tuple]:
+    points = {key: (text, dict(zip(terms, weights))) for key, text, terms, weights, _ in search_build_index(data_dir)}
+    vectors = {key: hashed_vector("passage", text, 1024) for key, (text, _) in points.items()}
+    holders = Counter(term for _, weights in points.values() for term in weights)
+
+    def ten_best(scores: dict) -> list:
+        return sorted(scores, key=lambda key: (-round(scores[key], 9), key))[:10]
+
     rows = []
-    for kind, key, text in texts:
-        counts = Counter(zlib.crc32(word.encode()) % 64 for word in [kind, *re.findall(r"\w+", text.lower())])
-        rows.append((kind, key, unit([counts[place] for place in range(64)]).astype(np.float32).tolist()))
+    for asked in records(data_dir, "questions"):
+        question = (asked["question"] or "").lower()
+        bag = Counter(term for term in re.findall(r"\w\w+", question) if term in holders)
+        raw = {term: count * (math.log((1 + len(points)) / (1 + holders[term])) + 1) for term, count in bag.items()}
+        sparse = {key: sum(own.get(term, 0) * raw[term] for term in raw) for key, (_, own) in points.items()}
+        sparse = {key: score / math.hypot(*raw.values()) for key, score in sparse.items() if score}
+        vector = hashed_vector("query", question, 1024)
+        cosines = {key: float(vector @ own) for key, own in vectors.items()}
+        dense, fused, words = {key: cosines[key] for key in ten_best(cosines)}, Counter(), set(question.split())
+        for ranked in (dense, ten_best(sparse)):
+            fused.update({key: 1 / (60 + rank) for rank, key in enumerate(ranked, 1)})
+        overlap = {key: len(words & set(points[key][0].lower().split())) / max(len(words), 1) for key in fused}
+        best = sorted(fused, key=lambda key: (-round(overlap[key], 9), -round(fused[key], 9), key))[:10]
+        found = [(key, points[key][0], dense.get(key), fused[key], overlap[key]) for key in best]
+        rows += [(asked["question_id"], rank, *hit) for rank, hit in enumerate(found, 1)]
     return rows
 
 
@@ -147,6 +176,28 @@ def kb_ingest_documents(data_dir: str) -> list[tuple]:
     return [(key, *chunk) for key, chunk in enumerate(chunks, highest + 1)]
 
 
+def kb_replay_chat(data_dir: str) -> list[tuple]:
+    def fold(text: str) -> bytes:
+        return text.encode().lower()
+
+    crew, sections = {row["user_id"] for row in records(data_dir, "crew")}, kb_ingest_documents(data_dir)
+    chat = {row["message_id"]: row for row in records(data_dir, "chat_messages") if row["user_id"] in crew}
+    rows = sorted([row["id"], row["passage"], None, None] for row in records(data_dir, "text_storage"))
+    phrases = ("добавить информацию", "запомни", "забудь, что", "выйти", "удалить дубликаты")
+    for key, message in sorted(chat.items()):
+        text = "" if message["attachment"] else message["message_text"] or ""
+        command = next((phrase for phrase in phrases if phrase in text.lower()), None)
+        added = [passage for _, source, _, passage in sections if source == key]
+        for passage in [" ".join(text.replace(":", "").split()[1:])] if command == "запомни" else added:
+            rows.append([rows[-1][0] + 1, passage, key, None])
+        unwanted, seen = fold(" ".join(text.split()[2:])), set()
+        for row in (row for row in rows if command and row[3] is None):
+            is_forgotten = command == "забудь, что" and unwanted and unwanted in fold(row[1])
+            row[3] = key if is_forgotten or command == "удалить дубликаты" and row[1] in seen else None
+            seen.add(row[1])
+    return rows
+
+
 def stream_kb_ingest(data_dir: str) -> list[tuple]:
     known = {row["passage"] for row in records(data_dir, "text_storage")}
     return [(text, len(text)) for text in {row[3] for row in kb_ingest_documents(data_dir)} - known]

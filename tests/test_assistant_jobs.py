@@ -1,8 +1,14 @@
+"""All chat messages and documents written here are made up for the tests."""
+
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
 from tabloom.functions.routing import Route
 from tabloom.jobs.assistant import knowledge, messages
+from tabloom.jobs.assistant.chat_log import kb_replay_chat
+from tabloom.sources.catalog import SCHEMAS
 from tabloom.sources.jdbc import private_database
 from tabloom.sources.snapshots import read_table
 from tabloom.streaming.knowledge import stream_kb_ingest
@@ -10,6 +16,63 @@ from tests.brute_force import texts
 from tests.support import assert_same_rows, records
 
 
+@pytest.fixture
+def send(table, tmp_path):
+    """Adds numbered messages to tables of one user and one passage, and returns their folder."""
+    table("user_id bigint", [(1,)]).write.parquet(f"{tmp_path}/crew.parquet")
+    table(SCHEMAS["text_storage"], [(10, "старый текст", None)]).write.parquet(f"{tmp_path}/text_storage.parquet")
+
+    def send(chat: dict[int, str], attachment: dict | None = None) -> str:
+        rows = [(key, 1, datetime(2024, 2, 1), text, attachment) for key, text in chat.items()]
+        table(SCHEMAS["chat_messages"], rows).coalesce(1).write.parquet(f"{tmp_path}/chat_messages.parquet", "append")
+        return str(tmp_path)
+
+    return send
+
+
+def test_a_forgotten_note_stays_forgotten_and_its_id_unused(spark, send, out_dir):
+    folder = send({1: "Запомни: пароль от шкафа", 2: "забудь, что пароль"})
+    knowledge.kb_remember_notes(spark, folder, out_dir)
+    knowledge.kb_forget_phrases(spark, folder, out_dir)
+    stored = knowledge.kb_remember_notes(spark, send({3: "запомни новое"}), out_dir)
+    assert_same_rows(stored, [(10, "старый текст", None), (12, "новое", 3)])
+
+
+def test_a_caption_taken_as_a_note_does_not_hide_its_document(spark, send, out_dir):
+    folder = send({1: "запомни это"}, {"mime_type": messages.PDF, "pages": ["текст этого документа"]})
+    knowledge.kb_remember_notes(spark, folder, out_dir)
+    assert_same_rows(knowledge.kb_ingest_documents(spark, folder, out_dir), [(12, 1, 1, "текст этого документа")])
+
+
+@pytest.mark.slow
+def test_commands_affect_only_earlier_rows_and_are_never_applied_twice(spark, send, out_dir):
+    note = "запомни Abc"
+    chat = [note, note, "забудь, что aB", note, note, "удалить дубликаты", note]
+    replayed = kb_replay_chat(spark, send(dict(enumerate(chat, 1))), out_dir).drop("passage")
+    assert_same_rows(replayed, [(10, None, None), (11, 1, 3), (12, 2, 3), (13, 4, None), (14, 5, 6), (15, 7, None)])
+    assert_same_rows(read_table(spark, f"{out_dir}/replay_summary"), [(5, 2, 1, 3)])
+    resumed = kb_replay_chat(spark, send({8: "удалить дубликаты"}), out_dir).drop("passage")
+    assert_same_rows(resumed, [(10, None, None), (13, 4, None), (15, 7, 8)])
+
+
+def test_every_file_of_a_folder_is_accounted_for_and_stored_once(spark, send, tmp_path, out_dir):
+    files = {"a.pdf": "1. первый раздел |2. второй раздел", "b.txt": "x", "c.pdf": "", "d.pdf": "мало"}
+    (tmp_path / "in").mkdir()
+    for name, content in {**{name: text.encode() for name, text in files.items()}, "e.pdf": b"\xff"}.items():
+        (tmp_path / "in" / name).write_bytes(content)
+
+    def ingest():
+        decoder, folder = lambda content: content.decode().split("|"), str(tmp_path)
+        return knowledge.ingest_document_folder(spark, f"{folder}/in", decoder, folder, out_dir).drop("passage")
+
+    others = [("b.txt", 0, "not_pdf", None), ("c.pdf", 0, "blank", None), ("d.pdf", 0, "no_sections", None)]
+    stored = [("a.pdf", 1, "stored", 11), ("a.pdf", 2, "stored", 12)]
+    assert_same_rows(ingest(), [*stored, ("e.pdf", 0, "failed", None), *others])
+    (tmp_path / "in/e.pdf").write_text("исправленный файл")
+    assert_same_rows(ingest(), [("e.pdf", 1, "stored", 13), *others])
+    assert read_table(spark, f"{out_dir}/text_storage").count() == 4
+
+
 def test_the_caller_can_replace_the_routing_rules(spark, data_dir):
     routed = messages.message_routing(spark, data_dir, [Route("mail", ("почта",))])
     routes = {row.route for row in routed.collect()}
