@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,12 @@ from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import materialize, run_folder
 from tabloom.plans.sizing import spread
 from tabloom.search.index import SearchIndex, build_search_index
-from tabloom.search.models import Encoder, embed_text, hashing_encoder
+from tabloom.search.models import Encoder, embed_text, encoder_width, hashing_encoder
 from tabloom.sources.snapshots import table_exists, write_table
 from tabloom.text.corpus import clean_corpus
 
+PASSAGE_PREFIX, QUERY_PREFIX = "passage: ", "query: "
+
 
 @job
 def search_build_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,16 +33,57 @@ def search_build_index(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: load_stop_words(spark, data_dir),
     )
     save_pipeline(spark, build_search_index(passages, DIMENSIONS, stop_words), path)
-    index = load_pipeline(spark, path)
+    return readable_points(load_pipeline(spark, path))
+
+
+def readable_points(index: SearchIndex, *more: str) -> DataFrame:
+    """The points with their terms spelled out."""
     return index.points.select(
         F.col("passage_id").alias("id"),
         F.col("passage").alias("display_text"),
         F.transform("term_ids", index.tfidf.term).alias("terms"),
         "weights",
         "dense",
+        *more,
     )
 
 
+def index_raw_texts(
+    passages: DataFrame, stop_words: Sequence[str], path: str, load_encoder: Callable[[], Encoder], batch_size: int = 32
+) -> None:
+    """Clean and encode the passages with an encoder of any width, and store them as the index at ``path``."""
+    spark = passages.sparkSession
+    width = encoder_width(spark, load_encoder, PASSAGE_PREFIX)
+    encoded = _encoded(passages, load_encoder, batch_size, width)
+    save_pipeline(spark, build_search_index(encoded, width, stop_words), path)
+
+
+def refresh_index(
+    texts: DataFrame, index_path: str, load_encoder: Callable[[], Encoder] = hashing_encoder, batch_size: int = 32
+) -> DataFrame:
+    """Clean, encode and weight a ``passage`` per distinct ``id``, and upsert them into a stored index.
+
+    Texts that are too short change nothing. Returns all points with their ``origin``, and writes the numbers
+    inserted, replaced and skipped as ``<index_path>/refresh_report``.
+    """
+    spark, passages = texts.sparkSession, texts.selectExpr("id as passage_id", "passage")
+    index = load_pipeline(spark, index_path)
+    save_pipeline(spark, index.upsert(_encoded(passages, load_encoder, batch_size, index.dimensions)), index_path)
+    points = readable_points(load_pipeline(spark, index_path), "origin")
+    counts = points.agg(*[F.count_if(F.col("origin") == origin).alias(origin) for origin in ("inserted", "replaced")])
+    skipped = passages.count() - F.col("inserted") - F.col("replaced")
+    write_table(counts.withColumn("skipped", skipped), f"{index_path}/refresh_report")
+    return points
+
+
+@job
+def refresh_search_index(
+    spark: SparkSession, texts_path: str, index_path: str, load_encoder: Callable[[], Encoder] = hashing_encoder
+) -> DataFrame:
+    """Upsert a Parquet table of new and corrected passages into a stored index, without rebuilding it."""
+    return refresh_index(spark.read.parquet(texts_path), index_path, load_encoder)
+
+
 def index_as_stored(spark: SparkSession, data_dir: str) -> SearchIndex:
     """An unsaved index of the passages as they are, without cleaning."""
     return build_search_index(load_passages(spark, data_dir), DIMENSIONS, load_stop_words(spark, data_dir))
@@ -67,6 +110,13 @@ def embed_passages(
         "passage": load_passages(spark, data_dir).selectExpr("passage_id as text_id", "passage as text"),
         "query": load_questions(spark, data_dir).selectExpr("question_id as text_id", "question as text"),
     }
-    dense = embed_text("text", load_encoder, F.concat("kind", F.lit(": ")), batch_size)
+    dense = embed_text("text", load_encoder, F.concat("kind", F.lit(": ")), batch_size).cast("array<float>")
     vectors = spread(stack_splits(texts, "kind")).select("kind", "text_id", dense.alias("dense"))
     return write_table(vectors, f"{out_dir or run_folder(spark, 'embeddings')}/vectors")
+
+
+def _encoded(passages: DataFrame, load_encoder: Callable[[], Encoder], batch_size: int, width: int) -> DataFrame:
+    embedding = embed_text("search_text", load_encoder, PASSAGE_PREFIX, batch_size, width)
+    cleaned = clean_corpus(passages.select("passage_id", "passage"), "passage")
+    encoded = cleaned.select("passage_id", F.col("display_text").alias("passage"), embedding.alias("embedding"))
+    return materialize(encoded)

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.functions.text import word_overlap
 from tabloom.jobs import job
-from tabloom.jobs.search.indexing import index_as_stored, open_index
-from tabloom.jobs.search.inputs import load_passages, load_questions, passage_vectors, question_vectors
+from tabloom.jobs.search.indexing import QUERY_PREFIX, index_as_stored, index_raw_texts, open_index
+from tabloom.jobs.search.inputs import load_passages, load_questions, load_stop_words, passage_vectors, question_vectors
 from tabloom.ml.steps import load_pipeline, save_pipeline
-from tabloom.operators.ranking import top_n
-from tabloom.plans.concurrency import run_concurrently
+from tabloom.operators.ranking import latest_rows, top_n
 from tabloom.plans.lineage import materialize, run_folder
-from tabloom.search import ann, dense, index
-from tabloom.search.matching_network import train_matching_network
-from tabloom.search.models import onnx_cross_encoder, pair_scorer
+from tabloom.search import ann, dense, index, models
 from tabloom.search.results import PairScorer
+from tabloom.sources.catalog import load_table
 from tabloom.sources.snapshots import table_exists
 
 BENCHMARK_QUERIES = 50
+WIDE_ENCODER = partial(models.hashing_encoder, 1024)
 
 
 @job
@@ -46,41 +45,60 @@ def hybrid_search(
     sizes: index.ListSizes = index.ListSizes(),
 ) -> DataFrame:
     """Search a stored index by meaning and by terms, fuse the two lists and rerank the result."""
-    return index.hybrid_search(load_questions(spark, data_dir), open_index(spark, data_dir, index_path), scorer, sizes)
+    found = index.hybrid_search(load_questions(spark, data_dir), open_index(spark, data_dir, index_path), scorer, sizes)
+    return found.drop("dense_score")
 
 
 @job
-def cross_encoder_rerank(
+def search_from_raw_text(
     spark: SparkSession,
     data_dir: str,
     index_path: str | None = None,
-    model_dir: str | None = None,
-    out_dir: str | None = None,
+    load_encoder: Callable[[], models.Encoder] = WIDE_ENCODER,
+    batch_size: int = 32,
+) -> DataFrame:
+    """Answer the questions from their text alone, by hybrid search with the caller's encoder of any width.
+
+    On first use the knowledge base is cleaned, encoded and stored at ``index_path``; after that only questions
+    are encoded. An encoder of another width than the index fails the job.
+    """
+    index_path = index_path or run_folder(spark, "search-index")
+    if not table_exists(spark, index_path):
+        passages, stop_words = load_passages(spark, data_dir), load_stop_words(spark, data_dir)
+        index_raw_texts(passages, stop_words, index_path, load_encoder, batch_size)
+    stored = load_pipeline(spark, index_path)
+    embedding = models.embed_text("question", load_encoder, QUERY_PREFIX, batch_size, stored.dimensions)
+    questions = materialize(load_questions(spark, data_dir).withColumn("embedding", embedding))
+    return index.hybrid_search(questions, stored).withColumnRenamed("passage", "display_text")
+
+
+@job
+def cross_encoder_rerank(
+    spark: SparkSession, data_dir: str, index_path: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Rerank each question's fused candidates with a neural model that reads question and passage together.
 
-    ``model_dir`` holds a pretrained ONNX cross-encoder. Without one, a small ``reranker`` is trained on the
-    knowledge base and saved.
+    The model is the newest ONNX cross-encoder in the table ``rerank_model``, unless ``model_dir`` holds another.
     """
-    if model_dir:
-        return hybrid_search(spark, data_dir, index_path, pair_scorer(partial(onnx_cross_encoder, model_dir)))
-    stored, network = run_concurrently(
-        spark,
-        lambda: open_index(spark, data_dir, index_path),
-        lambda: train_matching_network(load_passages(spark, data_dir)),
-    )
-    save_pipeline(spark, network, f"{out_dir or run_folder(spark, 'reranking')}/reranker")
-    return index.hybrid_search(load_questions(spark, data_dir), stored, network.score)
+    load_model = partial(models.onnx_cross_encoder, model_dir) if model_dir else _stored_cross_encoder(spark, data_dir)
+    return hybrid_search(spark, data_dir, index_path, models.pair_scorer(load_model))
 
 
 @job
 def ann_search(
-    spark: SparkSession, data_dir: str, index_path: str | None = None, k: int = 5, probes: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    index_path: str | None = None,
+    k: int = 5,
+    probes: int | None = None,
+    cells: int | None = None,
+    tolerance: float = ann.CENTROID_TOLERANCE,
 ) -> DataFrame:
     """Near passages from the approximate index at ``index_path``, which is built on first use and then reused."""
     index_path = index_path or run_folder(spark, "ann-index")
     if not table_exists(spark, index_path):
-        save_pipeline(spark, ann.build_cell_index(materialize(passage_vectors(spark, data_dir))), index_path)
+        vectors = materialize(passage_vectors(spark, data_dir))
+        save_pipeline(spark, ann.build_cell_index(vectors, cells, tolerance), index_path)
     return ann.ann_search(question_vectors(spark, data_dir), load_pipeline(spark, index_path), k, probes)
 
 
@@ -100,3 +118,11 @@ def ann_benchmark_sweep(
     """Recall and time of the approximate index as search effort grows, on held-out passages."""
     drawn, rest = dense.holdout_queries(passage_vectors(spark, data_dir), BENCHMARK_QUERIES)
     return ann.ann_sweep(drawn, materialize(rest), settings)
+
+
+def _stored_cross_encoder(spark: SparkSession, data_dir: str) -> Callable[[], models.PairModel]:
+    newest = latest_rows(load_table(spark, data_dir, "rerank_model"), "model_id", 1).first()
+    if newest is None:
+        raise ValueError("The table rerank_model holds no model")
+    files = spark.sparkContext.broadcast((bytes(newest.model_bytes), bytes(newest.tokenizer_bytes)))
+    return lambda: models.cross_encoder_from(*files.value)

@@ -18,7 +18,8 @@ def pairs_sharing_terms(questions: DataFrame, asked: str, passages: DataFrame, o
     terms are joined with ids alone, and each passage is shuffled once to meet its questions.
     """
     questions = materialize(questions)
-    wanted = questions.select("question_id", F.explode(asked).alias("_term"))
+    # Stored, because Spark's estimate of a table's size does not grow when its rows are exploded.
+    wanted = materialize(questions.select("question_id", F.explode(asked).alias("_term")))
     meetings = lookup_join(passages.withColumn("_term", F.explode_outer(offered)), wanted, "_term", "inner")
     shared = F.array_intersect(offered, asked)
     if fits_broadcast(questions):

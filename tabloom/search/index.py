@@ -31,9 +31,12 @@ class SearchIndex:
     dimensions: int
 
     def upsert(self, passages: DataFrame) -> SearchIndex:
-        """The index with these passages revised or added, weighted by the vocabulary it already has."""
-        points = apply_updates(self.points, _points(passages, self.tfidf, self.dimensions), "passage_id", upsert=True)
-        return replace(self, points=points.drop("origin"))
+        """The index with these passages revised or added, weighted by the vocabulary it already has.
+
+        Its points tell by their ``origin`` whether this upsert ``kept``, ``replaced`` or ``inserted`` them.
+        """
+        batch = _points(passages, self.tfidf, self.dimensions)
+        return replace(self, points=apply_updates(self.points.drop("origin"), batch, "passage_id", upsert=True))
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,10 @@ def build_search_index(
 
 
 def upsert_points(batch: DataFrame, path: str, key: str) -> DataFrame:
-    """Merge ready-made points into a stored table of points and return it, with each one's ``origin``."""
+    """Merge ready-made points into a plain stored table and return it, with each one's ``origin``.
+
+    For an index with a vocabulary, use ``SearchIndex.upsert``.
+    """
     stored = read_table(batch.sparkSession, path).drop("origin")
     return write_table(apply_updates(stored, batch, key, upsert=True), path)
 
@@ -79,7 +85,8 @@ def fused_candidates(questions: DataFrame, index: SearchIndex, sizes: ListSizes
     """The dense and the sparse list of each question, merged by reciprocal rank."""
     embedded = index.points.where(F.col("dense").isNotNull())
     dense = dense_search(unit_vectors(questions, "question_id", index.dimensions), embedded, sizes.dense)
-    return rrf_fuse([dense, sparse_search(questions, index, sizes.sparse)], top=sizes.fused)
+    lists = [dense.withColumnRenamed("score", "dense_score"), sparse_search(questions, index, sizes.sparse)]
+    return rrf_fuse(lists, top=sizes.fused, keep=["dense_score"])
 
 
 def hybrid_search(

@@ -10,10 +10,11 @@ import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import ColumnLike, column
@@ -39,20 +40,31 @@ def embed_text(
     load_encoder: Callable[[], Encoder] = hashing_encoder,
     prefix: str | Column = "",
     batch_size: int = 32,
+    width: int | None = None,
 ) -> Column:
-    """The unit-length embedding of ``prefix`` followed by the text; null counts as empty."""
+    """The unit-length embedding of ``prefix`` followed by the text; null counts as empty.
 
-    @F.pandas_udf("array<float>")
+    Given a ``width``, vectors of any other fail the job.
+    """
+
+    @F.pandas_udf("array<double>")
     def embed(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = load_encoder()
         for texts in parts:
             vectors = np.vstack([encode(list(batch)) for batch in batched(texts, batch_size)]).astype(float)
+            if width not in (None, vectors.shape[1]):
+                raise ValueError(f"The encoder's vectors have a width of {vectors.shape[1]}, not {width}")
             lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-            yield pd.Series(list((vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)))
+            yield pd.Series(list(vectors / np.where(lengths > 0, lengths, 1)))
 
     return embed(F.concat_ws("", F.lit(prefix), column(text)))
 
 
+def encoder_width(spark: SparkSession, load_encoder: Callable[[], Encoder], text: str) -> int:
+    """The length of the vector for ``text``, tried on an executor, where the model is sure to be."""
+    return spark.range(1, numPartitions=1).select(F.size(embed_text(F.lit(text), load_encoder))).first()[0]
+
+
 def pair_scorer(load_model: Callable[[], PairModel], batch_size: int = 32) -> PairScorer:
     """A reranking scorer from a model that reads question and passage together, such as a cross-encoder."""
 
@@ -68,7 +80,13 @@ def pair_scorer(load_model: Callable[[], PairModel], batch_size: int = 32) -> Pa
 
 
 def onnx_cross_encoder(model_dir: str, max_tokens: int = 512) -> PairModel:
-    """Load a pretrained cross-encoder from ``model.onnx`` and ``tokenizer.json`` in a folder on every executor.
+    """Load a pretrained cross-encoder from ``model.onnx`` and ``tokenizer.json`` in a folder on every executor."""
+    files = (Path(model_dir, name).read_bytes() for name in ("model.onnx", "tokenizer.json"))
+    return cross_encoder_from(*files, max_tokens)
+
+
+def cross_encoder_from(model: bytes, tokenizer_json: bytes, max_tokens: int = 512) -> PairModel:
+    """Load a cross-encoder from the contents of its ONNX file and its tokenizer file.
 
     A pair longer than ``max_tokens`` is read in overlapping windows and gets the score of its best window.
     Needs the optional packages onnxruntime and tokenizers.
@@ -76,12 +94,12 @@ def onnx_cross_encoder(model_dir: str, max_tokens: int = 512) -> PairModel:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
+    tokenizer = Tokenizer.from_str(tokenizer_json.decode())
     tokenizer.enable_truncation(max_tokens, stride=max_tokens // 8)
     tokenizer.enable_padding(**(tokenizer.padding or {}))
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(f"{model_dir}/model.onnx", options)
+    session = onnxruntime.InferenceSession(model, options)
     fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
     def run(windows: Sequence) -> np.ndarray:

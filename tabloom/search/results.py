@@ -25,12 +25,17 @@ def best_per_question(scored: DataFrame, k: int, scores: Sequence[str] = ("score
     return ranked.select(*leading, *[name for name in scored.columns if name not in leading])
 
 
-def rrf_fuse(lists: Sequence[DataFrame], k: int = 60, top: int = 20, min_score: float = 0.01) -> DataFrame:
-    """Reciprocal rank fusion: ``fused_score`` sums ``1 / (k + rank)`` over the lists holding a passage."""
+def rrf_fuse(
+    lists: Sequence[DataFrame], k: int = 60, top: int = 20, min_score: float = 0.01, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Reciprocal rank fusion: ``fused_score`` sums ``1 / (k + rank)`` over the lists holding a passage.
+
+    ``keep`` names columns of single lists to carry along; they are null for passages that their list lacks.
+    """
     fused = (
-        union_all(ranked.select("question_id", "passage_id", "result_rank") for ranked in lists)
+        union_all(lists)
         .groupBy("question_id", "passage_id")
-        .agg(F.sum(1 / (k + F.col("result_rank"))).alias("fused_score"))
+        .agg(*[F.max(name).alias(name) for name in keep], F.sum(1 / (k + F.col("result_rank"))).alias("fused_score"))
     )
     return best_per_question(fused, top, ["fused_score"]).where(F.col("fused_score") >= min_score)
 
@@ -49,7 +54,7 @@ def rerank(
         "question_id",
         "passage_id",
         "passage",
-        "fused_score",
+        *fused.drop("question_id", "result_rank", "passage_id").columns,
         scorer(F.col("question"), F.col("passage")).cast("double").alias("rerank_score"),
     )
     return best_per_question(scored, limit, ["rerank_score", "fused_score"])

@@ -1,12 +1,14 @@
 """All questions and passages written here are made up for the tests."""
 
+import re
 from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tabloom.jobs.assistant.answers import Wording, bot_answer_prompts, keyword_search
+from tabloom.jobs.assistant.answers import Wording, bot_answer_prompts, keyword_search, retrieval_audit_log
 from tabloom.jobs.search import indexing, retrieval
 from tabloom.jobs.search.inputs import load_questions, passage_vectors, question_vectors
 from tabloom.ml.steps import load_pipeline
@@ -34,7 +36,8 @@ def index_path(spark, data_dir, tmp_path_factory) -> str:
 
 
 def test_many_questions_meet_the_passages_in_tiles(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(dense, "PASSAGES_PER_TILE", 500)
+    for name, size in {"PASSAGES_PER_TILE": 500, "QUESTIONS_PER_TILE": 80, "QUESTIONS_PER_PRODUCT": 30}.items():
+        monkeypatch.setattr(dense, name, size)
     questions, passages = question_vectors(spark, data_dir), passage_vectors(spark, data_dir)
     assert_same_rows(dense.dense_search(questions, passages, max_broadcast=80), dense.dense_search(questions, passages))
     cells = ann.build_cell_index(passages)
@@ -94,6 +97,21 @@ def test_recall_grows_with_search_effort(spark, data_dir):
     assert (sweep.num_docs + sweep.num_queries == len(usable(data_dir, "text_storage", "id"))).all()
 
 
+@pytest.mark.slow
+def test_the_default_sweep_climbs_to_nearly_full_recall(spark, data_dir):
+    sweep = retrieval.ann_benchmark_sweep(spark, data_dir).toPandas()
+    recall = sweep.pivot(index="setting_no", columns="k", values="recall")
+    assert recall.shape == (7, 5) and (recall.loc[7] >= 0.95).all() and recall.diff().min(axis=None) >= -0.02
+
+
+def test_centroids_are_fitted_to_every_vector(spark):
+    angle = F.col("id") % 2 * 2 + F.pow(F.col("id") / 4000, 4) / 2
+    passages = spark.range(4000).select("id", F.array(F.cos(angle), F.sin(angle))).toDF("passage_id", "dense")
+    sums = np.array([row.dense for row in passages.collect()]).reshape(-1, 2, 2).sum(axis=0)
+    centroids = ann.build_cell_index(passages, cells=2).centroids
+    assert np.allclose(sorted(centroids, reverse=True), sums / np.linalg.norm(sums, axis=1, keepdims=True), atol=1e-6)
+
+
 def test_recall_is_the_mean_share_per_question(table):
     truth, found = table(RANKED, [(1, 10, 1), (1, 11, 2), (2, 20, 1)]), table(RANKED, [(1, 11, 1), (1, 99, 2)])
     assert_same_rows(results.recall_at_k(found, truth, [1, 2]), [(1, 0.0), (2, 0.25)])
@@ -112,17 +130,45 @@ def test_the_caller_can_replace_scorer_and_list_sizes(spark, data_dir, index_pat
 
 
 @pytest.mark.slow
-def test_the_learned_reranker_reorders_the_fused_candidates(spark, table, data_dir, index_path, out_dir):
-    found = retrieval.cross_encoder_rerank(spark, data_dir, index_path, out_dir=out_dir).toPandas()
+def test_the_stored_cross_encoder_reorders_the_fused_candidates(spark, data_dir, index_path):
+    found = retrieval.cross_encoder_rerank(spark, data_dir, index_path).toPandas().sort_values("result_rank")
     fused = index.fused_candidates(load_questions(spark, data_dir), load_pipeline(spark, index_path)).toPandas()
     assert len(found.merge(fused, on=["question_id", "passage_id"])) == len(found)
     assert found.groupby("question_id").size().equals(fused.groupby("question_id").size().clip(upper=10))
 
-    unseen = [row["transcript"] for row in records(data_dir, "exam_answers") if len(row["transcript"] or "") > 200]
-    triples = [(" ".join(own.split()[3:8]), own, other) for own, other in zip(unseen[:100], unseen[100:])]
-    network, question = load_pipeline(spark, f"{out_dir}/reranker"), F.col("question")
-    prefers_own = network.score(question, F.col("own")) > network.score(question, F.col("other"))
-    assert table("question string, own string, other string", triples).where(prefers_own).count() >= 90
+    (stored,) = records(data_dir, "rerank_model")
+    predict = models.cross_encoder_from(stored["model_bytes"], stored["tokenizer_bytes"])
+    questions = {row["question_id"]: row["question"] or "" for row in records(data_dir, "questions")}
+    for row in found.sample(30, random_state=0).itertuples():
+        assert row.rerank_score == pytest.approx(predict([(questions[row.question_id], row.passage)])[0])
+    assert (found.groupby("question_id").rerank_score.diff().dropna() <= 1e-9).all()
+
+
+@pytest.mark.slow
+def test_raw_questions_are_answered_from_an_index_of_any_width(spark, data_dir, out_dir):
+    assert_same_rows(retrieval.search_from_raw_text(spark, data_dir, out_dir), texts.hybrid_from_raw_text(data_dir))
+    with pytest.raises(PySparkException, match="width of 64, not 1024"):
+        retrieval.search_from_raw_text(spark, data_dir, out_dir, models.hashing_encoder)
+
+
+@pytest.mark.slow
+def test_a_built_index_is_refreshed_in_place(spark, table, data_dir, out_dir):
+    built, path = sorted(indexing.search_build_index(spark, data_dir, out_dir).collect()), f"{out_dir}/index"
+    text = " ".join(built[5].terms + built[6].terms)
+    changes = [(built[0].id, text), (built[1].id, "too short"), (-7, f"<b>{text}</b>")]
+    batch = table("id bigint, passage string", changes)
+    points = indexing.refresh_index(batch, path)
+    assert_same_rows(points.where("origin = 'kept'").drop("origin"), built[1:])
+    assert_same_rows(read_table(spark, f"{path}/refresh_report"), [(1, 1, 1)])
+    with pytest.raises(PySparkException, match="width"):
+        indexing.refresh_index(batch, path, partial(models.hashing_encoder, 8))
+    assert_same_rows(indexing.refresh_index(batch, path).drop("origin"), points.drop("origin"))
+
+    vector = texts.hashed_vector("passage", text, 64).tolist()
+    question = table("question_id bigint, question string, embedding array<double>", [(1, text, vector)])
+    best = index.hybrid_search(question, load_pipeline(spark, path)).where("result_rank <= 2")
+    first_on_both_lists = [(-7, 1.0, 2 / 61), (built[0].id, 1.0, 2 / 62)]
+    assert_same_rows(best.select("passage_id", "dense_score", "fused_score"), first_on_both_lists)
 
 
 def test_a_pretrained_cross_encoder_reads_whole_passages(table, tmp_path):
@@ -145,7 +191,7 @@ def test_upserts_use_the_stored_vocabulary(table):
     built = index.build_search_index(table(PASSAGES, [(1, "багаж", [1.0]), (2, "питание", [1.0])]), dimensions=1)
     points = built.upsert(table(PASSAGES, [(2, "багаж новое", None), (3, "новое", [-2.0])])).points
     expected = [(1, "багаж", [1.0], [0], [1.0]), (2, "багаж новое", None, [0], [1.0]), (3, "новое", [-1.0], [], [])]
-    assert_same_rows(points, expected)
+    assert_same_rows(points, [(*row, origin) for row, origin in zip(expected, ("kept", "replaced", "inserted"))])
 
 
 def test_upserting_twice_leaves_the_same_points(table, out_dir):
@@ -178,4 +224,18 @@ def test_prompts_hold_the_packed_context_and_are_logged(spark, data_dir, out_dir
         else:
             assert (row.prompt, row.reply) == (None, "Nothing.")
     audit = read_table(spark, f"{out_dir}/audit_log").select("fragment_count", "context_chars")
-    assert_same_rows(audit, prompts.select(F.size("passage_ids"), "context_chars"))
+    assert_same_rows(audit, prompts.where("status = 'ready'").select(F.size("passage_ids"), "context_chars"))
+
+
+def test_the_audit_log_keeps_earlier_entries_and_the_callers_replies(spark, table, data_dir, out_dir):
+    entries = retrieval_audit_log(spark, data_dir, out_dir).collect()
+    logged = [(e.question_id, "ready", e.passage_ids, "\n\n".join(e.fragments), sum(e.fragment_chars)) for e in entries]
+    assert_same_rows(logged, [row for row in texts.packed_contexts(data_dir) if row[1] == "ready"])
+    asked = {row["question_id"]: row for row in records(data_dir, "questions")}
+    for entry, question in ((entry, asked[entry.question_id]) for entry in entries):
+        assert entry.asked_time == f"{question['asked_at']:%Y-%m-%d %H:%M:%S}"
+        assert entry.question == re.sub(r'[:,.!?()*+/"-]', " ", question["question"])
+
+    replies = table("question_id bigint, reply string", [(1, "ответ")])
+    assert_same_rows(retrieval_audit_log(spark, data_dir, out_dir, replies), entries * 2)
+    assert_same_rows(read_table(spark, f"{out_dir}/reply_log"), [(1, "ответ", 5)])
