@@ -5,6 +5,7 @@ the date and position, and units never affect each other. A unit of ordinary siz
 task. A unit too large for that is split twice over: holders are replayed in parallel, given a guess of which
 requests find room, and pools in parallel, given what the holders take and return. The two passes alternate
 until they agree. Each turn settles at least the earliest wrong guess, so the result is that of a replay in order.
+After the first turn, only holders with a wrong guess are replayed, and only pools to which they then do something new.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
@@ -40,7 +42,9 @@ Event = dict[str, Any]
 DECISION_SCHEMA = "id bigint, outcome string, slot_id bigint"
 MOVE_SCHEMA = """
     oke string, crew_position string, day int, requested_at timestamp_ntz, id bigint, kind string,
-    outcome string, returns_kind string, returns_id bigint"""
+    tab_number bigint, outcome string, returns_kind string, returns_id bigint"""
+OFFER_SCHEMA = f"oke string, crew_position string, day int, tab_number bigint, {DECISION_SCHEMA}"
+HOLDER, POOL = ["oke", "tab_number"], ["oke", "crew_position", "day"]
 
 
 class Holdings:
@@ -79,7 +83,7 @@ def replay_requests(requests: DataFrame, slots: DataFrame, max_events_per_task:
     stored = slots.select(*shared, "id", F.lit("slot").alias("kind")).dropna(subset=["oke", "day"])
     events = materialize(union_all([asked, stored]))
 
-    large_units = _units_worth_splitting(events, max_events_per_task)
+    large_units = events.groupBy("oke").count().where(F.col("count") > max_events_per_task).select("oke")
     if large_units.isEmpty():
         decisions = _replay(events, ["oke"], _decide_unit, DECISION_SCHEMA)
     else:
@@ -117,13 +121,6 @@ def day_off_booking_replay(spark: SparkSession, data_dir: str, out_dir: str | No
     return decided.select("request_id", "outcome", "slot_id")
 
 
-def _units_worth_splitting(events: DataFrame, max_events: int) -> DataFrame:
-    """One person's requests are decided in order either way, so a unit's busiest holder does not count."""
-    busiest = F.zeroifnull(F.max(F.when(F.col("tab_number").isNotNull(), F.col("count"))))
-    units = events.groupBy("oke", "tab_number").count().groupBy("oke").agg((F.sum("count") - busiest).alias("events"))
-    return units.where(F.col("events") > max_events).select("oke")
-
-
 def _replay(
     events: DataFrame, by: Sequence[str], decide: Callable[[Iterable[Event]], Iterator[dict]], schema: str
 ) -> DataFrame:
@@ -162,17 +159,53 @@ def _decide_unit(events: Iterable[Event]) -> Iterator[dict]:
             yield {"id": event["id"], "outcome": "booked", "slot_id": heapq.heappop(free)}
 
 
+@dataclass(frozen=True)
+class _Revisable:
+    """A stored table in which the rows of single groups can be replaced without rewriting the others."""
+
+    by: list[str]
+    original: DataFrame
+    groups: DataFrame | None = None
+    revisions: DataFrame | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        if self.groups is None:
+            return self.original
+        return lookup_join(self.original, self.groups, self.by, "anti").unionByName(self.revisions)
+
+    def revised(self, groups: DataFrame, rows: DataFrame) -> _Revisable:
+        if self.groups is not None:
+            rows = materialize(lookup_join(self.revisions, groups, self.by, "anti").unionByName(rows))
+            groups = materialize(self.groups.union(groups).distinct())
+        return replace(self, groups=groups, revisions=rows)
+
+
 def _replay_in_turns(events: DataFrame) -> DataFrame:
     free_slots, of_holders = events.where(F.col("tab_number").isNull()), events.where(F.col("tab_number").isNotNull())
-    guessed = of_holders.withColumn("has_room", F.lit(True))
     outcome, has_room = F.col("outcome"), F.col("slot_id").isNotNull()
-    while True:
-        moves = _replay(guessed, ["oke", "tab_number"], _decide_holder, MOVE_SCHEMA)
-        pools = union_all([moves, free_slots.drop("tab_number")])
-        offers = materialize(_replay(pools, ["oke", "crew_position", "day"], _offer_slots, DECISION_SCHEMA))
-        if offers.where(F.when(has_room, outcome == "full").otherwise(outcome == "booked")).isEmpty():
-            return offers.withColumn("slot_id", F.when(outcome == "booked", F.col("slot_id")))
-        guessed = of_holders.join(offers.select("id", has_room.alias("has_room")), "id", "left")
+    is_wrong = F.when(has_room, outcome == "full").otherwise(outcome == "booked")
+
+    def only(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return lookup_join(rows, groups, groups.columns, "semi")
+
+    def replay_holders(guessed: DataFrame) -> DataFrame:
+        return materialize(_replay(guessed, HOLDER, _decide_holder, MOVE_SCHEMA))
+
+    def replay_pools(moved: DataFrame) -> DataFrame:
+        return materialize(_replay(moved, POOL, _offer_slots, OFFER_SCHEMA))
+
+    moves = _Revisable(HOLDER, replay_holders(of_holders.withColumn("has_room", F.lit(True))))
+    newest_offers = replay_pools(union_all([moves.rows, free_slots]))
+    offers = _Revisable(POOL, newest_offers)
+    while not (holders := materialize(newest_offers.where(is_wrong).select(*HOLDER).distinct())).isEmpty():
+        guesses = only(offers.rows, holders).select("id", has_room.alias("has_room"))
+        before, after = only(moves.rows, holders), replay_holders(only(of_holders, holders).join(guesses, "id", "left"))
+        changed = before.unionByName(after).groupBy(*after.columns).count().where(F.col("count") == 1)
+        pools, moves = materialize(changed.select(*POOL).distinct()), moves.revised(holders, after)
+        newest_offers = replay_pools(only(union_all([moves.rows, free_slots]), pools))
+        offers = offers.revised(pools, newest_offers)
+    return offers.rows.select("id", "outcome", F.when(outcome == "booked", F.col("slot_id")).alias("slot_id"))
 
 
 def _decide_holder(events: Iterable[Event]) -> Iterator[dict]:
@@ -207,6 +240,6 @@ def _offer_slots(moves: Iterable[Event]) -> Iterator[dict]:
             if slot_id is not None:
                 heapq.heappush(free, slot_id)
         else:
-            yield {"id": move["id"], "outcome": move["outcome"], "slot_id": free[0] if free else None}
+            yield {**move, "slot_id": free[0] if free else None}
             if free and move["outcome"] in ("booked", "full"):
                 taken_by[move["id"]] = heapq.heappop(free)
