@@ -10,8 +10,8 @@ from pyspark.sql.types import StructField, StructType, VariantType
 from tabloom.functions.columns import constant
 from tabloom.functions.numbers import is_unreadable_decimal, parse_decimal, value_for
 from tabloom.jobs import job
-from tabloom.jobs.risk.records import HEADERS, NUMERIC_FEATURES, load_patients, read_features, with_features
-from tabloom.jobs.risk.training import train_quick_model
+from tabloom.jobs.risk.records import HEADERS, NUMERIC_FEATURES, read_features, with_features
+from tabloom.jobs.risk.training import own_model
 from tabloom.ml.metrics import prediction_summary
 from tabloom.ml.steps import load_pipeline
 from tabloom.operators.sets import union_all
@@ -22,6 +22,7 @@ from tabloom.sources.json_records import parse_json_object, write_json, write_pr
 from tabloom.sources.snapshots import write_table, write_tables
 from tabloom.sources.uploads import (
     CsvLayout,
+    accepted_uploads,
     as_csv_files,
     parse_csv_uploads,
     publish_files,
@@ -69,8 +70,8 @@ def risk_validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_csv_uploads(files: DataFrame, model_path: str, out_dir: str) -> DataFrame:
     """Score every record of the acceptable patient CSV files; without an id column, records are numbered.
 
-    Writes the ``scores``; per file, ``predictions_csv``, ``predictions_json`` and ``risk_counts``; and the
-    ``refused_files`` and ``rejected_records`` with their reasons.
+    Writes the ``scores``; for every accepted file, even one without a scored record, ``predictions_csv``,
+    ``predictions_json`` and ``risk_counts``; and the ``refused_files`` and ``rejected_records`` with their reasons.
     """
     spark = files.sparkSession
     model = load_pipeline(spark, model_path)
@@ -82,9 +83,10 @@ def score_csv_uploads(files: DataFrame, model_path: str, out_dir: str) -> DataFr
     )
     scores = write_table(scored, f"{out_dir}/scores")
 
-    predicted = scores.where(F.col("status") == "scored")
+    accepted = accepted_uploads(parsed)
+    predicted = union_all([scores.where(F.col("status") == "scored"), accepted])
     reports = {
-        "risk_counts": prediction_summary(scores, ["file_path"]),
+        "risk_counts": accepted.join(prediction_summary(scores, ["file_path"]), "file_path", "left").fillna(0),
         "refused_files": refused_uploads(parsed),
         "rejected_records": scores.select("file_path", "record_no", "id", F.inline("problems")),
     }
@@ -109,7 +111,7 @@ def risk_score_csv_uploads(
 ) -> DataFrame:
     """Score the stored patient CSV uploads; without ``model_path``, a model is first trained and saved."""
     out_dir = out_dir or run_folder(spark, "risk-csv")
-    model_path = model_path or train_quick_model(load_patients(spark, data_dir), f"{out_dir}/model")
+    model_path = model_path or own_model(spark, data_dir, out_dir)
     return score_csv_uploads(load_uploads(spark, data_dir, "risk_csv"), model_path, out_dir)
 
 
@@ -147,7 +149,7 @@ def risk_score_json_requests(
 ) -> DataFrame:
     """Label the stored JSON requests as high or low risk; without ``model_path``, a model is first trained."""
     out_dir = out_dir or run_folder(spark, "risk-json")
-    model_path = model_path or train_quick_model(load_patients(spark, data_dir), f"{out_dir}/model")
+    model_path = model_path or own_model(spark, data_dir, out_dir)
     return score_json_requests(load_uploads(spark, data_dir, "risk_json"), model_path, out_dir)
 
 

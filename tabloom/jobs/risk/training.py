@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tabloom.jobs import job
 from tabloom.jobs.risk.features import fit_risk_features, usable_records
 from tabloom.jobs.risk.records import LABEL, STORED_AS_NUMBERS, labelled, load_patients
-from tabloom.ml.boosting import BoostedTrees, Schedule, boost_with_early_stopping
+from tabloom.ml.boosting import Schedule, boost_with_early_stopping
 from tabloom.ml.explain import IMPORTANCE_SCHEMA, feature_importance
-from tabloom.ml.learners import boosted_classifier, training_set
+from tabloom.ml.learners import Predictor, training_set
 from tabloom.ml.metrics import threshold_sweep
 from tabloom.ml.preparation import Assembler, fit_imputer
 from tabloom.ml.scoring import ThresholdClassifier
@@ -20,7 +20,7 @@ from tabloom.ml.steps import Fit, cleaning_pipeline, save_pipeline
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import run_folder
 from tabloom.plans.sizing import small_frame
-from tabloom.sources.snapshots import write_table, write_tables
+from tabloom.sources.snapshots import table_exists, write_table, write_tables
 
 # Slightly under one half: missing a patient at risk costs more than a false alarm.
 THRESHOLD = 0.48
@@ -69,14 +69,12 @@ def risk_loss_curve(spark: SparkSession, data_dir: str, schedule: Schedule = Sch
     return curve
 
 
-def train_quick_model(patients: DataFrame, path: str, trees: int = 15, learning_rate: float = 0.3) -> str:
-    """Fit a short, bold ensemble on all usable patients and save it at ``path``, for jobs given no model."""
-    features = fit_risk_features(usable_records(patients)[0])
-    with training_set(_prepared(features.step, features.records), classes=2) as data:
-        predictor = boosted_classifier(data, trees, learning_rate, balanced=True)
-    model = ThresholdClassifier(PipelineModel([features.step, predictor]), THRESHOLD)
-    save_pipeline(patients.sparkSession, model, path)
-    return path
+def own_model(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """For jobs given no model: the path of the one that ``risk_train_model`` saves under ``out_dir`` on first use."""
+    folder = f"{out_dir}/training"
+    if not table_exists(spark, f"{folder}/model"):
+        risk_train_model(spark, data_dir, folder)
+    return f"{folder}/model"
 
 
 def _prepared(preparation: Transformer, records: DataFrame) -> DataFrame:
@@ -85,6 +83,6 @@ def _prepared(preparation: Transformer, records: DataFrame) -> DataFrame:
 
 def _boost(
     preparation: Transformer, train: DataFrame, validation: DataFrame, schedule: Schedule
-) -> tuple[BoostedTrees, DataFrame]:
+) -> tuple[Predictor, DataFrame]:
     with training_set(_prepared(preparation, train), classes=2) as data:
         return boost_with_early_stopping(data, _prepared(preparation, validation), schedule)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import constant
-from tabloom.ml.boosting import BoostedTrees
 from tabloom.ml.learners import Predictor
 from tabloom.plans.arrays import as_lists, as_matrix
 from tabloom.plans.lineage import run_folder
@@ -40,7 +39,7 @@ class _Leaf(NamedTuple):
     shares: np.ndarray
 
 
-def feature_importance(ensemble: Predictor | BoostedTrees, names: Sequence[str]) -> list[Importance]:
+def feature_importance(ensemble: Predictor, names: Sequence[str]) -> list[Importance]:
     """The features by falling importance, ties in name order."""
     shares = dict(zip(names, ensemble.importances, strict=True))
     ordered = sorted(names, key=lambda name: (-shares[name], name))

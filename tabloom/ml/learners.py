@@ -7,6 +7,7 @@ probability of class 1 for two classes, otherwise the predicted class or value.
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.numbers import value_for
 from tabloom.ml.least_squares import fit_non_negative
 from tabloom.ml.steps import Step
+from tabloom.plans.lineage import enable_checkpoints
 from tabloom.plans.sizing import collect_bounded
 
 SEED = 42
@@ -114,9 +116,11 @@ def training_set(labelled: DataFrame, classes: int | None = None) -> Iterator[Tr
     cores = labelled.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
     place = F.xxhash64("row_id" if "row_id" in labelled.columns else "*")
-    cached = labelled.withColumn("_place", place).repartition(tasks, "_place").sortWithinPartitions("_place").persist()
+    placed = labelled.withColumn("_place", place).repartition(tasks, "_place").sortWithinPartitions("_place")
+    # Spark shares one cache among equal plans; the tag keeps a concurrent search from releasing this one.
+    cached = placed.withColumn("_tag", F.lit(uuid.uuid4().hex)).persist()
     try:
-        yield TrainingSet(cached.drop("_place"), counts, classes)
+        yield TrainingSet(cached.drop("_place", "_tag"), counts, classes)
     finally:
         cached.unpersist()
 
@@ -231,7 +235,8 @@ def boosted_classifier(
     min_leaf: int = 1,
     balanced: bool = False,
 ) -> Predictor:
-    """A short run of gradient boosting for two classes; see ``tabloom.ml.boosting`` for long ones."""
+    """Gradient boosting for two classes; ``tabloom.ml.boosting`` adds early stopping."""
+    enable_checkpoints(data.cached.sparkSession)
     boosting = GBTClassifier(maxIter=iterations, stepSize=learning_rate, **_tree_settings(max_depth, min_leaf))
     return data.fit(boosting, balanced)
 

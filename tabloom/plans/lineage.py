@@ -25,6 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib's long iterations cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing else uses, grouped by application for easy expiry."""
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex[:12]}"

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.jobs import job
-from tabloom.jobs.risk.records import load_patients, read_features
+from tabloom.jobs.risk.records import read_features
 from tabloom.jobs.risk.scoring import score_records
-from tabloom.jobs.risk.training import train_quick_model
+from tabloom.jobs.risk.training import own_model
 from tabloom.ml.steps import load_pipeline
 from tabloom.plans.lineage import run_folder
 from tabloom.sources.catalog import stream_table
-from tabloom.sources.snapshots import table_exists
 from tabloom.streaming.runner import run_stream
 
 
@@ -35,8 +34,5 @@ def stream_risk_scoring(
 ) -> DataFrame:
     """Score the patient table as a stream. Without ``model_path``, the first run trains and saves a model."""
     out_dir = out_dir or run_folder(spark, "risk-stream")
-    own_model = f"{out_dir}/model"
-    if model_path is None and not table_exists(spark, own_model):
-        train_quick_model(load_patients(spark, data_dir), own_model)
     records = stream_table(spark, data_dir, "patients", files_per_batch)
-    return score_stream(records, model_path or own_model, out_dir, seconds)
+    return score_stream(records, model_path or own_model(spark, data_dir, out_dir), out_dir, seconds)

@@ -9,8 +9,8 @@ import pytest
 
 from tabloom.jobs.risk import scoring, training
 from tabloom.jobs.risk.records import HEADERS, LABEL, load_patients, read_features
-from tabloom.ml.boosting import Schedule
 from tabloom.ml.steps import load_pipeline
+from tabloom.plans.concurrency import run_concurrently
 from tabloom.sources.delimited import read_csv
 from tabloom.sources.snapshots import latest_folder, read_table
 from tabloom.streaming.risk import stream_risk_scoring
@@ -19,16 +19,26 @@ from tests.support import assert_same_rows, frame, roc_auc
 
 pytestmark = pytest.mark.slow
 
-SHORT_SCHEDULE = Schedule(max_trees=75)
+
+@pytest.fixture(scope="module")
+def trained(spark, data_dir, tmp_path_factory):
+    """The folder of the model and the loss curve, both from the full schedule."""
+    folder = str(tmp_path_factory.mktemp("risk-model"))
+    return run_concurrently(
+        spark,
+        lambda: training.own_model(spark, data_dir, folder).removesuffix("/model"),
+        lambda: training.risk_loss_curve(spark, data_dir).toPandas().set_index("round_no"),
+    )
 
 
 @pytest.fixture(scope="module")
-def model_path(spark, data_dir, tmp_path_factory) -> str:
-    return training.train_quick_model(load_patients(spark, data_dir), str(tmp_path_factory.mktemp("risk-model")))
+def model_path(trained) -> str:
+    return f"{trained[0]}/model"
 
 
-def test_the_model_generalises_and_a_reloaded_copy_scores_alike(spark, data_dir, out_dir):
-    result = training.risk_train_model(spark, data_dir, out_dir, SHORT_SCHEDULE)
+def test_the_model_generalises_and_a_reloaded_copy_scores_alike(spark, data_dir, trained):
+    out_dir, _ = trained
+    result = read_table(spark, f"{out_dir}/scores")
     scores = result.toPandas()
     for _, own in scores.groupby(LABEL):
         assert np.allclose(own.split_name.value_counts().sort_index(), np.array([0.2, 0.6, 0.2]) * len(own), atol=1)
@@ -44,10 +54,10 @@ def test_the_model_generalises_and_a_reloaded_copy_scores_alike(spark, data_dir,
     assert read_table(spark, f"{out_dir}/importances").toPandas().importance.sum() == pytest.approx(1)
 
 
-def test_the_loss_falls_from_that_of_a_coin(spark, data_dir):
-    curve = training.risk_loss_curve(spark, data_dir, SHORT_SCHEDULE).toPandas().set_index("round_no")
-    assert list(curve.index) == list(range(1, 76))
-    assert 0.68 < curve.train_loss[1] < np.log(2) and curve.train_loss.is_monotonic_decreasing
+def test_the_loss_falls_in_small_steps_until_patience_runs_out(trained):
+    _, curve = trained
+    assert list(curve.index) == list(range(1, min(curve.validation_loss.idxmin() + 30, 500) + 1))
+    assert curve.train_loss[1] < np.log(2) and curve.train_loss.diff().dropna().between(-0.002, 0, "neither").all()
     assert list(curve.index[curve.is_best]) == [curve.validation_loss.idxmin()]
     assert curve.validation_loss.min() < 0.68
 
@@ -66,6 +76,30 @@ def test_csv_uploads_are_scored_record_by_record(spark, data_dir, out_dir, model
     assert (refused["odd/latin.csv"], refused["odd/few.csv"]) == ("undecodable", "missing_columns")
 
 
+def test_accepted_files_without_a_scored_record_get_their_outputs(spark, table, out_dir, model_path):
+    header = "Age,BMI,Diabetes,Systolic blood pressure,Diastolic blood pressure\n"
+    files = [("bare.csv", header.encode()), ("rejected.csv", f"{header}old,1,1,1,1".encode())]
+    scoring.score_csv_uploads(table("file_path string, file_bytes binary", files), model_path, out_dir)
+    assert_same_rows(read_table(spark, f"{out_dir}/risk_counts"), [("bare.csv", 0, 0, 0), ("rejected.csv", 0, 0, 1)])
+    assert [path.read_text() for path in Path(out_dir, "predictions_csv").glob("*/*.csv")] == ["id,prediction\n"] * 2
+    lines = [line for path in Path(out_dir, "predictions_json").glob("*/*.json") for line in path.read_text().split()]
+    replies = [{"file_path": name, "predictions": {}, "total": 0} for name, _ in files]
+    assert [*map(json.loads, sorted(lines))] == replies
+
+
+def test_trailing_text_and_unreadable_values_are_never_scored(table, out_dir, model_path):
+    statuses = {
+        '{"Age":1},null] junk': "malformed",
+        '{"Age":1},{"_seal":"0"}] junk': "malformed",
+        '{"Age":{"a":1,"a":2}}': "rejected",
+        '{"Gender":[{"a":1,"a":2}],"Age":1}': "rejected",
+        '{"other":{"a":1,"a":2},"Age":1e-3}': "scored",
+    }
+    requests = table("file_path string, file_bytes binary", [(text, text.encode()) for text in statuses])
+    answers = scoring.score_json_requests(requests, model_path, out_dir)
+    assert dict(answers.select("file_path", "status").collect()) == statuses
+
+
 def test_json_requests_are_answered_one_by_one(spark, data_dir, out_dir, model_path):
     result = scoring.risk_score_json_requests(spark, data_dir, out_dir, model_path)
     assert_same_rows(result.select("file_path", "status"), json_statuses(data_dir))
