@@ -1,4 +1,9 @@
-"""Keeping the user table current from field updates that may come late or twice."""
+"""Keeping the user table current from field updates that may come late or twice.
+
+The stored table holds the users' rows, followed by rows of changes: per field, the moment and value of the latest
+update. A batch only appends its own changes, reading resolves them, and at intervals they are folded into the
+users' rows. Only a later update wins, so late, repeated and replayed requests need no watermark.
+"""
 
 from __future__ import annotations
 
@@ -7,42 +12,50 @@ from pyspark.sql import functions as F
 
 from tabloom.jobs import job
 from tabloom.jobs.crew.users import REQUEST_ORDER
-from tabloom.operators.upkeep import add_column, latest_field_changes
+from tabloom.operators.upkeep import latest_field_changes
 from tabloom.plans.lineage import run_folder
 from tabloom.sources.catalog import load_table, stream_table
-from tabloom.sources.snapshots import read_table, table_exists, write_table
+from tabloom.sources.snapshots import current_folders, read_table, table_exists, write_table
+from tabloom.streaming.once import BATCHES_PER_COMPACTION
 from tabloom.streaming.runner import run_stream
 
 STREAMED_FIELDS = ("city", "oke", "crew_position", "last_date")
-MOMENT_TYPE = "struct<requested_at: timestamp_ntz, request_id: bigint>"
+CHANGES = {name: f"{name}_change" for name in STREAMED_FIELDS}
+CHANGE_TYPE = "struct<moment: struct<requested_at: timestamp_ntz, request_id: bigint>, value: string>"
 
 
-def merge_update_stream(requests: DataFrame, crew: DataFrame, out_dir: str, seconds: float | None = None) -> DataFrame:
-    """Merge each batch of ``set`` requests into the stored ``crew``, and return it.
+def read_crew(spark: SparkSession, path: str) -> DataFrame:
+    """The stored users with all changes so far applied."""
+    stored = read_table(spark, path)
+    latest = F.struct(*[F.max(change).alias(change) for change in CHANGES.values()])
+    pending = stored.where(~F.col("is_user")).groupBy("user_id").agg(latest.alias("pending"))
+    winners = {change: F.greatest(change, f"pending.{change}") for change in CHANGES.values()}
+    values = {name: F.nvl2(change, f"{change}.value", name) for name, change in CHANGES.items()}
+    users = stored.where("is_user").join(pending, "user_id", "left")
+    return users.withColumns(winners).withColumns(values).drop("pending")
 
-    Beside each field the table keeps ``<field>_set_by``, the moment of the update that set it. Only a later
-    update replaces it, so late, repeated and replayed requests need no watermark.
-    """
-    spark, path = requests.sparkSession, f"{out_dir}/crew"
 
-    def current() -> DataFrame:
-        users = read_table(spark, path) if table_exists(spark, path) else crew
-        for name in STREAMED_FIELDS:
-            users = add_column(users, f"{name}_set_by", MOMENT_TYPE)
-        return users
+def merge_update_stream(
+    requests: DataFrame,
+    crew: DataFrame,
+    out_dir: str,
+    seconds: float | None = None,
+    batches_per_compaction: int = BATCHES_PER_COMPACTION,
+) -> DataFrame:
+    """Merge each batch of ``set`` requests into the stored ``crew``, and return it."""
+    spark, path = requests.sparkSession, f"{out_dir}/crew"
+    if not table_exists(spark, path):
+        unchanged = dict.fromkeys(CHANGES.values(), F.lit(None).cast(CHANGE_TYPE))
+        write_table(crew.withColumns({**unchanged, "is_user": F.lit(True)}), path)
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        users, merged = current(), {}
-        for name in STREAMED_FIELDS:
-            change, set_by = F.col(f"{name}_change"), F.col(f"{name}_set_by")
-            is_newer = change.isNotNull() & (set_by.isNull() | (change["moment"] > set_by))
-            merged[name] = F.when(is_newer, change["value"]).otherwise(F.col(name))
-            merged[f"{name}_set_by"] = F.when(is_newer, change["moment"]).otherwise(set_by)
         changes = latest_field_changes(batch, "user_id", STREAMED_FIELDS, REQUEST_ORDER)
-        write_table(users.join(changes, "user_id", "left").withColumns(merged).select(*users.columns), path)
+        write_table(changes.withColumn("is_user", F.lit(False)), path, "append")
+        if len(current_folders(spark, path)) > batches_per_compaction:
+            write_table(read_crew(spark, path), path)
 
     run_stream(spark, requests.where(F.col("kind") == "set").writeStream.foreachBatch(merge_batch), out_dir, seconds)
-    return current()
+    return read_crew(spark, path)
 
 
 @job
@@ -57,5 +70,5 @@ def stream_crew_updates(
     out_dir = out_dir or run_folder(spark, "crew-stream")
     requests = stream_table(spark, data_dir, "crew_requests", files_per_batch)
     users = merge_update_stream(requests, load_table(spark, data_dir, "crew"), out_dir, seconds)
-    updated_at = F.greatest(*[f"{name}_set_by.requested_at" for name in STREAMED_FIELDS])
+    updated_at = F.greatest(*[f"{change}.moment.requested_at" for change in CHANGES.values()])
     return users.select("user_id", *STREAMED_FIELDS, updated_at.alias("updated_at"))

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tabloom.functions.text import digest
 from tabloom.jobs import job
 from tabloom.jobs.assistant.messages import read_attachments
-from tabloom.operators.upkeep import delete_by_key
 from tabloom.plans.lineage import materialize, run_folder
 from tabloom.plans.sizing import spread
 from tabloom.sources.catalog import load_table, stream_table
-from tabloom.sources.snapshots import read_table_or_empty, write_table
+from tabloom.streaming.once import AppendOnceTable
 from tabloom.streaming.runner import run_stream
 from tabloom.text.corpus import chunk_sections
 
@@ -22,25 +21,17 @@ PASSAGE_SCHEMA = "digest binary, passage string"
 def ingest_stream(
     messages: DataFrame, crew: DataFrame, known_passages: DataFrame, out_dir: str, seconds: float | None = None
 ) -> DataFrame:
-    """Append every section not seen before to ``new_passages``, and return that table.
-
-    The table's own digests are the memory of what is stored. Unlike streaming state, that has no horizon and
-    no size limit, and a batch that is run again adds nothing.
-    """
-    spark, path = messages.sparkSession, f"{out_dir}/new_passages"
-    known = materialize(known_passages.select(digest("passage").alias("digest")))
+    """Append every section not seen before to ``new_passages``, and return that table."""
+    spark, known = messages.sparkSession, known_passages.select(digest("passage").alias("digest"))
+    stored = AppendOnceTable(spark, f"{out_dir}/new_passages", PASSAGE_SCHEMA, "digest", known)
 
     def ingest_batch(batch: DataFrame, _batch_id: int) -> None:
         documents = materialize(read_attachments(batch, crew).select("full_text"))
         texts = chunk_sections(spread(documents), "full_text").select("passage").distinct()
-        sections = materialize(texts.withColumn("digest", digest("passage")))
-        stored = known.union(read_table_or_empty(spark, path, PASSAGE_SCHEMA).select("digest"))
-        # Looking the batch up in the store, and not the reverse, spares the store a shuffle when the batch is small.
-        repeated = stored.join(sections, "digest", "semi")
-        write_table(delete_by_key(sections, repeated, "digest"), path, "append")
+        stored.append(texts.withColumn("digest", digest("passage")))
 
     run_stream(spark, messages.writeStream.foreachBatch(ingest_batch), out_dir, seconds)
-    return read_table_or_empty(spark, path, PASSAGE_SCHEMA).select("passage", F.length("passage").alias("chars"))
+    return stored.read().select("passage", F.length("passage").alias("chars"))
 
 
 @job

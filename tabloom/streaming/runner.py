@@ -13,6 +13,7 @@ from tabloom.sources.snapshots import write_table
 
 PROGRESS_SCHEMA = "batch_id bigint, started_at string, input_rows bigint, milliseconds bigint"
 REPORT_SECONDS = 60
+CHECKPOINT = "checkpoint"
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, out_dir: str, seconds: float | None = None) -> None:
@@ -22,7 +23,7 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, out_dir: str, seco
     """
     trigger = {"availableNow": True} if seconds is None else {"processingTime": "1 second"}
     deadline = time.monotonic() + (math.inf if seconds is None else seconds)
-    query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
+    query = writer.option("checkpointLocation", f"{out_dir}/{CHECKPOINT}").trigger(**trigger).start()
     reported = -1
     try:
         while (left := deadline - time.monotonic()) > 0 and not query.awaitTermination(min(left + 1, REPORT_SECONDS)):

@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -5,9 +6,9 @@ import pytest
 
 from tabloom.jobs.crew import replay, slots, users
 from tabloom.jobs.crew.rules import load_slot_requests
-from tabloom.sources.catalog import load_table
+from tabloom.sources.catalog import SCHEMAS, load_table, stream_table
 from tabloom.sources.delimited import read_csv
-from tabloom.sources.snapshots import latest_folder, read_table
+from tabloom.sources.snapshots import current_folders, latest_folder, read_table
 from tabloom.streaming import crew as crew_stream
 from tests.brute_force import requests
 from tests.odd_rows import USER
@@ -26,6 +27,27 @@ def test_units_too_large_for_one_task_are_decided_alike(spark, data_dir):
     assert_same_rows(decided.select("request_id", "outcome", "slot_id"), requests.day_off_booking_replay(data_dir))
 
 
+@pytest.mark.slow
+def test_a_chain_of_competing_holders_replays_only_those_concerned(table, monkeypatch):
+    # Each holder has room for one more day and finds the first choice taken by the holder before.
+    days = [f"{day:02d}.03.2024" for day in range(1, 16, 2)]
+    stored = [(n, day, None, "unit", "БП") for n, day in enumerate(days)]
+    stored += [(100 + 2 * n + month, f"01.0{5 + month}.2024", n, "unit", "БП") for n in range(200) for month in (0, 1)]
+    wishes = [(0, 0)] + [(holder, holder + step) for holder in range(1, 8) for step in (-1, 0)]
+    moment = datetime(2024, 2, 1)
+    asked = [(n, moment, "book", days[day], holder, "unit", "БП") for n, (holder, day) in enumerate(wishes)]
+    shared = "slot_date string, tab_number bigint, oke string, crew_position string"
+    asked = table(f"request_id bigint, requested_at timestamp_ntz, kind string, {shared}", asked)
+
+    replayed, in_tasks = [], replay._replay
+    monkeypatch.setattr(replay, "_replay", lambda rows, *rest: replayed.append(rows.count()) or in_tasks(rows, *rest))
+    decided = replay.replay_requests(asked, table(f"id bigint, {shared}", stored), max_events_per_task=10)
+    expected = [(n, "booked", day) if day == holder else (n, "full", None) for n, (holder, day) in enumerate(wishes)]
+    assert_same_rows(decided.select("request_id", "outcome", "slot_id"), expected)
+    _, all_holders, _, *later_turns = replayed
+    assert all_holders > 400 and max(later_turns) < 10
+
+
 def test_assigned_slots_carry_their_holders(spark, data_dir, out_dir):
     granted = slots.day_off_assign_slots(spark, data_dir, out_dir).dropna().select("slot_id", "tab_number")
     before = load_table(spark, data_dir, "day_off").select("id", "tab_number")
@@ -78,3 +100,16 @@ def test_late_and_repeated_updates_change_nothing(spark, data_dir, tmp_path, out
         streamed = crew_stream.stream_crew_updates(spark, str(tmp_path), out_dir, files_per_batch=1)
     _, expected = run_sql(Path(crew_stream.__file__).parent / "sql/stream_crew_updates.sql", data_dir)
     assert_same_rows(streamed, expected)
+
+
+@pytest.mark.slow
+def test_a_small_batch_writes_only_its_changes_until_they_are_folded_in(spark, table, data_dir, tmp_path, out_dir):
+    crew, sizes = load_table(spark, data_dir, "crew"), []
+    for day, city in ((5, "Омск"), (9, None), (7, "Тула")):
+        update = table(SCHEMAS["crew_requests"], [(day, USER, datetime(2024, 2, day), "set", None, None, "city", city)])
+        update.write.parquet(f"{tmp_path}/crew_requests.parquet", "append")
+        arriving = stream_table(spark, str(tmp_path), "crew_requests")
+        merged = crew_stream.merge_update_stream(arriving, crew, out_dir, batches_per_compaction=2)
+        sizes.append([spark.read.parquet(folder).count() for folder in current_folders(spark, f"{out_dir}/crew")])
+    assert sizes == [[crew.count(), 1], [crew.count()], [crew.count(), 1]]
+    assert_same_rows(merged.where(f"user_id = {USER}").select("city"), [(None,)])

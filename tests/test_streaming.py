@@ -1,7 +1,9 @@
 import pytest
 
 from tabloom.sources.snapshots import read_table
+from tabloom.streaming import once
 from tabloom.streaming.runner import run_stream
+from tests.support import assert_same_rows
 
 
 @pytest.mark.slow
@@ -19,3 +21,13 @@ def test_a_following_stream_picks_up_files_that_arrive_while_it_runs(spark, tmp_
     assert seen == ["a", "b", "c"]
     progress = read_table(spark, f"{out_dir}/progress").select("batch_id", "input_rows")
     assert sorted(progress.collect()) == [(0, 2), (1, 1)]
+
+
+def test_a_small_batch_is_looked_up_in_its_own_buckets_only(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(once, "KEYS_PER_BUCKET", 50)
+    monkeypatch.setattr(once, "BATCHES_PER_COMPACTION", 2)
+    stored = once.AppendOnceTable(spark, out_dir, "id bigint", "id", known=spark.range(1000))
+    assert spark.read.parquet(*stored.folders_to_search(spark.range(1))).count() < 100
+    for start in (998, 1000, 1001):
+        stored.append(spark.range(start, start + 4))
+    assert_same_rows(stored.read(), [(key,) for key in range(1000, 1005)])
