@@ -49,10 +49,17 @@ CLEAN_COLUMNS = ("dataset", "id", *FEATURES, RATE, QUIT)
 
 @job
 def clean_staff_files(
-    spark: SparkSession, folder: str, fallback_folder: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    fallback_folder: str | None = None,
+    out_dir: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read the five staff CSV files and clean them into the four sets that the models use."""
-    staff = read_staff_files(spark, folder, fallback_folder)
+    """Read the five staff CSV files and clean them into the four sets that the models use.
+
+    ``multi_line`` is for files with line breaks inside values, which cannot be split among tasks.
+    """
+    staff = read_staff_files(spark, folder, fallback_folder, multi_line)
     return clean_staff_sets(staff, out_dir or run_folder(spark, "staff-sets"))
 
 
@@ -63,10 +70,10 @@ def clean_staff_sets(staff: DataFrame, out_dir: str) -> DataFrame:
     """
     require_columns(staff, CLEAN_COLUMNS)
     spark = staff.sparkSession
-    stacked = _counted_sets(correct_values(staff, ["job_level"], LEVEL_MISSPELLINGS))
+    staff = materialize(correct_values(staff, ["job_level"], LEVEL_MISSPELLINGS))
+    stacked = _complete_sets(staff)
     # Stored set by set: within a union Spark shares out tasks by input size, too few for a join that multiplies rows.
-    counted = union_all(map_concurrently(spark, materialize, [datasets(stacked, name) for name in CLEAN_SETS]))
-    complete = counted.where("complete")
+    complete = union_all(map_concurrently(spark, materialize, [datasets(stacked, name) for name in CLEAN_SETS]))
     fits = [partial(iqr_fences, datasets(complete, name), columns) for name, columns in TRAINING_SETS.items()]
     fences = dict(zip(TRAINING_SETS, run_concurrently(spark, *fits)))
 
@@ -75,7 +82,7 @@ def clean_staff_sets(staff: DataFrame, out_dir: str) -> DataFrame:
     sets = {name: datasets(clean, name) for name in CLEAN_SETS}
     bounds = [(name, feature, *pair) for name, own in fences.items() for feature, pair in own.items()]
     reports = {
-        "removed_rows": _removal_report(counted, outlying),
+        "removed_rows": _removal_report(staff, complete, outlying),
         "outlier_bounds": small_frame(spark, bounds, "dataset string, feature string, low double, high double"),
     }
     stored = write_tables(out_dir, {**sets, **reports})
@@ -102,9 +109,9 @@ def paid_churn_rows(staff: DataFrame) -> DataFrame:
     return datasets(staff, "train_quit").where(F.col("salary").isNotNull())
 
 
-def fold_text(value: str | None) -> str | None:
+def fold_text(value: Column) -> Column:
     """Trim spaces and lower-case; empty text becomes null."""
-    return (value or "").strip(" ").lower() or None
+    return F.nullif(F.lower(F.trim(value)), F.lit(""))
 
 
 def trimmed_mean(values: SortedValues) -> Column:
@@ -120,35 +127,46 @@ def hr_custom_functions(
     spark: SparkSession,
     data_dir: str,
     table_step: TableFunction = paid_churn_rows,
-    cell_function: Callable[[str | None], str | None] = fold_text,
+    cell_function: Callable = fold_text,
     aggregate: GroupAggregate = trimmed_mean,
+    cell_type: str | None = None,
 ) -> DataFrame:
-    """Salary per department and level, using an analyst's own row filter, text repair and aggregate."""
+    """Salary per department and level, using an analyst's own row filter, text repair and aggregate.
+
+    ``cell_function`` works on Columns, or on Python values if its result's ``cell_type`` is given.
+    """
     groups = ["dept", "job_level"]
-    steps = {"choose rows": table_step, "repair text": partial(apply_function, columns=groups, function=cell_function)}
+    repair = partial(apply_function, columns=groups, function=cell_function, data_type=cell_type)
+    steps = {"choose rows": table_step, "repair text": repair}
     staff = load_staff(spark, data_dir)
     prepared = cleaning_pipeline(steps).fit(staff).transform(staff)
     aggregates = {"headcount": lambda values: F.sum(values.copies), "trimmed_salary": aggregate}
     return aggregate_with(prepared, groups, "salary", aggregates)
 
 
-def _counted_sets(staff: DataFrame) -> DataFrame:
-    """The distinct rows of the four sets, with their ``copies`` and whether they are ``complete``."""
-    files = {name: datasets(staff, name).select("id", *columns) for name, columns in FILE_COLUMNS.items()}
+def _complete_sets(staff: DataFrame) -> DataFrame:
+    """The distinct complete rows of the four sets, with their ``copies``. Incomplete rows are never paired."""
+    files = {}
+    for name, columns in FILE_COLUMNS.items():
+        is_complete = all_of(is_present(staff, column) for column in ("id", *columns))
+        files[name] = datasets(staff, name).where(is_complete).select("id", *columns)
     sets = {name: files[name].groupBy(*files[name].columns).agg(F.count("*").alias("copies")) for name in TRAINING_SETS}
     for name in TEST_SETS:
         sets[name] = join_on_key(files["test_features"], files[name], "id").withColumnRenamed("pairs", "copies")
-    stacked = stack_splits(sets, "dataset")
-    has_label = is_present(stacked, RATE) | is_present(stacked, QUIT)
-    return stacked.withColumn("complete", has_label & all_of(is_present(stacked, name) for name in ("id", *FEATURES)))
-
-
-def _removal_report(counted: DataFrame, outlying: Column) -> DataFrame:
-    complete, copies = F.col("complete"), F.col("copies")
-    return counted.groupBy("dataset").agg(
-        F.sum(copies).alias("input_rows"),
-        F.sum(F.when(complete, 0).otherwise(copies)).alias("incomplete"),
-        F.sum(F.when(complete, copies - 1).otherwise(0)).alias("repeated"),
-        F.count_if(complete & outlying).alias("outliers"),
-        F.count_if(complete & ~outlying).alias("kept"),
+    return stack_splits(sets, "dataset")
+
+
+def _removal_report(staff: DataFrame, complete: DataFrame, outlying: Column) -> DataFrame:
+    """How many pairs a test set would have had follows from the number of rows per id in its two files."""
+    per_id = staff.groupBy("id").agg(*[F.count_if(F.col("dataset") == name).alias(name) for name in FILE_COLUMNS])
+    partners = F.when(F.col("id").isNotNull(), F.col("test_features"))
+    totals = [F.sum(F.col(name) * partners if name in TEST_SETS else F.col(name)).alias(name) for name in CLEAN_SETS]
+    offered = per_id.agg(*totals).unpivot([], list(CLEAN_SETS), "dataset", "input_rows")
+    outcomes = complete.groupBy("dataset").agg(
+        F.sum(F.col("copies") - 1).alias("repeated"),
+        F.count_if(outlying).alias("outliers"),
+        F.count_if(~outlying).alias("kept"),
     )
+    incomplete = F.col("input_rows") - F.col("repeated") - F.col("outliers") - F.col("kept")
+    report = offered.join(outcomes, "dataset", "left").fillna(0).withColumn("incomplete", incomplete)
+    return report.select("dataset", "input_rows", "incomplete", "repeated", "outliers", "kept")

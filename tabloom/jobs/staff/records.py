@@ -44,14 +44,16 @@ def load_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "employees")
 
 
-def read_staff_files(spark: SparkSession, folder: str, fallback_folder: str | None = None) -> DataFrame:
+def read_staff_files(
+    spark: SparkSession, folder: str, fallback_folder: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Stack ``<dataset>.csv`` of all five files, each from ``fallback_folder`` if ``folder`` lacks it."""
     declared = StructType.fromDDL(SCHEMAS["employees"])
 
     def read(name: str) -> DataFrame:
         schema = StructType([declared[column] for column in ("id", *FILE_COLUMNS[name])])
         fallback = f"{fallback_folder}/{name}.csv" if fallback_folder else None
-        return read_csv(spark, f"{folder}/{name}.csv", schema=schema, fallback=fallback, multi_line=True)
+        return read_csv(spark, f"{folder}/{name}.csv", schema=schema, fallback=fallback, multi_line=multi_line)
 
     return stack_splits(dict(zip(FILE_COLUMNS, map_concurrently(spark, read, FILE_COLUMNS))), "dataset")
 

@@ -31,9 +31,13 @@ GroupAggregate = Callable[[SortedValues], Column]
 
 
 def apply_function(
-    df: DataFrame, columns: Sequence[str], function: Callable[[Any], Any], data_type: str = "string"
+    df: DataFrame, columns: Sequence[str], function: Callable[[Any], Any], data_type: str | None = None
 ) -> DataFrame:
-    """Apply a Python function to every cell of the columns that are present; an error names its column."""
+    """Apply a function to every cell of the columns that are present; an error names its column.
+
+    The function takes and returns a Column, so that it runs in the JVM. One that works on Python values is
+    given together with the ``data_type`` of its results.
+    """
 
     def for_column(name: str) -> Column:
         def guarded(value: Any) -> Any:
@@ -42,7 +46,7 @@ def apply_function(
             except Exception as error:
                 raise ValueError(f"The cell function failed in column {name!r}: {error}") from error
 
-        return F.udf(guarded, data_type, useArrow=True)(column(name))
+        return (guarded if data_type is None else F.udf(guarded, data_type, useArrow=True))(column(name))
 
     return df.withColumns({name: for_column(name) for name in columns if name in df.columns})
 

@@ -10,18 +10,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import evaluated_once
 from tabloom.functions.text import collapse_whitespace, digest
 from tabloom.operators.components import connected_components
+from tabloom.plans.arrays import as_lists
 from tabloom.plans.lineage import materialize
 from tabloom.plans.sizing import spread
 from tabloom.plans.skew import lookup_join
 
 SHINGLE_LENGTH = 3
-SHINGLES_PER_STEP = 4096
+TEXTS_PER_STEP = 128
 MEMBERS_PER_TILE = 256
 
 
@@ -110,8 +112,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> Data
     """The candidate pairs that reach the threshold. Only texts that are in a pair are shingled again."""
     pairs = materialize(candidates.toDF("id_a", "id_b").distinct())
     involved = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
-    shingle_sets = F.pandas_udf(lambda batch: batch.map(_shingles), "array<bigint>")
-    sets = materialize(spread(texts.join(involved, "id", "semi")).select("id", shingle_sets("text").alias("shingles")))
+    sets = materialize(spread(texts.join(involved, "id", "semi")).select("id", _shingles().alias("shingles")))
 
     paired = spread(pairs)
     for side in "ab":
@@ -124,23 +125,27 @@ def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> Data
     )
 
 
-def _shingles(text: str) -> np.ndarray:
-    """The distinct substrings of three characters, each packed without loss into 63 bits."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
-    return np.unique(points[:-2] << 42 | points[1:-1] << 21 | points[2:])
+def _shingles() -> Column:
+    """The 64-bit hashes of the distinct substrings of three characters."""
+    substrings = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{SHINGLE_LENGTH}}}))."))
+    return F.array_distinct(F.transform(substrings, lambda substring: F.xxhash64(substring)))
 
 
 def _buckets(banding: Banding) -> Column:
     random = np.random.default_rng(banding.seed)
     slopes, offsets = random.integers(0, 2**32, (2, banding.bands * banding.rows), np.uint32) | 1
-    scramblers = random.integers(0, 2**64, 2, np.uint64) | 1
     band_weights = random.integers(0, 2**64, (banding.bands, banding.rows), np.uint64) | 1
 
-    def buckets_of(text: str) -> np.ndarray:
-        mixed = _shingles(text).view(np.uint64) * scramblers[0]
-        hashes = ((mixed ^ mixed >> 32) * scramblers[1] >> 32).astype(np.uint32)
-        steps = np.split(hashes, range(SHINGLES_PER_STEP, len(hashes), SHINGLES_PER_STEP))
-        signature = np.min([(step[:, None] * slopes + offsets).min(axis=0) for step in steps], axis=0)
-        return (signature.reshape(band_weights.shape) * band_weights).sum(axis=1).view(np.int64)
+    def signatures(sets: pa.Array) -> np.ndarray:
+        hashes, bounds = sets.flatten().to_numpy().astype(np.uint32), sets.offsets.to_numpy()
+        starts = bounds[:-1] - bounds[0]
+        permuted = (hashes * slope + offset for slope, offset in zip(slopes, offsets))
+        return np.transpose([np.minimum.reduceat(values, starts) for values in permuted])
 
-    return F.pandas_udf(lambda batch: batch.map(buckets_of), "array<bigint>")("text")
+    @F.arrow_udf("array<bigint>")
+    def buckets(sets: pa.Array) -> pa.Array:
+        steps = (sets.slice(start, TEXTS_PER_STEP) for start in range(0, len(sets), TEXTS_PER_STEP))
+        minima = np.vstack([signatures(step) for step in steps])
+        return as_lists((minima.reshape(-1, *band_weights.shape) * band_weights).sum(axis=2).view(np.int64))
+
+    return buckets(_shingles())
