@@ -37,8 +37,8 @@ THRESHOLDS = (0.2, 0.25, 0.3, 0.31, 0.35, 0.4, 0.5, 0.6)
 CRITERIA = ("gini", "entropy")
 
 CHURN_GRID = (
-    *grid("tree", tree_classifier, {"k": [7, 8, 9]}, max_depth=[5], min_leaf=[4], balanced=[True]),
-    *grid("forest", forest_classifier, {"k": [7, 8, 9]}, trees=[30], max_depth=[6], min_leaf=[2]),
+    *grid("tree", tree_classifier, {"k": [7, 8, 9]}, max_depth=[5, 7], min_leaf=[4, 16], balanced=[True]),
+    *grid("forest", forest_classifier, {"k": [7, 8, 9]}, trees=[50], max_depth=[6, 8], min_leaf=[2, 8]),
 )
 COMPARISON_GRID = (
     *grid("tree", tree_classifier, max_depth=[4, 7], criterion=CRITERIA, balanced=[True]),

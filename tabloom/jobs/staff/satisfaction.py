@@ -39,8 +39,8 @@ SATISFACTION_FOREST = Candidate(
 # Trees split on the order of values, which no scaling changes, so only the linear model tries all three.
 SATISFACTION_GRID = (
     *grid("linear", linear_regressor, {"scaling": ["standard", "minmax", "robust"]}),
-    *grid("tree", tree_regressor, max_depth=[8], min_leaf=[5]),
-    SATISFACTION_FOREST,
+    *grid("tree", tree_regressor, max_depth=[8, 10, 12], min_leaf=[5, 15]),
+    *grid("forest", forest_regressor, trees=[40], max_depth=[8, 10], min_leaf=[2, 8], max_features=["0.5"]),
 )
 YES_NO_FEATURES = ("last_year_promo", "last_year_violations")
 RATED_FILES = ("train_satisfaction", "test_satisfaction")
