@@ -21,7 +21,7 @@ def word_count(text: ColumnLike) -> Column:
     return F.zeroifnull(F.regexp_count(column(text), F.lit(WORD_PATTERN))).cast("long")
 
 
-def hashed_draw(seed: int, *keys: ColumnLike) -> Column:
+def hashed_draw(seed: int | Column, *keys: ColumnLike) -> Column:
     """A uniform number in [0, 1) that depends only on the seed and the keys, so retries and reruns agree."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(column, keys)), 11) / float(1 << 53)
 

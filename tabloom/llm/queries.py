@@ -86,10 +86,7 @@ def near_duplicate_documents(
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their target weights, and report how many words the mix takes from each document."""
-    docs = load_documents(spark, data_dir)
-    measures = [word_count("text").alias("size"), mixing.document_key().alias("key")]
-    sized = materialize(docs.select("doc_id", "source", *measures, F.monotonically_increasing_id().alias("row")))
-    rates = plan_mix(mixing.source_sizes(sized, "size"))
+    sized, rates = plan_mix(load_documents(spark, data_dir))
     mixed = mixing.repeat_documents(sized, rates, "key")
     taken = mixed.groupBy("row").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
     report = join_groups(sized, rates, ["source"]).join(taken, "row", "left").fillna(0, ["taken", "copies"])
@@ -127,9 +124,13 @@ def scan_corpus(docs: DataFrame, reviewed: DataFrame) -> DataFrame:
     return scan_for_secrets(docs, fit_secret_classifier(reviewed, frequent_words(docs)))
 
 
-def plan_mix(sources: DataFrame) -> DataFrame:
-    """The rates at which sources weighted 5, 2, 1, 5, ... make 150% of the corpus, none more than doubled."""
-    return mixing.repetition_rates(mixing.with_cyclic_weights(sources, SOURCE_WEIGHTS), MIX_SHARE, MAX_REPEATS)
+def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents' sizes, and the rates at which sources weighted 5, 2, 1, 5, ... make 150% of the corpus."""
+    measures = [word_count("text").alias("size"), mixing.document_key().alias("key")]
+    sized = materialize(docs.select("doc_id", "source", *measures, F.monotonically_increasing_id().alias("row")))
+    sources = mixing.with_cyclic_weights(mixing.source_sizes(sized, "size"), SOURCE_WEIGHTS)
+    rates = mixing.repetition_rates(sources, MIX_SHARE, MAX_REPEATS)
+    return sized, mixing.with_closest_seeds(rates, sized, "key", "size")
 
 
 def default_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm import mixing, queries
-from tabloom.llm.columns import WORD_PATTERN, word_count
+from tabloom.llm.columns import WORD_PATTERN
 from tabloom.llm.line_dedup import remove_shared_lines
 from tabloom.llm.near_dedup import drop_near_duplicates
 from tabloom.llm.quality import keep_good_documents
@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Null is a source of its own, a null text has no words, and a source without any words is left out.
     """
-    rates = queries.plan_mix(mixing.source_sizes(spread(docs), word_count("text")))
+    _, rates = queries.plan_mix(spread(docs))
     return mixing.repeat_documents(docs, rates, mixing.document_key())
 
 

@@ -39,7 +39,7 @@ def test_the_mix_of_the_corpus(spark, corpus_dir):
     assert list(mix.target) == pytest.approx(list(mix.source.map(targets)))
     assert (mix.taken == mix.copies * mix["size"]).all() and (abs(mix.copies - mix.target / mix.source_size) < 1).all()
     for source, rows in mix.groupby("source"):
-        assert abs(rows.taken.sum() - targets[source]) <= 2 * (rows["size"] ** 2).sum() ** 0.5
+        assert abs(rows.taken.sum() - targets[source]) <= rows["size"].max() / 2
 
 
 def test_extra_copies_follow_the_fraction_however_the_rows_are_divided(spark, table, as_if_large):
@@ -62,5 +62,5 @@ def test_awkward_rows_are_repeated_whole(awkward):
 
 def test_no_words_and_no_rows_give_no_mix(awkward, no_documents):
     for docs in (awkward.where("text is null"), no_documents):
-        rates = plan_mix(mixing.source_sizes(docs, word_count("text")))
+        _, rates = plan_mix(docs)
         assert mixing.repeat_documents(docs, rates, "doc_id").collect() == []
