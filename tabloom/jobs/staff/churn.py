@@ -20,7 +20,7 @@ from tabloom.jobs.staff.experiments import (
 from tabloom.jobs.staff.features import PREDICTED_RATE, StaffTidier, fit_churn_features, fit_staff_features
 from tabloom.jobs.staff.records import NUMERIC_FEATURES, QUIT, datasets, load_staff, tidy, with_quit_label
 from tabloom.jobs.staff.satisfaction import SATISFACTION_FOREST, satisfaction_examples
-from tabloom.ml.learners import forest_classifier, tree_classifier
+from tabloom.ml.learners import forest_classifier, neighbour_classifier, tree_classifier
 from tabloom.ml.metrics import ROC_AUC, Metric, compare_models, threshold_sweep
 from tabloom.ml.neighbours import METRICS, knn_classify
 from tabloom.ml.scoring import StackedPrediction, ThresholdClassifier
@@ -40,6 +40,8 @@ CHURN_GRID = (
     *grid("tree", tree_classifier, {"k": [7, 8, 9]}, max_depth=[5, 7], min_leaf=[4, 16], balanced=[True]),
     *grid("forest", forest_classifier, {"k": [7, 8, 9]}, trees=[50], max_depth=[6, 8], min_leaf=[2, 8]),
 )
+# To rank beside either grid. Such a model holds all its examples and scores by a join, so it is not a default.
+NEIGHBOUR_GRID = grid("neighbours", neighbour_classifier, neighbours=[12, 14, 16], metric=METRICS)
 COMPARISON_GRID = (
     *grid("tree", tree_classifier, max_depth=[4, 7], criterion=CRITERIA, balanced=[True]),
     *grid(

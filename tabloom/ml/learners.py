@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import value_for
 from tabloom.ml.least_squares import fit_non_negative
+from tabloom.ml.neighbours import knn_classify
 from tabloom.ml.steps import Step
-from tabloom.plans.lineage import enable_checkpoints
+from tabloom.plans.lineage import enable_checkpoints, materialize
 from tabloom.plans.sizing import collect_bounded
 
 SEED = 42
@@ -158,6 +159,22 @@ class ConstantPredictor(Step):
         return dataset.withColumn("score", F.lit(self.score).cast("double"))
 
 
+@dataclass
+class NeighbourVote(Step):
+    """Adds ``score``: the vote of the nearest ``examples``, which hold a column per feature and the ``label``."""
+
+    examples: DataFrame
+    neighbours: int
+    metric: str
+    voting: str
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        names = self.examples.drop("label").columns
+        asking = materialize(dataset.select(F.struct("*").alias("row"), *_coordinates(len(names))))
+        votes = knn_classify(self.examples, asking, names, "label", [self.neighbours], [self.metric])
+        return votes.select("row.*", F.col(f"{self.voting}_probability").alias("score"))
+
+
 def baseline(data: TrainingSet) -> ConstantPredictor:
     """What any model has to beat: the mean label, or the most frequent class."""
     if data.classes:
@@ -241,6 +258,18 @@ def boosted_classifier(
     return data.fit(boosting, balanced)
 
 
+def neighbour_classifier(
+    data: TrainingSet, neighbours: int = 14, metric: str = "euclidean", voting: str = "uniform"
+) -> NeighbourVote:
+    """Nearest neighbours for two classes; ``voting`` is ``uniform`` or ``weighted`` by inverse distance."""
+    examples = data.rows.select(*_coordinates(len(data.rows.first().features)), "label")
+    return NeighbourVote(materialize(examples), neighbours, metric, voting)
+
+
+def _coordinates(width: int) -> list[Column]:
+    return [vector_to_array("features")[place].alias(f"feature_{place}") for place in range(width)]
+
+
 def _tree_settings(max_depth: int | None, min_leaf: int) -> dict:
     return {
         "maxDepth": MAX_DEPTH if max_depth is None else max_depth,

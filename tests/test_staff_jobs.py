@@ -93,6 +93,14 @@ def test_the_grid_search_rates_the_callers_grid_beside_the_baseline(spark, data_
     assert min(tree.cv_auc, tree.train_auc, tree.test_auc) > 0.8
 
 
+@pytest.mark.exhaustive
+def test_nearest_neighbours_are_ranked_beside_the_trees(spark, data_dir):
+    rows = churn.hr_churn_grid_search(spark, data_dir, [churn.NEIGHBOUR_GRID[0], churn.COMPARISON_GRID[0]]).collect()
+    neighbours, tree = sorted(rows)
+    assert neighbours.model_family == "neighbours" and min(neighbours.cv_auc, neighbours.test_auc) > 0.8
+    assert neighbours.is_best == (neighbours.cv_auc >= tree.cv_auc)
+
+
 @pytest.mark.slow
 def test_the_best_of_the_nine_default_classifiers_ranks_unseen_employees(spark, data_dir):
     report = churn.hr_churn_grid_search(spark, data_dir).toPandas()
