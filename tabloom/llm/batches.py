@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +41,19 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_
     return (texts[part] for part in bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes, max_rows))
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of the given size, whatever size Spark chose; the last may be smaller."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        while sum(map(len, pending)) >= rows:
+            joined = pa.concat_batches(pending) if len(pending) > 1 else pending[0]
+            pending = [joined[rows:]]
+            yield joined[:rows]
+    if any(map(len, pending)):
+        yield pa.concat_batches(pending)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which they start and the last one ends."""
     texts = texts.cast(pa.large_binary())

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.columns import ColumnLike, column
 from tabloom.functions.vectors import l2_normalize
-from tabloom.llm.batches import expand
+from tabloom.llm.batches import expand, rebatched
 from tabloom.llm.gram import gram_matrix
 from tabloom.operators.components import connected_components, merge_roots
 from tabloom.operators.sets import union_all
@@ -175,14 +175,13 @@ def _may_touch(epsilon: float, dimensions: int) -> Column:
 
 
 def _cut_into_blocks(batches: Iterator[pa.RecordBatch], axes: np.ndarray, rows: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in (batch.slice(start, rows) for start in range(0, batch.num_rows, rows)):
-            units, groups = _padded(block["unit"], len(axes)), block["group"].to_numpy()
-            positions = units @ axes
-            lists = {"low": positions.min(axis=0), "high": positions.max(axis=0)}
-            lists |= zip(BLOCK_CONTENT, (block["point"].to_numpy(), block["copies"].to_numpy(), groups, units))
-            columns = {name: as_lists(values.reshape(1, -1)) for name, values in lists.items()}
-            yield pa.RecordBatch.from_pydict({"first_group": groups[:1], "last_group": groups[-1:], **columns})
+    for block in rebatched(batches, rows):
+        units, groups = _padded(block["unit"], len(axes)), block["group"].to_numpy()
+        positions = units @ axes
+        lists = {"low": positions.min(axis=0), "high": positions.max(axis=0)}
+        lists |= zip(BLOCK_CONTENT, (block["point"].to_numpy(), block["copies"].to_numpy(), groups, units))
+        columns = {name: as_lists(values.reshape(1, -1)) for name, values in lists.items()}
+        yield pa.RecordBatch.from_pydict({"first_group": groups[:1], "last_group": groups[-1:], **columns})
 
 
 class Interval(NamedTuple):
