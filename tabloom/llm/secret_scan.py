@@ -23,11 +23,11 @@ FINDING_FIELDS = ("value", "before", "after", "path")
 CONTEXT_LENGTH = 40
 SECRET_THRESHOLD = 0.5
 
-# What may be a credential: a private key block; a long token with a digit, or a capital after a small letter; a
-# value assigned with = or in quotes after a colon; a value after "password:"; the password in an address.
+# What may be a credential: a private key block; a long token with the prefix of an access key, a digit, or a capital
+# after a small letter; a value after =, in quotes after a colon, or after "password:"; the password in an address.
 CANDIDATE_PATTERNS = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={0,2}",
+    r"(?<![\w+/-])(?=[\w+/-]{16})(?=A[KS]IA|[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={0,2}",
     r"""(?<=[=: "'])(?=[^\s"']{6})(?<=[^=!<>]= ?["']?|: ?["']|(?i:password): ?)[^\s"'=][^\s"']{5,}+""",
     r"(?<=:)(?<=://[\w.-]{1,40}:)[^\s@/]{4,100}+(?=@)",
 )

@@ -51,12 +51,12 @@ def test_false_positives_of_unseen_files_are_removed(table, classifier):
 
 def test_candidates_of_every_shape_are_found_at_their_places(table):
     block = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
-    values = ["MADEUP0123456789ABCD", "hunter22", "s3cr3t!x", "open-sesame", "pa55", block, "MADEUP0123456789ABCD"]
+    values = ["MADEUP0123456789ABCD", "hunter22", "s3cr3t!x", "open-sesame", "pa55", block, "AKIA" + "MADEUP" * 3]
     text = "{} é😀 pwd={} key: '{}' Password: {} db://me:{}@host a == bbbbbb Note: remember\n{}"
     text = (text + " plain" * 20_000 + " {}").format(*values)
     found = find_candidates(table(FILE_SCHEMA, [(1, text, None, None)])).orderBy("start").collect()
     assert [row.value for row in found] == [text[row.start : row.start + len(row.value)] for row in found] == values
-    assert (found[1].before, found[1].after, found[-1].start) == (" é😀 pwd=", " key: '", len(text) - 20)
+    assert (found[1].before, found[1].after, found[-1].start) == (" é😀 pwd=", " key: '", len(text) - 22)
 
 
 def test_dictionary_coverage_counts_overlapping_words_once(table):
