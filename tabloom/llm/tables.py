@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabloom.plans.sizing import spread
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 2 << 20
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
