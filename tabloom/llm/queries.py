@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm import mixing
+from tabloom.llm.batches import cut_bytes, offsets_of
 from tabloom.llm.bpe import BytePairTokenizer, load_tokenizer
 from tabloom.llm.columns import checksum_fold, word_count
 from tabloom.llm.embedding_dedup import embedding_components
@@ -139,27 +139,23 @@ def default_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
 
 
 def tokenize(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
-    """Each row's ``doc_id`` and ``token_ids``, their number and digest, and the digest of what they decode to."""
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
-        "*",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
-    )
+    """Each row's ``doc_id`` and ``token_ids``, their number, their digest as little-endian unsigned 32-bit
+    integers, and the digest of the bytes that they decode to."""
 
+    # One function of the ids, so that Spark runs it in the encoder's worker and does not start a second one.
+    @F.arrow_udf("struct<token_ids: array<int>, n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def round_trip(ids: pa.Array) -> pa.Array:
+        counts = ids.value_lengths().cast(pa.int64())
+        packed = cut_bytes(ids.flatten().to_numpy().astype("<u4"), 4 * offsets_of(counts.to_numpy()))
+        fields = [ids, counts, _sha256(packed), _sha256(tokenizer.decode_batch(ids))]
+        return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-def _is_held_out(folds: int, fold: int) -> Column:
-    return checksum_fold("doc_id", folds).eqNullSafe(fold).alias("held_out")
+    return docs.select("doc_id", round_trip(tokenizer.encode("text")).alias("tokens")).select("doc_id", "tokens.*")
 
 
-def _ids_sha256(ids: str) -> Column:
-    """The digest of the ids as little-endian unsigned 32-bit integers."""
+def _is_held_out(folds: int, fold: int) -> Column:
+    return checksum_fold("doc_id", folds).eqNullSafe(fold).alias("held_out")
 
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<u4")
-        spans = pairwise(lists.offsets.to_pylist())
-        return pa.array([hashlib.sha256(values[start:end]).hexdigest() for start, end in spans], pa.string())
 
-    return ids_sha256(ids)
+def _sha256(contents: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(content.as_buffer()).hexdigest() for content in contents], pa.string())
