@@ -39,7 +39,7 @@ def dedupe_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     unchanged, and rows that repeat an id take no lines from each other.
     """
     text, is_changed = F.col("document.text"), F.col("n_dropped") > 0
-    cleaned = remove_shared_lines(spread(docs)).where(~is_changed | text.rlike(WORD_PATTERN))
+    cleaned = remove_shared_lines(docs).where(~is_changed | text.rlike(WORD_PATTERN))
     length = F.when(is_changed, F.length(text)).otherwise(F.col("document.n_chars"))
     return cleaned.select(F.col("document").withField("n_chars", length).alias("document")).select("document.*")
 
@@ -50,7 +50,7 @@ def dedupe_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Rows that repeat an id stay once. Rows with a null id, and null or wordless texts, resemble nothing and stay.
     """
     limit_arrow_batches(spark)
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Null is a source of its own, a null text has no words, and a source without any words is left out.
     """
-    _, rates = queries.plan_mix(spread(docs))
+    _, rates = queries.plan_mix(docs)
     return mixing.repeat_documents(docs, rates, mixing.document_key())
 
 
@@ -68,7 +68,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     A null or empty text has no ids.
     """
     limit_arrow_batches(spark)
-    return queries.tokenize(spread(docs), queries.default_tokenizer())
+    return queries.tokenize(docs, queries.default_tokenizer())
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
