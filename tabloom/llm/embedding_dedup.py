@@ -35,8 +35,8 @@ from tabloom.plans.skew import lookup_join
 
 BLOCK_SCHEMA = """
     first_group bigint, last_group bigint, low array<double>, high array<double>,
-    ids array<bigint>, copies array<bigint>, groups array<bigint>, units array<double>"""
-BLOCK_CONTENT = ("ids", "copies", "groups", "units")
+    ids array<bigint>, copies array<bigint>, groups array<bigint>, vectors array<{vector_type}>"""
+BLOCK_CONTENT = ("ids", "copies", "groups", "vectors")
 SIDES = ("left", "right")
 VALUES_PER_BLOCK = 1 << 19
 # Between tasks an interval splits into this many; inside a task it is halved down to this many rows.
@@ -64,12 +64,15 @@ def embedding_components(
     for it. Other columns are ignored, and no rows give no rows.
     """
     label = F.lit(0) if within is None else column(within)
-    row = F.struct(label.alias("label"), column(vector).alias("vector"))
+    # Single-precision vectors travel as they are, at half the size; tasks widen and normalise them.
+    is_single = df.select(column(vector)).dtypes[0][1] == "array<float>"
+    stored = column(vector).cast("array<float>" if is_single else "array<double>")
+    row = F.struct(label.alias("label"), stored.alias("vector"))
     rows = df.select(column(id_column).cast("long").alias("vec_id"), row.alias("row"))
-    vectors = materialize(_unit_vectors(rows.where(F.col("vec_id").isNotNull())))
+    vectors = materialize(_one_per_id(rows.where(F.col("vec_id").isNotNull())))
 
     # Exact copies take part as one point that counts for all of them.
-    alike = vectors.where(F.col("digest").isNotNull()).groupBy("digest", "group", "unit")
+    alike = vectors.where(F.col("digest").isNotNull()).groupBy("digest", "group", "vector")
     points = materialize(alike.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
     found = _join_points(points, threshold, grid_dimensions, values_per_block)
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
@@ -91,12 +94,12 @@ def embedding_components(
 
 
 def principal_axes(points: DataFrame, width: int, count: int) -> np.ndarray:
-    """Orthonormal columns: the ``count`` directions in which all the ``unit`` vectors vary most."""
+    """Orthonormal columns: the ``count`` directions in which all the points, at unit length, vary most."""
 
     def design(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield np.column_stack([_padded(batch["unit"], width), np.ones(batch.num_rows)])
+        yield np.column_stack([_units(batch["vector"], width), np.ones(batch.num_rows)])
 
-    gram = gram_matrix(points.select("unit"), design, width + 1)
+    gram = gram_matrix(points.select("vector"), design, width + 1)
     scatter = gram[:-1, :-1] - np.outer(gram[-1, :-1], gram[-1, :-1]) / max(gram[-1, -1], 1)
     return np.linalg.eigh(scatter)[1][:, ::-1][:, :count]
 
@@ -130,31 +133,32 @@ def close_blocks(blocks: DataFrame, epsilon: float, dimensions: int) -> DataFram
     return pairs.select(*SIDES)
 
 
-def _unit_vectors(rows: DataFrame) -> DataFrame:
-    """Per id: the ``unit`` vector, its ``group``, and a ``digest`` of both that is null if it can have no links."""
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Each id's ``vector``, its ``group``, and a ``digest`` of both that is null if it can have no links."""
     named = rows.groupBy("vec_id").agg(F.max("row").alias("row")).select("vec_id", "row.*")
-    units = named.withColumns({"group": F.xxhash64(F.size("vector"), "label"), "unit": l2_normalize("vector")})
-    digest = F.struct(F.xxhash64("group", "unit").alias("high"), F.xxhash64("unit", "group").alias("low"))
-    is_usable = F.col("label").isNotNull() & F.col("unit").isNotNull()
-    return units.select("vec_id", "group", "unit", F.when(is_usable, digest).alias("digest"))
+    named = named.withColumn("group", F.xxhash64(F.size("vector"), "label"))
+    digest = F.struct(F.xxhash64("group", "vector").alias("high"), F.xxhash64("vector", "group").alias("low"))
+    is_usable = F.col("label").isNotNull() & l2_normalize("vector").isNotNull()
+    return named.select("vec_id", "group", "vector", F.when(is_usable, digest).alias("digest"))
 
 
 def _join_points(points: DataFrame, threshold: float, grid_dimensions: int, values_per_block: int) -> DataFrame:
     """Per pair of blocks and linked ``point``: its ``links`` there, and the ``root`` to which they connect it."""
-    count, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("unit")), F.lit(1))).first()
+    count, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     axes = principal_axes(points, width, grid_dimensions)
     epsilon = math.sqrt(max(2 - 2 * threshold, 0)) + ROUNDING_MARGIN
     cores = points.sparkSession.sparkContext.defaultParallelism
 
     @F.arrow_udf("array<int>")
-    def grid_cell(units: pa.Array) -> pa.Array:
-        return as_lists(np.floor(_padded(units, width) @ axes / epsilon).astype(np.int32))
+    def grid_cell(vectors: pa.Array) -> pa.Array:
+        return as_lists(np.floor(_units(vectors, width) @ axes / epsilon).astype(np.int32))
 
     order = ["group", "cell", "point"]
-    gridded = points.drop("digest").withColumn("cell", grid_cell("unit"))
+    gridded = points.drop("digest").withColumn("cell", grid_cell("vector"))
     sequence = gridded.repartitionByRange(max(count * width // (FAN_OUT * values_per_block), cores), *order)
     cut = partial(_cut_into_blocks, axes=axes, rows=max(values_per_block // width, 1))
-    blocks = sequence.sortWithinPartitions(*order).mapInArrow(cut, BLOCK_SCHEMA)
+    schema = BLOCK_SCHEMA.format(vector_type=dict(points.dtypes)["vector"])
+    blocks = sequence.sortWithinPartitions(*order).mapInArrow(cut, schema)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
     pairs = close_blocks(blocks, epsilon, axes.shape[1])
@@ -176,11 +180,10 @@ def _may_touch(epsilon: float, dimensions: int) -> Column:
 
 def _cut_into_blocks(batches: Iterator[pa.RecordBatch], axes: np.ndarray, rows: int) -> Iterator[pa.RecordBatch]:
     for block in rebatched(batches, rows):
-        units, groups = _padded(block["unit"], len(axes)), block["group"].to_numpy()
-        positions = units @ axes
+        positions, groups = _units(block["vector"], len(axes)) @ axes, block["group"]
         lists = {"low": positions.min(axis=0), "high": positions.max(axis=0)}
-        lists |= zip(BLOCK_CONTENT, (block["point"].to_numpy(), block["copies"].to_numpy(), groups, units))
-        columns = {name: as_lists(values.reshape(1, -1)) for name, values in lists.items()}
+        lists |= zip(BLOCK_CONTENT, (block["point"], block["copies"], groups, block["vector"]))
+        columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
         yield pa.RecordBatch.from_pydict({"first_group": groups[:1], "last_group": groups[-1:], **columns})
 
 
@@ -223,9 +226,9 @@ def _join_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for pair in (pair for batch in batches for pair in batch.to_struct_array()):
         sides = [pair["left_block"], pair["right_block"]][: 1 if pair["left"] == pair["right"] else 2]
-        content = ([side[name].values.to_numpy() for side in sides] for name in BLOCK_CONTENT)
-        ids, copies, groups, units = map(np.concatenate, content)
-        units, border = units.reshape(len(ids), -1), len(sides[0]["ids"])
+        *numbers, vectors = (pa.concat_arrays([side[name].values for side in sides]) for name in BLOCK_CONTENT)
+        ids, copies, groups = (values.to_numpy() for values in numbers)
+        units, border = _units(vectors, len(axes)), len(sides[0]["ids"])
         spans = [(0, border), (border, len(ids))][: len(sides)]
         trees = [interval_tree(groups, units @ axes, *span) for span in spans]
 
@@ -242,7 +245,8 @@ def _join_blocks(
         yield pa.RecordBatch.from_pydict({"point": ids, "links": links, "root": ids[root]}).filter(links > 0)
 
 
-def _padded(vectors: pa.Array, width: int) -> np.ndarray:
+def _units(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors at unit length in double precision, padded with zeros."""
     matrix = np.zeros((len(vectors), width))
     matrix[expand(pc.list_value_length(vectors).to_numpy())] = vectors.flatten().to_numpy()
-    return matrix
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
