@@ -39,6 +39,8 @@ BLOCK_SCHEMA = """
 BLOCK_CONTENT = ("ids", "copies", "groups", "vectors")
 SIDES = ("left", "right")
 VALUES_PER_BLOCK = 1 << 19
+# Enough work to be worth a Python worker and an output file, however finely Spark splits the join before it.
+BLOCK_PAIRS_PER_TASK = 32
 # Between tasks an interval splits into this many; inside a task it is halved down to this many rows.
 FAN_OUT = 16
 LEAF_ROWS = 256
@@ -162,11 +164,12 @@ def _join_points(points: DataFrame, threshold: float, grid_dimensions: int, valu
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
     pairs = close_blocks(blocks, epsilon, axes.shape[1])
+    tasks = max(pairs.count() // BLOCK_PAIRS_PER_TASK, cores)
     for side in SIDES:
         content = blocks.select(F.col("block").alias(side), F.struct(*BLOCK_CONTENT).alias(f"{side}_block"))
         pairs = pairs.join(content.hint("merge"), side)
     join = partial(_join_blocks, axes=axes, threshold=threshold, epsilon=epsilon)
-    return materialize(pairs.mapInArrow(join, "point bigint, links bigint, root bigint"))
+    return materialize(pairs.coalesce(tasks).mapInArrow(join, "point bigint, links bigint, root bigint"))
 
 
 def _may_touch(epsilon: float, dimensions: int) -> Column:
