@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-Positions of an integer vector are its terms. Documents with neighbouring ids form a block, which stores their
-weights (its forward index) and each term's highest and lowest weight. Summing those extremes under a query's
-weights bounds every score in the block. A query scores its blocks from the highest bound down and stops when
-the bounds fall below its k-th score. Pruning is strongest when similar documents have neighbouring ids.
+Positions of an integer vector are its terms. Each shard puts its documents in an order that keeps similar ones
+together, and a range of that order forms a block, which stores their weights (its forward index) and each term's
+highest and lowest weight. Summing those extremes under a query's weights bounds every score in the block. A query
+scores its blocks from the highest bound down and stops when the bounds fall below its k-th score.
 
 Rows whose id or vector is null, or whose vector holds a null, take no part. Of rows that repeat an id, the
 greatest vector stands for it. Shorter vectors count as padded with zeros.
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import ColumnLike, column, evaluated_once
-from tabloom.llm.batches import offsets_of, starts_of_runs
+from tabloom.llm.batches import offsets_of, rebatched, starts_of_runs
 from tabloom.operators.ranking import top_k_per_group
 from tabloom.plans.arrays import as_lists, as_matrix
 from tabloom.plans.lineage import materialize
@@ -31,7 +32,9 @@ BLOCK_SCHEMA = "ids array<bigint>, forward array<bigint>, maxima array<bigint>,
 HIT_SCHEMA = "query_id bigint, doc_id bigint, score bigint"
 # A task holds one shard of the index and one batch of queries, each of about this many weights.
 WEIGHTS_PER_TASK = 1 << 22
-BOUNDS_AT_ONCE = 1 << 19
+BOUNDS_AT_ONCE = 1 << 21
+HITS_AT_ONCE = 1 << 19
+POWER_STEPS = 3
 LONG = np.iinfo(np.int64)
 
 
@@ -61,7 +64,8 @@ def build_block_index(
     count, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("weights")), F.lit(1))).first()
     shards = max(count * width // weights_per_task + 1, docs.sparkSession.sparkContext.defaultParallelism)
     ranged = _one_per_id(vectors.repartitionByRange(shards, "id"), width).sortWithinPartitions("id")
-    blocks = ranged.mapInArrow(partial(_cut_into_blocks, block_size=block_size), BLOCK_SCHEMA)
+    cut = partial(_cut_into_blocks, block_size=block_size, rows=max(weights_per_task // width, block_size))
+    blocks = ranged.mapInArrow(cut, BLOCK_SCHEMA)
     return BlockIndex(materialize(blocks.withColumn("shard", F.spark_partition_id() % shards)), shards, width)
 
 
@@ -106,13 +110,37 @@ def search_shard(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool)
     return pa.table(dict(zip(("query_id", "doc_id", "score"), np.hstack(found))))
 
 
+def exact_type(reach: float) -> type:
+    """The fastest type that holds every integer of up to this size without rounding."""
+    return np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else np.int64
+
+
 def inner_products(queries: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Exact integer scores, by floating-point arithmetic wherever that cannot round."""
-    rounded = queries.astype(float)
-    estimate = rounded @ documents.T.astype(float)
-    if np.abs(rounded).max() * np.abs(documents.astype(float)).sum(axis=1).max() < 2.0**53:
-        return estimate.astype(np.int64)
-    return np.where(np.abs(estimate) < 2.0**63, queries @ documents.T, np.sign(estimate).astype(np.int64) * LONG.max)
+    """The scores of vectors that have the ``exact_type`` of their sums, clamped to the range of a long."""
+    scores = queries @ documents.T
+    if scores.dtype != np.int64:
+        return scores
+    estimate = queries.astype(float) @ documents.T.astype(float)
+    return np.where(np.abs(estimate) < 2.0**63, scores, np.sign(estimate).astype(np.int64) * LONG.max)
+
+
+def bisection_order(weights: np.ndarray, block_size: int) -> np.ndarray:
+    """An order in which similar rows share a block: halve them, over and over, across their widest direction."""
+    random = np.random.default_rng(0)
+
+    def arranged(rows: np.ndarray) -> np.ndarray:
+        if len(rows) <= block_size:
+            return rows
+        points, direction = weights[rows].astype(float), random.standard_normal(weights.shape[1])
+        points -= points.mean(axis=0)
+        for _ in range(POWER_STEPS):
+            direction = (points @ direction) @ points
+            direction /= np.abs(direction).max() or 1
+        rows = rows[np.argsort(points @ direction, kind="stable")]
+        middle = -(-len(rows) // block_size) // 2 * block_size
+        return np.concatenate([arranged(rows[:middle]), arranged(rows[middle:])])
+
+    return arranged(np.arange(len(weights)))
 
 
 class _Shard:
@@ -123,11 +151,15 @@ class _Shard:
         self.offsets = offsets_of(pc.list_value_length(blocks["ids"]).to_numpy())
         self.forward = pc.list_flatten(blocks["forward"]).to_numpy().reshape(len(self.ids), -1)
         self.maxima, self.minima = (as_matrix(blocks[name]).astype(float) for name in ("maxima", "minima"))
+        self.extremes = np.maximum(self.maxima, -self.minima).max(axis=0)
+
+    def reach(self, weights: np.ndarray) -> np.ndarray:
+        """For each query, a size that no product or partial sum of its scores exceeds."""
+        return np.abs(weights.astype(float)) @ self.extremes
 
     def bounds(self, weights: np.ndarray) -> np.ndarray:
         """The highest possible score of each query in each block, with a margin for rounding."""
-        weights = weights.astype(float)
-        margin = np.abs(weights) @ np.maximum(self.maxima, -self.minima).max(axis=0) * 1e-10
+        weights, margin = weights.astype(float), self.reach(weights) * 1e-10
         return np.maximum(weights, 0) @ self.maxima.T + np.minimum(weights, 0) @ self.minima.T + margin[:, None]
 
     def search(self, query_ids: np.ndarray, weights: np.ndarray, k: int, skip_own_id: bool) -> np.ndarray:
@@ -135,22 +167,32 @@ class _Shard:
         is scored for all its visitors by one matrix product."""
         bounds = self.bounds(weights)
         order = np.argsort(-bounds, axis=1)
+        exact = exact_type(self.reach(weights).max())
+        weights, forward = weights.astype(exact), self.forward.astype(exact)
         places = np.repeat(np.arange(len(weights)), k)
         best = np.stack([places, np.full_like(places, LONG.max), np.full_like(places, LONG.min)])
         for wave in np.split(order, 2 ** np.arange(1, order.shape[1].bit_length()) - 1, axis=1):
-            _, last_ids, last_scores = best[:, k - 1 :: k, None]
-            visitors, step = np.nonzero(np.take_along_axis(bounds, wave, axis=1) >= last_scores)
+            _, last_ids, last_scores = best[:, k - 1 :: k]
+            floors = last_scores.astype(exact)[:, None]
+            visitors, step = np.nonzero(np.take_along_axis(bounds, wave, axis=1) >= floors)
             if not len(visitors):
                 break
-            found = [best]
+            found, pending = [best], 0
             for block, rows in _grouped(wave[visitors, step], visitors):
-                members = slice(*self.offsets[block : block + 2])
-                ids, scores = self.ids[members], inner_products(weights[rows], self.forward[members])
-                enters = (scores > last_scores[rows]) | (scores == last_scores[rows]) & (ids < last_ids[rows])
+                start, end = self.offsets[block : block + 2]
+                scores = inner_products(weights[rows], forward[start:end])
+                reaching = scores >= floors[rows]
+                if not reaching.any():
+                    continue
+                visitor, member = np.divmod(np.flatnonzero(reaching), end - start)
+                places, ids, scores = rows[visitor], self.ids[start + member], scores[visitor, member].astype(np.int64)
+                enters = (scores > last_scores[places]) | (ids < last_ids[places])
                 if skip_own_id:
-                    enters &= ids != query_ids[rows, None]
-                query, document = np.nonzero(enters)
-                found.append(np.stack([rows[query], ids[document], scores[enters]]))
+                    enters &= ids != query_ids[places]
+                found.append(np.array([places, ids, scores])[:, enters])
+                pending += found[-1].shape[1]
+                if pending > HITS_AT_ONCE:
+                    found, pending = [_best_per_query(np.hstack(found), k)], 0
             best = _best_per_query(np.hstack(found), k)
         places, ids, scores = best[:, best[2] > LONG.min]
         return np.stack([query_ids[places], ids, scores])
@@ -158,8 +200,8 @@ class _Shard:
 
 def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(keys)
-    starts = starts_of_runs(keys[order])
-    return zip(keys[order][starts], np.split(values[order], starts[1:]))
+    keys, values = keys[order], values[order]
+    return ((keys[start], values[start:end]) for start, end in pairwise([*starts_of_runs(keys).tolist(), len(keys)]))
 
 
 def _best_per_query(hits: np.ndarray, k: int) -> np.ndarray:
@@ -168,8 +210,9 @@ def _best_per_query(hits: np.ndarray, k: int) -> np.ndarray:
     return hits[:, (starts_of_runs(hits[0])[:, None] + np.arange(k)).ravel()]
 
 
-def _cut_into_blocks(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _cut_into_blocks(batches: Iterator[pa.RecordBatch], block_size: int, rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in rebatched(batches, rows):
+        batch = batch.take(bisection_order(as_matrix(batch["weights"]), block_size))
         weights = as_matrix(batch["weights"])
         starts = np.arange(0, len(weights), block_size)
         offsets = np.append(starts, len(weights))

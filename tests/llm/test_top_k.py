@@ -16,6 +16,12 @@ def search(table, docs, queries, k, **sizes):
     return top_k.search_top_k(index, table(SCHEMA, queries), "id", "weights", k, skip_own_id=True, **sizes)
 
 
+def search_one_shard(docs, queries, k):
+    docs, queries = (pa.table(dict(zip(("id", "weights"), zip(*rows)))) for rows in (docs, queries))
+    blocks = pa.Table.from_batches(top_k._cut_into_blocks(docs.to_batches(), block_size=8, rows=docs.num_rows))
+    return top_k.search_shard(queries, blocks, k, skip_own_id=True)
+
+
 def brute_force(docs, queries, k):
     for query_id, asked in queries:
         scores = [(-sum(a * b for a, b in zip(asked, weights)), key) for key, weights in docs if key != query_id]
@@ -41,6 +47,31 @@ def test_blocks_under_the_kth_score_are_never_scored(table, monkeypatch):
     assert len(scored) <= 7 < blocks.num_rows / 20
 
 
+def test_pruning_does_not_need_similar_documents_to_have_neighbouring_ids(monkeypatch):
+    random = np.random.default_rng(0)
+    vectors = random.integers(-100, 101, (16, 32))[random.integers(0, 16, 2048)] + random.integers(-2, 3, (2048, 32))
+    docs = list(enumerate(vectors.tolist()))
+    scored, score = [], top_k.inner_products
+    monkeypatch.setattr(top_k, "inner_products", lambda asked, block: scored.append(len(asked)) or score(asked, block))
+    assert_same_rows(search_one_shard(docs, docs[:20], 5), [hit[:3] for hit in brute_force(docs, docs[:20], 5)])
+    assert sum(scored) < 0.15 * 20 * len(docs) / 8
+
+
+@pytest.mark.parametrize("base", [2**10, 2**12, 2**25, 2**27])
+def test_scores_that_differ_by_one_are_told_apart_at_every_size(base):
+    docs = [(key, [base, base, key % 7]) for key in range(50)]
+    queries = [(-1, [base, base + 1, 1])]
+    assert sorted(zip(*search_one_shard(docs, queries, 9).to_pydict().values())) == sorted(
+        hit[:3] for hit in brute_force(docs, queries, 9)
+    )
+
+
+def test_hits_may_be_thinned_out_in_the_middle_of_a_wave(monkeypatch):
+    monkeypatch.setattr(top_k, "HITS_AT_ONCE", 3)
+    docs = [(500 - place, [1, place % 2]) for place in range(200)]
+    assert_same_rows(search_one_shard(docs, docs[-9:], 5), [hit[:3] for hit in brute_force(docs, docs[-9:], 5)])
+
+
 def test_unusable_short_and_repeated_rows(table):
     usable = [(1, [3, 1]), (2, [2]), (3, []), (4, [-1, 5, 9])]
     docs = [*usable, (1, [3, 1]), (2, [1, 7]), (5, None), (6, [1, None]), (None, [9, 9])]
