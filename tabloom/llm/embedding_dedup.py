@@ -236,7 +236,11 @@ def _join_blocks(
         trees = [interval_tree(groups, units @ axes, *span) for span in spans]
 
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        # Single precision rules out most leaves at half the cost; its error stays below one unit per component.
+        rough, lowest = units.astype(np.float32), threshold - (len(axes) + 2) * float(np.finfo(np.float32).eps)
         for left, right in close_leaves(trees[0], trees[-1], epsilon):
+            if (rough[left] @ rough[right].T).max() < lowest:
+                continue
             linked = units[left] @ units[right].T >= threshold
             linked = np.triu(linked, 1) if left == right else linked
             if linked.any():

@@ -34,6 +34,15 @@ def test_recursion_inside_large_blocks_matches_brute_force(table):
     assert_same_rows(components(table, vectors, labels, 0.999), brute_force(vectors, labels, 0.999))
 
 
+def test_cosines_nearer_to_the_threshold_than_single_precision_are_decided_in_double(table):
+    random = np.random.default_rng(2)
+    cosines = 0.93 + np.tile([1e-12, -1e-12], 20)
+    planes = np.linalg.qr(random.normal(size=(len(cosines), 64, 2)))[0]
+    pairs = [[[1, 0], [cosine, math.sqrt(1 - cosine**2)]] @ plane.T for cosine, plane in zip(cosines, planes)]
+    found = components(table, np.vstack(pairs), np.arange(len(cosines)).repeat(2), 0.93, values_per_block=64)
+    assert [row.n_links for row in sorted(found.collect())] == [1, 1, 0, 0] * 20
+
+
 def test_distant_intervals_are_skipped(table):
     line = interval_tree(np.zeros(4096, int), np.arange(4096.0)[:, None], 0, 4096)
     met = sorted((left.start // 256, right.start // 256) for left, right in close_leaves(line, line, epsilon=5))
