@@ -17,7 +17,7 @@ from tabloom.jobs.staff.experiments import (
     score_train_and_test,
     unseen_employees,
 )
-from tabloom.jobs.staff.features import PREDICTED_RATE, StaffTidier, fit_churn_features, fit_staff_features
+from tabloom.jobs.staff.features import PREDICTED_RATE, StaffTidier, churn_experiment, staff_experiment
 from tabloom.jobs.staff.records import NUMERIC_FEATURES, QUIT, datasets, load_staff, tidy, with_quit_label
 from tabloom.jobs.staff.satisfaction import SATISFACTION_FOREST, satisfaction_examples
 from tabloom.ml.learners import forest_classifier, neighbour_classifier, tree_classifier
@@ -26,7 +26,7 @@ from tabloom.ml.neighbours import METRICS, knn_classify
 from tabloom.ml.scoring import StackedPrediction, ThresholdClassifier
 from tabloom.ml.splitting import TRAIN, assign_folds, split_rows, stratified_split
 from tabloom.ml.steps import save_pipeline
-from tabloom.ml.tuning import Candidate, Experiment, grid
+from tabloom.ml.tuning import Candidate, grid
 from tabloom.operators.ranking import top_n
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import materialize, run_folder
@@ -77,11 +77,11 @@ def hr_churn_model(
 
     (regressor,), examples = run_concurrently(
         spark,
-        lambda: Experiment(materialize(satisfaction_examples(staff)), fit_staff_features).fit([satisfaction]),
+        lambda: staff_experiment(materialize(satisfaction_examples(staff))).fit([satisfaction]),
         lambda: _churn_examples(staff),
     )
     with_rate = StackedPrediction(regressor, PREDICTED_RATE)
-    experiment = Experiment(materialize(with_rate.transform(examples)), fit_churn_features, classes=2)
+    experiment = churn_experiment(materialize(with_rate.transform(examples)))
     search = experiment.grid_search(candidates, ROC_AUC)
     winner = candidates[search.best()]
     sweep = threshold_sweep(search.scores.where(F.col("model") == search.best()), "label", "score", THRESHOLDS)
@@ -110,7 +110,7 @@ def hr_churn_grid_search(
 ) -> DataFrame:
     """Rate churn classifiers by cross-validation, and each one's refit on the training and test employees."""
     staff = load_staff(spark, data_dir)
-    experiment = Experiment(_churn_examples(staff), fit_staff_features, classes=2)
+    experiment = staff_experiment(_churn_examples(staff), classes=2)
 
     def measure_refits() -> DataFrame:
         models = dict(enumerate(experiment.fit(candidates)))
@@ -136,7 +136,7 @@ def hr_out_of_fold_scores(spark: SparkSession, data_dir: str, candidate: Candida
     """Score every training employee with a churn model that never saw them."""
     staff = load_staff(spark, data_dir)
     folded = assign_folds(with_quit_label(datasets(staff, "train_quit")).distinct(), staff.columns, stratify="label")
-    scores = Experiment(tidy(folded), fit_staff_features, classes=2).out_of_fold_predict([candidate], ["id", QUIT])
+    scores = staff_experiment(tidy(folded), classes=2).out_of_fold_predict([candidate], ["id", QUIT])
     return scores.select("id", QUIT, "fold", F.col("score").alias("probability"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tabloom.jobs import job
 from tabloom.jobs.staff.records import NUMERIC_FEATURES, datasets, load_staff, tidy
-from tabloom.ml.encoding import FeatureEncoder, fit_feature_encoder
+from tabloom.ml.encoding import FeatureEncoder, fit_feature_encoder, fit_fold_encoders
 from tabloom.ml.preparation import Scaler
 from tabloom.ml.selection import VectorStatistics
 from tabloom.ml.steps import Step, load_pipeline, save_pipeline
+from tabloom.ml.tuning import Experiment, Preparation
 from tabloom.operators.summaries import column_summaries
+from tabloom.plans.concurrency import map_concurrently
 from tabloom.plans.lineage import run_folder
 from tabloom.plans.sizing import small_frame
 from tabloom.sources.snapshots import write_table
@@ -40,15 +42,41 @@ class StaffTidier(Step):
         return tidy(dataset)
 
 
-def fit_staff_features(train: DataFrame) -> Callable[..., FeatureEncoder]:
-    """Fit the encoding of the eight features; candidates choose its ``scaling``."""
-    encoder = fit_feature_encoder(train, NUMERIC_FEATURES, NOMINAL_FEATURES, ORDINAL_FEATURES)
+def staff_experiment(rows: DataFrame, classes: int | None = None) -> Experiment:
+    """A search on the eight features, encoded; candidates choose their ``scaling``."""
+    return _encoded_experiment(rows, NUMERIC_FEATURES, _with_scalings, classes)
+
+
+def churn_experiment(rows: DataFrame) -> Experiment:
+    """Also encodes the predicted satisfaction; candidates may keep only the ``k`` positions with the best F."""
+    return _encoded_experiment(rows, (*NUMERIC_FEATURES, PREDICTED_RATE), _with_best_positions, classes=2)
+
+
+def _encoded_experiment(
+    rows: DataFrame,
+    numeric: Sequence[str],
+    with_options: Callable[[FeatureEncoder, DataFrame], Preparation],
+    classes: int | None,
+) -> Experiment:
+    def fit_features(train: DataFrame) -> Preparation:
+        return with_options(fit_feature_encoder(train, numeric, NOMINAL_FEATURES, ORDINAL_FEATURES), train)
+
+    def fit_folds(train: DataFrame, folds: Sequence[int]) -> dict[int, Preparation]:
+        encoders = fit_fold_encoders(train, folds, numeric, NOMINAL_FEATURES, ORDINAL_FEATURES)
+
+        def without(fold: int) -> Preparation:
+            return with_options(encoders[fold], train.where(F.col("fold") != fold))
+
+        return dict(zip(folds, map_concurrently(train.sparkSession, without, folds)))
+
+    return Experiment(rows, fit_features, classes, fit_folds)
+
+
+def _with_scalings(encoder: FeatureEncoder, train: DataFrame) -> Preparation:
     return lambda **options: replace(encoder, **options) if options else encoder
 
 
-def fit_churn_features(train: DataFrame) -> Callable[..., FeatureEncoder]:
-    """Also encode the predicted satisfaction; candidates may keep only the ``k`` positions with the best F."""
-    encoder = fit_feature_encoder(train, (*NUMERIC_FEATURES, PREDICTED_RATE), NOMINAL_FEATURES, ORDINAL_FEATURES)
+def _with_best_positions(encoder: FeatureEncoder, train: DataFrame) -> Preparation:
     statistics = VectorStatistics.measure(encoder.transform(train))
 
     def variant(scaling: str = "standard", k: int | None = None) -> FeatureEncoder:
@@ -79,7 +107,8 @@ def hr_encode_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Give each training and test employee a feature vector; saves the ``encoder`` and names its ``positions``."""
     out_dir = out_dir or run_folder(spark, "staff-encoding")
     staff = load_staff(spark, data_dir)
-    encoder = fit_staff_features(tidy(datasets(staff, "train_satisfaction")))()
+    examples = tidy(datasets(staff, "train_satisfaction"))
+    encoder = fit_feature_encoder(examples, NUMERIC_FEATURES, NOMINAL_FEATURES, ORDINAL_FEATURES)
     save_pipeline(spark, PipelineModel([StaffTidier(), encoder]), f"{out_dir}/encoder")
     write_table(small_frame(spark, enumerate(encoder.names), "position int, name string"), f"{out_dir}/positions")
     saved = load_pipeline(spark, f"{out_dir}/encoder")

@@ -19,7 +19,7 @@ from tabloom.jobs.staff.experiments import (
     score_train_and_test,
     unseen_employees,
 )
-from tabloom.jobs.staff.features import PREDICTED_RATE, StaffTidier, fit_staff_features
+from tabloom.jobs.staff.features import PREDICTED_RATE, StaffTidier, staff_experiment
 from tabloom.jobs.staff.records import NUMERIC_FEATURES, datasets, load_staff, with_rate_label
 from tabloom.ml.learners import ConstantPredictor, forest_regressor, linear_regressor, tree_regressor
 from tabloom.ml.least_squares import LeastSquares
@@ -27,7 +27,7 @@ from tabloom.ml.metrics import SMAPE, compare_models, mae, smape
 from tabloom.ml.scoring import StackedPrediction
 from tabloom.ml.splitting import assign_folds
 from tabloom.ml.steps import save_pipeline
-from tabloom.ml.tuning import Candidate, Experiment, grid
+from tabloom.ml.tuning import Candidate, grid
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import run_folder
 from tabloom.sources.snapshots import write_tables
@@ -63,7 +63,7 @@ def hr_satisfaction_model(
     staff = load_staff(spark, data_dir)
     report_shared_ids(staff, "train_satisfaction", out_dir)
 
-    experiment = Experiment(assign_folds(satisfaction_examples(staff), EXAMPLE_KEY), fit_staff_features)
+    experiment = staff_experiment(assign_folds(satisfaction_examples(staff), EXAMPLE_KEY))
     search = experiment.grid_search(candidates, SMAPE)
     winner = candidates[search.best()]
     fitted, constant = experiment.fit([winner, BASELINE])

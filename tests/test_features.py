@@ -57,6 +57,16 @@ def test_a_reloaded_encoder_names_its_positions_and_handles_unseen_values(spark,
     assert np.allclose([row.features for row in vectors], [[0, 0, 1, 1], [1.5**0.5, 2, 0, -1]])
 
 
+@pytest.mark.parametrize("columns", [(["x", "none"], ["dept"], {"load": ["low", "high"]}), (["x"],), ([], ["dept"])])
+def test_encoders_fitted_together_never_see_their_own_fold(table, columns):
+    rows = [(n % 3, n * n if n % 4 else None, None, "ab"[n % 2], ["low", "high", None][n % 3]) for n in range(25)]
+    train = table("fold int, x int, none int, dept string, load string", [*rows, (1, 10**6, None, "rare", "odd")])
+    for fold, together in encoding.fit_fold_encoders(train, [0, 1, 2], *columns).items():
+        alone = encoding.fit_feature_encoder(train.where(f"fold != {fold}"), *columns)
+        assert (together.names, together.modes, together.levels) == (alone.names, alone.modes, alone.levels)
+        assert together.summaries == {name: pytest.approx(summary) for name, summary in alone.summaries.items()}
+
+
 def test_loading_an_absent_pipeline_fails(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         load_pipeline(spark, out_dir)
