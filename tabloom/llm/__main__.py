@@ -14,6 +14,9 @@ JOBS = (
     queries.near_duplicate_embeddings,
     queries.leaked_secrets,
     queries.shared_line_removal,
+    queries.tokenizer_alignment,
+    queries.spelling_variants,
+    queries.license_mentions,
 )
 
 if __name__ == "__main__":

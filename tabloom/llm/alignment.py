@@ -67,7 +67,7 @@ class Alignment:
     unpack: _Unpacker
 
     def id_pairs(self) -> DataFrame:
-        """``a_id``, ``b_id``, their ``links`` in the whole corpus, and whether no other A id has more with this B id."""
+        """``a_id``, ``b_id`` and their ``links`` in the corpus; ``is_best`` if no A id has more with this B id."""
         a_id, b_id = F.shiftright("pair", ID_BITS).cast("int"), (F.col("pair") % (1 << ID_BITS)).cast("int")
         return self.pair_counts.select(a_id.alias("a_id"), b_id.alias("b_id"), "links", "is_best")
 

@@ -9,31 +9,41 @@ from __future__ import annotations
 
 import hashlib
 import os
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm import mixing
-from tabloom.llm.batches import cut_bytes, offsets_of
+from tabloom.llm.alignment import align_tokenizers
+from tabloom.llm.batches import cut_bytes, flat_bytes, offsets_of
 from tabloom.llm.bpe import BytePairTokenizer, load_tokenizer
 from tabloom.llm.columns import checksum_fold, word_count
 from tabloom.llm.embedding_dedup import embedding_components
 from tabloom.llm.language import fit_language_model
+from tabloom.llm.license_scan import scan_licenses
+from tabloom.llm.license_templates import LICENSE_NAMES
 from tabloom.llm.line_dedup import remove_shared_lines
 from tabloom.llm.near_dedup import Resemblance, near_duplicate_components
 from tabloom.llm.quality import KEEP_THRESHOLD, QualityModel, fit_quality_model
 from tabloom.llm.secret_features import frequent_words
 from tabloom.llm.secret_scan import fit_secret_classifier, scan_for_secrets
 from tabloom.llm.sharding import assign_shards
+from tabloom.llm.spelling import document_words, group_spellings
 from tabloom.llm.tables import load_corpus_table, load_documents
 from tabloom.llm.text_statistics import document_statistics
+from tabloom.llm.tokenizer_pair import TokenizerPair, load_tokenizer_pair
 from tabloom.llm.top_k import build_block_index, quantize, search_top_k
 from tabloom.plans.lineage import materialize
 from tabloom.plans.skew import join_groups
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+MIN_WORD_LENGTH = 5
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -110,6 +120,39 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("document.doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and rate its links by their corpus-wide counts."""
+    aligned = align_tokenizers(load_documents(spark, data_dir), default_tokenizer_pair(tokenizer_dir)).documents()
+    return aligned.withColumn("groups", _describe_groups("groups")).select(
+        "doc_id", "n_a", "n_b", "groups.n_groups", "n_links", "n_best", "count_sum", "groups.groups_sha256"
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = MIN_WORD_LENGTH) -> DataFrame:
+    """Lead every recurring word of the documents to the much more frequent spelling one edit away, if there is one."""
+    return group_spellings(document_words(load_documents(spark, data_dir), min_length), min_length)
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan every document for licences: where it names a common one outright, all labels found, and the best score."""
+    names = [template.name for template in LICENSE_NAMES]
+    scanned = scan_licenses(load_documents(spark, data_dir))
+
+    def listed(labels: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scanned.withColumn("base", F.filter("findings", lambda finding: finding.template.isin(names))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        listed("base.label").alias("base_labels"),
+        listed("findings.label").alias("labels"),
+        F.zeroifnull(F.array_max("findings.score")).alias("score"),
+    )
+
+
 def train_quality_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, QualityModel]:
     """The statistics of all documents, and the model fitted to the labels of those that are not held out."""
     statistics = document_statistics("text").alias("statistics")
@@ -138,6 +181,12 @@ def default_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
     return load_tokenizer(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def default_tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The byte-level and the SentencePiece vocabulary, from the same folder as ``default_tokenizer``."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return load_tokenizer_pair(folder / BYTE_LEVEL_FILE, folder / PIECE_FILE)
+
+
 def tokenize(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """Each row's ``doc_id`` and ``token_ids``, their number, their digest as little-endian unsigned 32-bit
     integers, and the digest of the bytes that they decode to."""
@@ -153,6 +202,29 @@ def tokenize(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     return docs.select("doc_id", round_trip(tokenizer.encode("text")).alias("tokens")).select("doc_id", "tokens.*")
 
 
+def _describe_groups(groups: str) -> Column:
+    """The number of groups, and the digest of their ids written as ``a1,a2|b1;a3|b2,b3``; empty without groups."""
+
+    @F.arrow_udf("struct<n_groups: bigint, groups_sha256: string>")
+    def describe(documents: pa.Array) -> pa.Array:
+        counts, (a, b) = documents.value_lengths().cast(pa.int64()), documents.flatten().flatten()
+        sizes = np.stack([a.value_lengths(), b.value_lengths()], axis=1).ravel()
+        firsts, is_b = offsets_of(sizes), np.repeat(np.tile([False, True], len(a)), sizes)
+        ids, marks = np.zeros(firsts[-1], np.int32), np.full(firsts[-1], ord(","), np.uint8)
+        ids[np.flatnonzero(~is_b)], ids[np.flatnonzero(is_b)] = a.flatten(), b.flatten()
+        marks[firsts[1::2] - 1], marks[firsts[2::2] - 1] = ord("|"), ord(";")
+
+        numerals = pc.binary_join_element_wise(pa.arange(0, int(ids.max(initial=0)) + 1).cast(pa.string()), "", " ")
+        written, starts = flat_bytes(numerals.take(ids))
+        written = written.copy()
+        written[starts[1:] - 1] = marks
+        bounds = pairwise(starts[firsts[2 * offsets_of(counts.to_numpy())]])
+        digests = [hashlib.sha256(written[at : end - 1]).hexdigest() if end > at else "" for at, end in bounds]
+        return pa.StructArray.from_arrays([counts, pa.array(digests, pa.string())], ["n_groups", "groups_sha256"])
+
+    return describe(groups)
+
+
 def _is_held_out(folds: int, fold: int) -> Column:
     return checksum_fold("doc_id", folds).eqNullSafe(fold).alias("held_out")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,3 +54,24 @@ def lowest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) ->
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-zÀ-ÿ]+", (text or "").encode().lower().decode())
+
+
+def plain_spelling_groups(counts: Mapping[str, int], min_length: int = 5, min_count: int = 3) -> list[tuple]:
+    """Word, form, root, count, near words and the form's count, found by trying every possible edit."""
+    counts = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
+    fillings = {"", *"".join(counts)}
+
+    def edits(word: str) -> set[str]:
+        return {word[:at] + new + word[at + cut :] for at in range(len(word) + 1) for cut in (0, 1) for new in fillings}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    near = {word: sorted(other for other in edits(word) - {word} if other in counts) for word in counts}
+    best = {word: max(others, key=counts.get) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 2 * counts[word]}
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
