@@ -11,12 +11,13 @@ from tabloom.jobs.risk.features import fit_risk_features, usable_records
 from tabloom.jobs.risk.records import LABEL, STORED_AS_NUMBERS, labelled, load_patients
 from tabloom.ml.boosting import Schedule, boost_with_early_stopping
 from tabloom.ml.explain import IMPORTANCE_SCHEMA, feature_importance
-from tabloom.ml.learners import Predictor, training_set
+from tabloom.ml.learners import training_set
 from tabloom.ml.metrics import threshold_sweep
 from tabloom.ml.preparation import Assembler, fit_imputer
 from tabloom.ml.scoring import ThresholdClassifier
 from tabloom.ml.splitting import TRAIN, split_rows, stratified_split
 from tabloom.ml.steps import Fit, cleaning_pipeline, save_pipeline
+from tabloom.ml.trees import TreeEnsemble
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import run_folder
 from tabloom.plans.sizing import small_frame
@@ -25,11 +26,13 @@ from tabloom.sources.snapshots import table_exists, write_table, write_tables
 # Slightly under one half: missing a patient at risk costs more than a false alarm.
 THRESHOLD = 0.48
 CUT_OFFS = (0.3, 0.35, 0.4, 0.45, 0.48, 0.5, 0.55, 0.6, 0.7)
+SCHEDULE = Schedule(trees=500, learning_rate=0.01, max_depth=3, l2=10, balanced=True, patience=30)
+BINS = 255
 
 
 @job
 def risk_train_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = Schedule()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = SCHEDULE
 ) -> DataFrame:
     """Train the classifier on 60% of the patients, stop it on 20%, assess it on the rest, and score all.
 
@@ -59,7 +62,7 @@ def risk_train_model(
 
 
 @job
-def risk_loss_curve(spark: SparkSession, data_dir: str, schedule: Schedule = Schedule()) -> DataFrame:
+def risk_loss_curve(spark: SparkSession, data_dir: str, schedule: Schedule = SCHEDULE) -> DataFrame:
     """Training and validation log-loss after each tree, marking where boosting should stop."""
     records = labelled(load_patients(spark, data_dir)).select("row_id", *STORED_AS_NUMBERS, LABEL)
     records = stratified_split(records, ["row_id"], LABEL, {"validation": 0.2})
@@ -83,6 +86,6 @@ def _prepared(preparation: Transformer, records: DataFrame) -> DataFrame:
 
 def _boost(
     preparation: Transformer, train: DataFrame, validation: DataFrame, schedule: Schedule
-) -> tuple[Predictor, DataFrame]:
+) -> tuple[TreeEnsemble, DataFrame]:
     with training_set(_prepared(preparation, train), classes=2) as data:
-        return boost_with_early_stopping(data, _prepared(preparation, validation), schedule)
+        return boost_with_early_stopping(data, _prepared(preparation, validation), schedule, BINS)

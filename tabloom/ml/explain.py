@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.columns import constant
 from tabloom.ml.learners import Predictor
+from tabloom.ml.trees import TreeEnsemble
 from tabloom.plans.arrays import as_lists, as_matrix
 from tabloom.plans.lineage import run_folder
 from tabloom.plans.sizing import spread
@@ -39,21 +40,24 @@ class _Leaf(NamedTuple):
     shares: np.ndarray
 
 
-def feature_importance(ensemble: Predictor, names: Sequence[str]) -> list[Importance]:
+def feature_importance(ensemble: Predictor | TreeEnsemble, names: Sequence[str]) -> list[Importance]:
     """The features by falling importance, ties in name order."""
     shares = dict(zip(names, ensemble.importances, strict=True))
     ordered = sorted(names, key=lambda name: (-shares[name], name))
     return [Importance(name, shares[name], rank) for rank, name in enumerate(ordered, 1)]
 
 
-def shap_values(predictor: Predictor, prepared: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+def shap_values(predictor: Predictor | TreeEnsemble, prepared: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """One row per input row and ``feature``, such that ``base_value`` plus a row's ``shap`` is ``model_output``.
 
     The output is a forest's score or a boosted classifier's log-odds. An absent feature follows both branches
     of a split in proportion to their training rows.
     """
     spark = prepared.sparkSession
-    leaves = _read_leaves(spark, predictor.model)
+    if isinstance(predictor, TreeEnsemble):
+        leaves, is_boosted = _table_leaves(predictor), predictor.is_boosted
+    else:
+        leaves, is_boosted = _read_leaves(spark, predictor.model), isinstance(predictor.model, GBTClassificationModel)
     base_value = float(sum(leaf.value * leaf.shares.prod() for leaf in leaves))
     shared = spark.sparkContext.broadcast([tuple(leaf) for leaf in leaves if len(leaf.features)])
 
@@ -67,7 +71,7 @@ def shap_values(predictor: Predictor, prepared: DataFrame, key: str, names: Sequ
         return as_lists(credit.T)
 
     score = F.col("score")
-    output = F.log(score / (1 - score)) if isinstance(predictor.model, GBTClassificationModel) else score
+    output = F.log(score / (1 - score)) if is_boosted else score
     scored = predictor.transform(spread(prepared.select(key, "features"))).select(
         key, output.alias("model_output"), vector_to_array("features").alias("feature_value")
     )
@@ -122,17 +126,39 @@ def _read_leaves(spark: SparkSession, model) -> list[_Leaf]:
     for tree, weight in enumerate(weights):
         for node, path in _paths(nodes, tree, nodes[tree, 0], {}):
             value = node.impurityStats[1] / sum(node.impurityStats) if votes else node.prediction
-            leaves.append(_Leaf(weight * value, np.array(list(path)), *np.reshape(list(path.values()), (-1, 3)).T))
+            leaves.append(_leaf(weight * value, path))
     return leaves
 
 
+def _table_leaves(ensemble: TreeEnsemble) -> list[_Leaf]:
+    nodes, weight = ensemble.table.nodes, 1 if ensemble.is_boosted else 1 / ensemble.trees
+
+    def below(node: np.void, path: Mapping[int, tuple]) -> Iterator[_Leaf]:
+        if node["feature"] < 0 or node["path"] >> ensemble.depth:
+            yield _leaf(weight * node["value"], path)
+            return
+        for is_right, child in enumerate(nodes[node["left"] :][:2]):
+            share = child["rows"] / node["rows"]
+            yield from below(child, _narrowed(path, int(node["feature"]), node["threshold"], is_right, share))
+
+    return [leaf for root in ensemble.table.roots[: ensemble.trees] for leaf in below(nodes[root], {})]
+
+
 def _paths(nodes: Mapping, tree: int, node: Row, path: Mapping[int, tuple]) -> Iterator[tuple[Row, Mapping]]:
     if node.leftChild < 0:
         yield node, path
         return
     feature, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
-    low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
-    branches = {node.leftChild: (low, min(high, threshold)), node.rightChild: (max(low, threshold), high)}
-    for child_id, interval in branches.items():
-        child = nodes[tree, child_id]
-        yield from _paths(nodes, tree, child, {**path, feature: (*interval, share * child.rawCount / node.rawCount)})
+    for is_right, child in enumerate([nodes[tree, node.leftChild], nodes[tree, node.rightChild]]):
+        share = child.rawCount / node.rawCount
+        yield from _paths(nodes, tree, child, _narrowed(path, feature, threshold, is_right, share))
+
+
+def _narrowed(path: Mapping[int, tuple], feature: int, threshold: float, is_right: int, share: float) -> dict:
+    low, high, share_so_far = path.get(feature, (-np.inf, np.inf, 1.0))
+    interval = (max(low, threshold), high) if is_right else (low, min(high, threshold))
+    return {**path, feature: (*interval, share_so_far * share)}
+
+
+def _leaf(value: float, path: Mapping[int, tuple]) -> _Leaf:
+    return _Leaf(value, np.array(list(path)), *np.reshape(list(path.values()), (-1, 3)).T)

@@ -1,7 +1,8 @@
 """MLlib learners behind one interface.
 
 A learner is a function of a ``TrainingSet`` and its settings that returns a step adding ``score``: the
-probability of class 1 for two classes, otherwise the predicted class or value.
+probability of class 1 for two classes, otherwise the predicted class or value. Boosted trees and deep forests are in
+``boosting`` and ``forests``.
 """
 
 from __future__ import annotations
@@ -9,18 +10,14 @@ from __future__ import annotations
 import math
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Any
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Row
@@ -30,13 +27,14 @@ from tabloom.functions.numbers import value_for
 from tabloom.ml.least_squares import fit_non_negative
 from tabloom.ml.neighbours import knn_classify
 from tabloom.ml.steps import Step
-from tabloom.plans.lineage import enable_checkpoints, materialize
+from tabloom.plans.lineage import materialize
 from tabloom.plans.sizing import collect_bounded
 
 SEED = 42
 SPLIT_CANDIDATES = 32
 # MLlib trees cannot grow deeper, so this stands for "no limit".
 MAX_DEPTH = 30
+UNTIL_CONVERGED = 2**31 - 1
 # Learners run many short passes, in which a small partition costs more to schedule than to compute.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
@@ -79,8 +77,12 @@ class TrainingSet:
     @property
     def balanced_weight(self) -> Column:
         """The weight that gives every class of these rows the same total."""
-        sizes = self.class_sizes
-        return value_for("label", {label: self.size / (len(sizes) * rows) for label, rows in sizes.items()}, 1.0)
+        return value_for("label", dict(enumerate(self.class_weights(balanced=True))), 1.0)
+
+    def class_weights(self, balanced: bool) -> list[float]:
+        """The weight of each class: 1, or if ``balanced`` what gives all that have rows the same total."""
+        sizes = self.class_sizes if balanced else {}
+        return [self.size / (len(sizes) * sizes[label]) if label in sizes else 1.0 for label in range(self.classes)]
 
     def without_fold(self, fold: int) -> TrainingSet:
         """The rows of the other folds."""
@@ -100,6 +102,21 @@ class TrainingSet:
         return Predictor(model, self.classes)
 
 
+@dataclass(frozen=True)
+class JointLearner:
+    """A learner that saves work by fitting many settings at once; a search hands it all of its candidates."""
+
+    fit_all: Callable[[TrainingSet, Sequence[Mapping[str, Any]]], Sequence[Transformer]]
+
+    def __call__(self, data: TrainingSet, **settings: Any) -> Transformer:
+        return self.fit_all(data, [settings])[0]
+
+
+def row_key(labelled: DataFrame) -> Column:
+    """A hash of a row's ``row_id``, or without one of its whole content."""
+    return F.xxhash64("row_id" if "row_id" in labelled.columns else "*")
+
+
 @contextmanager
 def training_set(labelled: DataFrame, classes: int | None = None) -> Iterator[TrainingSet]:
     """Cache the rows for repeated fitting; they should differ in some column, such as an id.
@@ -116,10 +133,9 @@ def training_set(labelled: DataFrame, classes: int | None = None) -> Iterator[Tr
 
     cores = labelled.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
-    place = F.xxhash64("row_id" if "row_id" in labelled.columns else "*")
-    placed = labelled.withColumn("_place", place).repartition(tasks, "_place").sortWithinPartitions("_place")
+    placed = labelled.withColumn("_place", row_key(labelled)).repartition(tasks, "_place")
     # Spark shares one cache among equal plans; the tag keeps a concurrent search from releasing this one.
-    cached = placed.withColumn("_tag", F.lit(uuid.uuid4().hex)).persist()
+    cached = placed.sortWithinPartitions("_place").withColumn("_tag", F.lit(uuid.uuid4().hex)).persist()
     try:
         yield TrainingSet(cached.drop("_place", "_tag"), counts, classes)
     finally:
@@ -190,14 +206,21 @@ def linear_regressor(data: TrainingSet, fit_intercept: bool = True, positive: bo
 
 
 def logistic_regression(
-    data: TrainingSet, inverse_strength: float = 1.0, penalty: str = "l2", iterations: int = 100
+    data: TrainingSet,
+    inverse_strength: float = 1.0,
+    penalty: str = "l2",
+    iterations: int = UNTIL_CONVERGED,
+    standardise: bool = False,
 ) -> Predictor:
-    """Binary or multinomial logistic regression; the ``l1`` or ``l2`` penalty weighs against the summed loss."""
+    """Binary or multinomial logistic regression; the ``l1`` or ``l2`` penalty weighs against the summed loss.
+
+    With ``standardise``, the penalty applies as if every feature had a standard deviation of 1.
+    """
     return data.fit(
         LogisticRegression(
             regParam=1 / (inverse_strength * data.size),
             elasticNetParam={"l1": 1.0, "l2": 0.0}[penalty],
-            standardization=False,
+            standardization=standardise,
             maxIter=iterations,
         )
     )
@@ -244,20 +267,6 @@ def forest_classifier(
     return data.fit(forest, balanced)
 
 
-def boosted_classifier(
-    data: TrainingSet,
-    iterations: int = 100,
-    learning_rate: float = 0.1,
-    max_depth: int = 3,
-    min_leaf: int = 1,
-    balanced: bool = False,
-) -> Predictor:
-    """Gradient boosting for two classes; ``tabloom.ml.boosting`` adds early stopping."""
-    enable_checkpoints(data.cached.sparkSession)
-    boosting = GBTClassifier(maxIter=iterations, stepSize=learning_rate, **_tree_settings(max_depth, min_leaf))
-    return data.fit(boosting, balanced)
-
-
 def neighbour_classifier(
     data: TrainingSet, neighbours: int = 14, metric: str = "euclidean", voting: str = "uniform"
 ) -> NeighbourVote:

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +67,7 @@ def cleaning_pipeline(steps: Mapping[str, TableFunction | Transformer | Estimato
 def save_pipeline(spark: SparkSession, fitted: Any, path: str) -> None:
     """Publish a step, or a pipeline of steps and MLlib models, as the next version under ``path``.
 
-    Small state goes into one JSON file; tables and MLlib models are written beside it by Spark.
+    Small state goes into one JSON file; tables, record arrays and MLlib models are written beside it by Spark.
     """
     with new_version(spark, path) as folder:
         writes: list[Callable[[], None]] = []
@@ -89,6 +91,9 @@ def _encode(value: Any, name: str, folder: str, writes: list[Callable[[], None]]
     if isinstance(value, DataFrame):
         writes.append(partial(value.write.parquet, f"{folder}/{part}"))
         return {"table": part, "schema": value.schema.jsonValue()}
+    if isinstance(value, np.ndarray):
+        columns = {"position": np.arange(len(value)), **{field: value[field].copy() for field in value.dtype.names}}
+        return {"records": _encode(SparkSession.active().createDataFrame(pa.table(columns)), name, folder, writes)}
     if isinstance(value, PipelineModel):
         return {"class": class_name, "fields": encode_items({"stages": value.stages})}
     if isinstance(value, MLWritable):
@@ -114,6 +119,9 @@ def _decode(state: Any, spark: SparkSession, folder: str) -> Any:
         return state
     if "items" in state:
         return decode_items(state["items"])
+    if "records" in state:
+        table = _decode(state["records"], spark, folder).toArrow().sort_by("position").drop_columns("position")
+        return np.asarray(table.to_pandas().to_records(index=False))
     if "table" in state:
         return spark.read.schema(StructType.fromJson(state["schema"])).parquet(f"{folder}/{state['table']}")
 

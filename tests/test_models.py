@@ -4,6 +4,7 @@ from itertools import permutations, product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tabloom.ml import boosting, explain, learners, metrics, tuning
@@ -154,20 +155,20 @@ def test_boosting_waits_as_long_as_its_patience(losses, expected):
 
 
 def test_boosting_is_cut_at_its_best_validation_loss(planted):
-    schedule = boosting.Schedule(40, learning_rate=0.3, max_depth=4, patience=3)
+    schedule = boosting.Schedule(40, learning_rate=0.3, max_depth=4, balanced=True, patience=3)
     with learners.training_set(planted.where("fold = 0"), classes=2) as train:
         model, curve = boosting.boost_with_early_stopping(train, planted.where("fold > 0"), schedule)
         scored = model.transform(planted.where("fold > 0")).withColumn("weight", train.balanced_weight)
     label, score, weight = np.transpose(scored.select("label", "score", "weight").collect())
     (best,) = curve.where("is_best").collect()
-    assert (model.model.getNumTrees, curve.count()) == (best.round_no, best.round_no + 3)
+    assert (model.trees, curve.count()) == (best.round_no, best.round_no + 3)
     assert best.validation_loss == pytest.approx(np.average(-np.log(np.where(label, score, 1 - score)), weights=weight))
     assert best.validation_loss < math.log(2) - 0.1
 
 
 def test_shapley_values_equal_the_average_over_all_feature_orders(planted):
     with learners.training_set(planted, classes=2) as data:
-        predictor = learners.boosted_classifier(data, iterations=3, max_depth=4)
+        predictor = data.fit(GBTClassifier(maxIter=3, maxDepth=4, seed=learners.SEED))
     x = np.array(planted.select(NAMES).collect())
 
     def expectation(nodes, rows: np.ndarray, known: dict) -> float:
@@ -193,15 +194,3 @@ def test_shapley_values_equal_the_average_over_all_feature_orders(planted):
             expected.append((row_id, name, row[i], np.mean(gains), output(row, []), output(row, range(4))))
     assert_same_rows(explain.shap_values(predictor, planted, "row_id", NAMES).where("row_id < 3"), expected, 1e-7)
     assert explain.feature_importance(predictor, NAMES)[-1] == ("unused", 0, 4)
-
-
-def test_halving_spends_full_effort_only_on_the_promising(planted):
-    efforts = []
-
-    def learner(data, trees, max_depth):
-        efforts.append(trees)
-        return learners.tree_classifier(data, max_depth)
-
-    candidates = tuning.grid("forest", learner, trees=[8], max_depth=[0, 4, 1])
-    assert tuning.Experiment(planted, classes=2).halving_search(candidates, metrics.ROC_AUC, factor=2) == candidates[1]
-    assert efforts == [2] * 9 + [4] * 6

@@ -57,7 +57,8 @@ def test_the_model_generalises_and_a_reloaded_copy_scores_alike(spark, data_dir,
 def test_the_loss_falls_in_small_steps_until_patience_runs_out(trained):
     _, curve = trained
     assert list(curve.index) == list(range(1, min(curve.validation_loss.idxmin() + 30, 500) + 1))
-    assert curve.train_loss[1] < np.log(2) and curve.train_loss.diff().dropna().between(-0.002, 0, "neither").all()
+    assert 0.68 < curve.train_loss[1] < np.log(2)
+    assert curve.train_loss.diff().dropna().between(-0.002, 0, "neither").all()
     assert list(curve.index[curve.is_best]) == [curve.validation_loss.idxmin()]
     assert curve.validation_loss.min() < 0.68
 

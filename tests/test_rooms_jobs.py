@@ -3,7 +3,8 @@ import pytest
 
 from tabloom.jobs.rooms import explanation, matching
 from tabloom.jobs.rooms.records import labelled, load_phrases, load_rooms, read_room_files, unlabelled
-from tabloom.ml.learners import boosted_classifier, forest_classifier, logistic_regression
+from tabloom.ml.boosting import boosted_classifier
+from tabloom.ml.learners import forest_classifier, logistic_regression
 from tabloom.ml.steps import load_pipeline
 from tabloom.ml.tuning import grid
 from tabloom.sources.catalog import load_table
@@ -16,7 +17,7 @@ pytestmark = pytest.mark.slow
 SMALL_SPACES = [
     grid("logistic", logistic_regression, iterations=[8]),
     grid("forest", forest_classifier, trees=[3], max_depth=[3]),
-    grid("boosted", boosted_classifier, iterations=[2], max_depth=[2]),
+    grid("boosted", boosted_classifier, trees=[2], max_depth=[2]),
 ]
 
 
@@ -44,6 +45,19 @@ def test_the_best_family_wins_and_a_reloaded_copy_scores_alike(spark, data_dir,
     assert_same_rows(reloaded, result.where("split_name = 'score'").select("row_id", "probability"))
 
 
+def test_thirty_settings_per_family_are_cross_validated(spark, data_dir):
+    report = matching.rooms_random_search(spark, data_dir).toPandas()
+    settings = report[["model_family", *matching.REPORTED_SETTINGS]]
+    assert len(report) == 61 and not settings.duplicated().any()
+    assert list(settings.groupby("model_family").count().sum(axis=1)) == [4 * 30, 4 * 30, 1]
+    assert np.allclose(np.stack(report.fold_ap).reshape(61, 3).mean(axis=1), report.cv_ap)
+    for _, family in report.groupby("model_family"):
+        assert sorted(family.setting_no) == list(range(1, len(family) + 1))
+        assert list(family.setting_no[family.is_best]) == [family.setting_no[family.cv_ap == family.cv_ap.max()].min()]
+    positives = frame(data_dir, "rooms").query("unmatched in (0, 1)").unmatched.mean()
+    assert (report.validation_ap.notna() == report.is_best).all() and report.validation_ap.min() >= positives + 0.15
+
+
 def test_shapley_values_add_up_to_each_score(spark, data_dir):
     values = explanation.rooms_shap_values(spark, data_dir).toPandas()
     offers = values.groupby("row_id").agg({"shap": "sum", "feature": "nunique", "model_output": "first"})
