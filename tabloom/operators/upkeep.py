@@ -1,4 +1,7 @@
-"""Bulk changes to a keyed table. Each function returns the table's next state; nothing changes in place."""
+"""Bulk changes to a keyed table. Each function returns the table's next state; nothing changes in place.
+
+To change a stored table without rewriting all of it, see ``sources.buckets``.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.plans.lineage import materialize
 from tabloom.plans.ordering import with_row_number
 
+CONFLICT = "The changes hold different rows for the {} {}"
+
 
 def append_with_ids(
     table: DataFrame, new: DataFrame, order_by: Sequence[str], key: str = "id", after: int | None = None
@@ -23,12 +29,16 @@ def append_with_ids(
 
 
 def apply_updates(table: DataFrame, changes: DataFrame, key: str, upsert: bool = False) -> DataFrame:
-    """Overwrite the columns that ``changes`` has, nulls included, for its keys, which must be unique.
+    """Overwrite the columns that ``changes`` has, nulls included, for its keys.
 
     Unknown keys are ignored unless ``upsert``. ``origin`` tells ``kept``, ``replaced`` and ``inserted`` apart.
+    Equal changes count once, and two different ones for a key fail the job.
     """
     changed = [name for name in changes.columns if name != key]
-    incoming = changes.select(key, F.struct(*changed).alias("_new"))
+    new = F.struct(*changed)
+    conflict = F.raise_error(F.format_string(CONFLICT.format(key, "%s"), F.col(key).cast("string")))
+    agreed = F.when(F.min(new) == F.max(new), F.min(new)).otherwise(conflict)
+    incoming = changes.groupBy(key).agg(agreed.alias("_new"))
     merged = table.withColumn("_stored", F.lit(True)).join(incoming, key, "full" if upsert else "left")
     untouched = F.col("_new").isNull()
     values = {name: F.when(untouched, F.col(name)).otherwise(F.col("_new")[name]) for name in changed}
@@ -36,6 +46,14 @@ def apply_updates(table: DataFrame, changes: DataFrame, key: str, upsert: bool =
     return merged.withColumns(values).select(*table.columns, origin.alias("origin"))
 
 
+def unique_rows(changes: DataFrame, key: str) -> DataFrame:
+    """The distinct rows, stored. Raises ``ValueError`` at once if a key is null or has different rows."""
+    distinct = materialize(changes.distinct())
+    for bad in distinct.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).take(1):
+        raise ValueError(f"A change has no {key}" if bad[0] is None else CONFLICT.format(key, bad[0]))
+    return distinct
+
+
 def latest_field_changes(changes: DataFrame, key: str, fields: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Reduce a log of ``field_name`` and ``new_value`` to one row per key.
 
