@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.jobs import job
 from tabloom.jobs.search.inputs import DIMENSIONS, load_passages, load_questions, load_stop_words
-from tabloom.ml.steps import load_pipeline, save_pipeline
 from tabloom.operators.sets import stack_splits
+from tabloom.operators.upkeep import unique_rows
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import materialize, run_folder
 from tabloom.plans.sizing import spread
@@ -32,13 +33,13 @@ def search_build_index(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: materialize(cleaned.selectExpr("passage_id", "display_text as passage", "embedding")),
         lambda: load_stop_words(spark, data_dir),
     )
-    save_pipeline(spark, build_search_index(passages, DIMENSIONS, stop_words), path)
-    return readable_points(load_pipeline(spark, path))
+    index = build_search_index(passages, path, DIMENSIONS, stop_words)
+    return readable_points(index, index.points)
 
 
-def readable_points(index: SearchIndex, *more: str) -> DataFrame:
-    """The points with their terms spelled out."""
-    return index.points.select(
+def readable_points(index: SearchIndex, points: DataFrame, *more: str) -> DataFrame:
+    """Points of the index with their terms spelled out."""
+    return points.select(
         F.col("passage_id").alias("id"),
         F.col("passage").alias("display_text"),
         F.transform("term_ids", index.tfidf.term).alias("terms"),
@@ -49,52 +50,68 @@ def readable_points(index: SearchIndex, *more: str) -> DataFrame:
 
 
 def index_raw_texts(
-    passages: DataFrame, stop_words: Sequence[str], path: str, load_encoder: Callable[[], Encoder], batch_size: int = 32
-) -> None:
-    """Clean and encode the passages with an encoder of any width, and store them as the index at ``path``."""
-    spark = passages.sparkSession
-    width = encoder_width(spark, load_encoder, PASSAGE_PREFIX)
-    encoded = _encoded(passages, load_encoder, batch_size, width)
-    save_pipeline(spark, build_search_index(encoded, width, stop_words), path)
+    passages: DataFrame,
+    stop_words: Sequence[str],
+    path: str,
+    load_encoder: Callable[[], Encoder] | None = None,
+    batch_size: int = 32,
+) -> SearchIndex:
+    """Clean the passages and store them as the index at ``path``: by term, and with an encoder's vectors if given."""
+    width = load_encoder and encoder_width(passages.sparkSession, load_encoder, PASSAGE_PREFIX)
+    return build_search_index(_encoded(passages, load_encoder, batch_size, width), path, width, stop_words)
+
+
+def update_index(
+    index: SearchIndex,
+    texts: DataFrame,
+    deleted: DataFrame | None = None,
+    load_encoder: Callable[[], Encoder] = hashing_encoder,
+    batch_size: int = 32,
+    **notes: Any,
+) -> SearchIndex:
+    """Add or replace a raw ``passage`` per ``id``, prepared as in the build, and withdraw the ``deleted`` ids.
+
+    Texts that are too short and ids that are not indexed change nothing. Equal rows count once; two texts for one id
+    fail before the index changes. The encoder is used only if the index holds vectors. Writes the numbers inserted,
+    replaced, skipped and deleted as ``refresh_report`` in the index's folder.
+    """
+    passages = unique_rows(texts.select("id", "passage"), "id").withColumnRenamed("id", "passage_id")
+    deleted = None if deleted is None else deleted.select(F.col("id").alias("passage_id"))
+    index = index.update(_encoded(passages, load_encoder, batch_size, index.dimensions), deleted, **notes)
+
+    inserted, replaced, removed = (F.count_if(F.col("origin") == kind) for kind in ("inserted", "replaced", "deleted"))
+    report = index.table.changes().agg(inserted, replaced, passages.count() - inserted - replaced, removed)
+    write_table(report.toDF("inserted", "replaced", "skipped", "deleted"), f"{index.table.path}/refresh_report")
+    return index
 
 
 def refresh_index(
     texts: DataFrame, index_path: str, load_encoder: Callable[[], Encoder] = hashing_encoder, batch_size: int = 32
 ) -> DataFrame:
-    """Clean, encode and weight a ``passage`` per distinct ``id``, and upsert them into a stored index.
-
-    Texts that are too short change nothing. Returns all points with their ``origin``, and writes the numbers
-    inserted, replaced and skipped as ``<index_path>/refresh_report``.
-    """
-    spark, passages = texts.sparkSession, texts.selectExpr("id as passage_id", "passage")
-    index = load_pipeline(spark, index_path)
-    save_pipeline(spark, index.upsert(_encoded(passages, load_encoder, batch_size, index.dimensions)), index_path)
-    points = readable_points(load_pipeline(spark, index_path), "origin")
-    counts = points.agg(*[F.count_if(F.col("origin") == origin).alias(origin) for origin in ("inserted", "replaced")])
-    skipped = passages.count() - F.col("inserted") - F.col("replaced")
-    write_table(counts.withColumn("skipped", skipped), f"{index_path}/refresh_report")
-    return points
+    """Upsert raw texts into a stored index, as ``update_index`` does, and return all points with their ``origin``."""
+    index = update_index(SearchIndex.open(texts.sparkSession, index_path), texts, None, load_encoder, batch_size)
+    return readable_points(index, index.table.with_origin(), "origin")
 
 
 @job
 def refresh_search_index(
-    spark: SparkSession, texts_path: str, index_path: str, load_encoder: Callable[[], Encoder] = hashing_encoder
+    spark: SparkSession,
+    texts_path: str,
+    index_path: str,
+    deleted_path: str | None = None,
+    load_encoder: Callable[[], Encoder] = hashing_encoder,
 ) -> DataFrame:
-    """Upsert a Parquet table of new and corrected passages into a stored index, without rebuilding it."""
-    return refresh_index(spark.read.parquet(texts_path), index_path, load_encoder)
-
-
-def index_as_stored(spark: SparkSession, data_dir: str) -> SearchIndex:
-    """An unsaved index of the passages as they are, without cleaning."""
-    return build_search_index(load_passages(spark, data_dir), DIMENSIONS, load_stop_words(spark, data_dir))
+    """Apply Parquet tables of new or corrected passages and of ids to delete to a stored index; returns the changes."""
+    texts, deleted = spark.read.parquet(texts_path), spark.read.parquet(deleted_path) if deleted_path else None
+    return update_index(SearchIndex.open(spark, index_path), texts, deleted, load_encoder).table.changes()
 
 
 def open_index(spark: SparkSession, data_dir: str, index_path: str | None) -> SearchIndex:
     """The index stored at ``index_path``; if there is none yet, the passages are first indexed as they are."""
     index_path = index_path or run_folder(spark, "search-index")
-    if not table_exists(spark, index_path):
-        save_pipeline(spark, index_as_stored(spark, data_dir), index_path)
-    return load_pipeline(spark, index_path)
+    if table_exists(spark, index_path):
+        return SearchIndex.open(spark, index_path)
+    return build_search_index(load_passages(spark, data_dir), index_path, DIMENSIONS, load_stop_words(spark, data_dir))
 
 
 @job
@@ -115,8 +132,11 @@ def embed_passages(
     return write_table(vectors, f"{out_dir or run_folder(spark, 'embeddings')}/vectors")
 
 
-def _encoded(passages: DataFrame, load_encoder: Callable[[], Encoder], batch_size: int, width: int) -> DataFrame:
-    embedding = embed_text("search_text", load_encoder, PASSAGE_PREFIX, batch_size, width)
+def _encoded(
+    passages: DataFrame, load_encoder: Callable[[], Encoder] | None, batch_size: int, width: int | None
+) -> DataFrame:
     cleaned = clean_corpus(passages.select("passage_id", "passage"), "passage")
-    encoded = cleaned.select("passage_id", F.col("display_text").alias("passage"), embedding.alias("embedding"))
-    return materialize(encoded)
+    if width:
+        embedding = embed_text("search_text", load_encoder, PASSAGE_PREFIX, batch_size, width)
+        cleaned = cleaned.withColumn("embedding", embedding)
+    return materialize(cleaned.drop("search_text", "word_count").withColumnRenamed("display_text", "passage"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.functions.text import word_overlap
 from tabloom.jobs import job
-from tabloom.jobs.search.indexing import QUERY_PREFIX, index_as_stored, index_raw_texts, open_index
+from tabloom.jobs.search.indexing import QUERY_PREFIX, index_raw_texts, open_index
 from tabloom.jobs.search.inputs import load_passages, load_questions, load_stop_words, passage_vectors, question_vectors
 from tabloom.ml.steps import load_pipeline, save_pipeline
 from tabloom.operators.ranking import latest_rows, top_n
@@ -32,8 +32,7 @@ def dense_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 @job
 def sparse_search(spark: SparkSession, data_dir: str, index_path: str | None = None, k: int = 10) -> DataFrame:
     """Each question's best passages by the TF-IDF weights of the terms they share."""
-    searched = open_index(spark, data_dir, index_path) if index_path else index_as_stored(spark, data_dir)
-    return index.sparse_search(load_questions(spark, data_dir), searched, k)
+    return index.sparse_search(load_questions(spark, data_dir), open_index(spark, data_dir, index_path), k)
 
 
 @job
@@ -66,7 +65,7 @@ def search_from_raw_text(
     if not table_exists(spark, index_path):
         passages, stop_words = load_passages(spark, data_dir), load_stop_words(spark, data_dir)
         index_raw_texts(passages, stop_words, index_path, load_encoder, batch_size)
-    stored = load_pipeline(spark, index_path)
+    stored = index.SearchIndex.open(spark, index_path)
     embedding = models.embed_text("question", load_encoder, QUERY_PREFIX, batch_size, stored.dimensions)
     questions = materialize(load_questions(spark, data_dir).withColumn("embedding", embedding))
     return index.hybrid_search(questions, stored).withColumnRenamed("passage", "display_text")
@@ -80,7 +79,7 @@ def cross_encoder_rerank(
 
     The model is the newest ONNX cross-encoder in the table ``rerank_model``, unless ``model_dir`` holds another.
     """
-    load_model = partial(models.onnx_cross_encoder, model_dir) if model_dir else _stored_cross_encoder(spark, data_dir)
+    load_model = choose_cross_encoder(spark, data_dir, model_dir)
     return hybrid_search(spark, data_dir, index_path, models.pair_scorer(load_model))
 
 
@@ -93,12 +92,13 @@ def ann_search(
     probes: int | None = None,
     cells: int | None = None,
     tolerance: float = ann.CENTROID_TOLERANCE,
+    fit_sample: int = ann.FIT_SAMPLE,
 ) -> DataFrame:
     """Near passages from the approximate index at ``index_path``, which is built on first use and then reused."""
     index_path = index_path or run_folder(spark, "ann-index")
     if not table_exists(spark, index_path):
         vectors = materialize(passage_vectors(spark, data_dir))
-        save_pipeline(spark, ann.build_cell_index(vectors, cells, tolerance), index_path)
+        save_pipeline(spark, ann.build_cell_index(vectors, cells, tolerance, fit_sample), index_path)
     return ann.ann_search(question_vectors(spark, data_dir), load_pipeline(spark, index_path), k, probes)
 
 
@@ -120,9 +120,16 @@ def ann_benchmark_sweep(
     return ann.ann_sweep(drawn, materialize(rest), settings)
 
 
-def _stored_cross_encoder(spark: SparkSession, data_dir: str) -> Callable[[], models.PairModel]:
-    newest = latest_rows(load_table(spark, data_dir, "rerank_model"), "model_id", 1).first()
-    if newest is None:
-        raise ValueError("The table rerank_model holds no model")
-    files = spark.sparkContext.broadcast((bytes(newest.model_bytes), bytes(newest.tokenizer_bytes)))
-    return lambda: models.cross_encoder_from(*files.value)
+def choose_cross_encoder(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, model_id: int | None = None
+) -> Callable[..., models.PairModel]:
+    """What loads the model in ``model_dir``, or else the given or the newest one of the table ``rerank_model``."""
+    if model_dir:
+        return partial(models.onnx_cross_encoder, model_dir)
+    stored = load_table(spark, data_dir, "rerank_model")
+    wanted = stored if model_id is None else stored.where(stored.model_id == model_id)
+    chosen = latest_rows(wanted, "model_id", 1).first()
+    if chosen is None:
+        raise ValueError("The table rerank_model holds no such model")
+    files = spark.sparkContext.broadcast((bytes(chosen.model_bytes), bytes(chosen.tokenizer_bytes)))
+    return lambda **options: models.cross_encoder_from(*files.value, **options)

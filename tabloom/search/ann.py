@@ -10,8 +10,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +18,14 @@ from tabloom.operators.ranking import top_k_per_group
 from tabloom.operators.sets import union_all
 from tabloom.plans.arrays import as_matrix
 from tabloom.plans.lineage import materialize
-from tabloom.plans.sizing import small_frame, spread
+from tabloom.plans.sizing import small_frame
 from tabloom.search.dense import MAX_BROADCAST_QUESTIONS, best_matches, dense_search, match_by_broadcast, match_in_tiles
+from tabloom.search.quantiser import fit_quantiser
 from tabloom.search.results import recall_at_k
 
 # K-means runs until no centroid moves further than this; it always converges, so it needs no other limit.
 CENTROID_TOLERANCE = 0.05
-UNLIMITED_ITERATIONS = 2**31 - 1
+FIT_SAMPLE = 50_000
 VECTORS_PER_PRODUCT = 1_024
 
 
@@ -58,24 +57,25 @@ def default_cells(size: int) -> int:
 
 
 def build_cell_index(
-    passages: DataFrame, cells: int | None = None, tolerance: float = CENTROID_TOLERANCE, seed: int = 42
+    passages: DataFrame,
+    cells: int | None = None,
+    tolerance: float = CENTROID_TOLERANCE,
+    fit_sample: int = FIT_SAMPLE,
+    seed: int = 42,
 ) -> CellIndex:
-    """Index every passage, around centroids that k-means has fitted to all of them."""
+    """Index every passage in one of up to ``cells`` cells of a two-level quantiser.
+
+    Centroids are fitted on bounded samples: about ``fit_sample`` vectors for the regions, and as many per region.
+    """
     size = passages.count()
     if not size:
         return CellIndex(passages.withColumn("cell", F.lit(0)), [])
-    in_order = spread(passages, by=["passage_id"]).sortWithinPartitions("passage_id")
-    cells = max(cells or default_cells(size), 2)
-    means = KMeans(k=cells, initMode="random", maxIter=UNLIMITED_ITERATIONS, tol=tolerance, seed=seed)
-    clustering = means.fit(in_order.select(array_to_vector("dense").alias("features")))
-    centers = np.array(clustering.clusterCenters())
-    # Dropping the last digits hides the order in which tasks were summed, so builds agree exactly.
-    centroids = (centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)).round(6)
-
-    home = _nearest_cells(passages.sparkSession, centroids, np.ones(len(centroids)), probes=1, k=1)[0]
+    quantiser = fit_quantiser(passages, size, cells or default_cells(size), tolerance, fit_sample, seed)
+    # Stored, because cutting a table into ranges reads it twice.
+    placed = materialize(passages.withColumn("cell", quantiser.cell_of("dense")))
     # The id in the range key lets a crowded cell span many files.
-    vectors = passages.withColumn("cell", home).repartitionByRange("cell", "passage_id").sortWithinPartitions("cell")
-    return CellIndex(vectors, centroids.tolist())
+    vectors = placed.repartitionByRange("cell", "passage_id").sortWithinPartitions("cell")
+    return CellIndex(vectors, quantiser.centroids.tolist())
 
 
 def ann_search(

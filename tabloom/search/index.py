@@ -1,42 +1,81 @@
-"""A search index of texts, unit embeddings and TF-IDF weights, and the searches that use it."""
+"""A stored search index of texts, unit embeddings and TF-IDF postings, and the searches that use it.
+
+Points and postings lie in buckets of passages, so an update rewrites only the buckets of its own passages. Within a
+bucket the postings are divided into groups of terms and sorted by term, so a question opens only the groups of its
+own terms and Parquet skips the pages of the others in them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.functions.columns import is_among
 from tabloom.functions.text import word_overlap
 from tabloom.functions.vectors import l2_normalize
-from tabloom.operators.upkeep import apply_updates
+from tabloom.plans.lineage import materialize
 from tabloom.plans.sizing import spread
-from tabloom.search.candidates import pairs_sharing_terms
+from tabloom.plans.skew import lookup_join
 from tabloom.search.dense import dense_search, unit_vectors
 from tabloom.search.results import PairScorer, best_per_question, rerank, rrf_fuse
-from tabloom.sources.snapshots import read_table, write_table
-from tabloom.text.tfidf import Tfidf, fit_tfidf
+from tabloom.sources.buckets import BucketedTable, Companions
+from tabloom.text.tfidf import Tfidf, fit_tfidf, postings
+
+POSTINGS = "postings"
+TERM_GROUPS = 8
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """``points`` holds ``passage_id``, ``passage``, ``dense`` (null if unusable), ``term_ids`` and ``weights``.
-
-    ``save_pipeline`` stores points and vocabulary together, superseding any earlier index at that path.
-    """
-
-    points: DataFrame
-    tfidf: Tfidf
-    dimensions: int
-
-    def upsert(self, passages: DataFrame) -> SearchIndex:
-        """The index with these passages revised or added, weighted by the vocabulary it already has.
-
-        Its points tell by their ``origin`` whether this upsert ``kept``, ``replaced`` or ``inserted`` them.
+    """One version of a stored index, with the vocabulary and idf values of its first build."""
+
+    table: BucketedTable
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> SearchIndex:
+        """The current version; raises ``FileNotFoundError`` if there is none."""
+        return cls(BucketedTable.open(spark, path))
+
+    @property
+    def properties(self) -> Mapping[str, Any]:
+        """The index's own settings, and whatever its updates have noted."""
+        return self.table.manifest.properties
+
+    @cached_property
+    def tfidf(self) -> Tfidf:
+        """The vocabulary."""
+        return Tfidf(**self.properties["tfidf"])
+
+    @property
+    def dimensions(self) -> int | None:
+        """The width of the embeddings; None for an index of terms alone."""
+        return self.properties["dimensions"]
+
+    @property
+    def points(self) -> DataFrame:
+        """``passage_id``, ``passage``, ``dense`` (null if unusable), ``term_ids`` and ``weights``."""
+        return self.table.read()
+
+    def postings(self, term_ids: Collection[int] | None = None) -> DataFrame:
+        """``term_id``, ``passage_id`` and ``weight``, of all terms or only the given ones."""
+        if term_ids is None:
+            return self.table.read(POSTINGS)
+        groups = {term_id % self.properties["term_groups"] for term_id in term_ids}
+        return self.table.read(POSTINGS, parts=groups).where(is_among("term_id", term_ids))
+
+    def update(self, passages: DataFrame, deleted: DataFrame | None = None, **notes: Any) -> SearchIndex:
+        """Publish the version with these passages replaced or added and those of ``deleted`` gone.
+
+        Other points and their weights stay as they are; see ``BucketedTable.merge`` for repeated ids. The ``notes``
+        join the ``properties`` in the same step.
         """
-        batch = _points(passages, self.tfidf, self.dimensions)
-        return replace(self, points=apply_updates(self.points.drop("origin"), batch, "passage_id", upsert=True))
+        batch, companions = _points(passages, self.tfidf, self.dimensions), _inverted(self.properties["term_groups"])
+        return SearchIndex(self.table.merge(batch, deleted, companions=companions, properties=notes))
 
 
 @dataclass(frozen=True)
@@ -50,43 +89,49 @@ class ListSizes:
 
 
 def build_search_index(
-    passages: DataFrame, dimensions: int, stop_words: Sequence[str] = (), max_terms: int = 2000
+    passages: DataFrame,
+    path: str,
+    dimensions: int | None,
+    stop_words: Sequence[str] = (),
+    max_terms: int = 2000,
+    term_groups: int = TERM_GROUPS,
 ) -> SearchIndex:
-    """Fit the vocabulary on the passages and turn each into a point."""
+    """Fit the vocabulary on the passages and store them as the index at ``path``, superseding any earlier one."""
     tfidf = fit_tfidf(passages, "passage", max_terms, stop_words=stop_words)
-    return SearchIndex(_points(passages, tfidf, dimensions), tfidf, dimensions)
+    properties = {"tfidf": asdict(tfidf), "dimensions": dimensions, "term_groups": term_groups}
+    points, companions = _points(passages, tfidf, dimensions), _inverted(term_groups)
+    return SearchIndex(BucketedTable.create(points, path, "passage_id", companions, properties, passages.count()))
 
 
-def upsert_points(batch: DataFrame, path: str, key: str) -> DataFrame:
-    """Merge ready-made points into a plain stored table and return it, with each one's ``origin``.
+def sparse_search(questions: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
+    """The ``k`` passages with the highest TF-IDF dot product, from the postings of the questions' terms alone.
 
-    For an index with a vocabulary, use ``SearchIndex.upsert``.
+    Those postings are clustered by passage before they meet the questions. If the questions can be broadcast, a
+    pair's score is then complete where it arises, and only each task's best rows move on.
     """
-    stored = read_table(batch.sparkSession, path).drop("origin")
-    return write_table(apply_updates(stored, batch, key, upsert=True), path)
-
-
-def sparse_search(questions: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
-    """The ``k`` passages with the highest TF-IDF dot product, among those sharing a term with the question."""
     weighted = index.tfidf.with_weights(questions.select("question_id", "question"), "question")
-    asked = weighted.selectExpr("question_id", "term_ids as asked", "map_from_arrays(term_ids, weights) as emphasis")
-    stored = spread(index.points.select("passage_id", "term_ids", "weights"))
-
-    def add_term(total: Column, term_id: Column) -> Column:
-        weight = F.element_at("weights", F.array_position("term_ids", term_id).cast("int"))
-        return total + weight * F.col("emphasis")[term_id]
-
-    pairs = pairs_sharing_terms(asked, "asked", stored, "term_ids")
-    score = F.aggregate("shared", F.lit(0.0), add_term)
-    return best_per_question(pairs.select("question_id", "passage_id", score.alias("score")), k)
+    asked = materialize(postings(weighted, "question_id").withColumnRenamed("weight", "emphasis"))
+    # There are no more of these than the vocabulary has terms.
+    term_ids = asked.agg(F.collect_set("term_id")).first()[0]
+    met = lookup_join(spread(index.postings(term_ids), by=["passage_id"]), asked, "term_id", "inner")
+    score = F.sum(F.col("weight") * F.col("emphasis")).alias("score")
+    return best_per_question(met.groupBy("question_id", "passage_id").agg(score), k)
+
+
+def candidate_lists(questions: DataFrame, index: SearchIndex, sizes: ListSizes = ListSizes()) -> dict[str, DataFrame]:
+    """The ``dense`` and the ``sparse`` list of each question."""
+    if index.dimensions is None:
+        raise ValueError("This index holds terms alone, and no embeddings")
+    embedded = index.points.where(F.col("dense").isNotNull())
+    dense = dense_search(unit_vectors(questions, "question_id", index.dimensions), embedded, sizes.dense)
+    return {"dense": dense, "sparse": sparse_search(questions, index, sizes.sparse)}
 
 
 def fused_candidates(questions: DataFrame, index: SearchIndex, sizes: ListSizes = ListSizes()) -> DataFrame:
     """The dense and the sparse list of each question, merged by reciprocal rank."""
-    embedded = index.points.where(F.col("dense").isNotNull())
-    dense = dense_search(unit_vectors(questions, "question_id", index.dimensions), embedded, sizes.dense)
-    lists = [dense.withColumnRenamed("score", "dense_score"), sparse_search(questions, index, sizes.sparse)]
-    return rrf_fuse(lists, top=sizes.fused, keep=["dense_score"])
+    lists = candidate_lists(questions, index, sizes)
+    dense = lists["dense"].withColumnRenamed("score", "dense_score")
+    return rrf_fuse([dense, lists["sparse"]], top=sizes.fused, keep=["dense_score"])
 
 
 def hybrid_search(
@@ -96,6 +141,14 @@ def hybrid_search(
     return rerank(fused_candidates(questions, index, sizes), questions, index.points, scorer, sizes.results)
 
 
-def _points(passages: DataFrame, tfidf: Tfidf, dimensions: int) -> DataFrame:
-    texts = spread(passages).select("passage_id", "passage", l2_normalize("embedding", dimensions).alias("dense"))
-    return tfidf.with_weights(texts, "passage")
+def _points(passages: DataFrame, tfidf: Tfidf, dimensions: int | None) -> DataFrame:
+    dense = F.lit(None).cast("array<double>") if dimensions is None else l2_normalize("embedding", dimensions)
+    return tfidf.with_weights(spread(passages).select("passage_id", "passage", dense.alias("dense")), "passage")
+
+
+def _inverted(term_groups: int) -> Companions:
+    def by_term(points: DataFrame) -> DataFrame:
+        group = (F.col("term_id") % term_groups).alias("part")
+        return postings(points, "passage_id").select("term_id", "passage_id", "weight", group)
+
+    return {POSTINGS: by_term}

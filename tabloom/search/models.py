@@ -79,23 +79,23 @@ def pair_scorer(load_model: Callable[[], PairModel], batch_size: int = 32) -> Pa
     return score
 
 
-def onnx_cross_encoder(model_dir: str, max_tokens: int = 512) -> PairModel:
+def onnx_cross_encoder(model_dir: str, max_tokens: int = 512, windowed: bool = True) -> PairModel:
     """Load a pretrained cross-encoder from ``model.onnx`` and ``tokenizer.json`` in a folder on every executor."""
     files = (Path(model_dir, name).read_bytes() for name in ("model.onnx", "tokenizer.json"))
-    return cross_encoder_from(*files, max_tokens)
+    return cross_encoder_from(*files, max_tokens, windowed)
 
 
-def cross_encoder_from(model: bytes, tokenizer_json: bytes, max_tokens: int = 512) -> PairModel:
+def cross_encoder_from(model: bytes, tokenizer_json: bytes, max_tokens: int = 512, windowed: bool = True) -> PairModel:
     """Load a cross-encoder from the contents of its ONNX file and its tokenizer file.
 
-    A pair longer than ``max_tokens`` is read in overlapping windows and gets the score of its best window.
-    Needs the optional packages onnxruntime and tokenizers.
+    A pair longer than ``max_tokens`` is read in overlapping windows and gets the score of its best window. If not
+    ``windowed``, it is cut as the tokenizer cuts it. Needs the optional packages onnxruntime and tokenizers.
     """
     import onnxruntime
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json.decode())
-    tokenizer.enable_truncation(max_tokens, stride=max_tokens // 8)
+    tokenizer.enable_truncation(max_tokens, stride=max_tokens // 8 if windowed else 0)
     tokenizer.enable_padding(**(tokenizer.padding or {}))
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
@@ -108,7 +108,7 @@ def cross_encoder_from(model: bytes, tokenizer_json: bytes, max_tokens: int = 51
         return session.run(None, inputs)[0].reshape(len(windows), -1)[:, -1]
 
     def predict(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
-        per_pair = [[encoding, *encoding.overflowing] for encoding in tokenizer.encode_batch(pairs)]
+        per_pair = [[first, *(first.overflowing if windowed else ())] for first in tokenizer.encode_batch(pairs)]
         scores = np.concatenate([run(windows) for windows in batched(chain(*per_pair), len(pairs))])
         return np.maximum.reduceat(scores, np.cumsum([0, *map(len, per_pair[:-1])]))
 

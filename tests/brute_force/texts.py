@@ -198,6 +198,19 @@ def kb_replay_chat(data_dir: str) -> list[tuple]:
     return rows
 
 
+def search_postings_sync(data_dir: str) -> list[tuple]:
+    built = search_build_index(data_dir)
+    holders, rows = Counter(term for _, _, terms, _, _ in built for term in terms), []
+    for key, passage, _, deleted_by in kb_replay_chat(data_dir):
+        cleaned = rewritten(passage, DEBRIS_RULES)
+        if deleted_by is None and min(len(passage.split()), len(cleaned.split())) >= 10:
+            bag = Counter(term for term in re.findall(r"\w\w+", cleaned.lower()) if term in holders)
+            raw = {term: count * (math.log((1 + len(built)) / (1 + holders[term])) + 1) for term, count in bag.items()}
+            rows += [(term, key, weight / math.hypot(*raw.values())) for term, weight in raw.items()]
+    sizes = Counter(term for term, _, _ in rows)
+    return [(*row, sizes[row[0]]) for row in rows]
+
+
 def stream_kb_ingest(data_dir: str) -> list[tuple]:
     known = {row["passage"] for row in records(data_dir, "text_storage")}
     return [(text, len(text)) for text in {row[3] for row in kb_ingest_documents(data_dir)} - known]

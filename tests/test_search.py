@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from tabloom.jobs.assistant.answers import Wording, bot_answer_prompts, keyword_search, retrieval_audit_log
 from tabloom.jobs.search import indexing, retrieval
 from tabloom.jobs.search.inputs import load_questions, passage_vectors, question_vectors
-from tabloom.ml.steps import load_pipeline
 from tabloom.search import ann, dense, index, models, results
 from tabloom.search.context import pack_context, truncate_to_tokens
-from tabloom.sources.snapshots import read_table, write_table
+from tabloom.search.quantiser import fit_quantiser
+from tabloom.sources.buckets import BucketedTable
+from tabloom.sources.snapshots import read_table
 from tests.brute_force import texts
 from tests.onnx_model import write_summing_model
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, run_sql
 
 RANKED = "question_id bigint, passage_id bigint, result_rank int"
 PASSAGES = "passage_id bigint, passage string, embedding array<float>"
@@ -54,6 +56,11 @@ def test_term_search_is_the_same_when_questions_cannot_be_broadcast(spark, data_
     assert_same_rows(keyword_search(spark, data_dir), texts.keyword_search(data_dir))
 
 
+def test_sparse_search_is_the_same_when_questions_cannot_be_broadcast(spark, data_dir, index_path, as_if_large):
+    _, expected = run_sql(Path(retrieval.__file__).with_name("sql") / "sparse_search.sql", data_dir)
+    assert_same_rows(retrieval.sparse_search(spark, data_dir, index_path), expected)
+
+
 def test_searching_too_few_passages(table):
     questions = table("question_id bigint, dense array<double>", [(1, [1.0, 0.0])])
     passages = table("passage_id bigint, dense array<double>", [(5, [-1.0, 0.0]), (4, [0.0, 1.0])])
@@ -112,6 +119,22 @@ def test_centroids_are_fitted_to_every_vector(spark):
     assert np.allclose(sorted(centroids, reverse=True), sums / np.linalg.norm(sums, axis=1, keepdims=True), atol=1e-6)
 
 
+def test_two_levels_fitted_on_samples_index_every_vector_and_keep_recall(table):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(80, 16))[random.integers(0, 80, 10_050)] + random.normal(size=(10_050, 16)) / 2
+    vectors[:3000] = vectors[0]
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    passages = table("passage_id bigint, dense array<double>", rows[:10_000])
+    quantiser = fit_quantiser(passages, 10_000, cells=100, tolerance=0.05, fit_sample=500, seed=1)
+    assert len(quantiser.regions) == 10 and np.median([len(cells) for cells in quantiser.cells]) <= 12
+
+    cells = ann.build_cell_index(passages, fit_sample=500)
+    assert cells.vectors.select("passage_id").distinct().count() == sum(cells.sizes) == 10_000
+    questions = table("question_id bigint, dense array<double>", rows[10_000:])
+    recall = results.recall_at_k(ann.ann_search(questions, cells), dense.dense_search(questions, passages), [5])
+    assert recall.first().recall >= 0.9
+
+
 def test_recall_is_the_mean_share_per_question(table):
     truth, found = table(RANKED, [(1, 10, 1), (1, 11, 2), (2, 20, 1)]), table(RANKED, [(1, 11, 1), (1, 99, 2)])
     assert_same_rows(results.recall_at_k(found, truth, [1, 2]), [(1, 0.0), (2, 0.25)])
@@ -132,7 +155,8 @@ def test_the_caller_can_replace_scorer_and_list_sizes(spark, data_dir, index_pat
 @pytest.mark.slow
 def test_the_stored_cross_encoder_reorders_the_fused_candidates(spark, data_dir, index_path):
     found = retrieval.cross_encoder_rerank(spark, data_dir, index_path).toPandas().sort_values("result_rank")
-    fused = index.fused_candidates(load_questions(spark, data_dir), load_pipeline(spark, index_path)).toPandas()
+    searched = index.SearchIndex.open(spark, index_path)
+    fused = index.fused_candidates(load_questions(spark, data_dir), searched).toPandas()
     assert len(found.merge(fused, on=["question_id", "passage_id"])) == len(found)
     assert found.groupby("question_id").size().equals(fused.groupby("question_id").size().clip(upper=10))
 
@@ -159,14 +183,14 @@ def test_a_built_index_is_refreshed_in_place(spark, table, data_dir, out_dir):
     batch = table("id bigint, passage string", changes)
     points = indexing.refresh_index(batch, path)
     assert_same_rows(points.where("origin = 'kept'").drop("origin"), built[1:])
-    assert_same_rows(read_table(spark, f"{path}/refresh_report"), [(1, 1, 1)])
+    assert_same_rows(read_table(spark, f"{path}/refresh_report"), [(1, 1, 1, 0)])
     with pytest.raises(PySparkException, match="width"):
         indexing.refresh_index(batch, path, partial(models.hashing_encoder, 8))
     assert_same_rows(indexing.refresh_index(batch, path).drop("origin"), points.drop("origin"))
 
     vector = texts.hashed_vector("passage", text, 64).tolist()
     question = table("question_id bigint, question string, embedding array<double>", [(1, text, vector)])
-    best = index.hybrid_search(question, load_pipeline(spark, path)).where("result_rank <= 2")
+    best = index.hybrid_search(question, index.SearchIndex.open(spark, path)).where("result_rank <= 2")
     first_on_both_lists = [(-7, 1.0, 2 / 61), (built[0].id, 1.0, 2 / 62)]
     assert_same_rows(best.select("passage_id", "dense_score", "fused_score"), first_on_both_lists)
 
@@ -187,18 +211,19 @@ def test_the_callers_encoder_gets_prefixed_texts_in_batches(table):
     assert_same_rows(vectors, [([0.6, 0.8],)] * 3 + [([5**-0.5, 2 * 5**-0.5],)], tolerance=1e-6)
 
 
-def test_upserts_use_the_stored_vocabulary(table):
-    built = index.build_search_index(table(PASSAGES, [(1, "багаж", [1.0]), (2, "питание", [1.0])]), dimensions=1)
-    points = built.upsert(table(PASSAGES, [(2, "багаж новое", None), (3, "новое", [-2.0])])).points
+def test_upserts_use_the_stored_vocabulary(table, out_dir):
+    built = index.build_search_index(table(PASSAGES, [(1, "багаж", [1.0]), (2, "питание", [1.0])]), out_dir, 1)
+    points = built.update(table(PASSAGES, [(2, "багаж новое", None), (3, "новое", [-2.0])])).table.with_origin()
     expected = [(1, "багаж", [1.0], [0], [1.0]), (2, "багаж новое", None, [0], [1.0]), (3, "новое", [-1.0], [], [])]
     assert_same_rows(points, [(*row, origin) for row, origin in zip(expected, ("kept", "replaced", "inserted"))])
 
 
 def test_upserting_twice_leaves_the_same_points(table, out_dir):
-    write_table(table("id int, passage string", [(1, "a"), (2, "b")]), out_dir)
+    points = BucketedTable.create(table("id int, passage string", [(1, "a"), (2, "b")]), out_dir, "id")
     batch = table("id int, passage string", [(2, "c"), (3, "d")])
     for _ in range(2):
-        assert_same_rows(index.upsert_points(batch, out_dir, "id").drop("origin"), [(1, "a"), (2, "c"), (3, "d")])
+        points = points.merge(batch)
+        assert_same_rows(points.read(), [(1, "a"), (2, "c"), (3, "d")])
 
 
 def test_the_first_passage_that_does_not_fit_ends_the_context(table):
