@@ -18,6 +18,7 @@ from tabloom.operators.sets import union_all
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import materialize, run_folder
 from tabloom.sources.catalog import load_uploads
+from tabloom.sources.files import publish_files, read_files
 from tabloom.sources.json_records import parse_json_object, write_json, write_predictions_json
 from tabloom.sources.snapshots import write_table, write_tables
 from tabloom.sources.uploads import (
@@ -25,8 +26,6 @@ from tabloom.sources.uploads import (
     accepted_uploads,
     as_csv_files,
     parse_csv_uploads,
-    publish_files,
-    read_files,
     refused_uploads,
     upload_records,
 )

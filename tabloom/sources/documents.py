@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import unicode_pattern
-from tabloom.sources.uploads import read_files
+from tabloom.sources.files import read_files
 
 PageDecoder = Callable[[bytes], Iterable[str | None]]
 
@@ -36,6 +36,7 @@ def extract_documents(
 ) -> DataFrame:
     """Extract the text of every file below ``folder`` with the caller's page decoder.
 
+    Every file gets a row; one that cannot be read or decoded has the status ``failed``.
     Given an ``extension`` such as ``pdf``, other files are not decoded and get the status ``not_pdf``.
     """
 

@@ -1,17 +1,25 @@
-"""Adding the sections of arriving documents to the knowledge base."""
+"""Adding the sections of arriving documents to the knowledge base.
+
+Spark's state store remembers the digest of every text, so a batch looks up its own sections and reads nothing that
+was stored before. There is no watermark: a text is recognised however long ago it first came.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import digest
 from tabloom.jobs import job
-from tabloom.jobs.assistant.messages import read_attachments
+from tabloom.jobs.assistant.messages import PDF
 from tabloom.plans.lineage import materialize, run_folder
-from tabloom.plans.sizing import spread
 from tabloom.sources.catalog import load_table, stream_table
-from tabloom.streaming.once import AppendOnceTable
+from tabloom.sources.documents import assemble_pages
+from tabloom.sources.snapshots import latest_folder, read_table_or_empty, table_exists, write_table
+from tabloom.streaming.once import append_batch
 from tabloom.streaming.runner import run_stream
 from tabloom.text.corpus import chunk_sections
 
@@ -21,17 +29,27 @@ PASSAGE_SCHEMA = "digest binary, passage string"
 def ingest_stream(
     messages: DataFrame, crew: DataFrame, known_passages: DataFrame, out_dir: str, seconds: float | None = None
 ) -> DataFrame:
-    """Append every section not seen before to ``new_passages``, and return that table."""
-    spark, known = messages.sparkSession, known_passages.select(digest("passage").alias("digest"))
-    stored = AppendOnceTable(spark, f"{out_dir}/new_passages", PASSAGE_SCHEMA, "digest", known)
+    """Append every section not seen before to ``new_passages``, and return that table.
 
-    def ingest_batch(batch: DataFrame, _batch_id: int) -> None:
-        documents = materialize(read_attachments(batch, crew).select("full_text"))
-        texts = chunk_sections(spread(documents), "full_text").select("passage").distinct()
-        stored.append(texts.withColumn("digest", digest("passage")))
+    The ``known_passages`` are read only when the stream first starts: their digests flow into the state with its
+    first batch.
+    """
+    spark, known_path, path = messages.sparkSession, f"{out_dir}/known_digests", f"{out_dir}/new_passages"
+    if not table_exists(spark, known_path):
+        write_table(known_passages.select(digest("passage").alias("digest")).distinct(), known_path)
+    known = read_table_or_empty(spark, known_path, "digest binary")
+    seeds = spark.readStream.schema(known.schema).parquet(latest_folder(spark, known_path))
+    sections = _sections(messages, crew).select(digest("passage").alias("digest"), "passage")
+    unseen = sections.unionByName(seeds, allowMissingColumns=True).dropDuplicates(["digest"])
 
-    run_stream(spark, messages.writeStream.foreachBatch(ingest_batch), out_dir, seconds)
-    return stored.read().select("passage", F.length("passage").alias("chars"))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # The state moves on only if the batch is computed in full, even one whose rows are already stored.
+        new = materialize(batch.where(F.col("passage").isNotNull()))
+        # In the first batch a section may get to the state before the known digest that it repeats.
+        append_batch(new.join(known, "digest", "anti") if batch_id == 0 else new, batch_id, path)
+
+    run_stream(spark, unseen.writeStream.foreachBatch(store), out_dir, seconds)
+    return read_table_or_empty(spark, path, PASSAGE_SCHEMA).select("passage", F.length("passage").alias("chars"))
 
 
 @job
@@ -46,3 +64,19 @@ def stream_kb_ingest(
     messages = stream_table(spark, data_dir, "chat_messages", files_per_batch)
     crew, known_passages = load_table(spark, data_dir, "crew"), load_table(spark, data_dir, "text_storage")
     return ingest_stream(messages, crew, known_passages, out_dir or run_folder(spark, "ingest-stream"), seconds)
+
+
+def _sections(messages: DataFrame, crew: DataFrame) -> DataFrame:
+    """The sections of the crew's readable PDF documents.
+
+    Stateful deduplication has no partial step, so each task first drops its own repeats; otherwise all copies of a
+    very common section would go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"passage": batch["passage"].unique()}) for batch in batches)
+
+    sent = messages.where(F.col("attachment.mime_type") == PDF).join(crew.select("user_id"), "user_id", "semi")
+    pages = sent.select("attachment.pages").repartition(messages.sparkSession.sparkContext.defaultParallelism)
+    documents = assemble_pages(pages, F.col("pages")).select("full_text")
+    return chunk_sections(documents, "full_text").select("passage").mapInArrow(distinct, "passage string")

@@ -4,30 +4,51 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabloom.plans.sizing import small_frame
+from tabloom.session import settings_in_force
 from tabloom.sources.snapshots import write_table
 
 PROGRESS_SCHEMA = "batch_id bigint, started_at string, input_rows bigint, milliseconds bigint"
-REPORT_SECONDS = 60
-CHECKPOINT = "checkpoint"
+REPORT_SECONDS, POLL_SECONDS = 60, 5
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Spark's default store keeps all state on the heap; this one keeps it on disk, and uploads only a batch's changes.
+ROCKSDB_SETTINGS = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, out_dir: str, seconds: float | None = None) -> None:
+def run_stream(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    out_dir: str,
+    seconds: float | None = None,
+    poll: Callable[[], None] | None = None,
+) -> None:
     """Process what has arrived and stop, or keep following arrivals for ``seconds``, which may be infinite.
 
     The stream checkpoints under ``out_dir``, and its batches are appended to the table ``progress`` there.
+    Its state is kept in RocksDB, unless the session names a store. ``poll`` is for sources that must be told to look
+    for arrivals: it is called at the start, and every few seconds while following.
     """
     trigger = {"availableNow": True} if seconds is None else {"processingTime": "1 second"}
     deadline = time.monotonic() + (math.inf if seconds is None else seconds)
-    query = writer.option("checkpointLocation", f"{out_dir}/{CHECKPOINT}").trigger(**trigger).start()
-    reported = -1
+    if poll:
+        poll()
+    with settings_in_force(spark, {} if spark.conf.get(STATE_STORE_SETTING, None) else ROCKSDB_SETTINGS):
+        query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
+    reported, is_polling = -1, poll and seconds is not None
+    pause = POLL_SECONDS if is_polling else REPORT_SECONDS
     try:
-        while (left := deadline - time.monotonic()) > 0 and not query.awaitTermination(min(left + 1, REPORT_SECONDS)):
+        while (left := deadline - time.monotonic()) > 0 and not query.awaitTermination(min(left + 1, pause)):
             reported = _report_progress(spark, query, reported, out_dir)
+            if is_polling:
+                poll()
     finally:
         query.stop()
     _report_progress(spark, query, reported, out_dir)

@@ -10,9 +10,10 @@ from tabloom.sources import jdbc, snapshots
 from tabloom.sources.catalog import load_table
 from tabloom.sources.delimited import read_csv, write_csv
 from tabloom.sources.documents import extract_documents
+from tabloom.sources.files import read_files, write_files
 from tabloom.sources.json_records import read_json_records, rows_from_keyed_map, write_json, write_predictions_json
 from tabloom.sources.recordings import attach_media_duration, measure_recordings
-from tabloom.sources.uploads import CsvLayout, fill_csv_column, parse_csv_uploads, read_files, write_files
+from tabloom.sources.uploads import CsvLayout, fill_csv_column, parse_csv_uploads
 from tests.support import assert_same_rows, plan_of
 
 SCHEMA = "id bigint, text string"
@@ -105,7 +106,7 @@ def test_a_folder_of_uploads_includes_empty_and_oddly_named_files(spark, tmp_pat
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
     files = read_files(spark, str(tmp_path))
-    assert dict(files.collect()) == contents
+    assert_same_rows(files, [(name, content, None) for name, content in contents.items()])
     assert "LocalTableScan" not in plan_of(files)
     parsed = parse_csv_uploads(files, CsvLayout(";", {"name": "имя"}, ["name"], ("utf-8-sig", "cp1251")))
     expected = [(None, "missing_columns", None), (None, None, None), (0, None, "Ёж")]

@@ -1,7 +1,15 @@
+"""The documents and messages here are made up for the tests."""
+
+from pathlib import Path
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tabloom.sources.catalog import SCHEMAS, stream_table
 from tabloom.sources.snapshots import read_table
-from tabloom.streaming import once
+from tabloom.streaming import knowledge
+from tabloom.streaming.folders import WatchedFolder
+from tabloom.streaming.once import append_batch
 from tabloom.streaming.runner import run_stream
 from tests.support import assert_same_rows
 
@@ -23,11 +31,54 @@ def test_a_following_stream_picks_up_files_that_arrive_while_it_runs(spark, tmp_
     assert sorted(progress.collect()) == [(0, 2), (1, 1)]
 
 
-def test_a_small_batch_is_looked_up_in_its_own_buckets_only(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(once, "KEYS_PER_BUCKET", 50)
-    monkeypatch.setattr(once, "BATCHES_PER_COMPACTION", 2)
-    stored = once.AppendOnceTable(spark, out_dir, "id bigint", "id", known=spark.range(1000))
-    assert spark.read.parquet(*stored.folders_to_search(spark.range(1))).count() < 100
-    for start in (998, 1000, 1001):
-        stored.append(spark.range(start, start + 4))
-    assert_same_rows(stored.read(), [(key,) for key in range(1000, 1005)])
+def test_a_repeated_batch_is_appended_once(spark, out_dir):
+    for batch_id in (0, 0, 1, 1, 2):
+        append_batch(spark.range(batch_id, batch_id + 1), batch_id, out_dir)
+    assert_same_rows(read_table(spark, out_dir), [(0,), (1,), (2,)])
+
+
+@pytest.mark.slow
+def test_a_followed_folder_reports_each_file_once_whatever_its_name(spark, tmp_path, out_dir):
+    (tmp_path / "inbox").mkdir()
+    inbox, seen = WatchedFolder(spark, f"{tmp_path}/inbox", f"{out_dir}/arrivals"), []
+    deliveries = iter([[], ["_b.csv"], ["exam 10:30.csv", "_b.csv"]])
+
+    def deliver_and_poll():
+        if len(seen) >= 2:
+            raise InterruptedError
+        for name in next(deliveries, []):
+            Path(inbox.folder, name).touch()
+        inbox.poll()
+
+    writer = inbox.arrivals().writeStream.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+    with pytest.raises(InterruptedError):
+        run_stream(spark, writer, out_dir, seconds=120, poll=deliver_and_poll)
+    assert seen == [("_b.csv", 0, None), ("exam 10:30.csv", 0, None)]
+
+
+@pytest.mark.slow
+def test_sections_are_recognised_by_the_state_alone_across_stops(spark, table, tmp_path, out_dir, monkeypatch):
+    crew, known = table("user_id bigint", [(1,)]), table("passage string", [("known section a",), ("known section b",)])
+
+    def deliver_and_ingest(*texts: str) -> list[str]:
+        messages = [(1, 1, None, None, ("a.pdf", "application/pdf", [text])) for text in texts]
+        table(SCHEMAS["chat_messages"], messages).write.parquet(f"{tmp_path}/chat_messages.parquet", mode="append")
+        knowledge.ingest_stream(stream_table(spark, str(tmp_path), "chat_messages"), crew, known, out_dir)
+        last = max(Path(out_dir, "new_passages").iterdir())
+        return sorted(row.passage for row in spark.read.parquet(str(last)).collect())
+
+    def append_and_stop(*arguments):
+        append_batch(*arguments)
+        raise RuntimeError("stopped before the batch was committed")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(knowledge, "append_batch", append_and_stop)
+        deliver_and_ingest("known section a", "first section", "first section")
+    assert deliver_and_ingest("second section", "first section") == ["second section"]
+    assert read_table(spark, f"{out_dir}/new_passages").count() == 2
+
+    # Deliberately corrupted: reading any earlier text or digest would now fail.
+    for file in Path(out_dir).glob("*_*/v*/*.parquet"):
+        file.write_bytes(b"broken")
+    assert deliver_and_ingest("first section", "known section a", "known section b", "third one!") == ["third one!"]
+    assert any(Path(out_dir, "checkpoint/state").rglob("*.changelog"))
