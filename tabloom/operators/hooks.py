@@ -1,18 +1,32 @@
-"""Running a caller's own functions on cells, rows and groups."""
+"""Running a caller's own functions on cells, rows and groups. For aggregates written in Python, see ``aggregates``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched
 from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tabloom.functions.columns import column
 from tabloom.operators.summaries import value_counts
 from tabloom.plans.ordering import with_running_totals
 
-RowAnalyser = Callable[[Mapping[str, Any]], Mapping[str, float]]
+Values = Mapping[str, Any]
+RowAnalyser = Callable[[Values], Values]
+# Gives one result per row, or None for a row on which it fails.
+BatchAnalyser = Callable[[Sequence[Values]], Sequence[Values | None]]
+
+
+class Output(NamedTuple):
+    """The SQL type of a column that an analyser adds, and its value where the analyser is absent or fails."""
+
+    data_type: str
+    default: Any = None
 
 
 class SortedValues(NamedTuple):
@@ -52,27 +66,77 @@ def apply_function(
 
 
 def apply_rows(
-    df: DataFrame, analyser: RowAnalyser | None, inputs: Sequence[str], defaults: Mapping[str, float]
+    df: DataFrame,
+    analyser: RowAnalyser | None,
+    inputs: Sequence[str],
+    outputs: Mapping[str, Output | float],
+    failed: str | None = None,
 ) -> DataFrame:
-    """Add one score per key of ``defaults`` from a function of the ``inputs`` of a row.
-
-    Without an analyser, and in each row where it fails, the scores take their defaults.
-    """
-    if analyser is None:
-        return df.withColumns({name: F.lit(float(default)) for name, default in defaults.items()})
-    names, fallback = list(defaults), [float(default) for default in defaults.values()]
+    """Add the ``outputs`` of a function of the ``inputs`` of one row; otherwise as ``apply_batches``."""
 
-    @F.udf("array<double>", useArrow=True)
-    def analyse(*values: Any) -> list[float]:
+    def attempt(row: Values) -> Values | None:
         try:
-            scores = analyser(dict(zip(inputs, values)))
-            return [float(scores[name]) for name in names]
+            return analyser(row)
         except Exception:
             # A caller's analyser may raise anything, and one row must not affect another.
-            return fallback
+            return None
+
+    def load() -> BatchAnalyser:
+        return lambda rows: [attempt(row) for row in rows]
+
+    return apply_batches(df, analyser and load, inputs, outputs, failed)
+
 
-    scored = df.withColumn("_scores", analyse(*map(column, inputs)))
-    return scored.withColumns({name: F.col("_scores")[i] for i, name in enumerate(names)}).drop("_scores")
+def apply_batches(
+    df: DataFrame,
+    load_analyser: Callable[[], BatchAnalyser] | None,
+    inputs: Sequence[str],
+    outputs: Mapping[str, Output | float],
+    failed: str | None = None,
+    batch_size: int = 256,
+) -> DataFrame:
+    """Add typed ``outputs`` from an analyser that each task loads once and hands ``batch_size`` rows at a time.
+
+    A plain number stands for a double with that default, and an output replaces a column of its name. A batch on
+    which the analyser raises is halved until the rows at fault are alone. Only they, and rows whose results do not
+    fit the types, take the defaults, as all rows do without an analyser; ``failed`` names a column that marks them.
+    An error in loading the analyser fails the job.
+    """
+    outputs = {name: each if isinstance(each, Output) else Output("double", each) for name, each in outputs.items()}
+    schema = StructType([StructField(name, DataType.fromDDL(each.data_type)) for name, each in outputs.items()])
+    arrow_type, defaults = to_arrow_type(schema), tuple(each.default for each in outputs.values())
+
+    def typed(results: Sequence[Values | None]) -> pa.Array:
+        fields = [None if each is None else tuple(each[name] for name in outputs) for each in results]
+        return pa.array(fields, arrow_type)
+
+    def isolating(step: Callable[[Sequence], pa.Array], items: Sequence) -> pa.Array:
+        try:
+            if len(done := step(items)) == len(items):
+                return done
+        except Exception:
+            # The step runs a caller's code or converts its results, so it may raise anything.
+            pass
+        if len(items) == 1:
+            return pa.nulls(1, arrow_type)
+        return pa.concat_arrays([isolating(step, half) for half in batched(items, (len(items) + 1) // 2)])
+
+    @F.arrow_udf(StructType().add("values", schema).add("failed", "boolean"))
+    def analyse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        analyser = load_analyser()
+        for rows in batches:
+            parts = batched(rows.to_pylist(), batch_size)
+            found = pa.concat_arrays([isolating(lambda some: isolating(typed, analyser(some)), part) for part in parts])
+            yield pa.StructArray.from_arrays([found.fill_null(fallback), found.is_null()], ["values", "failed"])
+
+    fallback = pa.array([defaults], arrow_type)[0]
+    if load_analyser is None:
+        added = {name: F.lit(each.default).cast(each.data_type) for name, each in outputs.items()}
+        return df.withColumns({**added, failed: F.lit(True)} if failed else added)
+    result = F.col("_analysed")
+    added = {name: result["values"][name] for name in outputs}
+    analysed = df.withColumn("_analysed", analyse(F.struct(*map(column, inputs))))
+    return analysed.withColumns({**added, failed: result["failed"]} if failed else added).drop("_analysed")
 
 
 def aggregate_with(
