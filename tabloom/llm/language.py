@@ -100,19 +100,19 @@ def fit_language_model(
     kernel: PresenceKernel = PresenceKernel(),
     seed: int = 42,
 ) -> LanguageModel:
-    """Learn from the rows that have a language and a letter; repeated texts count once.
+    """Learn from the rows that have a language and a letter; repeated texts count once, other columns not at all.
 
     The fit uses a bounded sample: about ``examples_per_language`` texts of each language, or all if there are
     fewer, drawn by a hash of the text. The ``landmarks`` are shared about equally among the languages, so allow
     a few dozen for each.
     """
     labelled = docs.select(whole_text(text).alias("text"), column(language).cast("string").alias("language"))
-    labelled = labelled.where(F.col("language").isNotNull())
-    counts = dict(collect_bounded(labelled.groupBy("language").count(), MAX_LANGUAGES, "languages"))
+    labelled = labelled.where(F.col("language").isNotNull() & _has_letter("text"))
+    distinct_texts = labelled.groupBy("language").agg(F.count_distinct(F.xxhash64("text")))
+    counts = dict(collect_bounded(distinct_texts, MAX_LANGUAGES, "languages"))
     # A draw times the size of its language is about the text's place in a shuffled list of that language.
     place = hashed_draw(seed, "text") * constant(counts, "map<string, bigint>")[F.col("language")]
-    examples = labelled.withColumn("place", place).where((F.col("place") < examples_per_language) & _has_letter("text"))
-    examples = materialize(examples.distinct())
+    examples = materialize(labelled.withColumn("place", place).where(F.col("place") < examples_per_language).distinct())
 
     languages = sorted(examples.agg(F.collect_set("language")).first()[0])
     if not languages:

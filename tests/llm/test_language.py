@@ -46,6 +46,30 @@ def test_the_whole_text_decides_and_equal_texts_score_alike(table, model):
     assert found[0] == found[-1] and model.languages == list(SYLLABLES)
 
 
+def test_a_language_of_few_texts_in_many_rows_is_learned(spark, table):
+    few = table("text string", [(prose(n, 20, "cc"),) for n in range(8)] + [("123",)])
+    repeated = few.selectExpr("text", "explode(array_repeat('cc', 25000)) as lang")
+    others = table("text string, lang string", [(prose(n, 20), "aa") for n in range(40)])
+    learned = fit_language_model(repeated.union(others), examples_per_language=50)
+    assert guesses(learned, table("text string", [(prose(99, 20, "cc"),)]))[0][0] == "cc"
+
+
+def test_with_every_text_a_landmark_the_fit_is_plain_kernel_ridge_regression(table):
+    rows = [(prose(n, 9, language), language) for language in SYLLABLES for n in range(5)]
+    unseen = [prose(50, 9, language) for language in SYLLABLES]
+    present = PresenceKernel().presence(pa.array([text for text, _ in rows] + unseen)).astype(float)
+    present /= np.linalg.norm(present, axis=1, keepdims=True)
+    kernel, targets = present @ present[:15].T, np.repeat(np.eye(3), 5, axis=0)
+    responses = kernel[15:] @ np.linalg.pinv(kernel[:15] + 0.01 * np.eye(15)) @ targets
+    found = guesses(fit_language_model(table("text string, lang string", rows)), table("text string", zip(unseen)))
+    assert [score for _, score in found] == pytest.approx(responses.max(axis=1), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language(table):
+    ambiguous = table("text string, lang string", [("same words", "bb"), ("same words", "aa")])
+    assert [language for language, _ in guesses(fit_language_model(ambiguous), ambiguous)] == ["aa", "aa"]
+
+
 def test_texts_without_letters_are_undetermined(awkward):
     found = guesses(fit_language_model(awkward), awkward)
     for (text,), (language, score) in zip(awkward.select("text").collect(), found, strict=True):
