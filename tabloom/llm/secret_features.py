@@ -73,7 +73,7 @@ def dictionary_coverage(name: str, dictionary: Sequence[str]) -> Column:
     # letters that start at it, and ``reach`` is how far the words found so far extend from there.
     longest = f"""array_max(transform(
         sequence({MIN_WORD_LENGTH}, {MAX_WORD_LENGTH}),
-        n -> if(left(stem, n) in ({", ".join(map(repr, words))}), n, 0)))"""
+        n -> if(n <= length(stem) and left(stem, n) in ({", ".join(map(repr, words))}), n, 0)))"""
     return F.expr(f"""aggregate(
         transform(regexp_extract_all(lower({name}), '(?s)(?=([a-z]{{0,{MAX_WORD_LENGTH}}})).'), stem -> {longest}),
         named_struct('covered', 0, 'reach', 0),

@@ -6,6 +6,7 @@ import string
 
 import pytest
 
+from tabloom.llm.queries import leaked_secrets
 from tabloom.llm.secret_features import dictionary_coverage, frequent_words
 from tabloom.llm.secret_scan import find_candidates, fit_secret_classifier, scan_for_secrets
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
@@ -65,6 +66,28 @@ def test_dictionary_coverage_counts_overlapping_words_once(table):
     assert_same_rows(covered, [("WindowFactory", 1.0), ("x9windowsill", 7 / 12), ("q7z", 0.0)])
 
 
+def test_dictionary_coverage_equals_a_plain_count(table):
+    draw, words = random.Random(0), ["key", "zzq", "qzz", "zqzqzqzqzq"]
+    values = ["key1234567", *["".join(draw.choices([*words, *"zQ7_"], k=6)) for _ in range(200)]]
+
+    def coverage(value: str) -> float:
+        found = [(at, len(word)) for word in words for at in range(len(value)) if value.lower().startswith(word, at)]
+        return len({at + step for at, length in found for step in range(length)}) / len(value)
+
+    covered = table("value string", zip(values)).select("value", dictionary_coverage("value", words))
+    assert_same_rows(covered, [(value, coverage(value)) for value in values])
+
+
+def test_a_corpus_is_scanned_with_its_own_dictionary_and_stored_reviews(spark, table, tmp_path):
+    files, planted = table(FILE_SCHEMA, map(made_up_file, range(400))), [made_up_file(n) for n in range(1000, 1300)]
+    reviewed = find_candidates(files).join(files.selectExpr("doc_id", "is_real as is_secret"), "doc_id")
+    reviewed.write.parquet(f"{tmp_path}/reviews")
+    table(FILE_SCHEMA, planted).write.parquet(f"{tmp_path}/documents.parquet")
+    flagged = {row.doc_id for row in leaked_secrets(spark, str(tmp_path), f"{tmp_path}/reviews").collect() if row[-1]}
+    real = {doc_id for doc_id, _, _, is_real in planted if is_real}
+    assert len(flagged & real) >= 0.95 * max(len(flagged), len(real))
+
+
 def test_the_dictionary_holds_the_commonest_words(table):
     texts = table("text string", [("The cat, the dog and THE cat of mine_9",), (None,), ("extraordinarily " * 9,)])
     assert frequent_words(texts, 3) == ["the", "cat", "and"]
