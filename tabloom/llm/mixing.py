@@ -58,32 +58,18 @@ def document_key(id_column: ColumnLike = "doc_id", text: ColumnLike = "text") ->
     return F.when(column(id_column).isNull(), F.xxhash64(column(text))).otherwise(F.xxhash64(column(id_column)))
 
 
-def with_closest_seeds(
-    rates: DataFrame, docs: DataFrame, key: ColumnLike, size: ColumnLike, source: ColumnLike = "source", tries: int = 16
+def repeat_documents(
+    docs: DataFrame, rates: DataFrame, key: ColumnLike, source: ColumnLike = "source", seed: int = 0
 ) -> DataFrame:
-    """Give each source the ``seed``, of the first ``tries``, whose draws bring it closest to its target.
-
-    Any seed will do for a large source, but a small one with a few long documents can miss widely by chance.
-    """
-    rows = docs.select(column(source).alias("source"), column(key).alias("key"), column(size).alias("size"))
-    misses = [F.abs(F.sum(F.col("size") * _copies(F.lit(seed))) - F.col("target")) for seed in range(tries)]
-    closest = F.array_min(F.transform(F.array(*misses), lambda miss, seed: F.struct(miss, seed.alias("seed"))))
-    return materialize(join_groups(rows, rates, ["source"]).groupBy(*rates.columns).agg(closest["seed"].alias("seed")))
-
-
-def repeat_documents(docs: DataFrame, rates: DataFrame, key: ColumnLike, source: ColumnLike = "source") -> DataFrame:
-    """Every row of ``docs``, with all its columns, as often as its source's ``rate`` and ``seed`` (else 0) decide.
+    """Every row of ``docs``, with all its columns, as often as its source's ``rate`` and its own draw decide.
 
+    A source meets its target on average; a small one with a few long documents may miss it widely by chance.
     Rows with equal keys get equal draws, whatever their text or its length, so reruns agree. Rows of a source
     without a rate are left out, and no rows give no rows. Documents are shuffled only if the table of rates is
     too large to broadcast, and large sources are then salted.
     """
     # The row travels as one struct, so its columns cannot clash with those added here.
     rows = docs.select(F.struct("*").alias("row"), column(source).alias("source"), column(key).alias("key"))
-    seed = F.col("seed") if "seed" in rates.columns else F.lit(0)
-    rated = join_groups(rows, rates.select("source", "rate", seed.alias("seed")), ["source"])
-    return rated.select("row", F.explode(F.array_repeat(F.lit(0), _copies(F.col("seed"))))).select("row.*")
-
-
-def _copies(seed: Column) -> Column:
-    return F.floor("rate").cast("int") + (hashed_draw(seed, "key") < F.col("rate") % 1).cast("int")
+    rated = join_groups(rows, rates.select("source", "rate"), ["source"])
+    copies = F.floor("rate").cast("int") + (hashed_draw(seed, "key") < F.col("rate") % 1).cast("int")
+    return rated.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

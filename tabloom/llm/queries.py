@@ -32,7 +32,7 @@ from tabloom.llm.near_dedup import Resemblance, near_duplicate_components
 from tabloom.llm.quality import KEEP_THRESHOLD, QualityModel, fit_quality_model
 from tabloom.llm.secret_features import frequent_words
 from tabloom.llm.secret_scan import fit_secret_classifier, scan_for_secrets
-from tabloom.llm.sharding import assign_shards
+from tabloom.llm.sharding import WHOLE_GROUP_SHARE, assign_shards
 from tabloom.llm.spelling import document_words, group_spellings
 from tabloom.llm.tables import load_corpus_table, load_documents
 from tabloom.llm.text_statistics import document_statistics
@@ -74,12 +74,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guessed.select("doc_id", "held_out", F.col("guess.language").alias("lang_pred"), "guess.score")
 
 
-def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+def document_shards(
+    spark: SparkSession, data_dir: str, shards: int = 40, whole_group_share: float = WHOLE_GROUP_SHARE
+) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes that keep sources, languages and lengths together."""
-    placed = assign_shards(load_corpus_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, shards=shards)
+    docs = load_corpus_table(spark, data_dir, "documents")
+    placed = assign_shards(docs, SHARD_DIMENSIONS, shards=shards, whole_group_share=whole_group_share)
     # Shards are balanced by bytes, so no row has a shard that it would be sure to get if there were one more.
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "is_split")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -172,8 +175,7 @@ def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     measures = [word_count("text").alias("size"), mixing.document_key().alias("key")]
     sized = materialize(docs.select("doc_id", "source", *measures, F.monotonically_increasing_id().alias("row")))
     sources = mixing.with_cyclic_weights(mixing.source_sizes(sized, "size"), SOURCE_WEIGHTS)
-    rates = mixing.repetition_rates(sources, MIX_SHARE, MAX_REPEATS)
-    return sized, mixing.with_closest_seeds(rates, sized, "key", "size")
+    return sized, materialize(mixing.repetition_rates(sources, MIX_SHARE, MAX_REPEATS))
 
 
 def default_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:

@@ -21,7 +21,6 @@ from tabloom.plans.skew import join_groups, lookup_join
 from tabloom.sources.snapshots import new_version
 
 ROW_OVERHEAD_BYTES = 16
-# Copies of a text stay in one shard unless together they outweigh both the largest document and this share of a shard.
 WHOLE_GROUP_SHARE = 0.05
 
 
@@ -31,16 +30,21 @@ def assign_shards(
     *,
     target_bytes: int | None = None,
     shards: int | None = None,
+    whole_group_share: float = WHOLE_GROUP_SHARE,
     id_column: ColumnLike = "doc_id",
     text: ColumnLike = "text",
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and a gapless ``slot`` from 0.
+    """One row per input row: ``doc_id``, ``size``, ``text_crc32``, ``shard``, a gapless ``slot`` from 0, ``is_split``.
 
     Give either the ``target_bytes`` of a shard or the number of ``shards``. A row's size is the UTF-8 length of
     its text plus 16; a null text counts as empty. Numeric dimensions are ordered by value and others by a hash,
     with null and non-finite values first; ties are broken by a hash, so any number of equal values can be split.
     Rows that repeat both id (null included) and text share a shard and get slots of their own. A text is never
-    cut, so a very long one makes its shard larger than the rest. No rows give no rows.
+    cut, so a very long one makes its shard larger than the rest. Other columns are ignored; no rows give no rows.
+
+    Equal texts share a shard, unless together they outweigh both the largest document and ``whole_group_share`` of
+    a shard; ``is_split`` marks the rows of the groups that then ended up in several. With ``math.inf`` no group is
+    ever split, and shards may differ by the size of the largest.
     """
     if (target_bytes is None) == (shards is None):
         raise ValueError("Give either target_bytes or shards")
@@ -54,13 +58,16 @@ def assign_shards(
     total, largest, *extents = rows.agg(*figures, *[F.array(F.min(axis), F.max(axis)) for axis in axes]).first()
     shards = max(-(-total // target_bytes), 1) if shards is None else shards
     rows = rows.withColumn("point", F.array(*[_coordinate(axis, *extent) for axis, extent in zip(axes, extents)]))
-    rows = materialize(_with_keys(rows, max(largest, WHOLE_GROUP_SHARE * total / max(shards, 1))))
+    rows = materialize(_with_keys(rows, max(largest, whole_group_share * total / max(shards, 1))))
 
     points = materialize(rows.groupBy("keys").agg(F.sum("size").alias("weight")))
     shard = grow_kd_tree(points, len(dimensions), shards).leaf_of(F.col("keys"))
-    placed = rows.select("doc_id", "size", "text_crc32", shard.alias("shard"))
+    placed = rows.withColumn("shard", shard).drop("keys")
+    heavy = placed.dropna(subset=["heavy_group"]).groupBy("heavy_group")
+    split = materialize(heavy.agg((F.min("shard") < F.max("shard")).alias("is_split")))
     numbered = with_row_number(placed, ["doc_id", "text_crc32", "size"], "slot", by=["shard"])
-    return numbered.select(*placed.columns, (F.col("slot") - 1).alias("slot"))
+    flagged = lookup_join(numbered, split, "heavy_group").fillna(False, ["is_split"])
+    return flagged.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"), "is_split")
 
 
 def write_shards(
@@ -103,7 +110,9 @@ def _with_keys(rows: DataFrame, whole_group_bytes: float) -> DataFrame:
         F.min("point").alias("shared"), F.sum("size").alias("bytes"), F.count("*").alias("rows")
     )
     rows = lookup_join(rows, materialize(groups.where(F.col("rows") > 1)), "group")
-    tie = F.xxhash64("group", F.when(F.col("bytes") > whole_group_bytes, F.col("doc_id")))
+    is_heavy = F.col("bytes") > whole_group_bytes
+    tie = F.xxhash64("group", F.when(is_heavy, F.col("doc_id")))
     tie = F.shiftrightunsigned(tie, 64 - TIE_BITS)
     keys = F.transform(F.coalesce("shared", "point"), lambda coordinate: F.shiftleft(coordinate, TIE_BITS) + tie)
-    return rows.select("doc_id", "size", "text_crc32", keys.alias("keys"))
+    heavy_group = F.when(is_heavy, F.col("group")).alias("heavy_group")
+    return rows.select("doc_id", "size", "text_crc32", heavy_group, keys.alias("keys"))

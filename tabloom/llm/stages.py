@@ -1,7 +1,8 @@
 """The operators as steps of a pipeline.
 
 A stage takes a session, the documents that the stage before kept, and the folder of the corpus tables. All but
-the last return rows of their input with the same columns, extra ones included, and no rows give no rows.
+the last return rows of their input with the same columns, extra ones included, and no rows give no rows. Every stage
+reads a very long text whole, in memory proportional to its length, and treats it like any other.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ def dedupe_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Emit each document never, once or twice, under its own id, so that the sources meet their target weights.
 
-    Null is a source of its own, a null text has no words, and a source without any words is left out.
+    Null is a source of its own, a null text has no words, and a source without any words is left out. Repeated
+    rows all count towards their source's size, and each is emitted equally often.
     """
     _, rates = queries.plan_mix(docs)
     return mixing.repeat_documents(docs, rates, mixing.document_key())

@@ -39,7 +39,19 @@ def test_the_mix_of_the_corpus(spark, corpus_dir):
     assert list(mix.target) == pytest.approx(list(mix.source.map(targets)))
     assert (mix.taken == mix.copies * mix["size"]).all() and (abs(mix.copies - mix.target / mix.source_size) < 1).all()
     for source, rows in mix.groupby("source"):
-        assert abs(rows.taken.sum() - targets[source]) <= rows["size"].max() / 2
+        fraction = targets[source] / sizes[source] % 1
+        deviation = (fraction * (1 - fraction) * (rows["size"] ** 2).sum()) ** 0.5
+        assert abs(rows.taken.sum() - targets[source]) <= 3.5 * deviation + 1e-6
+
+
+def test_long_and_short_documents_of_small_sources_are_copied_at_the_same_rate(spark):
+    text = "repeat('word ', if(id % 5 = 0, 100, 5)) as text"
+    docs = spark.range(6000).selectExpr("id as doc_id", text, "string(id div 5) as source")
+    sized, rates = plan_mix(docs)
+    copies = mixing.repeat_documents(sized, rates, "key").join(rates.where("rate < 1"), "source")
+    (rate,) = {row.rate for row in rates.where("rate < 1").collect()}
+    shares = {size: count / (400 if size == 100 else 1600) for size, count in copies.groupBy("size").count().collect()}
+    assert shares == pytest.approx({100: rate, 5: rate}, abs=0.06)
 
 
 def test_extra_copies_follow_the_fraction_however_the_rows_are_divided(spark, table, as_if_large):

@@ -1,5 +1,9 @@
 import math
+import random
 import zlib
+from functools import partial
+from itertools import accumulate
+from operator import itemgetter
 
 import pytest
 
@@ -23,9 +27,32 @@ def test_the_corpus_falls_into_forty_even_shards(spark, corpus_dir):
     assert (sizes - sizes.mean()).abs().max() <= placed["size"].max()
     copies = placed.groupby("text").agg({"size": "sum", "shard": "nunique"})
     assert (copies.shard[copies["size"] <= placed["size"].max()] == 1).all()
+    assert set(placed.text[placed.is_split]) == set(copies.index[copies.shard > 1])
     assert_gapless(placed)
 
 
+def test_the_tree_equals_a_plain_recursive_one(table):
+    draw = random.Random(0)
+    columns = [draw.sample(range(1000), 200) for _ in range(2)]
+    rows = [(n, str(n).ljust(draw.randint(4, 90)), *point) for n, point in enumerate(zip(*columns))]
+
+    def width(part: list, axis: int) -> float:
+        values, overall = ([row[axis] for row in some] for some in (part, rows))
+        return (max(values) - min(values)) / (max(overall) - min(overall))
+
+    def leaves(part: list, count: int) -> list[list]:
+        if count == 1:
+            return [part]
+        part, left = sorted(part, key=itemgetter(max((2, 3), key=partial(width, part)))), count - count // 2
+        before = [0, *accumulate(len(row[1]) + 16 for row in part)]
+        cut = min(reversed(range(len(before))), key=lambda at: abs(before[at] - before[-1] * left // count))
+        return leaves(part[:cut], left) + leaves(part[cut:], count // 2)
+
+    placed = assign_shards(table("doc_id int, text string, x int, y int", rows), ["x", "y"], shards=7)
+    expected = [(row[0], shard) for shard, leaf in enumerate(leaves(rows, 7)) for row in leaf]
+    assert_same_rows(placed.select("doc_id", "shard"), expected)
+
+
 def test_cuts_are_weighted_medians_of_the_widest_dimension(table):
     # The two columns on the left weigh as much as the six on the right.
     rows = [(8 * x + y, f"{x}{y}".ljust(44 if x < 2 else 4), x, y) for x in range(8) for y in range(8)]
@@ -37,8 +64,10 @@ def test_cuts_are_weighted_medians_of_the_widest_dimension(table):
 def test_one_text_with_equal_metadata_is_still_split_evenly(spark, as_if_large):
     copies = spark.range(3000).selectExpr("id as doc_id", "'the same' as text", "'hot' as source")
     placed = assign_shards(copies, ["source"], shards=3).toPandas()
-    assert list(placed.shard.value_counts()) == [1000] * 3
+    assert list(placed.shard.value_counts()) == [1000] * 3 and placed.is_split.all()
     assert_gapless(placed)
+    together = assign_shards(copies, ["source"], shards=3, whole_group_share=math.inf)
+    assert_same_rows(together.select("shard", "is_split").distinct(), [(0, False)])
 
 
 def test_awkward_rows_are_all_placed_and_written(spark, awkward, out_dir):
