@@ -5,13 +5,13 @@ votes for a *diagonal*: the word at which the template would start. Inserted and
 nearby diagonals, so neighbouring ones are merged, and a span with enough votes is verified by its edit distance.
 
 An edit spoils at most k runs, which tells how many votes a true match is sure to get (Jokinen and Ukkonen, 1991).
-No match is therefore missed, and only the few spans that pass are handed to Python.
+No match is therefore missed, and few spans need verifying. The texts are read twice, to vote and to verify, and
+are shuffled only if the spans are too many to broadcast.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -19,26 +19,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tabloom.functions.columns import constant, evaluated_once
-from tabloom.functions.text import lower_ascii
+from tabloom.functions.columns import constant
+from tabloom.llm.batches import GOLDEN_RATIO, chunks, flat_bytes, mix, offsets_of, split_words
 from tabloom.llm.columns import whole_text
 from tabloom.llm.license_templates import TEMPLATES, Template
 from tabloom.plans.lineage import materialize
 from tabloom.plans.sizing import small_frame
 from tabloom.plans.skew import lookup_join
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. This table turns all other bytes
+# into spaces, and A-Z into a-z.
+FOLDED_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 GRAM_WORDS = 3
-FINDINGS_TYPE = "array<struct<template: string, label: string, first_word: bigint, words: bigint, score: double>>"
+FINDING_TYPES = {"template": "string", "label": "string", "first_word": "int64", "words": "int64", "score": "double"}
+SCAN_TYPE = pa.struct({"n_words": pa.int64(), "findings": pa.list_(pa.struct(FINDING_TYPES))})
 
 
 class _Wording(NamedTuple):
     """A template's words, the ``edits`` that it tolerates, and the length ``k`` of the runs that vote for it."""
 
     template: Template
-    words: list[str]
+    words: list[bytes]
     edits: int
     k: int
 
@@ -77,47 +80,54 @@ def scan_licenses(
     # Rows that share a key share their spans, which is harmless: each verifies them on its own words.
     keyed = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
     spans = materialize(_merge_diagonals(_vote(keyed, wordings), wordings))
-    measured = lookup_join(keyed, spans, "key").select(
-        "doc_id",
-        "spans",
-        F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
-        evaluated_once(F.when(F.col("spans").isNotNull(), _words("text"))).alias("words"),
-    )
-    excerpts = F.transform("spans", lambda span: span.withField("words", F.slice("words", span.start + 1, span.length)))
-    return measured.select("doc_id", "n_words", _verify(excerpts, wordings).alias("findings"))
+    scanned = lookup_join(keyed, spans, "key").select("doc_id", _verify("text", "spans", wordings).alias("scan"))
+    return scanned.select("doc_id", "scan.*")
 
 
 def _wording(template: Template, gram_words: int) -> _Wording:
-    words = re.findall(WORD_PATTERN, template.text.encode().lower().decode())
+    words = _words(template.text.encode())
     if not words or not 0 < template.similarity <= 1:
         raise ValueError(f"The template {template.name!r} needs words and a similarity above 0, up to 1")
     edits = math.floor(round((1 - template.similarity) * len(words), 9))
     return _Wording(template, words, edits, min(gram_words, len(words) // (edits + 1)))
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD_PATTERN), 0)
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(FOLDED_BYTES).split()
 
 
-def _grams(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """The ``gram`` hash of the ``k`` words from every ``place`` of ``words``, for each length ``k``."""
-    placed = texts.select("*", F.posexplode("words").alias("place", "word"))
-    rolled, grams = F.xxhash64("word"), []
+def _grams(texts: pa.Array, lengths: Sequence[int]) -> pa.Array:
+    """Per text and word, for each of the ``lengths``, the hash of that many words from there; 0 past the end."""
+    data, offsets = flat_bytes(texts)
+    words = split_words(np.frombuffer(data.tobytes().translate(FOLDED_BYTES), np.uint8), offsets)
+    count, firsts = len(words.rows), offsets_of(np.bincount(words.rows, minlength=len(texts)))
+    hashes, words_left = np.pad(words.hashes, (0, max(lengths))), firsts[words.rows + 1] - np.arange(count)
+    rolled, grams = np.zeros(count, np.uint64), []
     for k in range(1, max(lengths) + 1):
+        rolled = rolled * GOLDEN_RATIO + hashes[k - 1 : k - 1 + count]
         if k in lengths:
-            grams += [F.lit(k), rolled]
-        rolled = F.xxhash64(rolled, F.get("words", F.col("place") + k))
-    return placed.select(*texts.drop("words").columns, "place", F.stack(F.lit(len(lengths)), *grams).alias("k", "gram"))
+            grams.append(mix(rolled) * (words_left >= k))
+    return pa.ListArray.from_arrays(firsts * len(lengths), np.stack(grams, axis=1).ravel().view(np.int64))
 
 
 def _vote(keyed: DataFrame, wordings: Sequence[_Wording]) -> DataFrame:
     """The ``votes`` per document, template and diagonal."""
     lengths = sorted({wording.k for wording in wordings})
-    rows = [(number, wording.k, wording.words) for number, wording in enumerate(wordings)]
-    listed = small_frame(keyed.sparkSession, rows, "template int, own_k int, words array<string>")
-    offered = _grams(listed, lengths).where("k = own_k").select("gram", "template", F.col("place").alias("offset"))
-    seen = _grams(keyed.select("key", _words("text").alias("words")), lengths)
-    matches = lookup_join(seen, materialize(offered), "gram", "inner")
+    hashed = _grams(pa.array([wording.template.text for wording in wordings]), lengths).to_pylist()
+    positions = [
+        (grams[offset * len(lengths) + lengths.index(wording.k)], number, offset)
+        for number, (wording, grams) in enumerate(zip(wordings, hashed))
+        for offset in range(len(wording.words) - wording.k + 1)
+    ]
+
+    @F.arrow_udf("array<bigint>")
+    def rolling_grams(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_grams(part, lengths) for part in chunks(texts)])
+
+    seen = keyed.select("key", F.posexplode(rolling_grams("text")).alias("entry", "gram"))
+    seen = seen.withColumn("place", F.expr(f"int(entry div {len(lengths)})"))
+    offered = small_frame(keyed.sparkSession, positions, "gram bigint, template int, offset int")
+    matches = lookup_join(seen, offered, "gram", "inner")
     diagonal = (F.col("place") - F.col("offset")).alias("diagonal")
     return matches.groupBy("key", "template", diagonal).agg(F.count("*").alias("votes"))
 
@@ -146,26 +156,26 @@ def _merge_diagonals(votes: DataFrame, wordings: Sequence[_Wording]) -> DataFram
     )
 
 
-def _verify(candidates: Column, wordings: Sequence[_Wording]) -> Column:
-    def findings_in(spans: list[dict]) -> list[_Finding]:
+def _verify(text: str, spans: str, wordings: Sequence[_Wording]) -> Column:
+    def findings_in(words: list[bytes], spans: list[dict]) -> list[_Finding]:
         exact, rivals, best = [], [], []
         for span in sorted(spans, key=lambda span: (span["template"], span["start"])):
-            wording = wordings[span["template"]]
-            (rivals if wording.edits else exact).extend(_matches(wording, span["words"], span["start"]))
+            wording, start = wordings[span["template"]], span["start"]
+            (rivals if wording.edits else exact).extend(_matches(wording, words[start : start + span["length"]], start))
         for finding in sorted(rivals, key=lambda finding: -finding.score):
             if not any(map(finding.overlaps, best)):
                 best.append(finding)
         return sorted(exact + best, key=lambda finding: (finding.first_word, finding.template))
 
-    @F.arrow_udf(FINDINGS_TYPE)
-    def verify(documents: pa.Array) -> pa.Array:
-        fields = zip(_Finding._fields, [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.float64()])
-        return pa.array([findings_in(spans or []) for spans in documents.to_pylist()], pa.list_(pa.struct(fields)))
+    @F.arrow_udf(from_arrow_type(SCAN_TYPE))
+    def verify(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        documents = zip(map(_words, texts.cast(pa.large_binary()).to_pylist()), spans.to_pylist())
+        return pa.array([(len(words), findings_in(words, own or [])) for words, own in documents], SCAN_TYPE)
 
-    return verify(candidates)
+    return verify(text, spans)
 
 
-def _matches(wording: _Wording, excerpt: list[str], start: int) -> Iterator[_Finding]:
+def _matches(wording: _Wording, excerpt: list[bytes], start: int) -> Iterator[_Finding]:
     """For every word at which a passage within the tolerated edits ends, the closest and then longest such passage.
 
     This is the edit distance table with a free start (Sellers, 1980), a template word at a time. A cell holds its
