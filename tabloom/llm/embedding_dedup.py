@@ -4,7 +4,8 @@ Unit vectors whose cosine reaches the threshold are at most ``epsilon`` apart, a
 leading principal axes. The vectors are sorted by group and by their grid cell of width ``epsilon`` on those axes.
 Intervals of that sequence are then joined recursively, and two intervals are skipped if they share no group or
 their bounding boxes lie more than ``epsilon`` apart. Spark runs the recursion down to stored blocks, and tasks
-continue it inside each pair of blocks. They emit a count and one link per vector, never the pairs.
+continue it inside each pair of blocks. Neighbouring pairs form a tile, to which each block travels once. Tasks emit
+a count and one link per vector, never the pairs.
 
 Pruning needs vectors that vary mostly along few axes. On isotropic ones every two of a group are compared.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +26,9 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.columns import ColumnLike, column
 from tabloom.functions.vectors import l2_normalize
-from tabloom.llm.batches import expand, rebatched
+from tabloom.llm.batches import expand, rebatched, starts_of_runs
 from tabloom.llm.gram import gram_matrix
+from tabloom.llm.joins import as_lookup
 from tabloom.operators.components import connected_components, merge_roots
 from tabloom.operators.sets import union_all
 from tabloom.plans.arrays import as_lists
@@ -39,8 +42,10 @@ BLOCK_SCHEMA = """
 BLOCK_CONTENT = ("ids", "copies", "groups", "vectors")
 SIDES = ("left", "right")
 VALUES_PER_BLOCK = 1 << 19
-# Enough work to be worth a Python worker and an output file, however finely Spark splits the join before it.
-BLOCK_PAIRS_PER_TASK = 32
+BLOCKS_PER_TILE_SIDE = 8
+# The axes lie within at most this many leading components, which bounds their covariance matrix.
+MAX_AXIS_LENGTH = 2048
+LINK_SCHEMA = pa.schema({"point": pa.int64(), "links": pa.int64(), "root": pa.int64()})
 # Between tasks an interval splits into this many; inside a task it is halved down to this many rows.
 FAN_OUT = 16
 LEAF_ROWS = 256
@@ -63,7 +68,7 @@ def embedding_components(
     links reach) and ``kept`` (whether that is its own). A vector that is null, empty or zero, holds a null or
     non-finite component, or has a null ``within`` links with nothing, and neither do vectors of different lengths.
     A row without an id is kept unlinked, with a null component. Of rows that repeat an id, the greatest stands
-    for it. Other columns are ignored, and no rows give no rows.
+    for it. A very long vector makes no other any longer. Other columns are ignored, and no rows give no rows.
     """
     label = F.lit(0) if within is None else column(within)
     # Single-precision vectors travel as they are, at half the size; tasks widen and normalise them.
@@ -146,7 +151,8 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 
 def _join_points(points: DataFrame, threshold: float, grid_dimensions: int, values_per_block: int) -> DataFrame:
     """Per pair of blocks and linked ``point``: its ``links`` there, and the ``root`` to which they connect it."""
-    count, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    values, usual = points.agg(F.zeroifnull(F.sum(F.size("vector"))), F.mode(F.size("vector"), True)).first()
+    width = min(usual or 1, MAX_AXIS_LENGTH)
     axes = principal_axes(points, width, grid_dimensions)
     epsilon = math.sqrt(max(2 - 2 * threshold, 0)) + ROUNDING_MARGIN
     cores = points.sparkSession.sparkContext.defaultParallelism
@@ -157,19 +163,23 @@ def _join_points(points: DataFrame, threshold: float, grid_dimensions: int, valu
 
     order = ["group", "cell", "point"]
     gridded = points.drop("digest").withColumn("cell", grid_cell("vector"))
-    sequence = gridded.repartitionByRange(max(count * width // (FAN_OUT * values_per_block), cores), *order)
-    cut = partial(_cut_into_blocks, axes=axes, rows=max(values_per_block // width, 1))
+    sequence = gridded.repartitionByRange(max(values // (FAN_OUT * values_per_block), cores), *order)
+    cut = partial(_cut_into_blocks, axes=axes, values_per_block=values_per_block)
     schema = BLOCK_SCHEMA.format(vector_type=dict(points.dtypes)["vector"])
     blocks = sequence.sortWithinPartitions(*order).mapInArrow(cut, schema)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-    pairs = close_blocks(blocks, epsilon, axes.shape[1])
-    tasks = max(pairs.count() // BLOCK_PAIRS_PER_TASK, cores)
-    for side in SIDES:
-        content = blocks.select(F.col("block").alias(side), F.struct(*BLOCK_CONTENT).alias(f"{side}_block"))
-        pairs = pairs.join(content.hint("merge"), side)
-    join = partial(_join_blocks, axes=axes, threshold=threshold, epsilon=epsilon)
-    return materialize(pairs.coalesce(tasks).mapInArrow(join, "point bigint, links bigint, root bigint"))
+    tile = F.struct(*[F.expr(f"{side} div {BLOCKS_PER_TILE_SIDE}") for side in SIDES])
+    pairs = close_blocks(blocks, epsilon, axes.shape[1]).withColumn("tile", tile)
+    wanted = pairs.select(tile.alias("tile"), F.explode(F.array(*SIDES)).alias("block")).distinct()
+    contents = blocks.select("block", *BLOCK_CONTENT).join(as_lookup(wanted), "block")
+    tasks = max(pairs.count() // BLOCKS_PER_TILE_SIDE**2, cores)
+
+    def join(pairs: pa.Table, contents: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_join_tile(pairs, contents, axes, threshold, epsilon), LINK_SCHEMA)
+
+    pairs, contents = (side.repartition(tasks, "tile").groupBy("tile") for side in (pairs, contents))
+    return materialize(pairs.cogroup(contents).applyInArrow(join, "point bigint, links bigint, root bigint"))
 
 
 def _may_touch(epsilon: float, dimensions: int) -> Column:
@@ -181,8 +191,16 @@ def _may_touch(epsilon: float, dimensions: int) -> Column:
     return (left.last_group >= right.first_group) & (sum(gap * gap for gap in gaps) <= epsilon**2)
 
 
-def _cut_into_blocks(batches: Iterator[pa.RecordBatch], axes: np.ndarray, rows: int) -> Iterator[pa.RecordBatch]:
-    for block in rebatched(batches, rows):
+def _cut_into_blocks(
+    batches: Iterator[pa.RecordBatch], axes: np.ndarray, values_per_block: int
+) -> Iterator[pa.RecordBatch]:
+    def of_one_length(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lengths = pc.list_value_length(rows["vector"]).to_numpy()
+        for start, end in pairwise([*starts_of_runs(lengths), len(rows)]):
+            yield from rebatched([rows[start:end]], max(values_per_block // lengths[start], 1))
+
+    batches = rebatched(batches, max(values_per_block // len(axes), 1))
+    for block in (block for rows in batches for block in of_one_length(rows)):
         positions, groups = _units(block["vector"], len(axes)) @ axes, block["group"]
         lists = {"low": positions.min(axis=0), "high": positions.max(axis=0)}
         lists |= zip(BLOCK_CONTENT, (block["point"], block["copies"], groups, block["vector"]))
@@ -224,20 +242,23 @@ def close_leaves(left: Interval, right: Interval, epsilon: float) -> Iterator[tu
                 yield from close_leaves(one, other, epsilon)
 
 
-def _join_blocks(
-    batches: Iterator[pa.RecordBatch], axes: np.ndarray, threshold: float, epsilon: float
+def _join_tile(
+    pairs: pa.Table, contents: pa.Table, axes: np.ndarray, threshold: float, epsilon: float
 ) -> Iterator[pa.RecordBatch]:
-    for pair in (pair for batch in batches for pair in batch.to_struct_array()):
-        sides = [pair["left_block"], pair["right_block"]][: 1 if pair["left"] == pair["right"] else 2]
+    blocks = dict(zip(contents["block"].to_pylist(), contents.to_struct_array()))
+    for pair in zip(*(pairs[side].to_pylist() for side in SIDES)):
+        sides = [blocks[block] for block in dict.fromkeys(pair)]
         *numbers, vectors = (pa.concat_arrays([side[name].values for side in sides]) for name in BLOCK_CONTENT)
         ids, copies, groups = (values.to_numpy() for values in numbers)
-        units, border = _units(vectors, len(axes)), len(sides[0]["ids"])
+        # Blocks that meet share a group, and with it the length of their vectors.
+        length, border = len(vectors[0]), len(sides[0]["ids"])
+        units = _units(vectors, length)
         spans = [(0, border), (border, len(ids))][: len(sides)]
-        trees = [interval_tree(groups, units @ axes, *span) for span in spans]
+        trees = [interval_tree(groups, units[:, : len(axes)] @ axes[:length], *span) for span in spans]
 
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         # Single precision rules out most leaves at half the cost; its error stays below one unit per component.
-        rough, lowest = units.astype(np.float32), threshold - (len(axes) + 2) * float(np.finfo(np.float32).eps)
+        rough, lowest = units.astype(np.float32), threshold - (length + 2) * float(np.finfo(np.float32).eps)
         for left, right in close_leaves(trees[0], trees[-1], epsilon):
             if (rough[left] @ rough[right].T).max() < lowest:
                 continue
@@ -253,7 +274,8 @@ def _join_blocks(
 
 
 def _units(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors at unit length in double precision, padded with zeros."""
-    matrix = np.zeros((len(vectors), width))
-    matrix[expand(pc.list_value_length(vectors).to_numpy())] = vectors.flatten().to_numpy()
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    """The vectors at unit length in double precision, then cut or padded with zeros to ``width``."""
+    rows, places = expand(pc.list_value_length(vectors).to_numpy())
+    values, matrix = vectors.flatten().to_numpy().astype(float), np.zeros((len(vectors), width + 1))
+    matrix[rows, np.minimum(places, width)] = values
+    return matrix[:, :width] / np.sqrt(np.bincount(rows, values**2, len(vectors)))[:, None]

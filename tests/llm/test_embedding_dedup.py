@@ -63,5 +63,15 @@ def test_unusable_and_repeated_rows(table):
     assert_same_rows(embedding_components(rows, 0.93, within="label"), [*expected, (None, 0, None, True)])
 
 
+def test_very_long_vectors_are_compared_whole_and_widen_no_others(table):
+    random = np.random.default_rng(3)
+    short, long = random.normal(size=(300, 3)), np.repeat(random.normal(size=(1, 100_000)), 3, axis=0)
+    long[1] += random.normal(size=100_000) / 10
+    long[2, 50_000:] = 0
+    rows = table(SCHEMA, [(n, vector, 0) for n, vector in enumerate(short.tolist() + long.tolist())])
+    expected = [(300, 1, 300, True), (301, 1, 300, False), (302, 0, 302, True)]
+    assert_same_rows(embedding_components(rows, 0.99), brute_force(short, np.zeros(300), 0.99) + expected)
+
+
 def test_no_rows(table):
     assert embedding_components(table(SCHEMA, []), 0.93).collect() == []
