@@ -38,6 +38,25 @@ def test_normal_equations_sum_over_partitions(spark):
     assert np.array_equal(gram, np.vander(range(100), 3).T @ np.vander(range(100), 3))
 
 
+def test_weights_and_calibration_equal_plain_refits_and_pooling(table):
+    random = np.random.default_rng(0)
+    statistics = random.normal(size=(60, len(STATISTICS)))
+    labels = (statistics[:, 0] + random.normal(size=60) > 0).astype(int)
+    rows = table("statistics array<double>, good int", zip(statistics.tolist(), labels))
+    fitted = fit_quality_model(rows, "statistics", "good", feature_count=32)
+    mapped, centred = fitted.features(statistics), labels - labels.mean()
+
+    def ridge(used: np.ndarray) -> np.ndarray:
+        return np.linalg.lstsq(np.vstack([mapped[used], 0.1**0.5 * np.eye(32)]), np.pad(centred[used], (0, 32)))[0]
+
+    assert np.allclose(fitted.weights, ridge(np.ones(60, bool)))
+    left_out = np.round([labels.mean() + mapped[n] @ ridge(np.arange(60) != n) for n in range(60)], 3)
+    for score in left_out:
+        lows, highs = left_out[left_out <= score], left_out[left_out >= score]
+        pooled = max(min(labels[(left_out >= low) & (left_out <= high)].mean() for high in highs) for low in lows)
+        assert np.interp(score, fitted.ridge_scores, fitted.probabilities) == pytest.approx(pooled)
+
+
 def test_statistics_of_a_known_text():
     figures = dict(zip(STATISTICS, measure_texts(pa.array(["Go go né 42#\ngo"]))[0]))
     assert np.expm1([figures["characters"], figures["words_per_line"]]) == pytest.approx([15, 2.5])
