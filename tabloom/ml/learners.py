@@ -89,9 +89,12 @@ class TrainingSet:
         others = [group for group in self.counts if group.fold != fold]
         return replace(self, cached=self.cached.where(F.col("fold") != fold), counts=others)
 
-    def prepared(self, step: Transformer) -> TrainingSet:
-        """The same rows with the ``features`` that ``step`` gives them."""
-        return replace(self, cached=step.transform(self.cached))
+    @contextmanager
+    def prepared(self, step: Transformer) -> Iterator[TrainingSet]:
+        """The same rows with the ``features`` that ``step`` gives them, cached for all fits that use them."""
+        transformed = step.transform(self.cached.withColumn("row_id", row_key(self.cached)))
+        with _cached(transformed.select("row_id", "features", "label")) as vectors:
+            yield replace(self, cached=vectors)
 
     def fit(self, estimator: Estimator, balanced: bool = False) -> Predictor:
         """Fit any MLlib estimator, optionally with balanced classes."""
@@ -134,12 +137,8 @@ def training_set(labelled: DataFrame, classes: int | None = None) -> Iterator[Tr
     cores = labelled.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(size / MIN_ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
     placed = labelled.withColumn("_place", row_key(labelled)).repartition(tasks, "_place")
-    # Spark shares one cache among equal plans; the tag keeps a concurrent search from releasing this one.
-    cached = placed.sortWithinPartitions("_place").withColumn("_tag", F.lit(uuid.uuid4().hex)).persist()
-    try:
-        yield TrainingSet(cached.drop("_place", "_tag"), counts, classes)
-    finally:
-        cached.unpersist()
+    with _cached(placed.sortWithinPartitions("_place")) as cached:
+        yield TrainingSet(cached.drop("_place"), counts, classes)
 
 
 @dataclass
@@ -275,6 +274,16 @@ def neighbour_classifier(
     return NeighbourVote(materialize(examples), neighbours, metric, voting)
 
 
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[DataFrame]:
+    # Spark shares one cache among equal plans; the tag keeps a concurrent search from releasing this one.
+    tagged = df.withColumn("_tag", F.lit(uuid.uuid4().hex)).persist()
+    try:
+        yield tagged.drop("_tag")
+    finally:
+        tagged.unpersist()
+
+
 def _coordinates(width: int) -> list[Column]:
     return [vector_to_array("features")[place].alias(f"feature_{place}") for place in range(width)]
 

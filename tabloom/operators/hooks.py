@@ -104,7 +104,8 @@ def apply_batches(
     """
     outputs = {name: each if isinstance(each, Output) else Output("double", each) for name, each in outputs.items()}
     schema = StructType([StructField(name, DataType.fromDDL(each.data_type)) for name, each in outputs.items()])
-    arrow_type, defaults = to_arrow_type(schema), tuple(each.default for each in outputs.values())
+    arrow_type = to_arrow_type(schema)
+    defaults = pa.array([tuple(each.default for each in outputs.values())], arrow_type)[0]
 
     def typed(results: Sequence[Values | None]) -> pa.Array:
         fields = [None if each is None else tuple(each[name] for name in outputs) for each in results]
@@ -127,9 +128,8 @@ def apply_batches(
         for rows in batches:
             parts = batched(rows.to_pylist(), batch_size)
             found = pa.concat_arrays([isolating(lambda some: isolating(typed, analyser(some)), part) for part in parts])
-            yield pa.StructArray.from_arrays([found.fill_null(fallback), found.is_null()], ["values", "failed"])
+            yield pa.StructArray.from_arrays([found.fill_null(defaults), found.is_null()], ["values", "failed"])
 
-    fallback = pa.array([defaults], arrow_type)[0]
     if load_analyser is None:
         added = {name: F.lit(each.default).cast(each.data_type) for name, each in outputs.items()}
         return df.withColumns({**added, failed: F.lit(True)} if failed else added)

@@ -17,7 +17,7 @@ pytestmark = pytest.mark.slow
 SMALL_SPACES = [
     grid("logistic", logistic_regression, iterations=[8]),
     grid("forest", forest_classifier, trees=[3], max_depth=[3]),
-    grid("boosted", boosted_classifier, trees=[2], max_depth=[2]),
+    grid("boosted", boosted_classifier, trees=[2, 3, 4], max_depth=[2]),
 ]
 
 
@@ -28,9 +28,16 @@ def test_room_files_keep_empty_names_and_line_breaks(spark, data_dir, out_dir):
     assert_same_rows(read_room_files(spark, *paths).drop("unmatched"), expected)
 
 
-def test_the_best_family_wins_and_a_reloaded_copy_scores_alike(spark, data_dir, out_dir):
-    rooms = load_rooms(spark, data_dir)
-    result = matching.train_unmatched_model(rooms, load_phrases(spark, data_dir), out_dir, SMALL_SPACES)
+@pytest.fixture(scope="module")
+def trained(spark, data_dir, tmp_path_factory) -> str:
+    """The folder of the model from the full default search."""
+    folder = str(tmp_path_factory.mktemp("rooms"))
+    matching.train_unmatched_model(load_rooms(spark, data_dir), load_phrases(spark, data_dir), folder)
+    return folder
+
+
+def test_the_best_family_wins_and_a_reloaded_copy_scores_alike(spark, data_dir, trained):
+    rooms, result = load_rooms(spark, data_dir), read_table(spark, f"{trained}/scores")
     scores = result.toPandas().merge(frame(data_dir, "rooms"), validate="one_to_one")
     assert len(scores) == rooms.count()
     assert ((scores.split_name == "score") == ~scores.unmatched.isin([0, 1])).all()
@@ -38,15 +45,21 @@ def test_the_best_family_wins_and_a_reloaded_copy_scores_alike(spark, data_dir,
     precision = average_precision(validation.unmatched, validation.probability)
     assert precision >= validation.unmatched.mean() + 0.2
 
-    families = read_table(spark, f"{out_dir}/families").toPandas().set_index("model").average_precision
+    families = read_table(spark, f"{trained}/families").toPandas().set_index("model").average_precision
     assert (families.idxmax(), families.max()) == (scores.model_family[0], pytest.approx(precision))
     raw = unlabelled(load_table(spark, data_dir, "rooms"))
-    reloaded = load_pipeline(spark, f"{out_dir}/model").transform(raw).select("row_id", "probability")
+    reloaded = load_pipeline(spark, f"{trained}/model").transform(raw).select("row_id", "probability")
     assert_same_rows(reloaded, result.where("split_name = 'score'").select("row_id", "probability"))
 
 
-def test_thirty_settings_per_family_are_cross_validated(spark, data_dir):
-    report = matching.rooms_random_search(spark, data_dir).toPandas()
+def test_the_caller_chooses_the_spaces_and_the_number_of_draws(spark, data_dir):
+    report = matching.rooms_random_search(spark, data_dir, spaces=SMALL_SPACES, draws=2).toPandas()
+    assert report.model_family.value_counts().to_dict() == {"logistic": 1, "forest": 1, "boosted": 2}
+    assert report.is_best.sum() == report.validation_ap.count() == 3 and report.cv_ap.min() > 0.6
+
+
+def test_thirty_settings_per_family_are_cross_validated(spark, data_dir, trained):
+    report = read_table(spark, f"{trained}/search_report").toPandas()
     settings = report[["model_family", *matching.REPORTED_SETTINGS]]
     assert len(report) == 61 and not settings.duplicated().any()
     assert list(settings.groupby("model_family").count().sum(axis=1)) == [4 * 30, 4 * 30, 1]

@@ -14,10 +14,6 @@ def labels(data_dir: str, dataset: str, column: str):
     return frame(data_dir, "employees").query("dataset == @dataset")[["id", column]]
 
 
-def part_and_whole(candidates, part: slice):
-    return pytest.mark.parametrize("grid", [candidates[part], pytest.param(candidates, marks=pytest.mark.exhaustive)])
-
-
 def test_staff_files_are_cleaned_from_either_location(spark, tmp_path, out_dir):
     # These employees are made up for the test.
     def line(key: int, salary: int, dept: str = "retail") -> str:
@@ -50,9 +46,8 @@ def test_staff_files_are_cleaned_from_either_location(spark, tmp_path, out_dir):
 
 
 @pytest.mark.slow
-@part_and_whole(satisfaction.SATISFACTION_GRID, slice(2, 4))
-def test_the_satisfaction_model_beats_the_baseline_on_unseen_employees(spark, data_dir, out_dir, grid):
-    scores = satisfaction.hr_satisfaction_model(spark, data_dir, out_dir, grid)
+def test_the_satisfaction_model_beats_the_baseline_on_unseen_employees(spark, data_dir, out_dir):
+    scores = satisfaction.hr_satisfaction_model(spark, data_dir, out_dir)
     paired = scores.toPandas().merge(labels(data_dir, "test_satisfaction", "job_satisfaction_rate"))
     truth, guess = paired.job_satisfaction_rate, paired.predicted_rate
     error = (200 * abs(truth - guess) / (abs(truth) + abs(guess))).mean()
@@ -64,14 +59,13 @@ def test_the_satisfaction_model_beats_the_baseline_on_unseen_employees(spark, da
     assert_same_rows(reloaded.select("id", "predicted_rate"), scores.drop("model_family"))
     winners = read_table(spark, f"{out_dir}/errors").where("is_best").select("model", "split_name")
     assert_same_rows(winners, [(scores.first().model_family, split) for split in ("train", "test")])
-    assert read_table(spark, f"{out_dir}/candidates").count() == len(grid)
+    assert read_table(spark, f"{out_dir}/candidates").count() == len(satisfaction.SATISFACTION_GRID)
     assert not read_table(spark, f"{out_dir}/shared_ids").isEmpty()
 
 
 @pytest.mark.slow
-@part_and_whole(churn.CHURN_GRID, slice(None, None, 12))
-def test_the_churn_model_ranks_unseen_employees(spark, data_dir, out_dir, grid):
-    scores = churn.hr_churn_model(spark, data_dir, out_dir, grid)
+def test_the_churn_model_ranks_unseen_employees(spark, data_dir, out_dir):
+    scores = churn.hr_churn_model(spark, data_dir, out_dir)
     paired = scores.toPandas().merge(labels(data_dir, "test_quit", "quit").query("quit in ('yes', 'no')"))
     reported = read_table(spark, f"{out_dir}/roc_auc").where("is_best and split_name = 'test'").first()
     assert reported.roc_auc == pytest.approx(roc_auc(paired.quit == "yes", paired.probability))
