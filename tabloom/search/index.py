@@ -77,6 +77,11 @@ class SearchIndex:
         batch, companions = _points(passages, self.tfidf, self.dimensions), _inverted(self.properties["term_groups"])
         return SearchIndex(self.table.merge(batch, deleted, companions=companions, properties=notes))
 
+    def compact(self) -> SearchIndex:
+        """Publish the same index as one version, in buckets that suit its present size; older ones may then expire."""
+        path, companions = self.table.path, _inverted(self.properties["term_groups"])
+        return SearchIndex(BucketedTable.create(self.points, path, "passage_id", companions, self.properties))
+
 
 @dataclass(frozen=True)
 class ListSizes:

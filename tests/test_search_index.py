@@ -53,6 +53,9 @@ def test_a_deleted_passage_leaves_no_trace_and_other_weights_stay(spark, table,
     assert_same_rows(updated.postings(), [*built.postings().where("passage_id != 2").collect(), (1, 40, 1.0)])
     assert updated.points.where("passage_id = 2").isEmpty()
     assert_same_rows(read_table(spark, f"{built.table.path}/refresh_report"), [(1, 0, 0, 1)])
+    compacted = updated.compact()
+    assert compacted.table.live_versions == {"v000003"}
+    assert_same_rows(compacted.postings(), updated.postings())
 
 
 @pytest.mark.parametrize("batches", [1, 3])
