@@ -26,7 +26,7 @@ from tabloom.sources.snapshots import table_exists, write_table, write_tables
 # Slightly under one half: missing a patient at risk costs more than a false alarm.
 THRESHOLD = 0.48
 CUT_OFFS = (0.3, 0.35, 0.4, 0.45, 0.48, 0.5, 0.55, 0.6, 0.7)
-SCHEDULE = Schedule(trees=500, learning_rate=0.01, max_depth=3, l2=10, balanced=True, patience=30)
+SCHEDULE = Schedule(trees=500, learning_rate=0.01, max_depth=3, symmetric=True, l2=10, balanced=True, patience=30)
 BINS = 255
 
 

@@ -20,6 +20,7 @@ from tabloom.plans.lineage import run_folder
 from tabloom.plans.sizing import spread
 
 IMPORTANCE_SCHEMA = "feature string, importance double, feature_rank int"
+TINY = 1e-12
 
 
 class Importance(NamedTuple):
@@ -138,7 +139,8 @@ def _table_leaves(ensemble: TreeEnsemble) -> list[_Leaf]:
             yield _leaf(weight * node["value"], path)
             return
         for is_right, child in enumerate(nodes[node["left"] :][:2]):
-            share = child["rows"] / node["rows"]
+            # A symmetric tree may have branches without rows; a share of exactly 0 could not be divided out again.
+            share = (child["rows"] + TINY) / (node["rows"] + 2 * TINY)
             yield from below(child, _narrowed(path, int(node["feature"]), node["threshold"], is_right, share))
 
     return [leaf for root in ensemble.table.roots[: ensemble.trees] for leaf in below(nodes[root], {})]

@@ -41,6 +41,7 @@ LEAF, OPEN = -1, -2
 TARGET, WEIGHT, ROWS = range(3)
 GRID = 2.0**-20
 MIN_RELATIVE_GAIN = 1e-12
+SUMS_PER_TASK = 16
 VISITS_AT_ONCE = 1 << 16
 
 # The ``bins`` (features by rows), ``labels``, ``keys`` and ``is_held_out`` flags of some rows.
@@ -57,11 +58,16 @@ class BinnedRows(NamedTuple):
 
 
 class Limits(NamedTuple):
-    """How far a tree may grow; ``l2`` is added to a node's weight, which pulls its value towards 0."""
+    """How a tree may grow. ``l2`` is added to a node's weight, which pulls its value towards 0.
+
+    In a ``symmetric`` tree all nodes of a level take the split that gains most for them together.
+    """
 
     max_depth: int
     min_leaf: int = 1
+    min_split: int = 0
     l2: float = 0.0
+    symmetric: bool = False
     bins: int = SPLIT_CANDIDATES
 
 
@@ -109,7 +115,8 @@ def on_grid(amounts: np.ndarray) -> np.ndarray:
 
 def add_up(parts: RDD[list[np.ndarray]]) -> list[np.ndarray]:
     """The sum of equally shaped lists of arrays, formed on the executors."""
-    return parts.treeReduce(lambda some, more: [*map(np.add, some, more)])
+    depth = max(math.ceil(math.log(parts.getNumPartitions(), SUMS_PER_TASK)), 1)
+    return parts.treeReduce(lambda some, more: [*map(np.add, some, more)], depth)
 
 
 class Tree:
@@ -168,9 +175,10 @@ class Tree:
         is_allowed = np.minimum(left[:, ROWS], right[:, ROWS]) >= self.limits.min_leaf
         gains = ((self._merit(left) + self._merit(right) - self._merit(whole)) * is_allowed).reshape(len(wanted), -1)
         whole, nodes = whole[:, :, 0, 0], self.nodes
-        is_worthwhile = gains.max(axis=1) > MIN_RELATIVE_GAIN * (1 + self._merit(whole))
+        deciding = np.broadcast_to(gains.sum(axis=0), gains.shape) if self.limits.symmetric else gains
+        is_worthwhile = deciding.max(axis=1) > MIN_RELATIVE_GAIN * (1 + self._merit(whole))
         chosen = np.flatnonzero(is_worthwhile & self._may_split(nodes["path"][wanted], whole))
-        number, cut = np.divmod(gains.argmax(axis=1)[chosen], self.limits.bins)
+        number, cut = np.divmod(deciding.argmax(axis=1)[chosen], self.limits.bins)
 
         parents, offered = wanted[chosen], self.offered_features(wanted[chosen])
         nodes["value"][wanted], nodes["rows"][wanted] = self._value(whole), whole[:, ROWS]
@@ -181,6 +189,18 @@ class Tree:
         sides = np.stack([side[chosen, :, number, cut] for side in (left, right)], axis=1).reshape(-1, 3)
         self._add_nodes((2 * nodes["path"][parents, None] + [0, 1]).ravel(), sides)
 
+    def prune(self, max_leaves: int) -> None:
+        """Keep what growing leaf by leaf would have given: always the waiting split with the highest gain."""
+        nodes, leaves, splits = self.nodes, [0], []
+        while len(leaves) < max_leaves and (waiting := [leaf for leaf in leaves if nodes["feature"][leaf] >= 0]):
+            splits.append(max(waiting, key=nodes["gain"].item))
+            leaves.remove(splits[-1])
+            leaves.extend(nodes["left"][splits[-1]] + [0, 1])
+        nodes["feature"][leaves], nodes["threshold"][leaves], nodes["gain"][leaves] = LEAF, np.inf, 0
+        kept = np.sort(splits + leaves)
+        nodes["left"] = np.searchsorted(kept, nodes["left"])
+        self.nodes = nodes[kept]
+
     def _add_nodes(self, paths: np.ndarray, sums: np.ndarray) -> None:
         added = np.zeros(len(paths), NODE)
         added["path"], added["threshold"] = paths, np.inf
@@ -189,7 +209,8 @@ class Tree:
         self.nodes = np.concatenate([self.nodes, added])
 
     def _may_split(self, paths: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        return (paths < 1 << self.limits.max_depth) & (sums[:, ROWS] >= 2 * self.limits.min_leaf)
+        fewest = max(2 * self.limits.min_leaf, self.limits.min_split)
+        return (paths < 1 << self.limits.max_depth) & (sums[:, ROWS] >= fewest)
 
     def _value(self, sums: np.ndarray) -> np.ndarray:
         return sums[:, TARGET] / np.maximum(sums[:, WEIGHT] + self.limits.l2, GRID)

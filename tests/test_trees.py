@@ -35,6 +35,11 @@ def scores(model, rows) -> np.ndarray:
     return np.array([score for _, score in sorted(model.transform(rows).select("row_id", "score").collect())])
 
 
+def assert_shapley_values_add_up(model, rows) -> None:
+    shap = explain.shap_values(model, rows, "row_id", NAMES).toPandas().groupby("row_id")
+    assert np.allclose(shap.shap.sum() + shap.base_value.first(), shap.model_output.first())
+
+
 def plain_tree(inside, targets, weights, depth, min_leaf, l2) -> np.ndarray:
     """The value of every row ``inside`` a node, by trying each split in turn; rows without weight only follow."""
 
@@ -79,6 +84,34 @@ def test_no_tree_is_grown_after_patience_runs_out_and_lost_blocks_change_nothing
     assert curve.collect() == expected.collect() and (model.table.nodes == in_one_task.table.nodes).all()
 
 
+def test_a_symmetric_tree_asks_the_best_common_question_per_level(rows, train):
+    def leaf_sums(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.bincount(leaves, IS_TRAIN * (Y - 0.5)), np.bincount(leaves, IS_TRAIN / 4) + 1
+
+    def merit(leaves: np.ndarray) -> float:
+        targets, weights = leaf_sums(leaves)
+        return round((targets**2 / weights).sum(), 9)
+
+    leaves = np.zeros(900, int)
+    for _ in range(5):
+        leaves = max((2 * leaves + (values > cut) for values in X.T for cut in np.unique(values)), key=merit)
+    model = boosting.boosted_classifier(train, trees=1, learning_rate=1, max_depth=5, symmetric=True)
+    assert np.allclose(scores(model, rows), 1 / (1 + np.exp(-np.divide(*leaf_sums(leaves))[leaves])))
+    assert model.table.nodes["rows"].min() == 0
+    assert_shapley_values_add_up(model, rows)
+
+
+def test_a_limit_on_leaves_keeps_the_splits_that_gain_most(rows, train):
+    settings = [{"trees": 1, "max_depth": 4, "max_leaves": leaves} for leaves in (5, None)]
+    pruned, full = boosting.fit_boosters(train, settings)
+    gains, leaves = dict(full.table.nodes[["path", "gain"]].tolist()), {1}
+    while len(leaves) < 5:
+        best = max(leaves, key=gains.get)
+        leaves ^= {best, 2 * best, 2 * best + 1}
+    assert set(pruned.table.nodes["path"][pruned.table.nodes["feature"] < 0]) == leaves
+    assert len(set(scores(pruned, rows))) == 5
+
+
 def test_a_tree_on_weighted_labels_splits_by_gini():
     weights, bins = RANDOM.poisson(size=900).astype(float), np.array([np.unique_inverse(values)[1] for values in X.T])
     tree, amounts = Tree(Limits(max_depth=4, min_leaf=5)), np.array([weights * Y, weights])
@@ -89,10 +122,11 @@ def test_a_tree_on_weighted_labels_splits_by_gini():
 
 def test_a_forest_is_the_same_when_its_rows_outgrow_a_task(rows, train, monkeypatch):
     monkeypatch.setattr(forests, "NODES_PER_PASS", 7)
-    setting = {"trees": 8, "max_depth": 12, "min_leaf": 3, "balanced": True}
+    setting = {"trees": 8, "max_depth": 12, "min_leaf": 3, "min_split": 10, "balanced": True}
     (whole,), (divided,) = (forests.fit_forests(train, [setting], rows_per_block=size) for size in (600, 200))
     assert (whole.table.nodes == divided.table.nodes).all()
     assert whole.table.nodes["rows"].min() == 3 and whole.table.nodes["path"].max() >= 1 << 7
+    assert whole.table.nodes["rows"][whole.table.nodes["feature"] >= 0].min() == 10
     assert whole.table.nodes["rows"][whole.table.roots].mean() == pytest.approx(600 * (1 - 1 / math.e), rel=0.05)
     assert roc_auc(Y[~IS_TRAIN], scores(whole, rows)[~IS_TRAIN]) > 0.88
 
@@ -123,8 +157,7 @@ def test_an_ensemble_is_saved_and_explained(spark, rows, train, out_dir, fit):
     assert (scores(load_pipeline(spark, out_dir), rows) == scores(model, rows)).all()
     importances = explain.feature_importance(model, NAMES)
     assert importances[0].feature == "a" and model.importances[-1] == 0
-    shap = explain.shap_values(model, rows, "row_id", NAMES).toPandas().groupby("row_id")
-    assert np.allclose(shap.shap.sum() + shap.base_value.first(), shap.model_output.first())
+    assert_shapley_values_add_up(model, rows)
 
 
 def test_rare_flags_single_rows_and_missing_values(table):
