@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import unicode_pattern
-from tabloom.sources.files import read_files
+from tabloom.sources.files import list_files, read_listed_files
 
 PageDecoder = Callable[[bytes], Iterable[str | None]]
 
@@ -32,9 +32,13 @@ def assemble_pages(df: DataFrame, pages: Column, refusal: Column | None = None)
 
 
 def extract_documents(
-    spark: SparkSession, folder: str, decoder: PageDecoder, extension: str | None = None
+    spark: SparkSession,
+    folder: str,
+    decoder: PageDecoder,
+    extension: str | None = None,
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
-    """Extract the text of every file below ``folder`` with the caller's page decoder.
+    """Extract the text of every file below ``folder``, or of those in a ``manifest``, with the caller's decoder.
 
     Every file gets a row; one that cannot be read or decoded has the status ``failed``.
     Given an ``extension`` such as ``pdf``, other files are not decoded and get the status ``not_pdf``.
@@ -51,5 +55,6 @@ def extract_documents(
 
     is_wanted = F.col("file_path").endswith(f".{extension}" if extension else "")
     pages = decode(F.when(is_wanted, F.col("file_bytes")))
-    decoded = read_files(spark, folder).select("file_path", pages.alias("pages"))
+    files = read_listed_files(list_files(spark, folder) if manifest is None else manifest, folder)
+    decoded = files.select("file_path", pages.alias("pages"))
     return assemble_pages(decoded, F.col("pages"), F.when(~is_wanted, f"not_{extension}")).drop("pages")

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tabloom.jobs.assistant.answers import Wording, bot_answer_prompts, keyword_search, retrieval_audit_log
-from tabloom.jobs.search import indexing, retrieval
+from tabloom.jobs.search import indexing, quality, retrieval
 from tabloom.jobs.search.inputs import load_questions, passage_vectors, question_vectors
 from tabloom.search import ann, dense, index, models, results
 from tabloom.search.context import pack_context, truncate_to_tokens
@@ -168,6 +168,17 @@ def test_the_stored_cross_encoder_reorders_the_fused_candidates(spark, data_dir,
     assert (found.groupby("question_id").rerank_score.diff().dropna() <= 1e-9).all()
 
 
+@pytest.mark.slow
+def test_the_searches_are_compared_on_the_callers_judgements_and_model(spark, data_dir, index_path, tmp_path):
+    write_summing_model(tmp_path, {"багаж": 1})
+    runners_up = retrieval.dense_search(spark, data_dir).where("result_rank = 2").withColumn("relevant", F.lit(True))
+    runners_up.union(runners_up.withColumn("question_id", F.lit(-99))).write.parquet(f"{tmp_path}/judged")
+    report = quality.judge_search_quality(spark, data_dir, f"{tmp_path}/judged", index_path, str(tmp_path)).collect()
+    assert len(report) == 20 and {row.judged_questions for row in report} == {runners_up.count()}
+    expected = [(1, 0.0, 0.0, 0.0), *[(k, 1 / k, 1.0, 0.5) for k in (3, 5, 10)]]
+    assert_same_rows([(row.k, *row[3:]) for row in report if row.method == "dense"], expected)
+
+
 @pytest.mark.slow
 def test_raw_questions_are_answered_from_an_index_of_any_width(spark, data_dir, out_dir):
     assert_same_rows(retrieval.search_from_raw_text(spark, data_dir, out_dir), texts.hybrid_from_raw_text(data_dir))
