@@ -1,50 +1,59 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-Positions of an integer vector are its terms. Each shard puts its documents in an order that keeps similar ones
-together, and a range of that order forms a block, which stores their weights (its forward index) and each term's
-highest and lowest weight. Summing those extremes under a query's weights bounds every score in the block. A query
-scores its blocks from the highest bound down and stops when the bounds fall below its k-th score.
-
-Rows whose id or vector is null, or whose vector holds a null, take no part. Of rows that repeat an id, the
-greatest vector stands for it. Shorter vectors count as padded with zeros.
+Positions of an integer vector are its terms. The documents are put in an order that keeps similar ones together.
+A short range of that order forms a block, which stores their weights (its forward index) and each term's highest
+and lowest weight. Summing those extremes under a query's weights bounds every score in the block. A query scores
+blocks from the highest bound down and stops when the bounds fall below its k-th score.
+
+A long range forms a shard, and a directory holds the same extremes for each shard's superblocks, its runs of blocks.
+A query first searches the shard with the highest bound, and is then sent only to those that can match the k-th
+score found there. Vectors without any cluster structure give loose bounds; every query then visits every shard.
+
+Rows whose id or vector is null, or whose vector holds a null, take no part, and other columns are ignored. Of rows
+that repeat an id, the greatest vector stands for it. Shorter vectors count as padded with zeros. A shard holds only
+vectors within a factor of two in length, so a very long one is scored whole and widens no others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import ColumnLike, column, evaluated_once
-from tabloom.llm.batches import offsets_of, rebatched, starts_of_runs
+from tabloom.llm import block_max
+from tabloom.llm.columns import hashed_draw
 from tabloom.operators.ranking import top_k_per_group
-from tabloom.plans.arrays import as_lists, as_matrix
 from tabloom.plans.lineage import materialize
+from tabloom.plans.skew import lookup_join
 
-BLOCK_SCHEMA = "ids array<bigint>, forward array<bigint>, maxima array<bigint>, minima array<bigint>"
+DIRECTORY_SCHEMA = "shard bigint, maxima array<bigint>, minima array<bigint>"
+BLOCK_SCHEMA = (
+    "shard bigint, superblock bigint, ids array<bigint>, forward array<bigint>, "
+    "maxima array<bigint>, minima array<bigint>"
+)
 HIT_SCHEMA = "query_id bigint, doc_id bigint, score bigint"
 # A task holds one shard of the index and one batch of queries, each of about this many weights.
 WEIGHTS_PER_TASK = 1 << 22
-BOUNDS_AT_ONCE = 1 << 21
-HITS_AT_ONCE = 1 << 19
-POWER_STEPS = 3
-LONG = np.iinfo(np.int64)
+SHARDS_PER_PAGE = 128
+QUERIES_PER_PAGE = 1 << 16
+LANDMARKS_PER_SHARD = 32
+MAX_LANDMARKS = 8192
+LANDMARK_TERMS = 256
 
 
 @dataclass(frozen=True)
 class BlockIndex:
-    """A stored table of blocks, in ``shards`` id ranges, for vectors of up to ``width`` terms."""
+    """The stored ``blocks``, the ``directory`` of their superblocks, and the number of ``shards`` that they fill."""
 
     blocks: DataFrame
+    directory: DataFrame
     shards: int
-    width: int
 
 
 def quantize(vector: ColumnLike, scale: int) -> Column:
@@ -58,15 +67,29 @@ def build_block_index(
     weights: ColumnLike,
     block_size: int = 32,
     weights_per_task: int = WEIGHTS_PER_TASK,
+    max_landmarks: int = MAX_LANDMARKS,
 ) -> BlockIndex:
-    """Index every usable row of ``docs`` in blocks of ``block_size`` documents."""
-    vectors = materialize(_usable(docs, id_column, weights))
-    count, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("weights")), F.lit(1))).first()
-    shards = max(count * width // weights_per_task + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    ranged = _one_per_id(vectors.repartitionByRange(shards, "id"), width).sortWithinPartitions("id")
-    cut = partial(_cut_into_blocks, block_size=block_size, rows=max(weights_per_task // width, block_size))
-    blocks = ranged.mapInArrow(cut, BLOCK_SCHEMA)
-    return BlockIndex(materialize(blocks.withColumn("shard", F.spark_partition_id() % shards)), shards, width)
+    """Index every usable row of ``docs`` in blocks of ``block_size`` documents.
+
+    Documents with the same nearest landmark lie together; where they are many, their ids divide them among shards.
+    The landmarks are a sample of at most ``max_landmarks`` vectors. They decide how much is pruned, never a result.
+    """
+    length_class = F.pow(2, F.ceil(F.log2(F.greatest(F.size("weights"), F.lit(1))))).cast("long")
+    vectors = materialize(_one_per_id(_usable(docs, id_column, weights)).withColumn("length_class", length_class))
+    count, size = vectors.agg(F.count("*"), F.zeroifnull(F.sum("length_class"))).first()
+    tasks = max(size // weights_per_task + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    landmark = _nearest_landmark(vectors, count, min(tasks * LANDMARKS_PER_SHARD, max_landmarks))
+    order = ["length_class", "landmark", "id"]
+    ranged = vectors.withColumn("landmark", landmark).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = block_max.runs_of(batches, "length_class")
+        for length, alike in groupby(runs, lambda run: run["length_class"][0].as_py()):
+            yield from block_max.cut_into_blocks(alike, block_size, max(weights_per_task // length, 1))
+
+    blocks = materialize(ranged.mapInArrow(cut, BLOCK_SCHEMA))
+    directory = materialize(blocks.drop("ids", "forward").mapInArrow(block_max.summarize_superblocks, DIRECTORY_SCHEMA))
+    return BlockIndex(blocks, directory, directory.select("shard").distinct().count())
 
 
 def search_top_k(
@@ -81,149 +104,82 @@ def search_top_k(
     """``query_id``, ``doc_id``, ``score`` and ``rank`` of each query's ``k`` best documents, or all if fewer.
 
     Ties go to the smaller id, and a score beyond the range of a long is clamped to it. No queries or no
-    documents give no rows. Queries may be as many as the documents: each batch of them meets each shard in a
-    task of its own, and nothing is broadcast.
+    documents give no rows. Queries may be as many as the documents: a shard that many of them visit is searched by
+    several tasks, and one that none visits is not shuffled.
     """
-    asked = materialize(_one_per_id(_usable(queries, id_column, weights), index.width))
-    batches = asked.count() * index.width // weights_per_task + 1
-    asked = asked.withColumn("batch", F.pmod(F.hash("id"), batches))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1))))
-    blocks = index.blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    asked = materialize(_one_per_id(_usable(queries, id_column, weights)))
+    count, size = asked.agg(F.count("*"), F.zeroifnull(F.sum(F.size("weights")))).first()
+    batches = max(size // weights_per_task, count // QUERIES_PER_PAGE) + 1
+
+    offers = _route(index, asked, batches, block_max.most_promising_shards, "id bigint, shard bigint, bound double")
+    homes = materialize(offers.groupBy("id").agg(F.max_by("shard", F.struct("bound", "shard")).alias("shard")))
+    lowest = F.lit(int(block_max.LONG.min))
+    seeds = materialize(_visit(index, asked.withColumn("to_beat", lowest), homes, k, skip_own_id, weights_per_task))
+
+    # A score equal to the k-th may still win by its id.
+    kth = seeds.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
+    seeded = asked.join(kth, "id", "left").select("id", "weights", F.ifnull(F.col("kth") - 1, lowest).alias("to_beat"))
+    reachable = _route(index, seeded, batches, block_max.shards_within_reach, "shard bigint, ids array<bigint>")
+    visits = materialize(reachable.select(F.explode("ids").alias("id"), "shard").join(homes, ["id", "shard"], "anti"))
+    hits = seeds.union(_visit(index, seeded, visits, k, skip_own_id, weights_per_task))
+    return top_k_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k, rank="rank")
+
+
+def _nearest_landmark(vectors: DataFrame, count: int, landmarks: int) -> Column:
+    """The number of the sampled vector nearest to a row's in the leading terms; similar ones have close numbers."""
+    drawn = vectors.where(hashed_draw(0, "id") * count < landmarks).limit(landmarks)
+    sample = drawn.select(F.slice("weights", 1, LANDMARK_TERMS)).toArrow().column(0)
+    if not len(sample):
+        return F.lit(0)
+    points = block_max.padded(sample, block_max.longest(sample))
+    shared = vectors.sparkSession.sparkContext.broadcast(points[block_max.bisection_order(points, 1)].astype(float))
+
+    @F.arrow_udf("bigint")
+    def nearest(weights: pa.Array) -> pa.Array:
+        points, found = shared.value, np.zeros(len(weights), np.int64)
+        half_squares = (points**2).sum(axis=1) / 2
+        for rows, matrix in block_max.in_steps(weights, points.shape[1], len(points)):
+            found[rows] = (matrix.astype(float) @ points.T - half_squares).argmax(axis=1)
+        return pa.array(found)
+
+    return nearest("weights")
+
+
+def _route(
+    index: BlockIndex, asked: DataFrame, batches: int, choose: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Let each batch of queries ``choose`` among the shards of each page of the directory."""
+    pages = index.shards // SHARDS_PER_PAGE + 1
+    asked = asked.withColumn("batch", F.pmod(F.xxhash64("id"), batches)).withColumn("page", _each_of(pages))
+    directory = index.directory.withColumn("page", F.pmod(F.xxhash64("shard"), pages))
+    sides = (asked, directory.withColumn("batch", _each_of(batches)))
+    asked, directory = (side.repartition(pages * batches, "page", "batch").groupBy("page", "batch") for side in sides)
+    return asked.cogroup(directory).applyInArrow(choose, schema)
+
+
+def _visit(
+    index: BlockIndex, asked: DataFrame, visits: DataFrame, k: int, skip_own_id: bool, weights_per_task: int
+) -> DataFrame:
+    """The hits of the stored ``visits`` (id, shard). A shard is shipped once per task-sized part of its visitors."""
+    widths = index.directory.groupBy("shard").agg(F.max(F.size("maxima")).alias("width"))
+    parts = F.least("count", F.ceil(F.col("count") * F.col("width") / weights_per_task)).alias("parts")
+    loads = materialize(visits.groupBy("shard").count().join(widths, "shard").select("shard", "width", parts))
+    tasks = loads.agg(F.sum("parts")).first()[0] or 1
+
+    visitors = lookup_join(visits, loads, "shard", "inner").join(asked, "id")
+    part, weights = F.pmod(F.xxhash64("id"), "parts"), F.slice("weights", 1, "width")
+    visitors = visitors.select("shard", part.alias("part"), "id", weights.alias("weights"), "to_beat")
+    blocks = index.blocks.join(loads, "shard").select(*index.blocks.columns, _each_of(F.col("parts")).alias("part"))
 
     def search(queries: pa.Table, blocks: pa.Table) -> pa.Table:
-        return search_shard(queries, blocks, k, skip_own_id)
+        return block_max.search_shard(queries, blocks, k, skip_own_id)
 
-    tasks = index.shards * batches
-    asked, blocks = (side.repartition(tasks, "shard", "batch").groupBy("shard", "batch") for side in (asked, blocks))
-    hits = asked.cogroup(blocks).applyInArrow(search, HIT_SCHEMA)
-    return top_k_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k, rank="rank")
+    left, right = (side.repartition(tasks, "shard", "part").groupBy("shard", "part") for side in (visitors, blocks))
+    return left.cogroup(right).applyInArrow(search, HIT_SCHEMA)
 
 
-def search_shard(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    """The best hits of some queries among some blocks."""
-    found = [np.empty((3, 0), np.int64)]
-    if queries.num_rows and blocks.num_rows:
-        shard, ids, weights = _Shard(blocks), queries["id"].to_numpy(), as_matrix(queries["weights"])
-        step = BOUNDS_AT_ONCE // (blocks.num_rows + k) + 1
-        for start in range(0, len(ids), step):
-            found.append(shard.search(ids[start : start + step], weights[start : start + step], k, skip_own_id))
-    return pa.table(dict(zip(("query_id", "doc_id", "score"), np.hstack(found))))
-
-
-def exact_type(reach: float) -> type:
-    """The fastest type that holds every integer of up to this size without rounding."""
-    return np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else np.int64
-
-
-def inner_products(queries: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """The scores of vectors that have the ``exact_type`` of their sums, clamped to the range of a long."""
-    scores = queries @ documents.T
-    if scores.dtype != np.int64:
-        return scores
-    estimate = queries.astype(float) @ documents.T.astype(float)
-    return np.where(np.abs(estimate) < 2.0**63, scores, np.sign(estimate).astype(np.int64) * LONG.max)
-
-
-def bisection_order(weights: np.ndarray, block_size: int) -> np.ndarray:
-    """An order in which similar rows share a block: halve them, over and over, across their widest direction."""
-    random = np.random.default_rng(0)
-
-    def arranged(rows: np.ndarray) -> np.ndarray:
-        if len(rows) <= block_size:
-            return rows
-        points, direction = weights[rows].astype(float), random.standard_normal(weights.shape[1])
-        points -= points.mean(axis=0)
-        for _ in range(POWER_STEPS):
-            direction = (points @ direction) @ points
-            direction /= np.abs(direction).max() or 1
-        rows = rows[np.argsort(points @ direction, kind="stable")]
-        middle = -(-len(rows) // block_size) // 2 * block_size
-        return np.concatenate([arranged(rows[:middle]), arranged(rows[middle:])])
-
-    return arranged(np.arange(len(weights)))
-
-
-class _Shard:
-    """The blocks of one task."""
-
-    def __init__(self, blocks: pa.Table) -> None:
-        self.ids = pc.list_flatten(blocks["ids"]).to_numpy()
-        self.offsets = offsets_of(pc.list_value_length(blocks["ids"]).to_numpy())
-        self.forward = pc.list_flatten(blocks["forward"]).to_numpy().reshape(len(self.ids), -1)
-        self.maxima, self.minima = (as_matrix(blocks[name]).astype(float) for name in ("maxima", "minima"))
-        self.extremes = np.maximum(self.maxima, -self.minima).max(axis=0)
-
-    def reach(self, weights: np.ndarray) -> np.ndarray:
-        """For each query, a size that no product or partial sum of its scores exceeds."""
-        return np.abs(weights.astype(float)) @ self.extremes
-
-    def bounds(self, weights: np.ndarray) -> np.ndarray:
-        """The highest possible score of each query in each block, with a margin for rounding."""
-        weights, margin = weights.astype(float), self.reach(weights) * 1e-10
-        return np.maximum(weights, 0) @ self.maxima.T + np.minimum(weights, 0) @ self.minima.T + margin[:, None]
-
-    def search(self, query_ids: np.ndarray, weights: np.ndarray, k: int, skip_own_id: bool) -> np.ndarray:
-        """All queries walk their own order of blocks together, in waves of 1, 2, 4, ... blocks, so that a block
-        is scored for all its visitors by one matrix product."""
-        bounds = self.bounds(weights)
-        order = np.argsort(-bounds, axis=1)
-        exact = exact_type(self.reach(weights).max())
-        weights, forward = weights.astype(exact), self.forward.astype(exact)
-        places = np.repeat(np.arange(len(weights)), k)
-        best = np.stack([places, np.full_like(places, LONG.max), np.full_like(places, LONG.min)])
-        for wave in np.split(order, 2 ** np.arange(1, order.shape[1].bit_length()) - 1, axis=1):
-            _, last_ids, last_scores = best[:, k - 1 :: k]
-            floors = last_scores.astype(exact)[:, None]
-            visitors, step = np.nonzero(np.take_along_axis(bounds, wave, axis=1) >= floors)
-            if not len(visitors):
-                break
-            found, pending = [best], 0
-            for block, rows in _grouped(wave[visitors, step], visitors):
-                start, end = self.offsets[block : block + 2]
-                scores = inner_products(weights[rows], forward[start:end])
-                reaching = scores >= floors[rows]
-                if not reaching.any():
-                    continue
-                visitor, member = np.divmod(np.flatnonzero(reaching), end - start)
-                places, ids, scores = rows[visitor], self.ids[start + member], scores[visitor, member].astype(np.int64)
-                enters = (scores > last_scores[places]) | (ids < last_ids[places])
-                if skip_own_id:
-                    enters &= ids != query_ids[places]
-                found.append(np.array([places, ids, scores])[:, enters])
-                pending += found[-1].shape[1]
-                if pending > HITS_AT_ONCE:
-                    found, pending = [_best_per_query(np.hstack(found), k)], 0
-            best = _best_per_query(np.hstack(found), k)
-        places, ids, scores = best[:, best[2] > LONG.min]
-        return np.stack([query_ids[places], ids, scores])
-
-
-def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order]
-    return ((keys[start], values[start:end]) for start, end in pairwise([*starts_of_runs(keys).tolist(), len(keys)]))
-
-
-def _best_per_query(hits: np.ndarray, k: int) -> np.ndarray:
-    """Of columns (query, id, score), with at least ``k`` for every query, the best ``k`` of each in order."""
-    hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
-    return hits[:, (starts_of_runs(hits[0])[:, None] + np.arange(k)).ravel()]
-
-
-def _cut_into_blocks(batches: Iterator[pa.RecordBatch], block_size: int, rows: int) -> Iterator[pa.RecordBatch]:
-    for batch in rebatched(batches, rows):
-        batch = batch.take(bisection_order(as_matrix(batch["weights"]), block_size))
-        weights = as_matrix(batch["weights"])
-        starts = np.arange(0, len(weights), block_size)
-        offsets = np.append(starts, len(weights))
-        yield pa.RecordBatch.from_pydict(
-            {
-                "ids": pa.ListArray.from_arrays(offsets, batch["id"]),
-                "forward": pa.ListArray.from_arrays(offsets * weights.shape[1], weights.ravel()),
-                "maxima": as_lists(np.maximum.reduceat(weights, starts)),
-                "minima": as_lists(np.minimum.reduceat(weights, starts)),
-            }
-        )
+def _each_of(count: int | Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count) - 1))
 
 
 def _usable(df: DataFrame, id_column: ColumnLike, weights: ColumnLike) -> DataFrame:
@@ -232,6 +188,5 @@ def _usable(df: DataFrame, id_column: ColumnLike, weights: ColumnLike) -> DataFr
     return vectors.where(F.col("id").isNotNull() & F.forall("weights", F.isnotnull))
 
 
-def _one_per_id(vectors: DataFrame, width: int) -> DataFrame:
-    padded = F.slice(F.concat(F.max("weights"), F.array_repeat(F.lit(0).cast("long"), width)), 1, width)
-    return vectors.groupBy("id").agg(padded.alias("weights"))
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("id").agg(F.max("weights").alias("weights"))

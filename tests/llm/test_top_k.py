@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabloom.llm import top_k
+from tabloom.llm import block_max, top_k
+from tabloom.llm.queries import inner_product_neighbours
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records
 
 SCHEMA = "id bigint, weights array<bigint>"
 
@@ -16,10 +17,14 @@ def search(table, docs, queries, k, **sizes):
     return top_k.search_top_k(index, table(SCHEMA, queries), "id", "weights", k, skip_own_id=True, **sizes)
 
 
+def unseeded(queries):
+    return queries.append_column("to_beat", pa.array([-(2**63)] * queries.num_rows))
+
+
 def search_one_shard(docs, queries, k):
     docs, queries = (pa.table(dict(zip(("id", "weights"), zip(*rows)))) for rows in (docs, queries))
-    blocks = pa.Table.from_batches(top_k._cut_into_blocks(docs.to_batches(), block_size=8, rows=docs.num_rows))
-    return top_k.search_shard(queries, blocks, k, skip_own_id=True)
+    blocks = pa.Table.from_batches(block_max.cut_into_blocks(docs.to_batches(), block_size=8, rows=docs.num_rows))
+    return block_max.search_shard(unseeded(queries), blocks, k, skip_own_id=True)
 
 
 def brute_force(docs, queries, k):
@@ -40,9 +45,10 @@ def test_blocks_under_the_kth_score_are_never_scored(table, monkeypatch):
     vectors = np.repeat(100 * np.eye(40, dtype=int), 16, axis=0) + np.random.default_rng(0).integers(-2, 3, (640, 40))
     docs = list(enumerate(vectors.tolist()))
     blocks = top_k.build_block_index(table(SCHEMA, docs), "id", "weights", block_size=4).blocks.toArrow()
-    scored, score = [], top_k.inner_products
-    monkeypatch.setattr(top_k, "inner_products", lambda *sides: scored.append(1) or score(*sides))
-    hits = top_k.search_shard(pa.table({"id": [100], "weights": [docs[100][1]]}), blocks, 3, skip_own_id=True)
+    scored, score = [], block_max.inner_products
+    monkeypatch.setattr(block_max, "inner_products", lambda *sides: scored.append(1) or score(*sides))
+    asked = unseeded(pa.table({"id": [100], "weights": [docs[100][1]]}))
+    hits = block_max.search_shard(asked, blocks, 3, skip_own_id=True)
     assert_same_rows(hits, [hit[:3] for hit in brute_force(docs, [docs[100]], 3)])
     assert len(scored) <= 7 < blocks.num_rows / 20
 
@@ -51,12 +57,44 @@ def test_pruning_does_not_need_similar_documents_to_have_neighbouring_ids(monkey
     random = np.random.default_rng(0)
     vectors = random.integers(-100, 101, (16, 32))[random.integers(0, 16, 2048)] + random.integers(-2, 3, (2048, 32))
     docs = list(enumerate(vectors.tolist()))
-    scored, score = [], top_k.inner_products
-    monkeypatch.setattr(top_k, "inner_products", lambda asked, block: scored.append(len(asked)) or score(asked, block))
+    scored, score = [], block_max.inner_products
+    monkeypatch.setattr(block_max, "inner_products", lambda *sides: scored.append(len(sides[0])) or score(*sides))
     assert_same_rows(search_one_shard(docs, docs[:20], 5), [hit[:3] for hit in brute_force(docs, docs[:20], 5)])
     assert sum(scored) < 0.15 * 20 * len(docs) / 8
 
 
+def test_whole_shards_are_skipped_on_clustered_vectors(table, monkeypatch):
+    random = np.random.default_rng(0)
+    vectors = random.integers(-100, 101, (16, 32))[random.integers(0, 16, 8192)] + random.integers(-2, 3, (8192, 32))
+    docs = list(enumerate(vectors.tolist()))
+    index = top_k.build_block_index(table(SCHEMA, docs), "id", "weights", block_size=2, weights_per_task=256 * 32)
+    visits, visit = [], top_k._visit
+    monkeypatch.setattr(top_k, "_visit", lambda *arguments: visits.append(arguments[2].count()) or visit(*arguments))
+    monkeypatch.setattr(top_k, "SHARDS_PER_PAGE", 20)
+    hits = top_k.search_top_k(index, table(SCHEMA, docs[:20]), "id", "weights", 5, skip_own_id=True)
+    assert_same_rows(hits, brute_force(docs, docs[:20], 5))
+    assert index.shards >= 32 and visits[0] == 20 and sum(visits) < 0.25 * 20 * index.shards
+
+
+def test_a_very_long_vector_is_scored_whole_and_widens_no_others(table):
+    docs = list(enumerate(np.random.default_rng(0).integers(-9, 10, (200, 6)).tolist()))
+    docs += [(200, [1] * 6400), (201, [0] * 6399 + [10**6])]
+    index = top_k.build_block_index(table(SCHEMA, docs), "id", "weights")
+    assert index.blocks.selectExpr("sum(size(forward))").first()[0] == 200 * 6 + 2 * 6400
+    hits = top_k.search_top_k(index, table(SCHEMA, docs[-9:]), "id", "weights", 3, skip_own_id=True)
+    assert_same_rows(hits, brute_force(docs, docs[-9:], 3))
+
+
+def test_the_neighbours_of_the_sample_embeddings_match_brute_force(spark, corpus_dir):
+    docs = [
+        (row["vec_id"], [math.floor(256 * x) for x in row["embedding"]])
+        for row in records(corpus_dir, "embeddings")
+        if row["embedding"] is not None and all(x is not None and math.isfinite(x) for x in row["embedding"])
+    ]
+    hits = inner_product_neighbours(spark, corpus_dir).select("query_id", "vec_id", "score", "rank")
+    assert_same_rows(hits, brute_force(docs, [doc for doc in docs if doc[0] % 50 == 0], 5))
+
+
 @pytest.mark.parametrize("base", [2**10, 2**12, 2**25, 2**27])
 def test_scores_that_differ_by_one_are_told_apart_at_every_size(base):
     docs = [(key, [base, base, key % 7]) for key in range(50)]
@@ -67,7 +105,7 @@ def test_scores_that_differ_by_one_are_told_apart_at_every_size(base):
 
 
 def test_hits_may_be_thinned_out_in_the_middle_of_a_wave(monkeypatch):
-    monkeypatch.setattr(top_k, "HITS_AT_ONCE", 3)
+    monkeypatch.setattr(block_max, "HITS_AT_ONCE", 3)
     docs = [(500 - place, [1, place % 2]) for place in range(200)]
     assert_same_rows(search_one_shard(docs, docs[-9:], 5), [hit[:3] for hit in brute_force(docs, docs[-9:], 5)])
 
@@ -84,7 +122,7 @@ def test_nothing_to_find(table, docs, queries):
 
 
 def test_scores_beyond_a_long_are_clamped():
-    scores = top_k.inner_products(np.array([[2**40, 1]]), np.array([[2**40, 0], [-(2**40), 0], [2**22, 1]]))
+    scores = block_max.inner_products(np.array([[2**40, 1]]), np.array([[2**40, 0], [-(2**40), 0], [2**22, 1]]))
     assert scores.tolist() == [[2**63 - 1, 1 - 2**63, 2**62 + 1]]
 
 
