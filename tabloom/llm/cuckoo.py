@@ -36,6 +36,11 @@ def other_bucket(bucket: int | Column, tag: int | Column) -> int | Column:
     return (tag * TAG_FACTOR - bucket) % BUCKETS
 
 
+def filter_of_key(filters: int) -> Column:
+    """Which of so many filters a row's ``key`` belongs to."""
+    return F.pmod(F.xxhash64("key"), filters)
+
+
 class CuckooShard:
     """One shard while a task changes it. Tags that find no slot wait in the stash, so none is ever lost."""
 
@@ -100,7 +105,7 @@ class CuckooFilters:
 
     def _address(self) -> dict[str, Column]:
         return {
-            "shard": F.pmod(F.xxhash64("key"), self.shards),
+            "shard": filter_of_key(self.shards),
             "bucket": F.pmod(F.xxhash64("key", F.lit(1)), BUCKETS),
             "tag": F.pmod(F.xxhash64("key", F.lit(2)), TAGS) + 1,
         }

@@ -8,126 +8,184 @@ lines; the others lose them.
 keys. The filters spare the great majority of lines the join with the counts, and the counts tell when a key must
 enter or leave the filters. Cleaning never changes the index or the stored texts, so once a document is deleted,
 cleaning the rest gives what it would have given had that document never been there.
+
+All its tables are stored in shards. Inserting, deleting and saving write only the shards of the documents and keys
+concerned, and cleaning a few documents reads only the shards of their keys.
 """
 
 from __future__ import annotations
 
 import json
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import column
 from tabloom.llm.columns import BLANKS
-from tabloom.llm.cuckoo import CuckooFilters
+from tabloom.llm.cuckoo import CuckooFilters, filter_of_key
 from tabloom.llm.joins import as_lookup
+from tabloom.llm.sharded_table import ShardedTable
 from tabloom.plans.lineage import materialize
 from tabloom.plans.skew import lookup_join
 from tabloom.sources import filesystem
 from tabloom.sources.snapshots import latest_folder, new_version
 
 MIN_KEY_LENGTH = 10
-TABLES = ("references", "counts", "filters")
+ROWS_PER_SHARD = 2_000_000
+FILTERS_PER_SHARD = 1_000
+TABLES = ("by_document", "by_key", "count_shards", "filter_shards")
 IS_SHARED = "documents > 1"
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """``references`` (key, doc_id), their ``counts`` (key, documents, owner) and the shared keys' ``filters``.
+    """The references (doc_id, key), sharded both ``by_document`` and ``by_key``, with their counts and filters.
 
     Its methods take tables with a ``doc_id`` and a ``text``. Rows that share an id are one document; a row without
-    an id is neither counted nor changed. A null or empty text is one empty line, and stays as it is.
+    an id is neither counted nor changed. A null or empty text is one empty line, and stays as it is. A very long
+    text is read whole. Changed shards lie in the shared checkpoint folder until the index is saved.
     """
 
-    references: DataFrame
-    counts: DataFrame
-    filters: CuckooFilters
+    by_document: ShardedTable
+    by_key: ShardedTable
+    count_shards: ShardedTable
+    filter_shards: ShardedTable
+    filter_count: int
+    shared_keys: int
     min_length: int
 
     @classmethod
-    def build(cls, docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> LineIndex:
+    def build(
+        cls, docs: DataFrame, min_length: int = MIN_KEY_LENGTH, rows_per_shard: int = ROWS_PER_SHARD
+    ) -> LineIndex:
         """The index of these documents, which may be none."""
-        return _index_lines(_keyed_lines(docs, min_length), min_length)
+        references = _references(_keyed_lines(docs, min_length))
+        counts = materialize(_count(references))
+        tables = (references.select("doc_id", "key"), references, counts)
+        stored = [ShardedTable.of(rows, rows_per_shard) for rows in tables]
+        filters, shared_keys = _filters_of(counts), counts.where(IS_SHARED).count()
+        return cls(*stored, ShardedTable.of(filters.table, FILTERS_PER_SHARD), filters.shards, shared_keys, min_length)
+
+    @property
+    def counts(self) -> DataFrame:
+        """Every ``key`` with the number of ``documents`` that hold it and its ``owner``."""
+        return self.count_shards.read()
+
+    @property
+    def filters(self) -> CuckooFilters:
+        """The filters of all shared keys."""
+        return CuckooFilters(self.filter_shards.read(), self.filter_count)
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with these documents too. Inserting one again changes nothing; to replace it, delete it first."""
         offered = _references(_keyed_lines(docs, self.min_length))
-        known = self.references.join(offered, ["key", "doc_id"], "semi")
+        known = self.by_document.read(self.by_document.shards_of(offered)).join(offered, ["key", "doc_id"], "semi")
         added = materialize(offered.join(known, ["key", "doc_id"], "anti"))
+
+        def extended(table: ShardedTable) -> ShardedTable:
+            shards = table.shards_of(added)
+            return table.replaced(shards, table.read(shards).unionByName(added))
+
         gained = materialize(_count(added))
         before = self._counts_of(gained)
         totals = [F.sum("documents").alias("documents"), F.min("owner").alias("owner")]
         after = before.unionByName(gained).groupBy("key").agg(*totals)
-        return self._revised(self.references.unionByName(added), before, after)
+        index = replace(self, by_document=extended(self.by_document), by_key=extended(self.by_key))
+        return index._recounted(before, after)
 
     def delete(self, ids: DataFrame) -> LineIndex:
-        """The index without the documents of these ``doc_id`` values; unknown ones are ignored."""
-        ids = materialize(ids.select("doc_id").distinct())
-        touched = materialize(self.references.join(ids, "doc_id", "semi").select("key").distinct())
-        remaining = materialize(self.references.join(ids, "doc_id", "anti"))
-        after = _count(lookup_join(remaining, touched, "key", "semi"))
-        return self._revised(remaining, self._counts_of(touched), after)
+        """The index without the documents of these ``doc_id`` values; null and unknown ones are ignored."""
+        ids = materialize(ids.select("doc_id").dropna().distinct())
+        removed = materialize(self.by_document.read(self.by_document.shards_of(ids)).join(ids, "doc_id", "semi"))
+
+        def reduced(table: ShardedTable) -> ShardedTable:
+            shards = table.shards_of(removed)
+            return table.replaced(shards, table.read(shards).join(ids, "doc_id", "anti"))
+
+        index = replace(self, by_document=reduced(self.by_document), by_key=reduced(self.by_key))
+        touched = materialize(removed.select("key").distinct())
+        remaining = index.by_key.read(index.by_key.shards_of(touched))
+        return index._recounted(self._counts_of(touched), _count(lookup_join(remaining, touched, "key", "semi")))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: the ``document``, a struct of all its columns whose text has lost the shared
         lines that it does not own, and ``n_lines`` and ``n_dropped``, the numbers of its lines before and lost."""
-        return self._cleaned(docs, materialize(_keyed_lines(docs, self.min_length)))
-
-    def save(self, path: str) -> None:
-        """Publish the three tables as one version, so that a stopped job leaves the previous index whole."""
-        spark = self.counts.sparkSession
+        lines = materialize(_keyed_lines(docs, self.min_length))
+        _, filters = self._filters_for(lines)
+        suspects = materialize(filters.may_hold(lines))
+        return _cleaned(docs, suspects, self.count_shards.read(self.count_shards.shards_of(suspects)))
+
+    def save(self, path: str) -> LineIndex:
+        """Publish a version under ``path`` and return it as stored; a stopped job leaves the previous one whole.
+
+        Shards that lie under ``path`` already are not written again, so an old version's folder may be expired
+        only once the latest manifest no longer names it.
+        """
+        spark = self.by_key.spark
         with new_version(spark, path) as folder:
-            for name, table in zip(TABLES, (self.references, self.counts, self.filters.table)):
-                table.write.parquet(f"{folder}/{name}")
-            settings = {"shards": self.filters.shards, "min_length": self.min_length}
-            filesystem.write_text(spark, f"{folder}/settings.json", json.dumps(settings))
+            tables = {name: getattr(self, name).save(path, f"{folder}/{name}") for name in TABLES}
+            filesystem.write_text(spark, f"{folder}/manifest.json", json.dumps({**vars(self), **tables}))
+        return self.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LineIndex:
         """The index that was last saved under ``path``."""
-        folder = latest_folder(spark, path)
-        settings = json.loads(filesystem.read_text(spark, f"{folder}/settings.json"))
-        references, counts, filters = (spark.read.parquet(f"{folder}/{name}") for name in TABLES)
-        return cls(references, counts, CuckooFilters(filters, settings["shards"]), settings["min_length"])
+        manifest = json.loads(filesystem.read_text(spark, f"{latest_folder(spark, path)}/manifest.json"))
+        return cls(**{**manifest, **{name: ShardedTable.restored(spark, path, manifest[name]) for name in TABLES}})
 
     def _counts_of(self, keys: DataFrame) -> DataFrame:
-        return materialize(self.counts.join(keys, "key", "semi"))
+        return materialize(self.count_shards.read(self.count_shards.shards_of(keys)).join(keys, "key", "semi"))
+
+    def _filters_for(self, keys: DataFrame) -> tuple[set[int], CuckooFilters]:
+        """The shards that hold these keys' filters, and all filters in those shards."""
+        shards = self.filter_shards.shards_of(keys.select(filter_of_key(self.filter_count).alias("shard")))
+        return shards, CuckooFilters(self.filter_shards.read(shards), self.filter_count)
 
-    def _revised(self, references: DataFrame, before: DataFrame, after: DataFrame) -> LineIndex:
+    def _recounted(self, before: DataFrame, after: DataFrame) -> LineIndex:
         """Replace the counts ``before`` by ``after``; keys that become or cease to be shared change the filters."""
         after = materialize(after)
-        counts = materialize(self.counts.join(before, "key", "anti").unionByName(after))
-        if not self.filters.has_room_for(counts.where(IS_SHARED).count()):
-            return LineIndex(references, counts, _filters_of(counts), self.min_length)
+        shards = self.count_shards.shards_of(before.unionByName(after))
+        revised = self.count_shards.read(shards).join(before, "key", "anti").unionByName(after)
         was_shared, is_shared = (side.where(IS_SHARED).select("key") for side in (before, after))
+        shared_keys = self.shared_keys - was_shared.count() + is_shared.count()
+        index = replace(self, count_shards=self.count_shards.replaced(shards, revised), shared_keys=shared_keys)
+
         entering = is_shared.join(was_shared, "key", "anti").withColumn("is_insert", F.lit(True))
         leaving = was_shared.join(is_shared, "key", "anti").withColumn("is_insert", F.lit(False))
-        return LineIndex(references, counts, self.filters.changed(entering.union(leaving)), self.min_length)
-
-    def _cleaned(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
-        suspects = materialize(self.filters.may_hold(lines))
-        owned = lookup_join(suspects, self.counts.where(IS_SHARED).select("key", "owner"), "key", "inner")
-        losses = owned.where(F.col("doc_id") != F.col("owner")).groupBy("doc_id", "text_hash")
-        losses = materialize(losses.agg(F.sort_array(F.collect_set("line")).alias("lost")))
-
-        # The row travels as one struct, so its columns cannot clash with those added here.
-        rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
-        rows = rows.join(as_lookup(losses), ["doc_id", "text_hash"], "left")
-        rows = rows.select("document", "lost", _lines(F.col("document.text")).alias("lines"))
-        text = F.when(F.col("lost").isNull(), F.col("document.text")).otherwise(_without(F.col("lines"), F.col("lost")))
-        return rows.select(
-            F.col("document").withField("text", text).alias("document"),
-            F.array_size("lines").cast("long").alias("n_lines"),
-            F.zeroifnull(F.array_size("lost")).cast("long").alias("n_dropped"),
-        )
+        changes = materialize(entering.union(leaving))
+        shards, filters = self._filters_for(changes)
+        if filters.has_room_for(shared_keys):
+            return replace(index, filter_shards=self.filter_shards.replaced(shards, filters.changed(changes).table))
+        larger = _filters_of(index.counts)
+        stored = ShardedTable.of(larger.table, FILTERS_PER_SHARD)
+        return replace(index, filter_shards=stored, filter_count=larger.shards)
 
 
 def remove_shared_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
-    """``LineIndex.build(docs).clean(docs)``, with the keys computed only once. No rows give no rows."""
+    """What ``LineIndex.build(docs).clean(docs)`` gives, without laying out shards for later. No rows give no rows."""
     lines = materialize(_keyed_lines(docs, min_length))
-    return _index_lines(lines, min_length)._cleaned(docs, lines)
+    counts = materialize(_count(_references(lines)))
+    return _cleaned(docs, materialize(_filters_of(counts).may_hold(lines)), counts)
+
+
+def _cleaned(docs: DataFrame, suspects: DataFrame, counts: DataFrame) -> DataFrame:
+    """The documents without those ``suspects``, the lines that passed the filters, that another document owns."""
+    owned = lookup_join(suspects, counts.where(IS_SHARED).select("key", "owner"), "key", "inner")
+    losses = owned.where(F.col("doc_id") != F.col("owner")).groupBy("doc_id", "text_hash")
+    losses = materialize(losses.agg(F.sort_array(F.collect_set("line")).alias("lost")))
+
+    # The row travels as one struct, so its columns cannot clash with those added here.
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = rows.join(as_lookup(losses), ["doc_id", "text_hash"], "left")
+    rows = rows.select("document", "lost", _lines(F.col("document.text")).alias("lines"))
+    text = F.when(F.col("lost").isNull(), F.col("document.text")).otherwise(_without(F.col("lines"), F.col("lost")))
+    return rows.select(
+        F.col("document").withField("text", text).alias("document"),
+        F.array_size("lines").cast("long").alias("n_lines"),
+        F.zeroifnull(F.array_size("lost")).cast("long").alias("n_dropped"),
+    )
 
 
 def _keyed_lines(docs: DataFrame, min_length: int) -> DataFrame:
@@ -140,12 +198,6 @@ def _keyed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     return lines.where(is_long).select("doc_id", "text_hash", "line", F.unhex(F.md5(key)).alias("key"))
 
 
-def _index_lines(lines: DataFrame, min_length: int) -> LineIndex:
-    references = _references(lines)
-    counts = materialize(_count(references))
-    return LineIndex(references, counts, _filters_of(counts), min_length)
-
-
 def _references(lines: DataFrame) -> DataFrame:
     return materialize(lines.select("key", "doc_id").distinct())
 

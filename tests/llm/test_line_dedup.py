@@ -1,12 +1,16 @@
+import hashlib
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabloom.llm import cuckoo
 from tabloom.llm.cuckoo import CuckooFilters
-from tabloom.llm.line_dedup import LineIndex, remove_shared_lines
-from tests.support import assert_same_rows
+from tabloom.llm.line_dedup import TABLES, LineIndex, remove_shared_lines
+from tabloom.llm.queries import shared_line_removal
+from tabloom.llm.sharded_table import ShardedTable
+from tests.support import assert_same_rows, records
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -51,6 +55,12 @@ def test_keys_ignore_only_outer_blanks_and_ascii_case(table, as_if_large):
     assert_cleaned(remove_shared_lines(table(SCHEMA, docs)), docs)
 
 
+def test_the_sample_corpus_is_cleaned_as_by_brute_force(spark, corpus_dir):
+    cleaned = brute_force([(row["doc_id"], row["text"] or "") for row in records(corpus_dir, "documents")])
+    expected = [(doc_id, *counts, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text, *counts in cleaned]
+    assert_same_rows(shared_line_removal(spark, corpus_dir), expected)
+
+
 def test_inserting_and_deleting_equal_starting_afresh(spark, table, out_dir):
     draw = random.Random(0)
     lines = [f"line number {n}" for n in range(150)] + ["the same footer"] * 75
@@ -66,6 +76,38 @@ def test_inserting_and_deleting_equal_starting_afresh(spark, table, out_dir):
     assert sum(map(bool, index.filters.table.first().slots)) == index.counts.where("documents > 1").count()
 
 
+def test_deleting_one_document_reads_and_rewrites_only_its_shards(spark, table, out_dir):
+    docs = [(n, f"only in document {n}\nin both of pair {n // 2}\nthe same footer") for n in range(200)]
+    index = LineIndex.build(table(SCHEMA, docs)).save(out_dir)
+    held = table("doc_id bigint, key binary", index.by_key.read().where("doc_id = 0").select("doc_id", "key").collect())
+
+    # Files of other shards are made unreadable for the length of the change.
+    contents = {}
+    for name in TABLES[:3]:
+        needed = {f"_shard={shard}" for shard in getattr(index, name).shards_of(held)}
+        files = Path(out_dir).glob(f"v000001/{name}/*/*.parquet")
+        contents |= {file: file.read_bytes() for file in files if file.parent.name not in needed}
+    for file in contents:
+        file.write_bytes(b"corrupt")
+    index.delete(table("doc_id int", [(0,), (None,)])).save(out_dir)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    written = [len(list(Path(out_dir).glob(f"v000002/{name}/_shard=*"))) for name in TABLES]
+    assert len(contents) >= 41 and written[0] == written[3] == 1 and 1 <= written[1] == written[2] <= 3
+    assert_cleaned(LineIndex.load(spark, out_dir).clean(table(SCHEMA, docs[1:])), docs[1:])
+    assert_cleaned(index.clean(table(SCHEMA, docs)), docs)
+
+
+def test_a_frequent_key_is_written_by_many_tasks_and_a_grown_table_is_divided_anew(spark):
+    rows = spark.range(700).selectExpr("if(id % 3 = 0, -1, id) as key", "id")
+    stored = ShardedTable.of(rows.where("id < 150"), rows_per_shard=10)
+    assert stored.shards == 16 and len(stored.read(stored.shards_of(rows.where("key = -1"))).inputFiles()) >= 4
+    grown = stored.replaced(range(16), rows)
+    assert (grown.shards, grown.size) == (70, 700)
+    assert_same_rows(grown.read(), rows)
+
+
 def test_outgrown_filters_are_rebuilt_from_the_counts(table):
     docs = [(doc_id, "\n".join(f"line number {n}" for n in range(5000))) for doc_id in (1, 2)]
     index = LineIndex.build(table(SCHEMA, [])).insert(table(SCHEMA, docs))
