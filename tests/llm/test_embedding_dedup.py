@@ -3,8 +3,9 @@ import math
 import numpy as np
 
 from tabloom.llm.embedding_dedup import close_blocks, close_leaves, embedding_components, interval_tree
+from tabloom.llm.queries import near_duplicate_embeddings
 from tests.llm.corpus import lowest_reachable, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -21,6 +22,17 @@ def components(table, vectors, labels, threshold, **options):
     return embedding_components(rows, threshold, within="label", **options)
 
 
+def test_the_sample_embeddings_are_grouped_as_by_brute_force(spark, corpus_dir):
+    rows = sorted(records(corpus_dir, "embeddings"), key=lambda row: row["vec_id"])
+    vectors = np.array([row["embedding"] or [0] * 64 for row in rows], float)
+    # Nulls become NaN, which equals no label and reaches no threshold.
+    with np.errstate(invalid="ignore"):
+        grouped = brute_force(vectors, np.array([row["label"] for row in rows], float), 0.93)
+    expected = [(rows[n]["vec_id"], links, rows[root]["vec_id"], kept) for n, links, root, kept in grouped]
+    assert not all(kept for *_, kept in expected)
+    assert_same_rows(near_duplicate_embeddings(spark, corpus_dir), expected)
+
+
 def test_many_small_blocks_with_a_hot_family_match_brute_force(table, as_if_large):
     random = np.random.default_rng(0)
     vectors, labels = random.normal(size=(600, 4)), random.choice([0, 0, 0, 1, 2], 600)

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tabloom.llm import hyperminhash
 from tabloom.llm.near_dedup import Resemblance, drop_near_duplicates, near_duplicate_components
+from tabloom.llm.queries import near_duplicate_documents
 from tabloom.llm.tiles import TileBatch, deal_into_tiles, gather_tiles
 from tests.llm.corpus import ODD_TEXTS, lowest_reachable, prose, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records
 
 
 def shingles(text, size):
@@ -87,6 +88,19 @@ def test_families_chains_and_borderline_pairs_match_brute_force(table, as_if_lar
     assert_same_rows(found, [(n, len(sets[n]), root, root == n) for n, root in lowest.items()])
 
 
+def test_the_sample_corpus_is_grouped_as_by_brute_force(spark, corpus_dir):
+    sets = {row["doc_id"]: shingles(row["text"], 4) for row in records(corpus_dir, "documents")}
+    holders = defaultdict(list)
+    for doc_id, held in sets.items():
+        for shingle in held:
+            holders[shingle].append(doc_id)
+    common = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
+    links = [(a, b) for (a, b), n in common.items() if 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)]
+    expected = [(n, len(sets[n]), root, root == n) for n, root in lowest_reachable(sets, links).items()]
+    assert any(sets[a] != sets[b] for a, b in links)
+    assert_same_rows(near_duplicate_documents(spark, corpus_dir), expected)
+
+
 def test_awkward_rows_stay_once_with_their_columns(awkward):
     copy = awkward.where("doc_id = 12").withColumn("doc_id", F.lit(500))
     kept = drop_near_duplicates(awkward.union(copy))
