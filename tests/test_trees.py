@@ -1,8 +1,10 @@
 import math
+import pickle
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from tabloom.ml import boosting, explain, forests, metrics, tuning
 from tabloom.ml.learners import training_set
@@ -167,3 +169,16 @@ def test_rare_flags_single_rows_and_missing_values(table):
         with training_set(rare.limit(size), classes=2) as data:
             found = scores(learner(data, trees=30), rare.limit(size))
         assert list(found > 0.4) == [bool(row[-1]) for row in flags[:size]]
+
+
+def test_the_driver_receives_each_histogram_once_however_many_blocks_there_are(train, monkeypatch):
+    collect, received = RDD.collect, []
+
+    def collect_and_weigh(rdd):
+        received.append(len(pickle.dumps(found := collect(rdd))))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", collect_and_weigh)
+    boosting.fit_boosters(train, [{"trees": 1, "max_depth": 1}], bins=255, rows_per_block=100)
+    # Those of the first root and of the next.
+    assert sum(received) == pytest.approx(2 * 3 * len(NAMES) * 255 * 8, rel=0.2)
