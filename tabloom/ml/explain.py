@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import constant
+from tabloom.ml.forests import Forest, collected
 from tabloom.ml.learners import Predictor
+from tabloom.ml.stored_forest import StoredForest
 from tabloom.ml.trees import TreeEnsemble
 from tabloom.plans.arrays import as_lists, as_matrix
 from tabloom.plans.lineage import run_folder
@@ -41,20 +43,22 @@ class _Leaf(NamedTuple):
     shares: np.ndarray
 
 
-def feature_importance(ensemble: Predictor | TreeEnsemble, names: Sequence[str]) -> list[Importance]:
+def feature_importance(ensemble: Predictor | Forest, names: Sequence[str]) -> list[Importance]:
     """The features by falling importance, ties in name order."""
     shares = dict(zip(names, ensemble.importances, strict=True))
     ordered = sorted(names, key=lambda name: (-shares[name], name))
     return [Importance(name, shares[name], rank) for rank, name in enumerate(ordered, 1)]
 
 
-def shap_values(predictor: Predictor | TreeEnsemble, prepared: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+def shap_values(predictor: Predictor | Forest, prepared: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """One row per input row and ``feature``, such that ``base_value`` plus a row's ``shap`` is ``model_output``.
 
     The output is a forest's score or a boosted classifier's log-odds. An absent feature follows both branches
     of a split in proportion to their training rows.
     """
     spark = prepared.sparkSession
+    if isinstance(predictor, StoredForest):
+        predictor = collected(predictor)
     if isinstance(predictor, TreeEnsemble):
         leaves, is_boosted = _table_leaves(predictor), predictor.is_boosted
     else:
