@@ -178,8 +178,8 @@ class BucketedTable:
     def _rewritten(self, name: str, buckets: Collection[int], rows: DataFrame, order_by: str) -> BucketedTable:
         manifest, layout = self.manifest, ["_bucket", "_part"]
         folder = f"{self.path}/{manifest.version}/{name}"
-        tasks = max(len(buckets), self.spark.sparkContext.defaultParallelism)
-        placed = rows.withColumn("_bucket", manifest.bucket).repartition(tasks, *layout)
+        # Rebalancing sizes the tasks by their bytes, so a large bucket is sorted and written by several.
+        placed = rows.withColumn("_bucket", manifest.bucket).hint("rebalance", *layout)
         placed.sortWithinPartitions(*layout, order_by).write.partitionBy(*layout).parquet(folder)
 
         found = filesystem.find(self.spark, f"{folder}/_bucket=*/_part=*")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tabloom.session import settings_in_force
 from tabloom.sources.buckets import BucketedTable
 from tests.support import assert_same_rows
 
@@ -71,3 +72,12 @@ def test_a_stopped_merge_leaves_rows_and_companions_as_they_were(spark, table, o
     assert_same_rows(reopened.read(), [(1, "a")])
     for version, part in ((reopened, 1), (reopened.merge(batch, companions=lengths), 2)):
         assert version.read("lengths").count() == version.read("lengths", parts=[part]).count() == 1
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, out_dir):
+    rows = spark.range(0, 20_000, numPartitions=8).selectExpr("string(id) as id", "sha2(string(id), 256) as text")
+    with settings_in_force(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        stored = BucketedTable.create(rows, out_dir, "id")
+    assert_same_rows(stored.read(), rows)
+    largest_file = stored.read().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+    assert len(bucket_folders(stored)) == 8 and largest_file < 20_000 / 8 / 2
