@@ -21,6 +21,7 @@ from tabloom.jobs.staff.experiments import (
 )
 from tabloom.jobs.staff.features import PREDICTED_RATE, StaffTidier, staff_experiment
 from tabloom.jobs.staff.records import NUMERIC_FEATURES, datasets, load_staff, with_rate_label
+from tabloom.ml.depths import sharing_depths
 from tabloom.ml.learners import ConstantPredictor, forest_regressor, linear_regressor, tree_regressor
 from tabloom.ml.least_squares import LeastSquares
 from tabloom.ml.metrics import SMAPE, compare_models, mae, smape
@@ -39,8 +40,10 @@ SATISFACTION_FOREST = Candidate(
 # Trees split on the order of values, which no scaling changes, so only the linear model tries all three.
 SATISFACTION_GRID = (
     *grid("linear", linear_regressor, {"scaling": ["standard", "minmax", "robust"]}),
-    *grid("tree", tree_regressor, max_depth=[8, 10, 12], min_leaf=[5, 15]),
-    *grid("forest", forest_regressor, trees=[40], max_depth=[8, 10], min_leaf=[2, 8], max_features=["0.5"]),
+    *grid("tree", sharing_depths(tree_regressor), max_depth=[8, 10, 12], min_leaf=[5, 15]),
+    *grid(
+        "forest", sharing_depths(forest_regressor), trees=[40], max_depth=[8, 10], min_leaf=[2, 8], max_features=["0.5"]
+    ),
 )
 YES_NO_FEATURES = ("last_year_promo", "last_year_violations")
 RATED_FILES = ("train_satisfaction", "test_satisfaction")
