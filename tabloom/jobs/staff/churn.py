@@ -20,6 +20,7 @@ from tabloom.jobs.staff.experiments import (
 from tabloom.jobs.staff.features import PREDICTED_RATE, StaffTidier, churn_experiment, staff_experiment
 from tabloom.jobs.staff.records import NUMERIC_FEATURES, QUIT, datasets, load_staff, tidy, with_quit_label
 from tabloom.jobs.staff.satisfaction import SATISFACTION_FOREST, satisfaction_examples
+from tabloom.ml.depths import sharing_depths
 from tabloom.ml.learners import forest_classifier, neighbour_classifier, tree_classifier
 from tabloom.ml.metrics import ROC_AUC, Metric, compare_models, threshold_sweep
 from tabloom.ml.neighbours import METRICS, knn_classify
@@ -35,10 +36,11 @@ from tabloom.sources.snapshots import write_table, write_tables
 
 THRESHOLDS = (0.2, 0.25, 0.3, 0.31, 0.35, 0.4, 0.5, 0.6)
 CRITERIA = ("gini", "entropy")
+BEST_FEATURES = {"k": [7, 8, 9]}
 
 CHURN_GRID = (
-    *grid("tree", tree_classifier, {"k": [7, 8, 9]}, max_depth=[5, 7], min_leaf=[4, 16], balanced=[True]),
-    *grid("forest", forest_classifier, {"k": [7, 8, 9]}, trees=[50], max_depth=[6, 8], min_leaf=[2, 8]),
+    *grid("tree", sharing_depths(tree_classifier), BEST_FEATURES, max_depth=[5, 7], min_leaf=[4, 16], balanced=[True]),
+    *grid("forest", sharing_depths(forest_classifier), BEST_FEATURES, trees=[50], max_depth=[6, 8], min_leaf=[2, 8]),
 )
 # To rank beside either grid. Such a model holds all its examples and scores by a join, so it is not a default.
 NEIGHBOUR_GRID = grid("neighbours", neighbour_classifier, neighbours=[12, 14, 16], metric=METRICS)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorIndexer
 
+from tabloom.jobs.staff.churn import CHURN_GRID
 from tabloom.jobs.staff.satisfaction import SATISFACTION_GRID
 from tabloom.ml import learners
 from tabloom.ml.depths import sharing_depths
@@ -64,3 +65,8 @@ def test_trees_that_split_on_categories_are_grown_singly(rows, grown_depths):
 def test_the_satisfaction_search_grows_only_its_deepest_models(rows, grown_depths):
     fit_unprepared(rows, [each for each in SATISFACTION_GRID if each.family != "linear"])
     assert sorted(grown_depths) == [10, 10, 12, 12]
+
+
+def test_the_churn_search_grows_only_its_deepest_models(rows, grown_depths):
+    fit_unprepared(rows, [each for each in CHURN_GRID if each.preparation == {"k": 7}], classes=2)
+    assert sorted(grown_depths) == [7, 7, 8, 8]
