@@ -45,9 +45,15 @@ class PlainFeatures(Step):
     phrases: PhraseBook
     hotels: GroupEncoder
 
+    def of_training_rows(self, train: DataFrame) -> DataFrame:
+        """For the rows that ``hotels`` was fitted on: their hotel's rate comes from the other folds."""
+        return with_out_of_fold_mean(self._describe_names(train), "hotel", LABEL, HOTEL_RATE, HOTEL_COUNT)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        described = with_amenities(with_lengths(spread(tidy(dataset))), self.phrases)
-        return self.hotels.transform(described).fillna(0, [HOTEL_COUNT])
+        return self.hotels.transform(self._describe_names(dataset)).fillna(0, [HOTEL_COUNT])
+
+    def _describe_names(self, rooms: DataFrame) -> DataFrame:
+        return with_amenities(with_lengths(spread(tidy(rooms))), self.phrases)
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,7 @@ class Study:
 
         parts = run_concurrently(
             spark,
-            lambda: store(with_out_of_fold_mean(features.transform(train), "hotel", LABEL, HOTEL_RATE)),
+            lambda: store(features.of_training_rows(train)),
             lambda: store(features.transform(validation)),
         )
         return cls(features, *parts, ensemble)
@@ -89,7 +95,7 @@ class Study:
     def fit(self, names: Sequence[str] = PLAIN_FEATURES) -> Trial:
         """Fit the ensemble on the named features."""
         assembler = Assembler([name for name in PLAIN_FEATURES if name in names])
-        with training_set(assembler.transform(self.train), classes=2) as data:
+        with training_set(assembler.transform(self.train).select("row_id", "features", "label"), classes=2) as data:
             return Trial(assembler, self.ensemble.learner(data, **self.ensemble.settings))
 
     def average_precision(self, trial: Trial) -> float | None:
