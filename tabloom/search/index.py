@@ -28,6 +28,8 @@ from tabloom.text.tfidf import Tfidf, fit_tfidf, postings
 
 POSTINGS = "postings"
 TERM_GROUPS = 8
+# What a point takes in memory besides its text, terms and vector.
+POINT_OVERHEAD_BYTES = 100
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,8 @@ class SearchIndex:
     def compact(self) -> SearchIndex:
         """Publish the same index as one version, in buckets that suit its present size; older ones may then expire."""
         path, companions = self.table.path, _inverted(self.properties["term_groups"])
-        return SearchIndex(BucketedTable.create(self.points, path, "passage_id", companions, self.properties))
+        size = _rows_and_bytes(self.points, self.dimensions)
+        return SearchIndex(BucketedTable.create(self.points, path, "passage_id", companions, self.properties, *size))
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,8 @@ def build_search_index(
     tfidf = fit_tfidf(passages, "passage", max_terms, stop_words=stop_words)
     properties = {"tfidf": asdict(tfidf), "dimensions": dimensions, "term_groups": term_groups}
     points, companions = _points(passages, tfidf, dimensions), _inverted(term_groups)
-    return SearchIndex(BucketedTable.create(points, path, "passage_id", companions, properties, passages.count()))
+    size = _rows_and_bytes(passages, dimensions)
+    return SearchIndex(BucketedTable.create(points, path, "passage_id", companions, properties, *size))
 
 
 def sparse_search(questions: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
@@ -151,6 +155,12 @@ def _points(passages: DataFrame, tfidf: Tfidf, dimensions: int | None) -> DataFr
     return tfidf.with_weights(spread(passages).select("passage_id", "passage", dense.alias("dense")), "passage")
 
 
+def _rows_and_bytes(passages: DataFrame, dimensions: int | None) -> tuple[int, int]:
+    """The number of points and their size in memory, taking a text's terms and weights to be as large as itself."""
+    rows, text_bytes = passages.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("passage")))).first()
+    return rows, 2 * text_bytes + rows * (8 * (dimensions or 0) + POINT_OVERHEAD_BYTES)
+
+
 def _inverted(term_groups: int) -> Companions:
     def by_term(points: DataFrame) -> DataFrame:
         group = (F.col("term_id") % term_groups).alias("part")

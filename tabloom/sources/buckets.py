@@ -34,6 +34,7 @@ ROWS, CHANGES = "rows", "changes"
 ROWS_PER_BUCKET = 500_000
 MIN_BUCKETS = 8
 RUNS_PER_BUCKET = 32
+BYTES_PER_TASK = 128 << 20
 
 # By name, functions from rows to a table with their key and an integer ``part``; it is sorted by its first column.
 Companions = Mapping[str, Callable[[DataFrame], DataFrame]]
@@ -79,18 +80,23 @@ class BucketedTable:
         companions: Companions | None = None,
         properties: Mapping[str, Any] | None = None,
         expected_rows: int | None = None,
+        expected_bytes: int = 0,
     ) -> BucketedTable:
         """Store rows with unique keys in place of any earlier table at ``path``.
 
         The number of buckets is fixed here, for the present or the ``expected_rows``. To give a table that has
         outgrown it more, create it anew from its own rows.
+
+        Spark sizes the writing tasks by compressed bytes, and so gives them too many rows that compress very well,
+        such as vectors of mostly zeros. For those, give the ``expected_bytes`` that all rows take in memory.
         """
         size = rows.count() if expected_rows is None else expected_rows
         buckets = max(math.ceil(size / ROWS_PER_BUCKET), MIN_BUCKETS)
         is_integer = isinstance(rows.schema[key].dataType, IntegralType)
         run_length = max(size // (buckets * RUNS_PER_BUCKET), 1) if is_integer else None
         empty = cls(rows.sparkSession, path, Manifest(key, buckets, run_length, properties or {}))
-        return empty._publish(range(buckets), rows, companions or {})
+        slices = math.ceil(expected_bytes / (buckets * BYTES_PER_TASK))
+        return empty._publish(range(buckets), rows, companions or {}, slices=slices)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> BucketedTable:
@@ -160,13 +166,18 @@ class BucketedTable:
         return replace(self, manifest=manifest)._publish(touched, merged.drop("origin"), companions, changes)
 
     def _publish(
-        self, buckets: Collection[int], rows: DataFrame, companions: Companions, changes: DataFrame | None = None
+        self,
+        buckets: Collection[int],
+        rows: DataFrame,
+        companions: Companions,
+        changes: DataFrame | None = None,
+        slices: int = 0,
     ) -> BucketedTable:
         with new_version(self.spark, self.path) as folder:
             table = replace(self, manifest=replace(self.manifest, version=posixpath.basename(folder)))
             table, _ = run_concurrently(
                 self.spark,
-                lambda: table._rewritten(ROWS, buckets, rows.withColumn("_part", F.lit(0)), self.manifest.key),
+                lambda: table._rewritten(ROWS, buckets, rows.withColumn("_part", F.lit(0)), self.manifest.key, slices),
                 lambda: changes is None or changes.write.parquet(f"{folder}/{CHANGES}"),
             )
             for name, derive in companions.items():
@@ -175,11 +186,19 @@ class BucketedTable:
             filesystem.write_text(self.spark, f"{folder}/{MANIFEST}", json.dumps(asdict(table.manifest)))
         return table
 
-    def _rewritten(self, name: str, buckets: Collection[int], rows: DataFrame, order_by: str) -> BucketedTable:
+    def _rewritten(
+        self, name: str, buckets: Collection[int], rows: DataFrame, order_by: str, slices: int = 0
+    ) -> BucketedTable:
+        """``slices`` is the number of tasks per bucket; 0 leaves it to Spark."""
         manifest, layout = self.manifest, ["_bucket", "_part"]
         folder = f"{self.path}/{manifest.version}/{name}"
-        # Rebalancing sizes the tasks by their bytes, so a large bucket is sorted and written by several.
-        placed = rows.withColumn("_bucket", manifest.bucket).hint("rebalance", *layout)
+        placed = rows.withColumn("_bucket", manifest.bucket)
+        if slices:
+            task = F.col("_bucket") * slices + F.pmod(F.hash(column(manifest.key)), slices)
+            placed = placed.repartitionById(manifest.buckets * slices, task.cast("int"))
+        else:
+            # Rebalancing sizes the tasks by their bytes, so a large bucket is sorted and written by several.
+            placed = placed.hint("rebalance", *layout)
         placed.sortWithinPartitions(*layout, order_by).write.partitionBy(*layout).parquet(folder)
 
         found = filesystem.find(self.spark, f"{folder}/_bucket=*/_part=*")

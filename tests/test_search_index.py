@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tabloom.jobs.search import indexing, postings
-from tabloom.search.index import SearchIndex, sparse_search
+from tabloom.search.index import SearchIndex, build_search_index, sparse_search
 from tabloom.search.quality import ranking_quality
 from tabloom.sources.snapshots import read_table
 from tests.support import assert_same_rows, plan_of
@@ -76,3 +76,14 @@ def test_rankings_are_measured_over_all_judged_questions(table):
     nothing = [(method, k, 2, 0.0, 0.0, 0.0) for method, k in (("some", 1), ("none", 1), ("none", 3))]
     assert_same_rows(measured, [*nothing, ("some", 3, 2, 1 / 3, 1 / 4, 1 / 4)])
     assert_same_rows(ranking_quality({"some": ranked}, judgements.limit(0), [1]), [("some", 1, 0, None, None, None)])
+
+
+def test_wide_vectors_are_written_in_small_tasks_however_well_they_compress(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("tabloom.sources.buckets.BYTES_PER_TASK", 200_000)
+    embedding = "transform(sequence(0, 1023), place -> double(place = id)) as embedding"
+    passages = spark.range(0, 640, numPartitions=1).selectExpr("id as passage_id", "'some text' as passage", embedding)
+    index = build_search_index(passages, out_dir, 1024)
+    for version in (index, index.compact()):
+        points = version.points.selectExpr("passage_id", "dense[passage_id] as own", "_metadata.file_path").toPandas()
+        assert sorted(points.passage_id) == list(range(640)) and (points.own == 1).all()
+        assert points.file_path.value_counts().max() * 1024 * 8 < 2 * 200_000
