@@ -1,7 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from tabloom.ml import softmax
 from tabloom.ml.learners import logistic_regression, training_set
 from tabloom.ml.tuning import Experiment, grid
 
@@ -40,3 +43,15 @@ def test_absent_classes_are_never_predicted(spark, labels):
     with training_set(rows, classes=3) as data:
         scored = logistic_regression(data).transform(rows).select("label", "score").toPandas()
     assert set(scored.score) == set(labels) and (scored.label == scored.score).mean() > 0.98
+
+
+def test_a_pass_makes_no_temporary_copy_of_a_whole_block():
+    x, y, weights = np.tile(X, (20, 1)), np.tile(Y, 20), np.random.default_rng(1).normal(size=(3, X.shape[1])) / 10
+    block = softmax._Block((x != 0).sum(axis=1), x.nonzero()[1].astype(np.int32), x[x != 0], y)
+    tracemalloc.start()
+    sums = softmax._loss_and_gradient(weights, block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    odds = np.exp(x @ weights.T)
+    assert np.allclose(sums[1:], ((odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[y]).T @ x).ravel())
+    assert peak < block.values.nbytes
