@@ -1,4 +1,5 @@
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -55,3 +56,21 @@ def test_a_pass_makes_no_temporary_copy_of_a_whole_block():
     odds = np.exp(x @ weights.T)
     assert np.allclose(sums[1:], ((odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[y]).T @ x).ravel())
     assert peak < block.values.nbytes
+
+
+def test_many_rows_of_words_that_occur_together_take_few_passes(spark, monkeypatch):
+    random, size = np.random.default_rng(2), 120_000
+    phrases = (random.random((60, 300)) < 0.04) * random.uniform(0.2, 1, (60, 300))
+    x = phrases[np.arange(600) % 60] + (random.random((600, 300)) < 0.001)
+    y = ((x @ random.normal(size=(300, 3)))[np.arange(size) % 600] + random.gumbel(size=(size, 3))).argmax(axis=1)
+    counts = np.bincount(np.arange(size) % 600 * 3 + y, minlength=1800).reshape(600, 3)
+    vectors = [Vectors.sparse(300, own.nonzero()[0], own[own != 0]) for own in x]
+    kinds = [(vectors[kind], label, int(count)) for (kind, label), count in np.ndenumerate(counts)]
+    rows = spark.createDataFrame(kinds, ["features", "label", "n"]).selectExpr("*", "explode(array_repeat(0, int(n)))")
+    monkeypatch.setattr(softmax, "add_up", passes := Mock(wraps=softmax.add_up))
+    (model,) = softmax.fit_softmax(rows, size, 3, [(1.0, 80)])
+    slopes = model.coefficientMatrix.toArray()
+    odds = np.exp(x @ slopes.T + model.interceptVector.toArray())
+    errors = counts.sum(axis=1, keepdims=True) * odds / odds.sum(axis=1, keepdims=True) - counts
+    assert passes.call_count < 50
+    assert np.abs(errors.T @ x + slopes).max() / size < 1e-5 and np.abs(errors.sum(axis=0)).max() / size < 1e-5
