@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.sources.catalog import SCHEMAS
 
@@ -64,6 +65,20 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def stage_total(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
+    """The sum of a counter, such as ``inputRecords``, over the stages that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)
+
+
 def _sort_key(row: Sequence) -> tuple:
     cells = [item for cell in row for item in (cell if isinstance(cell, list) else [cell])]
     doubles = [f"{cell + 0.0:.6g}" for cell in cells if isinstance(cell, float)]

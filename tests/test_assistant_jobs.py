@@ -8,12 +8,13 @@ import pytest
 from tabloom.functions.routing import Route
 from tabloom.jobs.assistant import knowledge, messages
 from tabloom.jobs.assistant.chat_log import kb_replay_chat
+from tabloom.jobs.assistant.store import KnowledgeBase
 from tabloom.sources.catalog import SCHEMAS
 from tabloom.sources.jdbc import private_database
 from tabloom.sources.snapshots import read_table
 from tabloom.streaming.knowledge import stream_kb_ingest
 from tests.brute_force import texts
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, stage_total
 
 
 @pytest.fixture
@@ -119,3 +120,13 @@ def test_a_resumed_stream_still_knows_the_stored_texts(spark, data_dir, tmp_path
         pq.write_table(part, arrivals / f"{number}.parquet")
         streamed = stream_kb_ingest(spark, str(tmp_path), out_dir)
     assert_same_rows(streamed, texts.stream_kb_ingest(data_dir))
+
+
+@pytest.mark.parametrize(("ids", "highest"), [([3, 9, 9, None], 9), ([], None)])
+def test_the_highest_id_is_looked_up_once_for_new_rows_and_the_ledger(spark, table, tmp_path, out_dir, ids, highest):
+    table("id bigint", [(key,) for key in ids]).write.parquet(f"{tmp_path}/text_storage.parquet")
+    base = KnowledgeBase.open(spark, str(tmp_path), out_dir)
+    new = base.with_new_ids(table("message_id bigint, passage string", [(1, "note")]), ["message_id"])
+    assert new.first().id == (highest or 0) + 1
+    assert stage_total(spark, "inputRecords", lambda: base.replace(base.rows)) == len(ids)
+    assert_same_rows(KnowledgeBase.open(spark, str(tmp_path), out_dir).ledger, [(None, None, highest)])
