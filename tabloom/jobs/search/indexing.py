@@ -75,12 +75,13 @@ def update_index(
     fail before the index changes. The encoder is used only if the index holds vectors. Writes the numbers inserted,
     replaced, skipped and deleted as ``refresh_report`` in the index's folder.
     """
-    passages = unique_rows(texts.select("id", "passage"), "id").withColumnRenamed("id", "passage_id")
+    texts, received = unique_rows(texts.select("id", "passage"), "id", F.count("*"))
+    passages = texts.withColumnRenamed("id", "passage_id")
     deleted = None if deleted is None else deleted.select(F.col("id").alias("passage_id"))
     index = index.update(_encoded(passages, load_encoder, batch_size, index.dimensions), deleted, **notes)
 
     inserted, replaced, removed = (F.count_if(F.col("origin") == kind) for kind in ("inserted", "replaced", "deleted"))
-    report = index.table.changes().agg(inserted, replaced, passages.count() - inserted - replaced, removed)
+    report = index.table.changes().agg(inserted, replaced, received - inserted - replaced, removed)
     write_table(report.toDF("inserted", "replaced", "skipped", "deleted"), f"{index.table.path}/refresh_report")
     return index
 

@@ -6,6 +6,7 @@ To change a stored table without rewriting all of it, see ``sources.buckets``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +47,17 @@ def apply_updates(table: DataFrame, changes: DataFrame, key: str, upsert: bool =
     return merged.withColumns(values).select(*table.columns, origin.alias("origin"))
 
 
-def unique_rows(changes: DataFrame, key: str) -> DataFrame:
-    """The distinct rows, stored. Raises ``ValueError`` at once if a key is null or has different rows."""
+def unique_rows(changes: DataFrame, key: str, summary: Column) -> tuple[DataFrame, Any]:
+    """The distinct rows, stored, and an aggregate ``summary`` of their keys from the pass that checks them.
+
+    Raises ``ValueError`` at once if a key is null or has different rows.
+    """
     distinct = materialize(changes.distinct())
-    for bad in distinct.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).take(1):
+    is_bad = (F.col("count") > 1) | F.col(key).isNull()
+    bad, value = distinct.groupBy(key).count().agg(F.min(F.when(is_bad, F.struct(key))), summary).first()
+    if bad is not None:
         raise ValueError(f"A change has no {key}" if bad[0] is None else CONFLICT.format(key, bad[0]))
-    return distinct
+    return distinct, value
 
 
 def latest_field_changes(changes: DataFrame, key: str, fields: Sequence[str], order_by: Sequence[str]) -> DataFrame:

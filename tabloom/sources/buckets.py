@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tabloom.functions.columns import column
+from tabloom.functions.columns import column, constant
 from tabloom.operators.upkeep import apply_updates, delete_by_key, unique_rows
 from tabloom.plans.concurrency import run_concurrently
 from tabloom.plans.lineage import materialize
@@ -35,6 +35,8 @@ ROWS_PER_BUCKET = 500_000
 MIN_BUCKETS = 8
 RUNS_PER_BUCKET = 32
 BYTES_PER_TASK = 128 << 20
+# A bucket's rows are divided by what its last merge did to them, so the changed ones can be read without the rest.
+ORIGIN_PARTS = {"kept": 0, "replaced": 1, "inserted": 2}
 
 # By name, functions from rows to a table with their key and an integer ``part``; it is sorted by its first column.
 Companions = Mapping[str, Callable[[DataFrame], DataFrame]]
@@ -96,7 +98,7 @@ class BucketedTable:
         run_length = max(size // (buckets * RUNS_PER_BUCKET), 1) if is_integer else None
         empty = cls(rows.sparkSession, path, Manifest(key, buckets, run_length, properties or {}))
         slices = math.ceil(expected_bytes / (buckets * BYTES_PER_TASK))
-        return empty._publish(range(buckets), rows, companions or {}, slices=slices)
+        return empty._publish(range(buckets), rows.withColumn("_part", F.lit(0)), companions or {}, slices=slices)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> BucketedTable:
@@ -153,39 +155,57 @@ class BucketedTable:
             raise ValueError(f"A merge must keep all of {sorted(self.manifest.schemas)} up to date")
         # A key finds its bucket only if it has the stored type.
         fields = self.read(buckets=()).schema
-        batch = unique_rows(batch.select([column(name).cast(fields[name].dataType) for name in batch.columns]), key)
+        batch = batch.select([column(name).cast(fields[name].dataType) for name in batch.columns])
+        buckets_of_keys = F.collect_set(self.manifest.bucket)
+        batch, batch_buckets = unique_rows(batch, key, buckets_of_keys)
         keys = batch.select(key)
-        deleted = keys.limit(0) if deleted is None else materialize(deleted.select(key).to(keys.schema).dropna())
-        touched = set(keys.union(deleted).agg(F.collect_set(self.manifest.bucket)).first()[0])
+        if deleted is None:
+            deleted, deleted_buckets = keys.limit(0), []
+        else:
+            deleted = materialize(deleted.select(key).to(keys.schema).dropna())
+            deleted_buckets = deleted.agg(buckets_of_keys).first()[0]
+        touched = {*batch_buckets, *deleted_buckets}
 
-        stored = self.read(buckets=touched)
-        merged = delete_by_key(apply_updates(stored, batch, key, upsert), deleted, key)
-        removed = stored.join(deleted, key, "semi").select(key, F.lit("deleted"))
-        changes = merged.where(F.col("origin") != "kept").select(key, "origin").union(removed)
+        merged = delete_by_key(apply_updates(self.read(buckets=touched), batch, key, upsert), deleted, key)
+        rows = merged.withColumn("_part", constant(ORIGIN_PARTS, "map<string, int>")[F.col("origin")]).drop("origin")
+        removed = self.read(buckets=set(deleted_buckets)).join(deleted, key, "semi")
         manifest = replace(self.manifest, properties={**self.manifest.properties, **(properties or {})})
-        return replace(self, manifest=manifest)._publish(touched, merged.drop("origin"), companions, changes)
+        return replace(self, manifest=manifest)._publish(touched, rows, companions, removed)
 
     def _publish(
         self,
         buckets: Collection[int],
         rows: DataFrame,
         companions: Companions,
-        changes: DataFrame | None = None,
+        removed: DataFrame | None = None,
         slices: int = 0,
     ) -> BucketedTable:
+        """``rows`` have their ``_part``. A merge also gives the ``removed`` rows, and has its changes listed."""
         with new_version(self.spark, self.path) as folder:
             table = replace(self, manifest=replace(self.manifest, version=posixpath.basename(folder)))
+            written = table._rewritten(ROWS, buckets, rows, self.manifest.key, slices)
             table, _ = run_concurrently(
                 self.spark,
-                lambda: table._rewritten(ROWS, buckets, rows.withColumn("_part", F.lit(0)), self.manifest.key, slices),
-                lambda: changes is None or changes.write.parquet(f"{folder}/{CHANGES}"),
+                lambda: written._with_companions(buckets, companions),
+                lambda: removed is None or written._changed_keys(buckets, removed).write.parquet(f"{folder}/{CHANGES}"),
             )
-            for name, derive in companions.items():
-                derived = derive(table.read(buckets=buckets))
-                table = table._rewritten(name, buckets, derived.withColumnRenamed("part", "_part"), derived.columns[0])
             filesystem.write_text(self.spark, f"{folder}/{MANIFEST}", json.dumps(asdict(table.manifest)))
         return table
 
+    def _with_companions(self, buckets: Collection[int], companions: Companions) -> BucketedTable:
+        table = self
+        for name, derive in companions.items():
+            derived = derive(self.read(buckets=buckets))
+            table = table._rewritten(name, buckets, derived.withColumnRenamed("part", "_part"), derived.columns[0])
+        return table
+
+    def _changed_keys(self, buckets: Collection[int], removed: DataFrame) -> DataFrame:
+        key = self.manifest.key
+        changes = removed.select(key, F.lit("deleted").alias("origin"))
+        for origin in ("replaced", "inserted"):
+            changes = changes.union(self.read(buckets=buckets, parts=[ORIGIN_PARTS[origin]]).select(key, F.lit(origin)))
+        return changes
+
     def _rewritten(
         self, name: str, buckets: Collection[int], rows: DataFrame, order_by: str, slices: int = 0
     ) -> BucketedTable:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabloom.session import settings_in_force
 from tabloom.sources.buckets import BucketedTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stage_total
 
 SCHEMA = "id int, text string"
 
@@ -35,6 +35,28 @@ def test_one_changed_row_reads_and_writes_one_bucket(table, stored):
     assert_same_rows(changed.merge(table(SCHEMA, []), table("id int", [(77,)])).changes(), [(77, "deleted")])
 
 
+def test_a_merge_reads_the_stored_rows_once(spark, stored):
+    batch = spark.range(9_000, 11_000).selectExpr("id", "'new' as text")
+    # The batch is read to store it, to check it, to join it and to list its changes.
+    assert stage_total(spark, "inputRecords", lambda: stored.merge(batch)) == 10_000 + 4 * 2_000
+
+
+def test_changes_are_those_of_the_last_merge_alone(table, stored):
+    first = stored.merge(table(SCHEMA, [(key, "new") for key in range(0, 12_000, 50)]))
+    batch, deleted = [(50, None), (-1, "a"), (-2, "b"), (100, "c")], [(-2,), (100,), (100,), (7_001,), (-3,), (None,)]
+    second = first.merge(table(SCHEMA, batch * 2), table("id int", deleted))
+    assert_same_rows(second.changes(), [(50, "replaced"), (-1, "inserted"), (100, "deleted"), (7_001, "deleted")])
+    third = second.merge(table(SCHEMA, []))
+    assert third.changes().isEmpty() and third.with_origin().where("origin = 'kept'").count() == 10_039
+
+
+def test_stored_rows_with_null_or_repeated_keys_are_merged_one_by_one(table, out_dir):
+    odd = BucketedTable.create(table(SCHEMA, [(None, "a"), (1, "b"), (1, "c"), (2, None), (2, None)]), out_dir, "id")
+    merged = odd.merge(table(SCHEMA, [(1, "new")]), table("id int", [(2,), (None,)]))
+    assert_same_rows(merged.read(), [(None, "a"), (1, "new"), (1, "new")])
+    assert_same_rows(merged.changes(), [(1, "replaced"), (2, "deleted")] * 2)
+
+
 def test_consecutive_new_ids_share_their_buckets(table, stored):
     assert len(bucket_folders(stored.merge(table(SCHEMA, [(20_000 + n, "new") for n in range(30)])))) <= 2
 

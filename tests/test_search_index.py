@@ -58,6 +58,13 @@ def test_a_deleted_passage_leaves_no_trace_and_other_weights_stay(spark, table,
     assert_same_rows(compacted.postings(), updated.postings())
 
 
+def test_the_report_counts_equal_texts_once_and_null_or_short_ones_as_skipped(spark, table, built):
+    odd = [(5, passage(1)), (40, passage(2)), (6, None), (41, ""), (42, "too short")] * 2
+    for batch, report in ((odd, (1, 1, 3, 0)), ([], (0, 0, 0, 0))):
+        indexing.update_index(built, table(TEXTS, batch))
+        assert_same_rows(read_table(spark, f"{built.table.path}/refresh_report"), [report])
+
+
 @pytest.mark.parametrize("batches", [1, 3])
 def test_a_history_gives_the_same_index_in_any_batches_and_is_applied_once(table, built, batches):
     events = [(0, "", None, 11), (1, "", None, None), (40, passage(4), 10, 12), (41, passage(5), 13, None)]
