@@ -52,10 +52,11 @@ def follow_history(index: SearchIndex, history: DataFrame, batches: int = 1) ->
 
 def readable_postings(index: SearchIndex) -> DataFrame:
     """Each ``term`` with its ``weight`` in every passage that holds it, and the number of those ``term_passages``."""
-    postings = index.postings()
-    sizes = postings.groupBy("term_id").agg(F.count("*").alias("term_passages"))
+    # A point lists the terms of all its postings, so they are counted from one row per passage.
+    held = index.points.select(F.explode("term_ids").alias("term_id"))
+    sizes = held.groupBy("term_id").agg(F.count("*").alias("term_passages"))
     named = materialize(sizes.withColumn("term", index.tfidf.term("term_id")))
-    return join_groups(postings, named, ["term_id"]).select("term", "passage_id", "weight", "term_passages")
+    return join_groups(index.postings(), named, ["term_id"]).select("term", "passage_id", "weight", "term_passages")
 
 
 def _after(moment: str, message_id: int | None) -> Column:

@@ -8,7 +8,7 @@ from tabloom.jobs.search import indexing, postings
 from tabloom.search.index import SearchIndex, build_search_index, sparse_search
 from tabloom.search.quality import ranking_quality
 from tabloom.sources.snapshots import read_table
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, stage_total
 
 TEXTS = "id bigint, passage string"
 QUESTIONS = "question_id bigint, question string"
@@ -75,6 +75,17 @@ def test_a_history_gives_the_same_index_in_any_batches_and_is_applied_once(table
     assert postings.follow_history(synced, history, batches) is synced
 
 
+def test_the_passages_of_a_term_are_counted_without_reading_the_postings(spark, built):
+    assert stage_total(spark, "inputRecords", lambda: postings.readable_postings(built)) == built.points.count()
+
+
+def test_term_passages_counts_every_posting_of_odd_passages_and_none_of_deleted_ones(table, out_dir):
+    odd = [(1, passage(1, 1)), (1, passage(1)), (None, passage(1)), (2, None), (3, passage()), (4, passage(1, 2))]
+    index = build_search_index(table("passage_id bigint, passage string", odd), out_dir, None)
+    index = indexing.update_index(index, table(TEXTS, []), table("id int", [(4,)]))
+    assert_same_rows(postings.readable_postings(index), [("term01", key, 1.0, 3) for key in (1, 1, None)])
+
+
 def test_rankings_are_measured_over_all_judged_questions(table):
     ranked = table("question_id int, passage_id int, result_rank int", [(1, 7, 1), (1, 8, 2), (1, 9, 3), (3, 7, 1)])
     judged = [(1, 8, 1), (1, 8, 1), (1, 9, 1), (1, 5, 1), (1, 6, 1), (1, 7, 0), (2, 7, 1), (3, 7, None)]
