Shuffle whole rows for duplicate counts only if their id may repeat

Symptom: hr_duplicate_counts shuffled 71 MB for a table of 6 MB.
Evidence: three distinct counts in one aggregate expanded 799,920 rows into 2,016,087 wide shuffle records, and a task held 168 MB.
Fix: duplicate_count groups each subset on its own columns, narrowest first. A wider subset sees only rows whose narrower key may repeat, found through a broadcast of 20-bit hashes, about a million at most at any size. Counts still compare the values and stay exact.
Effect: at 1 GB of input CPU 158 -> 201 s, shuffle 0.64 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.13 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 503 -> 136 MB; at 6 GB of input CPU 816 -> 431 s, shuffle 2.72 -> 1.75 GB, spill 2.05 -> 0.00 GB, read 0.38 -> 0.77 GB, longest task 56 -> 7 s, peak JVM execution memory of a task 1409 -> 470 MB; with hot keys, at 1 GB of input CPU 178 -> 190 s, shuffle 0.64 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.13 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 503 -> 136 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from tabloom.operators.cleaning import BLANKS, columns_of_kind, is_floating
 from tabloom.plans.lineage import materialize
 from tabloom.plans.skew import join_groups
 
+# Repeated keys are broadcast as hashes of this width, so as about a million numbers at most, however many they are.
+SHORT_HASH_BITS = 20
+
 
 def profile(df: DataFrame) -> DataFrame:
     """One row per column, from one scan: its type and its filled, missing (null or NaN) and blank cells."""
@@ -74,13 +78,41 @@ def value_shares(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 def duplicate_count(
     df: DataFrame, subsets: Mapping[str, Sequence[str]] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``total_rows`` and, per named subset of columns, how many rows repeat an earlier one in it."""
-    rows = F.count("*")
-    repeats = [
-        (rows - F.count_distinct(F.struct(*map(column, names)))).alias(alias)
-        for alias, names in (subsets or {"repeated_rows": df.columns}).items()
-    ]
-    return df.groupBy(*by).agg(rows.alias("total_rows"), *repeats)
+    """``total_rows`` and, per named subset of columns, how many rows repeat an earlier one in it.
+
+    Rows that are equal in a subset are equal in any narrower one within it. So if, say, the id is a subset of its own,
+    only the rows whose id may repeat are shuffled whole. The counts are exact.
+    """
+    subsets = subsets or {"repeated_rows": df.columns}
+    keys = {alias: list(dict.fromkeys([*by, *names])) for alias, names in subsets.items()}
+    narrowest_first = sorted(keys, key=lambda alias: len(keys[alias]))
+    rows, counts = F.col("_rows"), {}
+    for alias in narrowest_first:
+        within = next((other for other in counts if set(keys[other]) <= set(keys[alias])), None)
+        candidates = df if within is None else _possibly_among(df, counts[within].where(rows > 1), keys[within])
+        counts[alias] = candidates.groupBy(*map(column, keys[alias])).agg(F.count("*").alias("_rows"))
+
+    def total(alias: str, amount: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("_subset") == alias, amount)))
+
+    # Each subset is summed before the union, within which Spark would give all of a narrow one to very few tasks.
+    sums = F.sum(rows).alias("_rows"), F.sum(F.when(rows > 1, rows - 1)).alias("_repeats")
+    summed = [counts[alias].groupBy(*by).agg(*sums, F.lit(alias).alias("_subset")) for alias in subsets]
+    total_rows = total(narrowest_first[0], rows).alias("total_rows")
+    repeats = [total(alias, F.col("_repeats")).alias(alias) for alias in subsets]
+    return reduce(DataFrame.union, summed).groupBy(*by).agg(total_rows, *repeats)
+
+
+def _possibly_among(df: DataFrame, wanted: DataFrame, names: Sequence[str]) -> DataFrame:
+    """All rows that equal a ``wanted`` one in the named columns, nulls included, and those that only hash alike."""
+    types = df.select(*map(column, names)).dtypes
+    # Spark does not hash maps, and texts that are equal under a collation may hash differently.
+    hashed = [column(name) for name, kind in types if "map<" not in kind and " collate " not in kind]
+    if not hashed:
+        return df
+    short_hash = F.shiftrightunsigned(F.xxhash64(*hashed), 64 - SHORT_HASH_BITS)
+    hashes = wanted.select(short_hash.alias("_hash")).distinct()
+    return df.withColumn("_hash", short_hash).join(F.broadcast(hashes), "_hash", "semi").drop("_hash")
 
 
 def _filled_count(field: StructField) -> Column:
